@@ -14,9 +14,10 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from aislestats.functions.dates import in_shards, try_shard_day
-from aislestats.periods import Period
+from aislestats.functions.dates import try_shard_day
+from aislestats.periods import Period, shard_name
 from aislestats.sources.schema import EVENT, record
+from aislestats.storage import files
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -78,12 +79,14 @@ def write_shard_files(lines: DataFrame, folder: str) -> None:
 
 
 def read_shard_files(spark: SparkSession, folder: str, period: Period) -> DataFrame:
-    """The parsed lines of the shards in ``period``; other shards' files are not opened.
+    """The parsed lines of the shards in ``period``; other shards are not even listed.
 
     Shards are chosen by name, so ``intraday_`` shards, which sort after every date, stay out.
     """
-    reader = spark.read.schema("line string, table_suffix string")
-    return parse_events(reader.text(folder, lineSep="\n").where(in_shards(period, "table_suffix")))
+    first, last = (f"table_suffix={shard_name(day)}" for day in (period.first, period.last))
+    shards = [name for name in files.list_names(spark, folder) if first <= name <= last]
+    paths = [files.join(folder, shard) for shard in shards]
+    return parse_events(spark.read.schema("line string").text(paths, lineSep="\n"))
 
 
 def _numbers_as_text(data_type: DataType) -> DataType:

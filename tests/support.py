@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from aislestats.plain_sql import with_shared_views
 from aislestats.sources.schema import TABLE_SCHEMAS
+from aislestats.storage.partitioned_table import PartitionedTable
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -68,3 +73,21 @@ def _same(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-10, abs_tol=1e-12)
     return one == other
+
+
+@contextmanager
+def stop_at_commit(number: int, *, after: bool = False) -> Iterator[None]:
+    """Fail from the ``number``-th table commit on: with its data written, or just ``after`` it."""
+    commit = PartitionedTable._publish
+    calls = itertools.count(1)
+
+    def failing(*arguments, **options):
+        call = next(calls)
+        if call < number or (after and call == number):
+            commit(*arguments, **options)
+        if call >= number:
+            raise RuntimeError("stopped by the test")
+
+    with mock.patch.object(PartitionedTable, "_publish", failing):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
