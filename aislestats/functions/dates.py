@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,8 +15,14 @@ DAY_US = 24 * HOUR_US
 
 
 def try_shard_day(text: Column) -> Column:
-    """The date that eight digits name as ``yyyyMMdd``; null for any other text."""
-    return F.when(F.octet_length(text) == 8, F.try_to_date(text, "yyyyMMdd"))
+    """The date that eight digits name as ``yyyyMMdd``; null for any other text.
+
+    This runs on every event, and a cast is several times faster than parsing by a pattern. The cast
+    would tolerate a blank or a ``T`` at the end, so the last character is checked first.
+    """
+    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    ends_in_digit = (F.octet_length(text) == 8) & text.substr(8, 1).between("0", "9")
+    return F.when(ends_in_digit, dashed.try_cast("date"))
 
 
 def shard_day(text: Column) -> Column:
@@ -52,3 +60,8 @@ def utc_day(timestamp_us: Column) -> Column:
     """The UTC day of a timestamp as ``yyyy-MM-dd``."""
     days = (timestamp_us - F.pmod(timestamp_us, F.lit(DAY_US))) / DAY_US
     return F.date_from_unix_date(days.cast("int")).cast("string")
+
+
+def utc_day_name(timestamp_us: int) -> str:
+    """``utc_day`` for a single timestamp."""
+    return str(date(1970, 1, 1) + timedelta(days=timestamp_us // DAY_US))

@@ -25,8 +25,13 @@ WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 
 def trimmed(text: Column | str) -> Column:
-    """``text`` without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """``text`` without white space at either end.
+
+    Trimming by a set of characters is slow, so it is skipped where both ends are visible ASCII.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def non_blank(text: Column | str) -> Column:

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Over two centuries of days, or a decade of hours.
+MAX_CALENDAR_VALUES = 100_000
+
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All of ``rows``, which must be few: more than ``limit`` is an error, never a cut."""
@@ -18,8 +21,16 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def distinct_values(rows: DataFrame, column: str, limit: int = MAX_CALENDAR_VALUES) -> list:
+    """The sorted non-null values of a column that has few, such as the days of some events."""
+    values = rows.select(column).distinct().dropna()
+    return sorted(value for (value,) in collect_at_most(values, limit, f"values of {column}"))
+
+
+def small_frame(
+    spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few Python rows as a DataFrame. They go through Arrow, so no Python worker starts."""
-    declared = StructType.fromDDL(schema)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(declared.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)

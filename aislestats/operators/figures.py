@@ -20,6 +20,8 @@ from aislestats.functions.money import total, total_cents
 # What the ``counted`` value of a tally is, by its ``kind``.
 SESSION_KIND, ITEM_KIND, TRANSACTION_KIND = range(3)
 
+# The columns of the facts that the figures are made from.
+FIGURE_INPUTS = ["event_name", "session_key", "transaction_id", "units", "revenue"]
 TALLY_COLUMNS = "kind int, counted string, units bigint, revenue decimal(38,9)"
 FIGURES = ["sessions", "transactions", "units", "revenue"]
 COMPARED_FIGURES = [

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    count: int,
+    rank_column: str = "rank",
 ) -> DataFrame:
-    """The first ``count`` rows of each group in ``order``, with their ``rank`` from 1.
+    """The first ``count`` rows of each group in ``order``, with their rank from 1.
 
     For counts up to 1,000, Spark applies the limit in every task before the shuffle, so even a
     huge group sends only ``count`` rows per task to its window.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+    return rows.withColumn(rank_column, rank).where(F.col(rank_column) <= count)

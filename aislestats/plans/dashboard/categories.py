@@ -11,7 +11,7 @@ from aislestats.functions.dates import in_shards
 from aislestats.functions.events import VIEW_ITEM
 from aislestats.functions.money import change_on_prior, money_as_double, ratio
 from aislestats.operators.facts import item_facts
-from aislestats.operators.figures import COMPARED_FIGURES, beside_prior, figures
+from aislestats.operators.figures import COMPARED_FIGURES, FIGURE_INPUTS, beside_prior, figures
 from aislestats.periods import Period
 from aislestats.plans.reports.categories import seasonal_sessions, weekly_figures
 from aislestats.settings import CATEGORY_TAB_RANGE, RUN_DAY
@@ -60,10 +60,11 @@ def live_category_days(spark: SparkSession, data_dir: str, *, run_day: date = RU
     closed_days = F.broadcast(closed.select("event_date").distinct())
     still_open = feed.join(closed_days, "event_date", "left_anti").select(*closed.columns)
 
-    columns = ["day", "category", "event_name", "session_key", "transaction_id", "units", "revenue"]
+    columns = ["day", "category", *FIGURE_INPUTS]
     daily = item_facts(closed).select(*columns, F.lit("daily").alias("source"))
     intraday = item_facts(still_open).select(*columns, F.lit("intraday").alias("source"))
-    return money_as_double(figures(daily.union(intraday), ["day", "category", "source"]).drop("units"))
+    days = figures(daily.union(intraday), ["day", "category", "source"])
+    return money_as_double(days.drop("units"))
 
 
 def series_period(weeks: Period) -> Period:

@@ -19,7 +19,7 @@ from aislestats.storage.workspace import materialize, output_folder
 _TOTALS = ["sessions", "transactions", "revenue"]
 _STORED_TOTALS = (
     "period_from date, period_to date, focus_key string, sessions bigint, transactions bigint, "
-    "revenue double, end_year string"
+    "revenue double, period string"
 )
 
 
@@ -47,7 +47,7 @@ def requested_period_totals(
     """
     rules = read_focus_rules(spark, data_dir)
     path = files.join(output_folder(spark, output_dir), "period_totals", rules_fingerprint(rules))
-    store = PartitionedTable(spark, path, _STORED_TOTALS, "end_year")
+    store = PartitionedTable(spark, path, _STORED_TOTALS, "period")
 
     sides = "stack(2, true, period_from, period_to, false, prior_from, prior_to)"
     wanted = valid_requests(spark, data_dir).selectExpr(
@@ -59,11 +59,14 @@ def requested_period_totals(
     first, last = due.agg(F.min("period_from"), F.max("period_to")).first()
     if first is not None:
         totals = _focus_totals(read_events(spark, data_dir, Period(first, last)), rules, due)
-        store.upsert(totals.withColumn("end_year", F.year("period_to")), [*PERIOD, "end_year"])
-
-    current = [F.expr(f"max({name}) FILTER (WHERE is_current) AS {name}") for name in _TOTALS]
-    prior = [F.expr(f"max({name}) FILTER (WHERE NOT is_current) AS {name}_prior") for name in _TOTALS]
-    return wanted.join(store.read(), PERIOD).groupBy("request_id", "focus_key").agg(*current, *prior)
+        store.replace(totals.withColumn("period", F.concat_ws("..", *PERIOD)))
+
+    figures = [
+        F.expr(f"max({name}) FILTER (WHERE {on_side}) AS {name}{suffix}")
+        for suffix, on_side in (("", "is_current"), ("_prior", "NOT is_current"))
+        for name in _TOTALS
+    ]
+    return wanted.join(store.read(), PERIOD).groupBy("request_id", "focus_key").agg(*figures)
 
 
 def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,7 @@ class Dashboard:
         reused = not refresh and "index.json" in files.list_names(self._spark, folder)
         if not reused:
             index = self._compute(name, period, folder)
-            files.write_text(self._spark, index_path, json.dumps(index), replace=True)
+            files.write_text(self._spark, index_path, json.dumps(index))
 
         index = json.loads(files.read_text(self._spark, index_path))
         panels = {}

@@ -9,30 +9,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from aislestats.functions.events import session_id
+from aislestats.operators.bounded import distinct_values
 from aislestats.periods import Period
 from aislestats.plans.reports.channels import CHANNEL_WEEKS, channels_report
 from aislestats.settings import RUN_DAY
 from aislestats.sources import export
 from aislestats.sources.schema import EVENT, record
-from aislestats.sources.tables import read_table
+from aislestats.sources.tables import read_table, table_path
 from aislestats.storage import files
 from aislestats.storage.json_files import publish_array
 from aislestats.storage.partitioned_table import PartitionedTable
 from aislestats.storage.workspace import materialize, output_folder, scratch_path
 
-_ORIGIN = record(file_name=StringType(), line_no=LongType(), table_suffix=StringType())
+_ORIGIN = record(
+    file_name=StringType(), line_no=LongType(), table_suffix=StringType(), load=StringType()
+)
 _LOADED = StructType([*_ORIGIN, *EVENT])
 _QUARANTINED = StructType([*_ORIGIN, *record(line=StringType(), reason=StringType())])
 
 
-def export_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def export_ingest(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Load the export into a typed table by day, and quarantine the lines that fail validation.
 
     Returns one row per stored line: its ``status`` and, if it was loaded, its main fields. Loading
     the same files again adds nothing.
     """
     store = ExportStore(spark, output_folder(spark, output_dir))
-    store.add(store.parse_new(read_table(spark, data_dir, "export_lines")))
+    store.load(read_table(spark, data_dir, "export_lines"), files.unique_name("run"))
     loaded = store.events.read().select(
         *export.LINE_KEY,
         F.lit(export.OK).alias("status"),
@@ -73,31 +78,37 @@ def export_channels_report(
 
 
 class ExportStore:
-    """The loaded ``events`` and the ``quarantine``. Each row keeps the file and line it came from.
+    """The loaded ``events`` and the ``quarantine``, with the file, line and load of each row.
 
-    That origin makes a load repeatable: whatever a stopped or earlier load has stored is left out.
+    The events are laid out as an input table, so the reports can read ``folder`` directly.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.events = PartitionedTable(spark, files.join(folder, "events"), _LOADED, "event_date")
+        self.events = PartitionedTable(
+            spark, table_path(folder, "web_events"), _LOADED, "event_date", then_by="load"
+        )
         self.quarantine = PartitionedTable(
-            spark, files.join(folder, "quarantine"), _QUARANTINED, "table_suffix"
+            spark, files.join(folder, "quarantine"), _QUARANTINED, "table_suffix", then_by="load"
         )
 
-    def parse_new(self, lines: DataFrame) -> DataFrame:
-        """Parse the lines that neither table holds, looking only where their copies would be."""
-        parsed = export.parse_events(export.distinct_lines(lines))
-        rejected = F.col("status") != export.OK
-        parsed = materialize(parsed.withColumn("line", F.when(rejected, F.col("line"))))
-        if not (self.events.partitions or self.quarantine.partitions):
+    def load(self, lines: DataFrame, name: str) -> DataFrame:
+        """Store the lines that no load of another ``name`` has stored, and return them parsed."""
+        accepted = F.col("status") == export.OK
+        parsed = export.parse_events(export.distinct_lines(lines)).withColumns(
+            {"line": F.when(~accepted, F.col("line")), "load": F.lit(name)}
+        )
+        new = self._not_stored(materialize(parsed), name)
+        self.events.replace(new.where(accepted))
+        self.quarantine.replace(new.where(~accepted).withColumnRenamed("status", "reason"))
+        return new
+
+    def _not_stored(self, parsed: DataFrame, name: str) -> DataFrame:
+        """Leave out what other loads hold, looking only in the partitions where it would be."""
+        if not (self.events.partitions() or self.quarantine.partitions()):
             return parsed
-        days, shards = parsed.agg(F.collect_set("event_date"), F.collect_set("table_suffix")).first()
-        loaded = self.events.read(days).select(*export.LINE_KEY)
-        quarantined = self.quarantine.read(shards).select(*export.LINE_KEY)
-        return materialize(parsed.join(loaded.union(quarantined), export.LINE_KEY, "left_anti"))
-
-    def add(self, parsed: DataFrame) -> None:
-        """Store lines that came from ``parse_new``."""
         accepted = F.col("status") == export.OK
-        self.events.append(parsed.where(accepted))
-        self.quarantine.append(parsed.where(~accepted).withColumnRenamed("status", "reason"))
+        loaded = self.events.read(distinct_values(parsed.where(accepted), "event_date"))
+        quarantined = self.quarantine.read(distinct_values(parsed.where(~accepted), "table_suffix"))
+        stored = loaded.select(*_ORIGIN.names).union(quarantined.select(*_ORIGIN.names))
+        others = stored.where(F.col("load") != name)
+        return materialize(parsed.join(others, export.LINE_KEY, "left_anti"))

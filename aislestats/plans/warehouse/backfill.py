@@ -16,6 +16,7 @@ from aislestats.settings import BACKFILL_START, RUN_DAY
 from aislestats.sources.tables import read_events
 from aislestats.storage import files
 from aislestats.storage.partitioned_table import PartitionedTable
+from aislestats.storage.progress import Progress
 from aislestats.storage.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -38,25 +39,27 @@ def history_backfill(
 ) -> DataFrame:
     """Store the daily category figures of a range, skipping the months that are already done.
 
-    ``history_end`` defaults to the last Sunday before ``run_day``. Each month is committed together
-    with a note of the days it covers, so a half-written month is invisible and done again, and a
-    part month is done again when a later run asks for more of it.
+    ``history_end`` defaults to the last Sunday before ``run_day``. A month is recorded, with the
+    days it covers, only once it is written. So a half-written month is done again, and so is a part
+    month when a later run asks for more of it.
     """
     history = Period(history_start, history_end or Period.last_weeks(run_day).last)
     path = files.join(output_folder(spark, output_dir), "category_days")
     table = PartitionedTable(spark, path, _CATEGORY_DAYS, "month")
+    progress = Progress(spark, path)
     # With the shard name among the keys, a filter on it passes through the grouping to the scan.
     daily = figures(item_facts(read_events(spark, data_dir)), ["event_date", "day", "category"])
     daily = daily.withColumn("month", month_of("day"))
 
     def fill(days: Period) -> str:
         month = f"{days.first:%Y-%m}"
-        if month in table.notes:
-            done = Period.parse(table.notes[month])
+        if recorded := progress.get(month):
+            done = Period.parse(recorded)
             days = Period(min(days.first, done.first), max(days.last, done.last))
             if days == done:
                 return month
-        table.replace(daily.where(in_shards(days)), [month], notes={month: str(days)})
+        table.replace(daily.where(in_shards(days)), [month])
+        progress.record({month: str(days)})
         log.info("filled %s", days)
         return month
 

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from aislestats.functions.dates import week_of
 from aislestats.functions.text import is_real_id, label
+from aislestats.operators.bounded import small_frame
 from aislestats.operators.facts import item_facts, named_item_facts, with_focus
 from aislestats.operators.modes import attribute_modes, most_frequent
 from aislestats.periods import monday_of, shard_name
 from aislestats.sources.tables import covered_period, read_events, read_focus_rules
 from aislestats.storage import files
-from aislestats.storage.partitioned_table import PartitionedTable
-from aislestats.storage.workspace import output_folder
+from aislestats.storage.progress import Progress
+from aislestats.storage.workspace import materialize, output_folder, store_table
 
 _ATTRIBUTES = {
     "id": "item_id",
@@ -27,9 +28,9 @@ _ATTRIBUTES = {
 _STATE = ["item_name", "category", "subcategory"]
 _VERSIONS = (
     "item_id string, version int, item_name string, category string, subcategory string, "
-    "valid_from date, valid_to date, status string"
+    "valid_from date, valid_to date"
 )
-_OPEN_WEEK = "open_week"
+_TABLE = "item_versions"
 
 
 def item_attribute_modes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,38 +45,31 @@ def item_attribute_history(
 ) -> DataFrame:
     """Keep ``item_versions``, which shows when each item id was renamed or changed category.
 
-    The first run loads all weeks before the newest. Every run then merges in the weeks from the
-    last one it saw, which may have been incomplete, and reads no older events.
+    A run merges in the weeks from the last one it saw, which may have been incomplete, and reads no
+    older events. The first run, or one after a stop during the write, takes in all weeks.
     """
+    folder = output_folder(spark, output_dir)
+    path = files.join(folder, _TABLE)
     events = read_events(spark, data_dir)
-    table = item_versions(spark, output_folder(spark, output_dir))
+    versions = small_frame(spark, [], _VERSIONS)
+    progress = Progress(spark, path)
+    if open_week := progress.get("open_week"):
+        monday = date.fromisoformat(open_week)
+        events = events.where(F.col("event_date") >= shard_name(monday))
+        stored = spark.read.schema(_VERSIONS).parquet(path)
+        versions = materialize(stored.where(F.col("valid_from") < monday))
+        progress.record({"open_week": None})
+
+    merged = store_table(merge_weeks(versions, events), folder, _TABLE)
     covered = covered_period(events)
-    if covered is not None:
-        newest = monday_of(covered.last)
-        notes = {_OPEN_WEEK: str(newest)}
-        if not table.exists:
-            closed = events.where(F.col("event_date") < shard_name(newest))
-            table.replace(_versions(_weekly_states(closed)), notes=notes)
-        merge_weeks(table, events, date.fromisoformat(table.notes[_OPEN_WEEK]), notes)
-    return table.read().drop("status")
+    progress.record({"open_week": str(monday_of(covered.last)) if covered else open_week})
+    return merged
 
 
-def item_versions(spark: SparkSession, folder: str) -> PartitionedTable:
-    """The stored dimension, with ``current`` and ``closed`` versions in separate partitions."""
-    return PartitionedTable(spark, files.join(folder, "item_versions"), _VERSIONS, "status")
-
-
-def merge_weeks(
-    table: PartitionedTable, events: DataFrame, monday: date, notes: dict | None = None
-) -> None:
-    """Merge in the weeks from ``monday`` on: close the versions that change and add new ones.
-
-    Versions that began in those weeks are worked out anew, so repeating a merge changes nothing.
-    """
-    earlier = table.read().where(F.col("valid_from") < monday)
-    known = earlier.select("item_id", "valid_from", F.struct(*_STATE).alias("state"))
-    new = _weekly_states(events.where(F.col("event_date") >= shard_name(monday)))
-    table.replace(_versions(known.unionByName(new)), table.partitions, notes)
+def merge_weeks(versions: DataFrame, events: DataFrame) -> DataFrame:
+    """Carry ``versions`` on through the later weeks of ``events``, closing and adding as needed."""
+    known = versions.select("item_id", "valid_from", F.struct(*_STATE).alias("state"))
+    return _versions(known.unionByName(_weekly_states(events)))
 
 
 def _weekly_states(events: DataFrame) -> DataFrame:
@@ -95,12 +89,11 @@ def _weekly_states(events: DataFrame) -> DataFrame:
 def _versions(states: DataFrame) -> DataFrame:
     """Join runs of equal states into versions. An id has at most one state per week."""
     in_order = Window.partitionBy("item_id").orderBy("valid_from")
-    changes = states.withColumn("before", F.lag("state").over(in_order)).where("NOT state <=> before")
-    versions = changes.select(
+    changes = states.withColumn("before", F.lag("state").over(in_order))
+    return changes.where("NOT state <=> before").select(
         "item_id",
         F.row_number().over(in_order).alias("version"),
         "state.*",
         "valid_from",
         F.date_sub(F.lead("valid_from").over(in_order), 1).alias("valid_to"),
     )
-    return versions.withColumn("status", F.expr("if(valid_to IS NULL, 'current', 'closed')"))

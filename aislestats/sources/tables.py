@@ -7,6 +7,7 @@ inference and keeps a partition column of digits a string.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 
 from aislestats.functions.dates import in_shards
 from aislestats.functions.focus import FocusRule
-from aislestats.operators.bounded import collect_at_most
+from aislestats.operators.bounded import MAX_CALENDAR_VALUES, collect_at_most
 from aislestats.periods import Period
-from aislestats.sources.schema import TABLE_SCHEMAS, schema_faults
+from aislestats.sources.schema import EVENT, TABLE_SCHEMAS, schema_faults
 from aislestats.storage import files
 
 MAX_FOCUS_RULES = 10_000
@@ -33,9 +34,33 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_events(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
-    """The closed daily shards of ``period``, or all of them."""
+    """The closed daily shards of ``period``, or all of them.
+
+    The folders that the load jobs write can serve as ``data_dir`` too. Where a day has sub-folders
+    by ``revision``, only the highest is read.
+    """
     events = read_table(spark, data_dir, "web_events")
-    return events if period is None else events.where(in_shards(period))
+    if period is not None:
+        events = events.where(in_shards(period))
+    if "revision" in events.columns:
+        events = delivered_rows(events, newest_revisions(events))
+    return events.select(*EVENT.names)
+
+
+def newest_revisions(deliveries: DataFrame) -> dict[str, int]:
+    """The highest ``revision`` of each day that was delivered again after its revision 0."""
+    highest = deliveries.where("revision > 0").groupBy("event_date").agg(F.max("revision"))
+    return dict(collect_at_most(highest, MAX_CALENDAR_VALUES, "restated days"))
+
+
+def delivered_rows(deliveries: DataFrame, revisions: Mapping[str, int]) -> DataFrame:
+    """The rows of the given revision of each given day, and of revision 0 on all other days.
+
+    It is a filter and no join, so in a partitioned table the other revisions are not opened.
+    """
+    chosen = [f"{day}/{revision}" for day, revision in revisions.items()]
+    is_original = (F.col("revision") == 0) & ~F.col("event_date").isin(list(revisions))
+    return deliveries.where(is_original | F.concat_ws("/", "event_date", "revision").isin(chosen))
 
 
 def read_focus_rules(spark: SparkSession, data_dir: str) -> list[FocusRule]:

@@ -20,6 +20,12 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path``, which must exist, is a folder."""
     system, location = _locate(spark, path)
@@ -47,9 +53,9 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(source.readAllBytes()).decode()
 
 
-def write_text(spark: SparkSession, path: str, text: str, *, replace: bool) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file that appears whole or not at all."""
-    with atomic_file(spark, path, replace=replace) as output:
+    with atomic_file(spark, path) as output:
         output.write(text.encode())
 
 
@@ -61,11 +67,8 @@ def copy_bytes(spark: SparkSession, path: str, output: JavaObject, count: int) -
 
 
 @contextmanager
-def atomic_file(spark: SparkSession, path: str, *, replace: bool) -> Iterator[JavaObject]:
-    """An output stream whose content takes the name ``path`` only once it is complete.
-
-    Without ``replace``, an existing file of that name is an error.
-    """
+def atomic_file(spark: SparkSession, path: str) -> Iterator[JavaObject]:
+    """An output stream whose content takes the place of ``path`` only once it is complete."""
     system, location = _locate(spark, path)
     _, draft = _locate(spark, join(path.rpartition("/")[0], unique_name(".draft")))
     try:
@@ -73,15 +76,15 @@ def atomic_file(spark: SparkSession, path: str, *, replace: bool) -> Iterator[Ja
             yield output
         rename = _java(spark, "org.apache.hadoop.fs.Options$Rename")
         options = spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE if replace else rename.NONE
+        options[0] = rename.OVERWRITE
         context = _java(spark, "org.apache.hadoop.fs.FileContext")
         context.getFileContext(system.getUri(), system.getConf()).rename(draft, location, options)
     finally:
         system.delete(draft, False)
 
 
-def new_scratch_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder under ``parent`` that is removed when this application ends."""
+def application_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder under ``parent`` that is removed when this application ends."""
     folder = join(parent, unique_name("scratch"))
     system, location = _locate(spark, folder)
     system.mkdirs(location)
@@ -89,6 +92,18 @@ def new_scratch_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder under ``parent`` that is removed when the block ends."""
+    folder = join(parent, unique_name("scratch"))
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location

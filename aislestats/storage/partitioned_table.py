@@ -1,26 +1,15 @@
-"""A Parquet table whose partitions can be replaced without a moment of being half there.
-
-Spark's dynamic overwrite deletes a partition before it moves the new files in, so a stop between
-the two loses rows. Here each change is written to a folder of its own and then made visible by one
-small commit file, which says which folders hold each partition::
-
-    <table>/write=<id>/<partition column>=<value>/part-*.parquet
-    <table>/_commits/<number>.json
-
-A write without a commit is never read. A table has one writing application at a time.
-"""
+"""Plain Parquet tables that are kept current by replacing some of their partitions."""
 
 from __future__ import annotations
 
-import json
-import threading
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aislestats.operators.bounded import distinct_values, small_frame
 from aislestats.storage import files
 from aislestats.storage.workspace import materialize
 
@@ -31,130 +20,71 @@ _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 class PartitionedTable:
     """Rows stored by a non-null string column with few values, such as a day or a month.
 
-    A commit can carry ``notes``, small facts such as the last streaming batch applied. They become
-    visible together with the rows, which lets a restarted job see exactly what is done.
+    With ``then_by``, each partition has a sub-folder per value of that column, such as a load or
+    a revision. Writing a new value then adds to the partition, and writing it again is harmless.
+
+    Writes use Spark's dynamic overwrite, which prepares each folder aside and then moves it in. A
+    stop during that move can leave a replaced folder missing, so jobs write only what they can
+    work out again without it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: str,
+        then_by: str | None = None,
     ) -> None:
+        self.path = path
         self._spark = spark
-        self._path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._column = partition_by
-        self._lock = threading.Lock()
-        self._commit = self._newest_commit()
-
-    @property
-    def exists(self) -> bool:
-        """Whether anything was ever committed, even if it held no rows."""
-        return self._commit["number"] > 0
-
-    @property
-    def partitions(self) -> list[str]:
-        """The partition values that hold rows, sorted."""
-        return sorted(self._commit["folders"])
-
-    @property
-    def last_written(self) -> list[str]:
-        """The partition values to which the newest commit wrote rows."""
-        return self._commit["written"]
+        self._levels = [partition_by, then_by] if then_by else [partition_by]
 
-    @property
-    def notes(self) -> Mapping[str, object]:
-        """The newest value of every note."""
-        return self._commit["notes"]
+    def partitions(self, holding: str | None = None) -> list[str]:
+        """The sorted partition values: all, or those that have the sub-folder ``holding``."""
+        return sorted(self._folders(holding))
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the given partitions, or all rows, as they are now."""
-        folders = self._commit["folders"]
-        wanted = folders if partitions is None else set(partitions) & set(folders)
-        paths = [files.join(self._path, name) for value in wanted for name in folders[value]]
+        """The rows of the given partitions, or all rows. Other partitions are not even listed."""
+        if partitions is None:
+            paths = [self.path] if files.exists(self._spark, self.path) else []
+        else:
+            folders = self._folders()
+            paths = [folders[value] for value in folders.keys() & set(partitions)]
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            return self._spark.range(0).select(*nulls).limit(0)
-        rows = self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*paths)
-        return rows.fillna({self._column: ""}).select(*self._schema.names)
+            return self._no_rows()
+        reader = self._spark.read.schema(self._schema).option("basePath", self.path)
+        return reader.parquet(*paths).fillna({self._column: ""}).select(*self._schema.names)
+
+    def replace(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
+        """Replace the folders that ``rows`` fall in; named ``partitions`` even if no row does."""
+        rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
+        named = set(partitions)
+        stored = self._folders() if named else {}
+        without_rows = named & stored.keys()
+        if without_rows:
+            rows = materialize(rows)
+            without_rows -= set(distinct_values(rows, self._column))
 
-    def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Add ``rows``."""
-        self._publish(self._write(rows), dropped=(), notes=notes)
-
-    def replace(
-        self, rows: DataFrame, partitions: Iterable[str] = (), notes: Mapping | None = None
-    ) -> None:
-        """Replace the partitions that ``rows`` fall in, and empty the other ``partitions``."""
-        written = self._write(rows)
-        self._publish(written, dropped={*written, *partitions}, notes=notes)
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        within: Iterable[str] | None = None,
-        notes: Mapping | None = None,
-    ) -> None:
-        """Put ``rows`` in place of the stored rows that have the same non-null ``keys``.
-
-        Stored rows are looked for in the partitions ``within``, or in all; if the partition column
-        is a key, no search is needed. Only partitions that gain or lose rows are rewritten.
-        """
-        rows = materialize(self._conform(rows))
-        changed = rows.select(*keys)
-        touched = rows.select(self._column)
-        if self._column not in keys:
-            holders = self.read(within).join(changed, list(keys), "left_semi")
-            touched = touched.union(holders.select(self._column))
-        partitions = [value for (value,) in touched.distinct().collect()] if self.partitions else []
-        kept = self.read(partitions).join(changed, list(keys), "left_anti")
-        self.replace(rows.unionByName(kept), partitions, notes)
-
-    def unused_folders(self) -> list[str]:
-        """Superseded and abandoned writes, which a retention job may clear while none is running."""
-        folders = self._commit["folders"].values()
-        used = {name.partition("/")[0] for names in folders for name in names}
-        writes = [name for name in files.list_names(self._spark, self._path) if "=" in name]
-        return [files.join(self._path, name) for name in writes if name not in used]
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write ``rows`` to a new folder; return the sub-folder of each partition value."""
-        write = files.unique_name("write=rows")
-        path = files.join(self._path, write)
         # Rebalancing merges small partitions into one file each and splits large ones over tasks.
-        spread = self._conform(rows).hint("rebalance", self._column)
-        spread.write.partitionBy(self._column).parquet(path)
-        written = {}
-        for name in files.list_names(self._spark, path):
+        writer = rows.hint("rebalance", self._column).write.partitionBy(*self._levels)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        for value in without_rows:
+            self._no_rows().drop(*self._levels).write.mode("overwrite").parquet(stored[value])
+
+    def _folders(self, holding: str | None = None) -> dict[str, str]:
+        """The folder of each partition value."""
+        folders = {}
+        for name in files.list_names(self._spark, self.path):
             column, _, value = name.partition("=")
-            if column == self._column:
-                written["" if value == _EMPTY_VALUE else unquote(value)] = f"{write}/{name}"
-        return written
-
-    def _publish(
-        self, written: Mapping[str, str], dropped: Iterable[str], notes: Mapping | None
-    ) -> None:
-        with self._lock:
-            folders = dict(self._commit["folders"])
-            for value in dropped:
-                folders.pop(value, None)
-            for value, name in written.items():
-                folders[value] = [*folders.get(value, []), name]
-            commit = {
-                "number": self._commit["number"] + 1,
-                "folders": folders,
-                "written": sorted(written),
-                "notes": {**self.notes, **(notes or {})},
-            }
-            path = files.join(self._path, "_commits", f"{commit['number']:012d}.json")
-            files.write_text(self._spark, path, json.dumps(commit), replace=False)
-            self._commit = commit
-
-    def _newest_commit(self) -> dict:
-        folder = files.join(self._path, "_commits")
-        names = [name for name in files.list_names(self._spark, folder) if name.endswith(".json")]
-        if not names:
-            return {"number": 0, "folders": {}, "written": [], "notes": {}}
-        return json.loads(files.read_text(self._spark, files.join(folder, names[-1])))
+            folder = files.join(self.path, name)
+            if column != self._column:
+                continue
+            if holding is None or files.exists(self._spark, files.join(folder, holding)):
+                folders["" if value == _EMPTY_VALUE else unquote(value)] = folder
+        return folders
+
+    def _no_rows(self) -> DataFrame:
+        return small_frame(self._spark, [], self._schema)

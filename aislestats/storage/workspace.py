@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislestats.storage import files
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -33,7 +38,19 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path on shared storage, whose content lasts until the application ends."""
-    return files.join(_scratch_folder(shared_folder(spark)), files.unique_name("step"))
+    folder = _scope_folder.get() or _application_folder(shared_folder(spark))
+    return files.join(folder, files.unique_name("step"))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give up the scratch paths of a block as soon as it ends, as an endless job must."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,17 +65,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def store_table(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
+def store_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as the Parquet table ``name`` in ``folder``, in place of the last one."""
     path = files.join(folder, name)
-    if partition_by is None:
-        rows.write.mode("overwrite").parquet(path)
-    else:
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @cache
-def _scratch_folder(shared: str) -> str:
-    return files.new_scratch_folder(SparkSession.active(), shared)
+def _application_folder(shared: str) -> str:
+    return files.application_folder(SparkSession.active(), shared)

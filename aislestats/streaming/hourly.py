@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislestats.functions.dates import HOUR_US, floor_to, utc_day
+from aislestats.functions.dates import HOUR_US, floor_to, utc_day, utc_day_name
 from aislestats.functions.events import VIEW_ITEM, is_event
 from aislestats.functions.money import total, total_cents
+from aislestats.operators.bounded import distinct_values
 from aislestats.operators.facts import in_focus, item_facts, named_item_facts, present
 from aislestats.operators.ranking import top_per_group
 from aislestats.sources.tables import read_focus_rules
 from aislestats.storage import files
-from aislestats.storage.workspace import materialize
-from aislestats.streaming.runner import Pace, StreamJob, append_once
+from aislestats.streaming.runner import CATCH_UP, Pace, StreamJob
 
 LATE_AFTER_US = 2 * HOUR_US
 TRENDING_HOURS = 6
@@ -27,10 +27,11 @@ _FOCUS_HOURS = (
 )
 _VIEWERS = "hour_us bigint, item_name string, session_key string, utc_day string"
 _RANKINGS = "window_us bigint, rank int, item_name string, sessions bigint, utc_day string"
+_WINDOW_OFFSETS_US = [hours * HOUR_US for hours in range(TRENDING_HOURS)]
 
 
 def stream_focus_hourly(
-    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, output_dir: str | None = None
 ) -> DataFrame:
     """Keep hourly views, units and revenue per focus group, setting late rows aside.
 
@@ -39,7 +40,7 @@ def stream_focus_hourly(
     table ``late_rows`` and are only counted here. The state is one row per hour and focus group.
     """
     job = StreamJob(spark, "focus_hourly_stream", output_dir, pace)
-    hours = job.table("hours", _FOCUS_HOURS, "utc_day")
+    hours = job.keyed_table("hours", _FOCUS_HOURS, "utc_day", ["hour_us", "focus_key"])
     feed = job.source(data_dir, "intraday_events")
     late = F.unix_micros("received_at") - F.col("event_timestamp") > LATE_AFTER_US
     figures = (
@@ -53,22 +54,18 @@ def stream_focus_hourly(
         )
         .withColumn("utc_day", utc_day(F.col("hour_us")))
     )
-
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        hours.upsert(changed, ["utc_day", "hour_us", "focus_key"])
-
-    late_rows = feed.where(late).writeStream.format("parquet").partitionBy("event_date")
-    job.run(
-        {
-            "hours": figures.writeStream.outputMode("update").foreachBatch(apply),
-            "late_rows": late_rows.option("path", files.join(job.folder, "late_rows")),
-        }
+    late_rows = (
+        feed.where(late)
+        .writeStream.format("parquet")
+        .partitionBy("event_date")
+        .option("path", files.join(job.folder, "late_rows"))
     )
+    job.run(figures, hours.upsert, late_rows=late_rows)
     return hours.read().drop("utc_day")
 
 
 def stream_trending_items(
-    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the ten items with most viewing sessions in each six-hour window, starting every hour.
 
@@ -76,38 +73,42 @@ def stream_trending_items(
     that hold one of its hours, from the stored hours that those windows span.
     """
     job = StreamJob(spark, "trending_items_stream", output_dir, pace)
-    viewers = job.table("viewers", _VIEWERS, "utc_day")
-    rankings = job.table("rankings", _RANKINGS, "utc_day")
-    offsets = [hours * HOUR_US for hours in range(TRENDING_HOURS)]
+    viewers = job.log("viewers", _VIEWERS, "utc_day")
+    rankings = job.keyed_table("rankings", _RANKINGS, "utc_day", ["window_us", "rank"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch.distinct())
-        days = append_once(viewers, batch.withColumn("utc_day", utc_day(F.col("hour_us"))), batch_id)
-        # The hours of a batch are bounded by the calendar, whatever its number of rows.
-        hours = [hour for (hour,) in batch.select("hour_us").distinct().collect()]
-        windows = {hour - offset for hour in hours for offset in offsets}
-        spanned = {window + offset for window in windows for offset in offsets}
-        counts = (
-            viewers.read(_with_neighbours(days))
-            .where(_one_of("hour_us", spanned))
-            .withColumn("window_us", F.explode(F.array(*[F.col("hour_us") - offset for offset in offsets])))
-            .where(_one_of("window_us", windows))
-            .groupBy("window_us", "item_name")
-            .agg(F.count_distinct("session_key").alias("sessions"))
-        )
-        top = top_per_group(counts, ["window_us"], [F.desc("sessions"), "item_name"], TRENDING_ITEMS)
-        rankings.upsert(top.withColumn("utc_day", utc_day(F.col("window_us"))), ["utc_day", "window_us"])
-
-    views = present(named_item_facts(job.source(data_dir, "intraday_events"), VIEW_ITEM), "session_key")
-    hour = floor_to("event_timestamp", HOUR_US).alias("hour_us")
-    job.for_each_batch(views.select(hour, "item_name", "session_key"), apply)
+        days = viewers.add(batch.distinct(), batch_id)
+        hours = distinct_values(viewers.read(days).where(F.col("batch") == batch_id), "hour_us")
+        windows = {hour - offset for hour in hours for offset in _WINDOW_OFFSETS_US}
+        spanned = {window + offset for window in windows for offset in _WINDOW_OFFSETS_US}
+        nearby = viewers.read(map(utc_day_name, spanned)).where(_one_of("hour_us", spanned))
+        top = _rank_windows(nearby, windows).withColumn("utc_day", utc_day(F.col("window_us")))
+        rankings.upsert(top, batch_id)
+
+    views = named_item_facts(job.source(data_dir, "intraday_events"), VIEW_ITEM)
+    hourly_views = present(views, "session_key").select(
+        floor_to("event_timestamp", HOUR_US).alias("hour_us"),
+        "item_name",
+        "session_key",
+        utc_day(F.col("event_timestamp")).alias("utc_day"),
+    )
+    job.run(hourly_views, apply)
     return rankings.read().drop("utc_day")
 
 
-def _with_neighbours(days: list[str]) -> set[str]:
-    return {str(date.fromisoformat(day) + timedelta(step)) for day in days for step in (-1, 0, 1)}
+def _rank_windows(viewers: DataFrame, windows: Iterable[int]) -> DataFrame:
+    """The leading items of the windows that start at the given times."""
+    starts = F.array(*[F.col("hour_us") - offset for offset in _WINDOW_OFFSETS_US])
+    counts = (
+        viewers.withColumn("window_us", F.explode(starts))
+        .where(_one_of("window_us", windows))
+        .groupBy("window_us", "item_name")
+        .agg(F.count_distinct("session_key").alias("sessions"))
+    )
+    return top_per_group(counts, ["window_us"], [F.desc("sessions"), "item_name"], TRENDING_ITEMS)
 
 
-def _one_of(column: str, numbers: set[int]) -> str:
-    """A filter as SQL text: ``isin`` would make one call into the JVM for each number."""
-    return f"{column} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false"
+def _one_of(column: str, numbers: Iterable[int]) -> Column:
+    """Like ``isin``, which would make one call into the JVM for each number."""
+    listed = ", ".join(map(str, sorted(numbers)))
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)

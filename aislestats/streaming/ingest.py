@@ -9,7 +9,7 @@ from aislestats.functions.events import PURCHASE, is_event
 from aislestats.functions.money import amount, total_cents
 from aislestats.plans.ingest.export import ExportStore
 from aislestats.sources.export import OK
-from aislestats.streaming.runner import Pace, StreamJob, append_once
+from aislestats.streaming.runner import CATCH_UP, Pace, StreamJob
 
 _FILE_COUNTS = (
     "table_suffix string, status string, file_name string, lines bigint, purchases bigint, "
@@ -18,32 +18,35 @@ _FILE_COUNTS = (
 
 
 def stream_export_ingest(
-    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, output_dir: str | None = None
 ) -> DataFrame:
     """Load or quarantine export lines as they land; return the running counts per shard and status.
 
     A line that comes again, however much later, is recognised in the stored tables, so the stream
-    itself remembers nothing. Counts are committed before the lines, while they are still all new.
+    itself remembers nothing.
     """
     job = StreamJob(spark, "export_stream", output_dir, pace)
     store = ExportStore(spark, job.folder)
-    file_counts = job.table("file_counts", _FILE_COUNTS, "table_suffix")
+    file_counts = job.log("file_counts", _FILE_COUNTS, "table_suffix")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = store.parse_new(batch)
+        new_lines = store.load(batch, f"batch-{batch_id}")
         bought = (F.col("status") == OK) & is_event(PURCHASE)
-        counts = parsed.groupBy("table_suffix", "status", "file_name").agg(
+        counts = new_lines.groupBy("table_suffix", "status", "file_name").agg(
             F.count("*").alias("lines"),
             F.count_if(bought).alias("purchases"),
             F.sum(F.when(bought, amount("ecommerce.purchase_revenue"))).alias("revenue"),
         )
-        append_once(file_counts, counts, batch_id)
-        store.add(parsed)
-
-    job.for_each_batch(job.source(data_dir, "export_lines"), apply)
-    return file_counts.read().groupBy("table_suffix", "status").agg(
-        F.sum("lines").alias("lines"),
-        F.count_distinct("file_name").alias("files"),
-        F.sum("purchases").alias("purchases"),
-        total_cents("revenue").cast("double").alias("revenue"),
+        file_counts.add(counts, batch_id)
+
+    job.run(job.source(data_dir, "export_lines"), apply)
+    return (
+        file_counts.read()
+        .groupBy("table_suffix", "status")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.count_distinct("file_name").alias("files"),
+            F.sum("purchases").alias("purchases"),
+            total_cents("revenue").cast("double").alias("revenue"),
+        )
     )

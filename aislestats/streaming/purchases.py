@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aislestats.functions.events import PURCHASE
 from aislestats.functions.text import is_real_id
 from aislestats.operators.facts import event_facts
-from aislestats.streaming.runner import Pace, StreamJob
+from aislestats.streaming.runner import CATCH_UP, Pace, StreamJob
 
 _PURCHASES = (
     "transaction_id string, event_date string, event_timestamp bigint, user_pseudo_id string, "
@@ -17,15 +17,17 @@ _PURCHASES = (
 
 
 def stream_unique_purchases(
-    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, output_dir: str | None = None
 ) -> DataFrame:
     """Keep one row per transaction: its earliest send, and how many ``sends`` there were.
 
     Dropping duplicates would keep whichever send arrived first. A running minimum keeps the one
-    that happened first, and among equally early ones that with the highest revenue.
+    that happened first, and among equally early ones that with the highest revenue. The state also
+    knows the days of a transaction's sends, so a row that moves to an earlier day is taken out of
+    its old partition without a search of the table.
     """
     job = StreamJob(spark, "unique_purchases_stream", output_dir, pace)
-    table = job.table("purchases", _PURCHASES, "event_date")
+    table = job.keyed_table("purchases", _PURCHASES, "event_date", ["transaction_id"])
     preference = F.struct(
         "event_timestamp",
         (0.0 - F.col("revenue")).alias("less_revenue"),
@@ -39,8 +41,19 @@ def stream_unique_purchases(
         .where(is_real_id("transaction_id"))
         .withColumn("revenue", F.coalesce("ecommerce.purchase_revenue", F.lit(0.0)))
         .groupBy("transaction_id")
-        .agg(F.min(preference).alias("kept"), F.count("*").alias("sends"))
-        .select("transaction_id", "kept.*", "sends")
+        .agg(
+            F.min(preference).alias("kept"),
+            F.count("*").alias("sends"),
+            F.collect_set("event_date").alias("days"),
+        )
+        .select("transaction_id", "kept.*", "sends", "days")
     )
-    job.for_each_batch(transactions, lambda changed, _: table.upsert(changed, ["transaction_id"]))
+
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        on_each_day = changed.withColumn("day", F.explode("days")).withColumns(
+            {"removed": F.expr("day != event_date"), "event_date": F.col("day")}
+        )
+        table.upsert(on_each_day, batch_id)
+
+    job.run(transactions, apply)
     return table.read()

@@ -1,9 +1,8 @@
 """What becomes of a live session within an hour: views that convert and carts that are left.
 
-Both jobs store the few events that matter and judge again only the sessions that a batch touches.
-The store is partitioned by ``session_shard``. A session id is the second at which the session
-began, so a shard is about a day and a batch touches only the newest few; any other ids would
-still give right results.
+Both jobs store the few columns that matter, by ``session_shard``, and judge again only the shards
+that a batch touches. A session id is the second at which the session began, so a shard is about a
+day and a batch touches only the newest few; any other ids would still give right results.
 """
 
 from __future__ import annotations
@@ -21,121 +20,123 @@ from aislestats.functions.events import (
     only_for,
 )
 from aislestats.functions.text import non_blank
+from aislestats.operators.bounded import distinct_values
 from aislestats.operators.facts import SESSION, event_facts, named_item_facts, present
 from aislestats.operators.ordering import Running, with_running
 from aislestats.operators.skew import salted_join
-from aislestats.storage.partitioned_table import PartitionedTable
+from aislestats.storage.progress import Progress
 from aislestats.storage.workspace import materialize
-from aislestats.streaming.runner import Pace, StreamJob, append_once
+from aislestats.streaming.runner import CATCH_UP, Pace, StreamJob
 
 DECISION_US = HOUR_US
 SESSION_SHARDS = 366
 
-_SESSION_COLUMNS = "session_shard string, user_pseudo_id string, session_id bigint"
+_SHARD = "session_shard"
+_SESSION_COLUMNS = f"{_SHARD} string, user_pseudo_id string, session_id bigint"
 _SIGNALS = f"{_SESSION_COLUMNS}, event_name string, event_timestamp bigint, item_name string"
 _SIGNAL = [*SESSION, "event_name", "event_timestamp", "item_name"]
 _MATCHES = f"{_SESSION_COLUMNS}, item_name string, viewed_us bigint, purchased_us bigint"
 _CARTS = f"{_SESSION_COLUMNS}, last_cart_us bigint, items bigint, reached_checkout boolean"
-_CLOCK = "clock_us"
 
 
 def stream_view_conversions(
-    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the item views that the same session followed with a purchase of the item in an hour.
 
     Each view takes the next purchase on its timeline, so views and purchases are never paired up.
     """
     job = StreamJob(spark, "view_conversions_stream", output_dir, pace)
-    signals = job.table("signals", _SIGNALS, "session_shard")
-    matches = job.table("matches", _MATCHES, "session_shard")
-    keys = [*SESSION, "item_name"]
+    signals = job.log("signals", _SIGNALS, _SHARD)
+    matches = job.table("matches", _MATCHES, _SHARD)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        history = _touched_history(signals, materialize(batch.distinct()), batch_id, keys)
-        timeline = history.select(
-            *keys,
-            F.col("event_timestamp").alias("viewed_us"),
-            only_for(PURCHASE, "event_timestamp").alias("bought_us"),
-        )
-        # A view sorts before a purchase of the same moment, as nulls come first.
-        next_purchase = Running("min", "bought_us", reverse=True)
-        timeline = with_running(timeline, keys, ["viewed_us", "bought_us"], purchased_us=next_purchase)
-        converted = timeline.where(f"bought_us IS NULL AND purchased_us - viewed_us <= {DECISION_US}")
-        matches.upsert(_with_shard(converted), ["session_shard", *keys])
+        shards = signals.add(_with_shard(batch.distinct()), batch_id)
+        matches.replace(_with_shard(_converted_views(signals.read(shards))))
 
-    entries = present(named_item_facts(job.source(data_dir, "intraday_events"), VIEW_ITEM, PURCHASE), *SESSION)
-    job.for_each_batch(entries.select(*_SIGNAL), apply)
-    return matches.read().drop("session_shard")
+    entries = named_item_facts(job.source(data_dir, "intraday_events"), VIEW_ITEM, PURCHASE)
+    job.run(present(entries, *SESSION).select(*_SIGNAL), apply)
+    return matches.read().drop(_SHARD)
 
 
 def stream_abandoned_carts(
-    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the sessions that filled a cart and did not buy within an hour of its last addition.
 
     The clock is the newest event time seen. A cart is listed once the clock has passed its hour,
-    even if its session sent nothing more, and is taken off again if a late purchase turns up.
+    even if its session sent nothing more, and is taken off again if a late purchase turns up. So a
+    batch also judges the shards that were left ``waiting`` with a cart still in its hour.
     """
     job = StreamJob(spark, "abandoned_carts_stream", output_dir, pace)
-    signals = job.table("signals", _SIGNALS, "session_shard")
-    carts = job.table("carts", f"{_CARTS}, bought boolean", "session_shard")
-    abandoned = job.table("abandoned", _CARTS, "session_shard")
+    signals = job.log("signals", _SIGNALS, _SHARD)
+    abandoned = job.table("abandoned", _CARTS, _SHARD)
+    progress = Progress(spark, job.folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch.distinct())
         (newest_us,) = batch.agg(F.max("event_timestamp")).first()
         if newest_us is None:
             return
         steps = present(batch, *SESSION).where(is_event(ADD_TO_CART, BEGIN_CHECKOUT, PURCHASE))
-        history = _touched_history(signals, steps, batch_id, SESSION)
-        carts.upsert(_with_shard(_cart_outcomes(history)), ["session_shard", *SESSION])
-        _list_abandoned(carts, abandoned, signals.last_written, newest_us)
+        shards = signals.add(_with_shard(steps.distinct()), batch_id) + progress.get("waiting", [])
+        unpaid = materialize(_cart_outcomes(signals.read(shards)).where("NOT bought"))
+
+        clock_us = max(newest_us, progress.get("clock_us", newest_us))
+        expired = F.col("last_cart_us") + DECISION_US < clock_us
+        abandoned.replace(unpaid.where(expired), shards)
+        waiting = distinct_values(unpaid.where(~expired), _SHARD)
+        progress.record({"clock_us": clock_us, "waiting": waiting})
 
     events = event_facts(job.source(data_dir, "intraday_events"))
     carted = F.explode_outer(only_for(ADD_TO_CART, "items.item_name"))
     events = events.withColumn("name", carted).withColumn("item_name", non_blank("name"))
-    job.for_each_batch(events.select(*_SIGNAL), apply)
-    return abandoned.read().drop("session_shard")
+    job.run(events.select(*_SIGNAL), apply)
+    return abandoned.read().drop(_SHARD)
 
 
 def _with_shard(rows: DataFrame) -> DataFrame:
-    shard = F.expr(f"string(pmod(session_id DIV 86400, {SESSION_SHARDS}))")
-    return rows.withColumn("session_shard", shard)
+    return rows.withColumn(_SHARD, F.expr(f"string(pmod(session_id DIV 86400, {SESSION_SHARDS}))"))
 
 
-def _touched_history(
-    signals: PartitionedTable, new: DataFrame, batch_id: int, keys: list[str]
-) -> DataFrame:
-    """Store the ``new`` signals, and return all distinct signals that share ``keys`` with one."""
-    shards = append_once(signals, _with_shard(new), batch_id)
-    touched = new.select(*keys).distinct()
-    return salted_join(signals.read(shards), touched, keys, "left_semi").select(*_SIGNAL).distinct()
+def _converted_views(signals: DataFrame) -> DataFrame:
+    """The views with the purchase that followed. Only items that were bought get a timeline."""
+    keys = [*SESSION, "item_name"]
+    bought = signals.where(is_event(PURCHASE)).select(*keys).distinct()
+    timeline = salted_join(signals, bought, keys, "left_semi").select(
+        *keys,
+        F.col("event_timestamp").alias("viewed_us"),
+        only_for(PURCHASE, "event_timestamp").alias("bought_us"),
+    )
+    # A view sorts before a purchase of the same moment, as nulls come first.
+    timeline = with_running(
+        timeline.distinct(),
+        keys,
+        ["viewed_us", "bought_us"],
+        purchased_us=Running("min", "bought_us", reverse=True),
+    )
+    return timeline.where(f"bought_us IS NULL AND purchased_us - viewed_us <= {DECISION_US}")
 
 
-def _cart_outcomes(history: DataFrame) -> DataFrame:
+def _cart_outcomes(signals: DataFrame) -> DataFrame:
     """One row per session with a cart, and what it did in the hour after the last addition."""
-    history = materialize(history)
-    carts = history.where(is_event(ADD_TO_CART)).groupBy(*SESSION).agg(
-        F.max("event_timestamp").alias("last_cart_us"), F.count_distinct("item_name").alias("items")
+    carts = (
+        signals.where(is_event(ADD_TO_CART))
+        .groupBy(*SESSION)
+        .agg(
+            F.max("event_timestamp").alias("last_cart_us"),
+            F.count_distinct("item_name").alias("items"),
+        )
     )
 
     def in_the_hour(name: str) -> Column:
         waited = F.col("event_timestamp") - F.col("last_cart_us")
         return F.bool_or(is_event(name) & waited.between(0, DECISION_US))
 
-    return salted_join(history, carts, SESSION).groupBy(*carts.columns).agg(
-        in_the_hour(BEGIN_CHECKOUT).alias("reached_checkout"), in_the_hour(PURCHASE).alias("bought")
+    return (
+        salted_join(signals, carts, SESSION)
+        .groupBy(_SHARD, *carts.columns)
+        .agg(
+            in_the_hour(BEGIN_CHECKOUT).alias("reached_checkout"),
+            in_the_hour(PURCHASE).alias("bought"),
+        )
     )
-
-
-def _list_abandoned(
-    carts: PartitionedTable, abandoned: PartitionedTable, touched: list[str], newest_us: int
-) -> None:
-    """Rewrite the list for the touched shards and for those that had carts still in their hour."""
-    clock_us = max(newest_us, abandoned.notes.get(_CLOCK, newest_us))
-    shards = {*touched, *abandoned.notes.get("waiting", [])}
-    unpaid = carts.read(shards).where("NOT bought")
-    expired = F.col("last_cart_us") + DECISION_US < clock_us
-    waiting = [shard for (shard,) in unpaid.where(~expired).select("session_shard").distinct().collect()]
-    abandoned.replace(unpaid.where(expired), shards, {_CLOCK: clock_us, "waiting": waiting})

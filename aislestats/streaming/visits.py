@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislestats.functions.dates import utc_day
@@ -11,7 +11,7 @@ from aislestats.functions.money import cents, total
 from aislestats.operators import visits
 from aislestats.operators.facts import event_facts
 from aislestats.storage.workspace import materialize
-from aislestats.streaming.runner import Pace, StreamJob, batch_note, has_batch
+from aislestats.streaming.runner import CATCH_UP, Pace, StreamJob
 
 _SUMS = ["events", "item_views", "revenue"]
 _SPAN = ["user_pseudo_id", "started_us", "ended_us", *_SUMS]
@@ -22,7 +22,7 @@ _VISITS = (
 
 
 def stream_visits(
-    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a table of visits that end after 30 idle minutes, the open ones included.
 
@@ -31,24 +31,33 @@ def stream_visits(
     reach. They are stored by the day they end, so visits that ended earlier are not even read.
     """
     job = StreamJob(spark, "visits_stream", output_dir, pace)
-    table = job.table("visits", _VISITS, "end_day")
-    sums = [total(column).alias(column) for column in _SUMS]
+    table = job.keyed_table("visits", _VISITS, "end_day", ["user_pseudo_id", "started_us"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(table, batch_id):
-            return
-        slots = materialize(visits.combine_spans(batch, visits.SLOT, *sums))
-        (earliest_day,) = slots.agg(utc_day(F.min("started_us") - visits.IDLE_US)).first()
-        if earliest_day is None:
-            return
-        reachable = [day for day in table.partitions if day >= earliest_day]
-        stored = table.read(reachable).join(slots, "user_pseudo_id", "left_semi")
-        spans = visits.with_visit_no(slots.select(*_SPAN).union(stored.select(*_SPAN)))
-        merged = visits.combine_spans(spans, ["user_pseudo_id", "visit_no"], *sums)
-        merged = merged.withColumn("end_day", utc_day(F.col("ended_us")))
-        table.upsert(merged, ["user_pseudo_id"], reachable, batch_note(batch_id))
+        slots = materialize(_add_up(batch, visits.SLOT))
+        (first_day,) = slots.agg(utc_day(F.min("started_us") - visits.IDLE_US)).first()
+        if first_day is not None:
+            table.upsert(_visit_changes(table.read_before(batch_id, first_day), slots), batch_id)
 
     events = visits.event_spans(event_facts(job.source(data_dir, "intraday_events")))
     events = events.withColumns({"events": F.lit(1), "item_views": is_event(VIEW_ITEM).cast("int")})
-    job.for_each_batch(events.select(*_SPAN, "slot_us"), apply)
+    job.run(events.select(*_SPAN, "slot_us"), apply)
     return table.read().withColumn("revenue", cents("revenue").cast("double")).select(*_SPAN)
+
+
+def _visit_changes(stored: DataFrame, slots: DataFrame) -> DataFrame:
+    """The visits that hold a new slot and, marked as ``removed``, the stored ones they absorb."""
+    visit = ["user_pseudo_id", "visit_no"]
+    known = stored.join(slots, "user_pseudo_id", "left_semi").selectExpr(*_SPAN, "true AS removed")
+    spans = (
+        visits.with_visit_no(known.union(slots.selectExpr(*_SPAN, "false AS removed")))
+        .withColumn("is_unchanged", F.bool_and("removed").over(Window.partitionBy(*visit)))
+        .where("NOT is_unchanged")
+    )
+    merged = _add_up(spans, visit).selectExpr(*_SPAN, "false AS removed")
+    absorbed = spans.where("removed").select(*_SPAN, "removed")
+    return merged.union(absorbed).withColumn("end_day", utc_day(F.col("ended_us")))
+
+
+def _add_up(spans: DataFrame, keys: list[str]) -> DataFrame:
+    return visits.combine_spans(spans, keys, *[total(column).alias(column) for column in _SUMS])

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import itertools
 import math
+import shutil
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from typing import Literal
 from unittest import mock
 
 import duckdb
@@ -76,18 +78,30 @@ def _same(one: object, other: object) -> bool:
 
 
 @contextmanager
-def stop_at_commit(number: int, *, after: bool = False) -> Iterator[None]:
-    """Fail from the ``number``-th table commit on: with its data written, or just ``after`` it."""
-    commit = PartitionedTable._publish
+def stop_at_write(number: int, moment: Literal["before", "during", "after"]) -> Iterator[None]:
+    """Stop a job at its ``number``-th write to a partitioned table.
+
+    ``during`` is the worst case: the folders to be replaced are gone and the new ones not yet in.
+    """
+    replace = PartitionedTable.replace
     calls = itertools.count(1)
 
-    def failing(*arguments, **options):
+    def stopping(table: PartitionedTable, *arguments) -> None:
         call = next(calls)
-        if call < number or (after and call == number):
-            commit(*arguments, **options)
-        if call >= number:
-            raise RuntimeError("stopped by the test")
-
-    with mock.patch.object(PartitionedTable, "_publish", failing):
-        with pytest.raises(Exception, match="stopped by the test"):
-            yield
+        if call < number:
+            replace(table, *arguments)
+            return
+        if call == number and moment != "before":
+            earlier_files = set(Path(table.path).rglob("part-*"))
+            replace(table, *arguments)
+            if moment == "during":
+                new_files = set(Path(table.path).rglob("part-*")) - earlier_files
+                for folder in {path.parent for path in new_files}:
+                    shutil.rmtree(folder)
+        raise RuntimeError("stopped by the test")
+
+    with (
+        mock.patch.object(PartitionedTable, "replace", stopping),
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
+        yield

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import re
 import sys
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -63,6 +66,22 @@ def test_a_sum_of_money_is_exact(spark):
     assert amounts.agg(money.total_cents(money.amount("v"))).first()[0] == Decimal("0.01")
 
 
+def test_a_shard_name_is_exactly_eight_digits_of_a_real_day(spark):
+    def parsed(name):
+        with contextlib.suppress(ValueError):
+            return date.fromisoformat(name) if re.fullmatch("[0-9]{8}", name) else None
+
+    pieces = [*"09 T+-.\n", "", "00", "\N{ARABIC-INDIC DIGIT ONE}"]
+    names = [
+        name[:place] + piece + name[place + 1 :]
+        for name in ("20240229", "20261130")
+        for place in range(8)
+        for piece in pieces
+    ]
+    found = values(spark, "t string", list(zip(names)), dates.try_shard_day(F.col("t")))
+    assert found == list(map(parsed, names))
+
+
 def test_clock_slots_also_work_before_1970(spark):
     moments = [(-1,), (0,), (dates.DAY_US - 1,)]
     hours = values(spark, "t bigint", moments, dates.floor_to("t", dates.HOUR_US))

@@ -6,38 +6,40 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from aislestats.periods import Period
 from aislestats.plain_sql import job_sql
 from aislestats.plans.ingest.export import ExportStore, export_channels_report, export_ingest
-from aislestats.plans.ingest.restatements import (
-    event_store,
-    restated_shard_merge,
-    weekly_category_upsert,
-)
+from aislestats.plans.ingest.restatements import restated_shard_merge, weekly_category_upsert
 from aislestats.plans.quality.events import event_quality_audit
+from aislestats.plans.reports.categories import weekly_category
+from aislestats.sources.tables import read_events
 from tests import odd_shop, shop
 from tests.shop import item, restated, view
-from tests.support import assert_matches_sql, rows, stop_at_commit
+from tests.support import assert_matches_sql, rows, stop_at_write
 
 
 def test_a_stopped_and_repeated_load_stores_each_line_once(spark, odd_dir, tmp_path):
-    with stop_at_commit(2):
+    with stop_at_write(2, "during"):
         export_ingest(spark, odd_dir, output_dir=str(tmp_path))
     for _ in range(2):
         loaded = export_ingest(spark, odd_dir, output_dir=str(tmp_path))
         assert_matches_sql(loaded, odd_dir, job_sql()["export_ingest"])
 
     store = ExportStore(spark, str(tmp_path))
-    assert store.events.partitions == ["20260831", "20260906", "20260907", "20260913", "20260914"]
+    assert store.events.partitions() == ["20260831", "20260906", "20260907", "20260913", "20260914"]
     assert rows(store.quarantine.read(), "line") == sorted(zip(odd_shop.BROKEN_LINES[:-1]))
 
 
 def test_events_survive_the_trip_through_json(spark, tmp_path):
     events = odd_shop.tables(seed=2)["web_events"][:200]
-    data_dir = shop.write_tables(tmp_path, events, export_lines=shop.export_file("20260907", 1, events))
+    lines = shop.export_file("20260907", 1, events)
+    data_dir = shop.write_tables(tmp_path, events, export_lines=lines)
     export_ingest(spark, data_dir, output_dir=str(tmp_path))
     original = spark.read.parquet(f"{data_dir}/web_events.parquet")
     loaded = ExportStore(spark, str(tmp_path)).events.read().orderBy("line_no")
     assert loaded.select(*original.columns).collect() == original.collect()
+    for job in (weekly_category, event_quality_audit):
+        assert rows(job(spark, str(tmp_path))) == rows(job(spark, data_dir))
 
 
 def test_only_strict_json_and_a_date_in_quotes_are_accepted(spark, tmp_path):
@@ -53,7 +55,8 @@ def test_only_strict_json_and_a_date_in_quotes_are_accepted(spark, tmp_path):
         '{"event_date":" 2026097","event_name":"x"}': "bad_date",
         '{"event_date":"20240229","event_name":" "}': "ok",
     }
-    data_dir = shop.write_tables(tmp_path, export_lines=shop.export_file("20260907", 1, list(statuses)))
+    lines = shop.export_file("20260907", 1, list(statuses))
+    data_dir = shop.write_tables(tmp_path, export_lines=lines)
     found = rows(export_ingest(spark, data_dir), "line_no", "status")
     assert found == list(enumerate(statuses.values(), start=1))
 
@@ -75,15 +78,29 @@ def test_an_older_revision_never_overwrites_a_newer_one(spark, tmp_path):
         days = restated_shard_merge(spark, data_dir, output_dir=str(tmp_path))
         return rows(days, "event_date", "revision", "events")
 
+    def files_of(day):
+        return sorted((tmp_path / f"web_events.parquet/event_date={day}").rglob("part-*"))
+
     assert merged_after(2, copies=5) == [("20260907", 2, 5), ("20260908", 0, 1)]
-    untouched = event_store(spark, str(tmp_path)).read(["20260908"]).inputFiles()
+    untouched = files_of("20260908")
     assert merged_after(1, copies=3) == [("20260907", 2, 5), ("20260908", 0, 1)]
 
-    with stop_at_commit(1):
-        merged_after(3, copies=2)
-    assert event_store(spark, str(tmp_path)).read(["20260907"]).count() == 5
+    for moment, copies, whole_day in (("before", 2, 5), ("during", 0, 5), ("after", 0, 2)):
+        with stop_at_write(1, moment):
+            merged_after(3, copies)
+        stored = read_events(spark, str(tmp_path)).where("event_date = '20260907'")
+        assert stored.count() == whole_day
     assert merged_after(3, copies=0) == [("20260907", 3, 2), ("20260908", 0, 1)]
-    assert event_store(spark, str(tmp_path)).read(["20260908"]).inputFiles() == untouched
+    assert files_of("20260908") == untouched != []
+
+
+def test_a_report_on_the_merged_table_equals_the_upserted_report(spark, odd_dir, tmp_path):
+    restated_shard_merge(spark, odd_dir, output_dir=str(tmp_path))
+    rebuilt = weekly_category(spark, str(tmp_path), period=Period.parse("2000-01-01..2099-01-01"))
+    with stop_at_write(2, "during"):
+        weekly_category_upsert(spark, odd_dir, output_dir=str(tmp_path))
+    upserted = weekly_category_upsert(spark, odd_dir, output_dir=str(tmp_path))
+    assert rows(upserted.drop("recomputed")) == rows(rebuilt)
 
 
 def test_the_weekly_upsert_deletes_rows_and_keeps_earlier_restatements(spark, tmp_path):
@@ -94,8 +111,8 @@ def test_the_weekly_upsert_deletes_rows_and_keeps_earlier_restatements(spark, tm
         shop.add_file(data_dir, "restated_events", deliveries)
         return weekly_category_upsert(spark, data_dir, output_dir=str(tmp_path))
 
-    original = [viewed("01", "Kept"), viewed("07", "Wrong"), viewed("08", "Wrong"), viewed("14", "Gone")]
-    data_dir = shop.write_tables(tmp_path, original)
+    original = {"01": "Kept", "07": "Wrong", "08": "Wrong", "14": "Gone"}
+    data_dir = shop.write_tables(tmp_path, [viewed(*pair) for pair in original.items()])
     emptied = restated(shop.event("page_view", "2026-09-14 10:00"), 1)
     upserted_after(restated(viewed("07", "First"), 1), emptied)
     report = upserted_after(restated(viewed("08", "Second"), 1))

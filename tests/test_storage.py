@@ -11,8 +11,10 @@ from aislestats.operators.bounded import small_frame
 from aislestats.storage import files
 from aislestats.storage.json_files import publish_array
 from aislestats.storage.partitioned_table import PartitionedTable
-from aislestats.storage.workspace import materialize, shared_folder
-from tests.support import rows, stop_at_commit
+from aislestats.storage.progress import Progress
+from aislestats.storage.workspace import materialize, scratch_scope, shared_folder
+from aislestats.streaming.sinks import KeyedTable
+from tests.support import rows, stop_at_write
 
 SCHEMA = "part string, key int, value string"
 
@@ -28,55 +30,55 @@ def frame(spark):
 
 
 def test_partition_values_come_back_as_they_went_in(open_table, frame):
-    assert not open_table().exists and rows(open_table().read()) == []
-    values = ["", "007", "20260907", "a b/c=d%20", "{x}*"]
-    open_table().append(frame(*[(value, 1, None) for value in values]))
-    assert open_table().partitions == values
+    assert open_table().partitions() == [] and rows(open_table().read()) == []
+    values = ["", "../..", "007", "20260907", "a b/c=d%20", "{x}*"]
+    open_table().replace(frame(*[(value, 1, None) for value in values]))
+    assert open_table().partitions() == values
     assert rows(open_table().read()) == [(value, 1, None) for value in values]
+    assert rows(open_table().read(values)) == rows(open_table().read())
     assert rows(open_table().read(["007", "missing"])) == [("007", 1, None)]
 
 
-def test_replace_changes_only_the_partitions_concerned(open_table, frame):
+def test_replace_changes_only_the_partitions_concerned(spark, open_table, frame):
     table = open_table()
-    table.append(frame(("a", 1, "old"), ("b", 2, "old"), ("c", 3, "old")))
+    table.replace(frame(("a", 1, "old"), ("b", 2, "old"), ("c", 3, "old")))
     untouched = table.read(["c"]).inputFiles()
-    table.replace(frame(("a", 4, "new")), partitions=["b"], notes={"why": "test"})
+    table.replace(frame(("a", 4, "new")), partitions=["a", "b"])
     assert rows(open_table().read()) == [("a", 4, "new"), ("c", 3, "old")]
     assert open_table().read(["c"]).inputFiles() == untouched
-    assert open_table().notes == {"why": "test"}
+    assert rows(spark.read.parquet(table.path), "part", "key", "value") == rows(table.read())
 
 
-def test_upsert_moves_a_key_between_partitions(open_table, frame):
-    table = open_table()
-    table.upsert(frame(("a", 1, "old"), ("b", 2, "old"), ("c", 3, "old")), ["key"])
+def test_upserts_can_be_repeated_and_move_a_key_between_partitions(spark, tmp_path, frame):
+    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, "part", ["key"])
+    first = [("a", 1, "old"), ("b", 2, "old"), ("c", 3, "old")]
+    table.upsert(frame(*first), batch_id=0)
+    changes = frame(("a", 1, None), ("b", 1, "moved"), ("c", 3, None), ("c", 3, "new"))
+    changes = changes.withColumn("removed", changes.value.isNull())
+    with stop_at_write(2, "during"):
+        table.upsert(changes, batch_id=1)
     for _ in range(2):
-        table.upsert(frame(("b", 1, "moved"), ("d", 4, "new")), ["key"])
-        expected = [("b", 1, "moved"), ("b", 2, "old"), ("c", 3, "old"), ("d", 4, "new")]
-        assert rows(open_table().read()) == expected
-
-
-def test_a_write_without_its_commit_is_invisible(open_table, frame):
-    open_table().append(frame(("a", 1, "old")))
-    with stop_at_commit(1):
-        open_table().replace(frame(("a", 1, "new")))
-    assert rows(open_table().read()) == [("a", 1, "old")]
-    assert len(open_table().unused_folders()) == 1
+        table.upsert(changes, batch_id=1)
+        assert rows(table.read()) == [("b", 1, "moved"), ("b", 2, "old"), ("c", 3, "new")]
+    assert rows(table.read_before(batch_id=1, first_partition="b")) == first[1:]
 
 
-def test_a_second_writer_is_refused(open_table, frame):
-    one, other = open_table(), open_table()
-    one.append(frame(("a", 1, "first")))
-    with pytest.raises(Exception, match="already exists"):
-        other.append(frame(("a", 2, "second")))
-    assert rows(open_table().read()) == [("a", 1, "first")]
+def test_progress_outlives_the_job_and_does_not_disturb_readers(spark, open_table, frame):
+    table = open_table()
+    assert Progress(spark, table.path).get("step", 0) == 0
+    Progress(spark, table.path).record({"step": 1, "why": "test"})
+    table.replace(frame(("a", 1, "row")))
+    Progress(spark, table.path).record({"step": 2})
+    assert [Progress(spark, table.path).get(name) for name in ("step", "why")] == [2, "test"]
+    assert rows(table.read()) == [("a", 1, "row")]
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_an_array_keeps_its_order_across_many_parts(spark, tmp_path):
     numbers = spark.range(500).repartition(5)
     publish_array(numbers.orderBy(-numbers.id), str(tmp_path / "new"), "numbers")
-    expected = [{"id": number} for number in reversed(range(500))]
-    assert (tmp_path / "new/numbers.json").read_text() == json.dumps(expected, separators=(",", ":"))
+    expected = json.dumps([{"id": number} for number in range(499, -1, -1)], separators=(",", ":"))
+    assert (tmp_path / "new/numbers.json").read_text() == expected
 
 
 def test_an_array_is_ascii_with_nulls_and_replaces_the_last(tmp_path, frame):
@@ -90,8 +92,8 @@ def test_an_array_is_ascii_with_nulls_and_replaces_the_last(tmp_path, frame):
 
 def test_a_failed_write_leaves_the_old_file(spark, tmp_path):
     path = str(tmp_path / "file.json")
-    files.write_text(spark, path, "old", replace=True)
-    with pytest.raises(ZeroDivisionError), files.atomic_file(spark, path, replace=True) as output:
+    files.write_text(spark, path, "old")
+    with pytest.raises(ZeroDivisionError), files.atomic_file(spark, path) as output:
         output.write(b"half")
         raise ZeroDivisionError
     assert files.read_text(spark, path) == "old"
@@ -104,6 +106,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_scope_gives_up_its_own_scratch_tables_only(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialize(outside).inputFiles()
+    assert inside and not any(files.exists(spark, path) for path in inside)
+    assert materialize(outside).count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -13,19 +13,19 @@ from aislestats.plans.ingest.export import ExportStore
 from aislestats.streaming.runner import Pace
 from tests import odd_shop, shop
 from tests.shop import event, item, live, micros, purchase, view
-from tests.support import assert_matches_sql, rows, stop_at_commit
+from tests.support import assert_matches_sql, rows, stop_at_write
 
-# Each job's input table, and how many commits it makes per batch.
+# Each job's input table, and how many tables it writes to in each batch.
 STREAMS = {
     "stream_export_ingest": ("export_lines", 3),
-    "stream_weekly_category": ("web_events", 2),
-    "stream_channels": ("intraday_events", 2),
-    "stream_focus_hourly": ("intraday_events", 1),
-    "stream_unique_purchases": ("intraday_events", 1),
-    "stream_visits": ("intraday_events", 1),
+    "stream_weekly_category": ("web_events", 3),
+    "stream_channels": ("intraday_events", 3),
+    "stream_focus_hourly": ("intraday_events", 2),
+    "stream_unique_purchases": ("intraday_events", 2),
+    "stream_visits": ("intraday_events", 2),
     "stream_view_conversions": ("intraday_events", 2),
-    "stream_abandoned_carts": ("intraday_events", 3),
-    "stream_trending_items": ("intraday_events", 2),
+    "stream_abandoned_carts": ("intraday_events", 2),
+    "stream_trending_items": ("intraday_events", 3),
 }
 
 
@@ -43,7 +43,7 @@ def feed(spark, tmp_path):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_batches_with_two_stops_give_the_batch_result(spark, tmp_path, name):
-    table, commits = STREAMS[name]
+    table, writes = STREAMS[name]
     records = odd_shop.tables(seed=3)[table]
     random.Random(3).shuffle(records)
     data_dir = shop.write_tables(tmp_path, **{table: records[0::3]})
@@ -53,12 +53,12 @@ def test_shuffled_batches_with_two_stops_give_the_batch_result(spark, tmp_path,
         return JOBS[name](spark, data_dir, pace=Pace(files_per_batch=1), output_dir=str(tmp_path))
 
     # The first batch is stopped when it is fully stored but not yet acknowledged.
-    with stop_at_commit(commits, after=True):
+    with stop_at_write(writes, "after"):
         run()
     run()
-    # The third is stopped just before its last commit.
+    # The third is stopped in the middle of its last write.
     shop.add_file(data_dir, table, records[2::3])
-    with stop_at_commit(commits):
+    with stop_at_write(writes, "during"):
         run()
     result = run()
 
@@ -70,15 +70,17 @@ def test_shuffled_batches_with_two_stops_give_the_batch_result(spark, tmp_path,
         assert stored == len({(line["file_name"], line["line_no"]) for line in records})
 
 
-def test_a_late_event_bridges_two_visits_across_midnight(feed):
+def test_a_late_event_bridges_two_visits_across_midnight(spark, feed, tmp_path):
     assert feed("stream_visits", view("2026-09-07 23:40"), view("2026-09-08 00:40")).count() == 2
     bridged = feed("stream_visits", view("2026-09-08 00:10"))
     assert rows(bridged, "started_us", "events") == [(micros("2026-09-07 23:40"), 3)]
+    assert spark.read.parquet(str(tmp_path / "visits_stream/visits")).count() == 1
 
 
 def test_a_cart_expires_by_the_clock_and_is_redeemed_by_a_late_purchase(feed):
     job = "stream_abandoned_carts"
-    assert rows(feed(job, event("add_to_cart", "2026-09-07 10:00", item()), view("2026-09-07 11:00"))) == []
+    cart = event("add_to_cart", "2026-09-07 10:00", item())
+    assert rows(feed(job, cart, view("2026-09-07 11:00"))) == []
     tick = event("page_view", "2026-09-07 11:00:00.000001", visitor=None)
     assert rows(feed(job, tick), "items", "reached_checkout") == [(1, False)]
     assert rows(feed(job, purchase("2026-09-07 11:00"))) == []

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest import mock
+
+import pytest
 
 from aislestats.plain_sql import job_sql
+from aislestats.plans.warehouse import item_dimension
 from aislestats.plans.warehouse.backfill import history_backfill
 from aislestats.plans.warehouse.base_tables import item_facts_table
 from aislestats.plans.warehouse.item_dimension import item_attribute_history
+from aislestats.storage.workspace import store_table
 from tests import shop
-from tests.support import assert_matches_sql, rows, stop_at_commit
+from tests.support import assert_matches_sql, rows, stop_at_write
 
 
 def test_a_restarted_backfill_skips_finished_months_and_extends_a_part_month(spark, tmp_path):
@@ -27,7 +32,7 @@ def test_a_restarted_backfill_skips_finished_months_and_extends_a_part_month(spa
         )
         return {str(day): sessions for day, sessions in rows(table, "day", "sessions")}
 
-    with stop_at_commit(2):
+    with stop_at_write(2, "after"):
         filled_until(date(2026, 8, 10))
     # A second session on every day shows which months are computed from here on.
     shop.add_file(data_dir, "web_events", [shop.view(f"{day} 11:00", session=2) for day in days])
@@ -59,6 +64,20 @@ def test_merging_week_by_week_equals_a_full_build(spark, tmp_path):
     ]
 
 
+def test_a_dimension_lost_in_a_stop_is_built_again(spark, tmp_path):
+    def lose_the_table(rows, folder, name):
+        store_table(rows.limit(0), folder, name)
+        raise OSError("disk full")
+
+    names = {"2026-08-03": "Bed", "2026-09-07": "Divan"}
+    views = [shop.view(f"{day} 10:00", shop.item(names[day], item_id="K1")) for day in names]
+    data_dir = shop.write_tables(tmp_path, views)
+    before = rows(item_attribute_history(spark, data_dir, output_dir=str(tmp_path)))
+    with mock.patch.object(item_dimension, "store_table", lose_the_table), pytest.raises(OSError):
+        item_attribute_history(spark, data_dir, output_dir=str(tmp_path))
+    assert rows(item_attribute_history(spark, data_dir, output_dir=str(tmp_path))) == before
+
+
 def test_a_stored_table_replaces_the_last_one_and_nothing_else(spark, odd_dir, tmp_path):
     item_facts_table(spark, odd_dir, output_dir=str(tmp_path))
     data_dir = shop.write_tables(tmp_path, [shop.view()])
