@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
-from aislestats.plans.dashboard.categories import category_tab, live_category_days, monthly_mix
+from aislestats.plans.dashboard.categories import (
+    category_tab,
+    live_category_days,
+    monthly_mix,
+    subcategory_tab,
+    weekly_category_65w,
+)
 from aislestats.plans.dashboard.comparisons import (
     channels_period_compare,
+    focus_period_compare,
     items_period_compare,
     subcategory_period_compare,
 )
@@ -32,30 +39,49 @@ from aislestats.plans.ingest.restatements import (
 from aislestats.plans.ingest.schema_drift import export_schema_drift
 from aislestats.plans.journeys.attribution import channel_attribution, markov_channel_attribution
 from aislestats.plans.journeys.conversion import category_funnel, view_to_purchase_lag
-from aislestats.plans.journeys.visitors import cohort_retention, inactivity_sessions
+from aislestats.plans.journeys.discovery import (
+    landing_category_conversion,
+    list_click_through,
+    search_term_performance,
+)
+from aislestats.plans.journeys.visitors import (
+    cohort_retention,
+    inactivity_sessions,
+    repeat_purchases,
+)
 from aislestats.plans.merchandising.affinities import (
     also_viewed,
     bought_together,
     frequent_subcategory_sets,
 )
-from aislestats.plans.merchandising.categories import category_rollup, rolling_category_reach
+from aislestats.plans.merchandising.categories import (
+    category_revenue_bridge,
+    category_rollup,
+    rolling_category_reach,
+)
 from aislestats.plans.merchandising.focus import channel_focus_matrix, focus_anomalies, top_ranges
 from aislestats.plans.merchandising.items import (
     item_movers,
     item_revenue_classes,
     viewed_not_bought,
 )
+from aislestats.plans.merchandising.pricing import category_gross_to_net, item_price_changes
 from aislestats.plans.models.forecast import focus_sessions_forecast
 from aislestats.plans.models.imputation import subcategory_imputation
 from aislestats.plans.models.propensity import purchase_propensity
 from aislestats.plans.models.recommendations import item_recommendations
 from aislestats.plans.models.segments import visitor_segments
-from aislestats.plans.quality.completeness import intraday_reconcile, shard_calendar_gaps
+from aislestats.plans.quality.completeness import (
+    feed_latency,
+    intraday_reconcile,
+    shard_calendar_gaps,
+)
 from aislestats.plans.quality.events import event_param_profile, event_quality_audit, heavy_visitors
-from aislestats.plans.quality.labels import focus_rule_coverage, label_variants
+from aislestats.plans.quality.labels import category_moves, focus_rule_coverage, label_variants
 from aislestats.plans.quality.revenue import duplicate_purchases, revenue_reconciliation
 from aislestats.plans.reports.categories import (
     monthly_category,
+    subcategory_leaders,
     weekly_category,
     weekly_subcategory,
 )
@@ -79,12 +105,15 @@ JOBS = {
         live_dashboard,
         period_windows,
         category_tab,
+        subcategory_tab,
+        weekly_category_65w,
         monthly_mix,
         focus_yoy_364,
         focus_weekly_56w,
         subcategory_period_compare,
         items_period_compare,
         channels_period_compare,
+        focus_period_compare,
         requested_period_totals,
         live_category_days,
         approx_item_attributes,
@@ -106,12 +135,19 @@ JOBS = {
         view_to_purchase_lag,
         channel_attribution,
         cohort_retention,
+        repeat_purchases,
         inactivity_sessions,
         markov_channel_attribution,
+        search_term_performance,
+        list_click_through,
+        landing_category_conversion,
         category_rollup,
+        category_revenue_bridge,
+        category_gross_to_net,
         rolling_category_reach,
         item_revenue_classes,
         item_movers,
+        item_price_changes,
         viewed_not_bought,
         top_ranges,
         channel_focus_matrix,
@@ -125,17 +161,20 @@ JOBS = {
         item_recommendations,
         visitor_segments,
         intraday_reconcile,
+        feed_latency,
         event_quality_audit,
         event_param_profile,
         shard_calendar_gaps,
         duplicate_purchases,
         revenue_reconciliation,
         label_variants,
+        category_moves,
         focus_rule_coverage,
         heavy_visitors,
         full_refresh,
         weekly_category,
         weekly_subcategory,
+        subcategory_leaders,
         monthly_category,
         daily_focus,
         items_wow,

@@ -52,8 +52,8 @@ def build_parser() -> argparse.ArgumentParser:
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
         command.add_argument("data_dir", help="the folder of input tables")
-        command.add_argument("--save-as", metavar="PATH", help="write the rows as a new Parquet table")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="or print so many")
+        command.add_argument("--save-as", metavar="PATH", help="write the rows as a Parquet table")
+        command.add_argument("--show", type=int, default=20, help="or else print so many rows")
         _add_job_options(command, job)
     return parser
 
@@ -70,7 +70,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
 
         if kind is Pace:
             command.add_argument("--files-per-batch", type=int, default=default.files_per_batch)
-            command.add_argument("--poll-seconds", type=int, help="keep running, and look this often")
+            command.add_argument("--poll-seconds", type=int, help="keep looking, this often")
         elif kind is bool:
             command.add_argument(flag, action="store_true")
         elif typing.get_origin(kind) is Sequence:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aislestats.functions.text import label
+
 SESSION_START = "session_start"
 SEARCH = "search"
 VIEW_ITEM_LIST = "view_item_list"
@@ -42,11 +44,26 @@ def session_id() -> Column:
     return param(SESSION_PARAM, "int_value")
 
 
+def visit_number() -> Column:
+    """Which of its visitor's sessions this is, from 1, as the visitor's device counts them."""
+    return param("ga_session_number", "int_value")
+
+
 def session_key() -> Column:
     """``<visitor>-<session id>``; null if either is missing, so that it is never counted."""
     return F.concat("user_pseudo_id", F.lit("-"), session_id().cast("string"))
 
 
+def first_viewed_category() -> Column:
+    """The smallest category among a view's entries; null if it has none, and on other events."""
+    return F.array_min(F.transform(only_for(VIEW_ITEM, "items.item_category"), label))
+
+
+def feed_delay_us() -> Column:
+    """How long after it happened the live feed received an event; negative if a clock is ahead."""
+    return F.unix_micros("received_at") - F.col("event_timestamp")
+
+
 def channel() -> Column:
     """The marketing channel exactly as sent; only a missing one becomes ``Unassigned``."""
     return F.coalesce(

@@ -45,8 +45,8 @@ def focus_key(rules: Sequence[FocusRule]) -> Column:
     ordered = sorted(rules)
     positions = []
     for field in RULE_FIELDS:
-        values = _texts([rule.match_value if rule.item_field == field else None for rule in ordered])
-        positions.append(F.nullif(F.array_position(values, _comparable(field)), F.lit(0)))
+        values = [rule.match_value if rule.item_field == field else None for rule in ordered]
+        positions.append(F.nullif(F.array_position(_texts(values), _comparable(field)), F.lit(0)))
     return F.get(focus_keys(ordered), F.least(*positions).cast("int") - 1)
 
 

@@ -37,7 +37,7 @@ def linked_groups(pairs: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` with an edge ``a``-``b`` to another a ``label``: a node of its component."""
+    """A ``label``, itself a node of the component, for each ``node`` on an edge ``a``-``b``."""
     passes = []
     edges = _store_edges(edges)
     while not passes or not edges.isEmpty():

@@ -119,7 +119,7 @@ def _crowd_pairs(items: DataFrame, needed: int | None, tile_size: int) -> DataFr
     """The pairs that share two or more crowded groups, counting only those groups.
 
     Items with equal masks differ only by name here. For a top list, the first few names of a mask
-    therefore stand for all its items: one more than ``needed``, as an item can't be its own partner.
+    therefore stand for all its items: one more than ``needed``, as no item is its own partner.
     """
     items = items.where("bit_count(mask) >= 2")
     masks = (
@@ -131,7 +131,8 @@ def _crowd_pairs(items: DataFrame, needed: int | None, tile_size: int) -> DataFr
     overlaps = materialize(
         _meetings(masks, tile_size)
         .where("shiftright(one & other, group_id) = 1")
-        .selectExpr("one AS mask", "other AS other_mask", "bigint(bit_count(one & other)) AS shared")
+        .selectExpr("one AS mask", "other AS other_mask")
+        .withColumn("shared", F.expr("bigint(bit_count(mask & other_mask))"))
         .where("shared >= 2")
     )
     others = items.selectExpr("mask AS other_mask", "id AS other_id", "item AS other")

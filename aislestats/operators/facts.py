@@ -29,6 +29,7 @@ from aislestats.functions.money import amount
 from aislestats.sources.schema import ITEM
 
 SESSION = ["user_pseudo_id", "session_id"]
+ORDER = ["user_pseudo_id", "transaction_id"]
 
 
 def event_facts(events: DataFrame, *names: str) -> DataFrame:
@@ -42,8 +43,9 @@ def event_facts(events: DataFrame, *names: str) -> DataFrame:
 
 
 def channel_facts(events: DataFrame) -> DataFrame:
-    """The events behind the channel reports: session starts, and purchases with or without items."""
-    return event_facts(events, SESSION_START, PURCHASE).withColumn("units", F.lit(None).cast("long"))
+    """The events of the channel reports: session starts, and purchases with or without items."""
+    facts = event_facts(events, SESSION_START, PURCHASE)
+    return facts.withColumn("units", F.lit(None).cast("long"))
 
 
 def item_facts(events: DataFrame, *names: str) -> DataFrame:
@@ -58,7 +60,7 @@ def item_facts(events: DataFrame, *names: str) -> DataFrame:
     # Exploding whole entries would make the scan read all their fields. With one list per field,
     # of which one is exploded and the others are picked by position, it reads only those in use.
     lists = facts.withColumns(_field_lists()).drop("items")
-    entries = lists.select("*", F.posexplode("item_category_list").alias("position", "item_category"))
+    entries = lists.selectExpr("*", "posexplode(item_category_list) AS (position, item_category)")
     entries = entries.withColumns(_entry_fields()).drop("position", *_field_lists())
     return entries.withColumns(_entry_labels())
 
@@ -68,6 +70,23 @@ def named_item_facts(events: DataFrame, *names: str) -> DataFrame:
     return item_facts(events, *names).where(text.trimmed("sent_name") != "")
 
 
+def orders(events: DataFrame) -> DataFrame:
+    """One row per known visitor and real transaction, however often it was sent.
+
+    ``day`` and ``at_us`` are the earliest of its sends, and ``value`` is the highest total.
+    """
+    return (
+        present(event_facts(events, PURCHASE), "user_pseudo_id")
+        .where(text.is_real_id("transaction_id"))
+        .groupBy(*ORDER)
+        .agg(
+            F.min("day").alias("day"),
+            F.min("event_timestamp").alias("at_us"),
+            F.max("revenue").alias("value"),
+        )
+    )
+
+
 def with_focus(facts: DataFrame, rules: Sequence[FocusRule]) -> DataFrame:
     """Item facts with ``focus_key``, which is null outside the focus groups."""
     return facts.withColumn("focus_key", focus_key(rules))

@@ -18,12 +18,18 @@ from aislestats.operators.ordering import Running, with_running
 _OPENS, _MOMENT, _CLOSES = range(3)
 
 
-def look_back(probes: DataFrame, moments: DataFrame, keys: Sequence[str], span_us: int) -> DataFrame:
+def look_back(
+    probes: DataFrame, moments: DataFrame, keys: Sequence[str], span_us: int
+) -> DataFrame:
     """Add to each probe the count of ``moments`` of its key in the ``span_us`` up to its time.
 
     Both inputs hold distinct rows with non-null ``keys`` and a time ``at_us``. ``first_us`` and
     ``last_us`` are the earliest and latest of the counted moments, null if there are none.
+    ``probes`` are read twice, so they should be cheap to compute.
     """
+    # Most keys have no probe. Nothing relies on this join's partitioning, so adaptive execution is
+    # free to split a hot key.
+    moments = moments.join(probes, list(keys), "left_semi")
     ends = f"stack(2, at_us - {span_us}, {_OPENS}, at_us, {_CLOSES}) AS (mark_us, mark)"
     marks = probes.selectExpr("*", ends, "xxhash64(*) AS tie_break")
     counted = moments.selectExpr(
@@ -45,5 +51,6 @@ def look_back(probes: DataFrame, moments: DataFrame, keys: Sequence[str], span_u
             F.expr(f"max(next_us) FILTER (WHERE mark = {_OPENS}) AS first_us"),
             F.expr(f"max(latest_us) FILTER (WHERE mark = {_CLOSES}) AS last_us"),
         )
-        .withColumns({end: F.expr(f"if(moments > 0, {end}, NULL)") for end in ("first_us", "last_us")})
+        .withColumn("first_us", F.expr("if(moments > 0, first_us, NULL)"))
+        .withColumn("last_us", F.expr("if(moments > 0, last_us, NULL)"))
     )

@@ -67,7 +67,8 @@ def with_running(
     blocks = materialize(blocks)
     inside = {name: result.over([_BLOCK, *keys], order) for name, result in results.items()}
     merged = {
-        name: result.merge(F.col(name), F.col(f"_outside.{name}")) for name, result in results.items()
+        name: result.merge(F.col(name), F.col(f"_outside.{name}"))
+        for name, result in results.items()
     }
     return (
         blocks.withColumns(inside)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislestats.functions.money import total
-from aislestats.operators.skew import HotKeys
+from aislestats.operators.skew import SALT, HotKeys, salted_join
 from aislestats.storage.workspace import materialize
 
 STEPS_PER_JOB = 5
@@ -30,32 +30,46 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     all nodes. The edges of a hub are split over several tasks.
     """
     ends = "stack(2, source, 0L, weight, target, weight, 0L) AS (node, inward, outward)"
+    # The nodes are numbered, so that the iterations shuffle numbers and not long names.
     weights = materialize(
         edges.selectExpr(ends)
         .unionByName(nodes, allowMissingColumns=True)
         .groupBy("node")
         .agg(total("inward").alias("in_weight"), total("outward").alias("out_weight"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    waves = _waves(weights, edges, iterations, damping)
+    waves = _waves(weights, _shares(edges, weights, damping), iterations)
     sums = dict(waves.groupBy("step").agg(F.sum("mass")).collect())
     factors = _wave_factors([sums.get(step, 0.0) for step in range(iterations + 1)])
     score = F.sum(F.col("mass") * F.get(F.lit(factors), "step")).alias("score")
-    return waves.groupBy("node").agg(score).join(weights, "node")
+    scores = waves.groupBy("id").agg(score).join(weights, "id")
+    return scores.select("node", "score", "in_weight", "out_weight")
 
 
-def _waves(weights: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:
-    """The ``mass`` on each ``node`` after each ``step``, starting from 1 on every node."""
-    outgoing = edges.withColumnRenamed("source", "node")
-    hubs = HotKeys(outgoing, ["node"])
-    share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
-    shares = materialize(hubs.join(outgoing, weights).select("node", "target", share))
+def _shares(edges: DataFrame, weights: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that the node ``id`` passes to ``target_id`` in one step."""
+    sources = weights.selectExpr("node AS source", "id", "out_weight")
+    targets = weights.selectExpr("node AS target", "id AS target_id")
+    numbered = HotKeys(edges, ["target"]).join(salted_join(edges, sources, ["source"]), targets)
+    share = damping * F.col("weight") / F.col("out_weight")
+    return numbered.select("id", "target_id", share.alias("share"))
 
-    wave = weights.selectExpr("node", "1D AS mass", "0 AS step")
+
+def _waves(nodes: DataFrame, shares: DataFrame, steps: int) -> DataFrame:
+    """The ``mass`` on each node ``id`` after each ``step``, starting from 1 on every node."""
+    hubs = HotKeys(shares, ["id"])
+    salted = materialize(hubs.spread(shares))
+    wave = nodes.selectExpr("id", "1D AS mass", "0 AS step")
     stored, pending = [wave], []
     for step in range(1, steps + 1):
-        arrived = hubs.join(shares, wave).groupBy("target").agg(F.expr("sum(share * mass) AS mass"))
-        wave = arrived.selectExpr("target AS node", "mass", f"{step} AS step")
-        pending.append(wave.where("node IS NOT NULL"))
+        wave = (
+            salted.join(hubs.replicate(wave), ["id", SALT])
+            .groupBy("target_id")
+            .agg(F.expr("sum(share * mass) AS mass"))
+            .selectExpr("target_id AS id", "mass", f"{step} AS step")
+        )
+        # The next step's join adds this filter too, and only equal plans share their shuffles.
+        pending.append(wave.where("id IS NOT NULL"))
         if len(pending) == STEPS_PER_JOB or step == steps:
             stored.append(materialize(reduce(DataFrame.union, pending)))
             wave, pending = stored[-1].where(f"step = {step}"), []

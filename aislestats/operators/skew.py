@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from aislestats.operators.bounded import small_frame
 
 ROWS_PER_TASK_SETTING = "spark.aislestats.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 500_000
+DEFAULT_ROWS_PER_TASK = 200_000
 
 # A key outside the hottest 10,000 holds under 0.01% of the rows, and is joined unsplit.
 MAX_HOT_KEYS = 10_000
@@ -59,8 +59,11 @@ class HotKeys:
         return self.spread(rows).join(self.replicate(lookup), [*self._keys, SALT], how).drop(SALT)
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Give each row one of its key's salts. A retried task picks the same one again."""
-        salt = F.pmod(F.xxhash64(*rows.columns), _SPLITS).cast("int")
+        """Give each row one of its key's salts. A retried task picks the same one again.
+
+        The task's number is part of the choice, so that even identical rows are spread.
+        """
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), _SPLITS).cast("int")
         return self._with_splits(rows).withColumn(SALT, salt).drop(_SPLITS)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
@@ -81,8 +84,8 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows``, of which a key may have very many, to a ``lookup`` with few rows per key.
 
-    ``how`` is ``inner`` or one of the left joins. ``rows`` are read twice, so they should be
-    cheap to compute, and identical rows stay together, so they should be aggregated first.
+    ``how`` is ``inner`` or one of the left joins. ``rows`` are read twice, so they should be cheap
+    to compute.
     """
     return HotKeys(rows, keys).join(rows, lookup, how)
 

@@ -1,4 +1,4 @@
-"""The category tab: a long weekly series, a summary against the weeks before, the seasonal mix."""
+"""The weekly tabs: a long series, a summary against the weeks before, and the seasonal mix."""
 
 from __future__ import annotations
 
@@ -13,7 +13,11 @@ from aislestats.functions.money import change_on_prior, money_as_double, ratio
 from aislestats.operators.facts import item_facts
 from aislestats.operators.figures import COMPARED_FIGURES, FIGURE_INPUTS, beside_prior, figures
 from aislestats.periods import Period
-from aislestats.plans.reports.categories import seasonal_sessions, weekly_figures
+from aislestats.plans.reports.categories import (
+    seasonal_sessions,
+    subcategory_series,
+    weekly_figures,
+)
 from aislestats.settings import CATEGORY_TAB_RANGE, RUN_DAY
 from aislestats.sources.tables import read_events, read_table
 from aislestats.storage.workspace import output_folder, store_table
@@ -40,6 +44,31 @@ def category_tab(
     return weekly_summary(series, "category", weeks)
 
 
+def subcategory_tab(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = CATEGORY_TAB_RANGE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Summarise the leading sub-categories and ``Other`` in the way of the category tab.
+
+    The leaders are those of the 65-week series, which is stored as ``subcategory_series``.
+    """
+    weeks = period.whole_weeks()
+    series = subcategory_series(item_facts(read_events(spark, data_dir, series_period(weeks))))
+    series = store_table(series, output_folder(spark, output_dir), "subcategory_series")
+    return weekly_summary(series, "subcategory", weeks)
+
+
+def weekly_category_65w(
+    spark: SparkSession, data_dir: str, *, run_day: date = RUN_DAY, weeks: int = SERIES_WEEKS
+) -> DataFrame:
+    """The chart that the dashboard opens with: each category's last 65 full weeks."""
+    events = read_events(spark, data_dir, Period.last_weeks(run_day, weeks))
+    return money_as_double(weekly_figures(item_facts(events)))
+
+
 def monthly_mix(
     spark: SparkSession, data_dir: str, *, run_day: date = RUN_DAY, months: int = MIX_MONTHS
 ) -> DataFrame:

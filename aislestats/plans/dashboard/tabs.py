@@ -18,11 +18,10 @@ from aislestats.functions.events import PURCHASE
 from aislestats.functions.focus import FocusRule, rules_fingerprint
 from aislestats.functions.money import money_as_double
 from aislestats.operators.facts import in_focus, item_facts, named_item_facts, with_focus
-from aislestats.operators.figures import compared_figures
 from aislestats.periods import Period
 from aislestats.plans.dashboard import categories, comparisons, focus
 from aislestats.plans.dashboard.requests import valid_requests
-from aislestats.plans.reports.categories import weekly_figures, weekly_subcategory_report
+from aislestats.plans.reports.categories import subcategory_series, weekly_figures
 from aislestats.plans.reports.channels import channels_report
 from aislestats.plans.reports.focus import focus_breakdown_report, focus_days
 from aislestats.plans.reports.items import items_report
@@ -61,7 +60,10 @@ def live_dashboard(
     def records(name: str) -> DataFrame:
         served = dashboard.tab(name, period, refresh=refresh)
         record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record")
-        panels = [rows.select(F.lit(panel).alias("panel"), record) for panel, rows in served.panels.items()]
+        panels = [
+            rows.select(F.lit(panel).alias("panel"), record)
+            for panel, rows in served.panels.items()
+        ]
         return reduce(DataFrame.union, panels).select(
             F.lit(period.first).alias("period_from"),
             F.lit(period.last).alias("period_to"),
@@ -120,7 +122,8 @@ class Dashboard:
         panels = TABS[name](read_events(self._spark, self._data_dir), self._rules, period)
         for panel, rows in panels.items():
             store_table(rows, files.join(folder, run), panel)
-        return {"run": run, "panels": {panel: rows.schema.jsonValue() for panel, rows in panels.items()}}
+        schemas = {panel: rows.schema.jsonValue() for panel, rows in panels.items()}
+        return {"run": run, "panels": schemas}
 
 
 def _category_tab(events: DataFrame, rules: Sequence[FocusRule], period: Period) -> Panels:
@@ -138,10 +141,10 @@ def _category_tab(events: DataFrame, rules: Sequence[FocusRule], period: Period)
 def _subcategory_tab(events: DataFrame, rules: Sequence[FocusRule], period: Period) -> Panels:
     weeks = period.whole_weeks()
     charted = events.where(in_shards(categories.series_period(weeks)))
-    compared = events.where(in_shards(weeks.with_prior()))
+    series = materialize(subcategory_series(item_facts(charted)))
     return {
-        "series": weekly_subcategory_report(item_facts(charted)),
-        "summary": comparisons.compare_subcategories(compared, weeks),
+        "series": money_as_double(series),
+        "summary": categories.weekly_summary(series, "subcategory", weeks),
     }
 
 
@@ -154,9 +157,9 @@ def _focus_tab(events: DataFrame, rules: Sequence[FocusRule], period: Period) ->
     charted = Period.weeks_ending(period.whole_weeks().last, focus.SHOWN_WEEKS)
     overlaid = Period(min(charted.first, period.first), period.last)
     daily = materialize(focus_days(facts(overlaid.extended_back(focus.YEAR_DAYS))))
-    summary = compared_figures(facts(period.with_prior()), ["focus_key"], period.first)
+    compared = events.where(in_shards(period.with_prior()))
     return {
-        "summary": money_as_double(summary),
+        "summary": comparisons.compare_focus_groups(compared, rules, period),
         "weeks": focus.weekly_view(daily, charted),
         "year_on_year": focus.year_on_year(daily, overlaid),
         "breakdown": focus_breakdown_report(facts(period, PURCHASE)),

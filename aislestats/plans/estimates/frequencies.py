@@ -52,13 +52,13 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     """The exact extremes and estimated median, 90th and 99th percentile of purchase values."""
     value = "ecommerce.purchase_revenue"
     purchases = present(event_facts(read_events(spark, data_dir), PURCHASE), value)
-    percents = [50, 90, 99]
-    quantiles = F.percentile_approx(value, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    fractions = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    quantiles = F.percentile_approx(value, list(fractions.values()), QUANTILE_ACCURACY)
     return purchases.groupBy(month_of("day").alias("month"), "channel").agg(
         F.count("*").alias("purchases"),
         F.min(value).alias("lowest"),
         F.max(value).alias("highest"),
-        *[quantiles[position].alias(f"p{percent}") for position, percent in enumerate(percents)],
+        *[quantiles[position].alias(name) for position, name in enumerate(fractions)],
     )
 
 

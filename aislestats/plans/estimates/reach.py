@@ -57,7 +57,8 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     views = present(item_facts(read_events(spark, data_dir), VIEW_ITEM), "user_pseudo_id")
     audience = F.theta_sketch_agg(_hashed("user_pseudo_id"), OVERLAP_PRECISION).alias("audience")
-    audiences = materialize(with_position(views.groupBy("category").agg(audience), [], ["category"]))
+    audiences = views.groupBy("category").agg(audience)
+    audiences = materialize(with_position(audiences, [], ["category"]))
 
     earlier = audiences.selectExpr("position", "category AS category_a", "audience AS a")
     later = audiences.where("position > 1").selectExpr(
@@ -74,8 +75,9 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_reach(events: DataFrame) -> DataFrame:
-    """View ``entries`` per day and category, with sketches of their ``sessions`` and ``visitors``."""
-    return item_facts(events, VIEW_ITEM).groupBy("day", "category").agg(
+    """View ``entries`` per day and category, with sketches of ``sessions`` and ``visitors``."""
+    views = item_facts(events, VIEW_ITEM)
+    return views.groupBy("day", "category").agg(
         F.count("*").alias("entries"),
         F.hll_sketch_agg(_hashed("session_key"), PERIOD_PRECISION).alias("sessions"),
         F.hll_sketch_agg(_hashed("user_pseudo_id"), PERIOD_PRECISION).alias("visitors"),
@@ -90,7 +92,7 @@ def reach_of_requests(sketches: DataFrame, requests: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("sessions")).alias("sessions"),
         F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("visitors"),
     )
-    return reach.join(requests, PERIOD).select("request_id", "category", "entries", "sessions", "visitors")
+    return requests.select("request_id", *PERIOD).join(reach, PERIOD).drop(*PERIOD)
 
 
 def _hashed(column: str) -> Column:

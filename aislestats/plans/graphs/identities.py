@@ -46,7 +46,9 @@ def visitor_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     ``household`` is the group's smallest device id; the other figures are those of the whole group.
     """
     events = present(event_facts(read_events(spark, data_dir)), "user_pseudo_id")
-    seen = events.selectExpr("user_pseudo_id AS member", "nullif(user_id, '') AS link", "transaction_id")
+    seen = events.selectExpr(
+        "user_pseudo_id AS member", "nullif(user_id, '') AS link", "transaction_id"
+    )
     seen = materialize(seen.distinct())
     devices = materialize(linked_groups(materialize(seen.select("member", "link").distinct())))
 

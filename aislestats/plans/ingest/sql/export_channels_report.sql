@@ -1,6 +1,7 @@
 SELECT strptime(event ->> 'event_date', '%Y%m%d')::DATE::TEXT AS d,
     coalesce(
-        event ->> '$.session_traffic_source_last_click.cross_channel_campaign.default_channel_group',
+        (event -> 'session_traffic_source_last_click')
+            ->> '$.cross_channel_campaign.default_channel_group',
         'Unassigned'
     ) AS ch,
     count(DISTINCT (event ->> 'user_pseudo_id') || '-' || session_id)

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from aislestats.functions.dates import DAY_US
 from aislestats.functions.events import PURCHASE, SESSION_START, UNASSIGNED, is_event
 from aislestats.functions.money import money_as_double
-from aislestats.functions.text import is_real_id
 from aislestats.operators.bounded import collect_at_most, small_frame
-from aislestats.operators.facts import event_facts, present
+from aislestats.operators.facts import ORDER, event_facts, orders, present
 from aislestats.operators.lookback import look_back
 from aislestats.operators.ordering import with_previous
 from aislestats.operators.skew import salted_join
@@ -23,7 +22,6 @@ from aislestats.storage.workspace import materialize
 MAX_CHANNELS = 2_000
 
 _VISITOR = ["user_pseudo_id"]
-_ORDER = ["user_pseudo_id", "transaction_id"]
 
 
 def channel_attribution(
@@ -37,32 +35,28 @@ def channel_attribution(
     """
     events = present(read_events(spark, data_dir), "user_pseudo_id")
     touches = materialize(_touches(events))
-    orders = materialize(
-        event_facts(events, PURCHASE)
-        .where(is_real_id("transaction_id"))
-        .groupBy(*_ORDER)
-        .agg(F.min("event_timestamp").alias("at_us"), F.max("revenue").alias("value"))
-    )
+    placed = materialize(orders(events).drop("day"))
     used = touches.select(*_VISITOR, "channel").distinct()
-    probes = salted_join(orders, used, _VISITOR)
+    probes = materialize(salted_join(placed, used, _VISITOR))
     touched = look_back(probes, touches, [*_VISITOR, "channel"], look_back_days * DAY_US)
     touched = materialize(touched.where("moments > 0"))
 
-    journeys = touched.groupBy(*_ORDER).agg(
+    journeys = touched.groupBy(*ORDER).agg(
         F.sum("moments").alias("touches"),
         F.expr("min(struct(first_us, channel)).channel AS first"),
         F.expr("max(struct(last_us, channel)).channel AS last"),
     )
-    credits = touched.join(journeys, _ORDER).selectExpr(
+    credited = touched.join(journeys, ORDER).selectExpr(
         "channel",
         "value",
         "channel = first AS is_first",
         "channel = last AS is_last",
         "moments / touches AS part",
     )
-    untouched = orders.join(touched, _ORDER, "left_anti")
+    untouched = placed.join(touched, ORDER, "left_anti")
     untouched = untouched.selectExpr(f"'{UNASSIGNED}'", "value", "true", "true", "1D")
-    channels = credits.union(untouched).groupBy("channel").agg(
+    credited = credited.union(untouched)
+    channels = credited.groupBy("channel").agg(
         F.count("*").alias("orders"),
         F.expr("sum(if(is_first, value, 0)) AS first_touch"),
         F.expr("sum(if(is_last, value, 0)) AS last_touch"),
@@ -102,7 +96,8 @@ def _step_counts(events: DataFrame) -> DataFrame:
     moves = moves.selectExpr("previous.channel AS source", "channel AS target")
     last_touch = F.expr("max(struct(at_us, channel)).channel AS source")
     conversions = present(paths, "bought_us").groupBy(*_VISITOR).agg(last_touch)
-    return moves.unionByName(conversions, allowMissingColumns=True).groupBy("source", "target").count()
+    steps = moves.unionByName(conversions, allowMissingColumns=True)
+    return steps.groupBy("source", "target").count()
 
 
 def _removal_effects(channels: list[str], steps: list[Row]) -> list[tuple]:
@@ -131,7 +126,7 @@ def _removal_effects(channels: list[str], steps: list[Row]) -> list[tuple]:
 
 
 def _can_finish(links: np.ndarray, finishes: np.ndarray) -> np.ndarray:
-    """Which states lead to a finishing one, so that the others get exactly 0 and not float noise."""
+    """Which states lead to a finishing one. The others must get exactly 0, not float noise."""
     while not np.array_equal(wider := finishes | links @ finishes, finishes):
         finishes = wider
     return finishes

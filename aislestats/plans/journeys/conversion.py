@@ -45,15 +45,18 @@ def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("month", month_of("day"))
     )
     steps = present(item_facts(events, ADD_TO_CART, BEGIN_CHECKOUT), "session_key")
-    steps = steps.select(*journey, is_event(ADD_TO_CART).alias("is_cart"), F.col("event_timestamp").alias("at_us"))
-    steps = materialize(steps.distinct())
+    steps = steps.withColumn("is_cart", is_event(ADD_TO_CART))
+    steps = materialize(steps.select(*journey, "is_cart", "event_timestamp").distinct())
+    moment, is_cart = F.col("event_timestamp"), F.col("is_cart")
+    cart_after_view = is_cart & (moment >= F.col("first_view_us"))
+    checkout_before_purchase = ~is_cart & (moment <= F.col("last_purchase_us"))
     progress = (
         salted_join(steps, bounds, journey)
         .groupBy(*journey, "month")
         .agg(
-            F.expr("min(at_us) FILTER (WHERE is_cart AND at_us >= first_view_us) AS cart_us"),
-            F.expr("max(at_us) FILTER (WHERE NOT is_cart) AS checkout_us"),
-            F.expr("max(at_us) FILTER (WHERE NOT is_cart AND at_us <= last_purchase_us) AS paid_us"),
+            F.min(F.when(cart_after_view, moment)).alias("cart_us"),
+            F.max(F.when(~is_cart, moment)).alias("checkout_us"),
+            F.max(F.when(checkout_before_purchase, moment)).alias("paid_us"),
         )
     )
     return (
@@ -74,7 +77,7 @@ def view_to_purchase_lag(
     """For each item bought, how often and how long before the same visitor viewed it."""
     events = present(read_events(spark, data_dir), "user_pseudo_id")
     keys = ["user_pseudo_id", "item_name"]
-    purchases = (
+    purchases = materialize(
         named_item_facts(events, PURCHASE)
         .where(is_real_id("transaction_id"))
         .groupBy(*keys, "transaction_id")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aislestats.functions.dates import month_number, month_of
-from aislestats.functions.events import PURCHASE, VIEW_ITEM, is_event, only_for
-from aislestats.functions.money import ratio
-from aislestats.functions.text import label
+from aislestats.functions.dates import DAY_US, month_number, month_of
+from aislestats.functions.events import PURCHASE, first_viewed_category, is_event
+from aislestats.functions.money import money_as_double, ratio, total_cents
 from aislestats.operators import visits
-from aislestats.operators.facts import event_facts, present
+from aislestats.operators.facts import event_facts, orders, present
+from aislestats.operators.ordering import with_previous
 from aislestats.operators.skew import salted_join
 from aislestats.sources.tables import read_events
 from aislestats.storage.workspace import materialize
@@ -23,10 +23,9 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     first view sees at most twelve rows for each year.
     """
     events = present(event_facts(read_events(spark, data_dir)), "user_pseudo_id")
-    first_category = F.array_min(F.transform(only_for(VIEW_ITEM, "items.item_category"), label))
     view = F.when(F.col("category").isNotNull(), F.struct("day", "event_timestamp", "category"))
     months = (
-        events.withColumn("category", first_category)
+        events.withColumn("category", first_viewed_category())
         .groupBy("user_pseudo_id", month_number("day").alias("month"))
         .agg(F.min(view).alias("view"), F.bool_or(is_event(PURCHASE)).alias("bought"))
         .withColumn("first", F.min("view").over(Window.partitionBy("user_pseudo_id")))
@@ -42,6 +41,26 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeat_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the orders and revenue from visitors who had bought before, and how long before.
+
+    An order that was sent several times counts once.
+    """
+    placed = orders(read_events(spark, data_dir))
+    gap_days = (F.col("at_us") - F.col("previous.at_us")) / DAY_US
+    return money_as_double(
+        with_previous(placed, ["user_pseudo_id"], ["at_us", "transaction_id"])
+        .groupBy(month_of("day").alias("month"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count("previous").alias("repeat_orders"),
+            total_cents("value").alias("revenue"),
+            total_cents(F.when(F.isnotnull("previous"), F.col("value"))).alias("repeat_revenue"),
+            F.avg(gap_days).alias("mean_gap_days"),
+        )
+    )
+
+
 def inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild visits from 30 minutes of inactivity, and compare them with the export's sessions.
 
@@ -59,8 +78,8 @@ def inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
             F.bool_or(is_event(PURCHASE)).alias("purchased"),
         )
     )
-    slots = visits.with_visit_no(visits.combine_spans(pieces, visits.SLOT)).select(*visits.SLOT, "visit_no")
-    numbered = salted_join(pieces, slots, visits.SLOT)
+    slots = visits.with_visit_no(visits.combine_spans(pieces, visits.SLOT))
+    numbered = salted_join(pieces, slots.select(*visits.SLOT, "visit_no"), visits.SLOT)
     return visits.combine_spans(
         numbered,
         visit,

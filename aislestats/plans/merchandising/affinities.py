@@ -22,8 +22,12 @@ from aislestats.storage.workspace import materialize
 
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of items that were bought together at least twice, with confidence and lift."""
-    sales = named_item_facts(read_events(spark, data_dir), PURCHASE).where(is_real_id("transaction_id"))
-    return frequent_pairs(sales.selectExpr("transaction_id AS group", "item_name AS item")).selectExpr(
+    baskets = (
+        named_item_facts(read_events(spark, data_dir), PURCHASE)
+        .where(is_real_id("transaction_id"))
+        .selectExpr("transaction_id AS group", "item_name AS item")
+    )
+    return frequent_pairs(baskets).selectExpr(
         "item AS item_a",
         "other AS item_b",
         "shared AS baskets",
@@ -37,7 +41,8 @@ def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def also_viewed(spark: SparkSession, data_dir: str, *, listed: int = 5) -> DataFrame:
     """For each item, the others most often viewed in the same sessions, with cosine similarity."""
     views = present(named_item_facts(read_events(spark, data_dir), VIEW_ITEM), "session_key")
-    return top_partners(views.selectExpr("session_key AS group", "item_name AS item"), listed).selectExpr(
+    sessions = views.selectExpr("session_key AS group", "item_name AS item")
+    return top_partners(sessions, listed).selectExpr(
         "item AS item_name",
         "rank",
         "other AS other_item",
@@ -67,7 +72,8 @@ def frequent_subcategory_sets(
         .agg(F.collect_list("label").alias("items"))
         .where("size(items) >= 2")
     )
-    return _itemsets(baskets.select("items"), needed).where("size(items) >= 2").select(
+    sets = _itemsets(baskets.select("items"), needed).where("size(items) >= 2")
+    return sets.select(
         F.array_join(F.sort_array("items"), "|").alias("labels"),
         F.size("items").alias("size"),
         F.col("freq").alias("baskets"),
@@ -82,6 +88,7 @@ def _itemsets(baskets: DataFrame, needed: int) -> DataFrame:
     count = baskets.count()
     if count < needed:
         return small_frame(spark, [], "items array<string>, freq bigint")
-    # FP-growth rounds its share of the baskets up; half a basket less makes that exactly ``needed``.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return FPGrowth(minSupport=(needed - 0.5) / count, numPartitions=tasks).fit(baskets).freqItemsets
+    # FP-growth takes the ceiling of its share of the baskets, so half a basket less is exact.
+    miner = FPGrowth(minSupport=(needed - 0.5) / count, numPartitions=tasks)
+    return miner.fit(baskets).freqItemsets

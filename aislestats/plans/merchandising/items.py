@@ -68,8 +68,9 @@ def item_movers(
         .where("change != 0")
         .withColumn("direction", F.expr("if(change > 0, 'up', 'down')"))
     )
-    top = top_per_group(moved, ["category", "direction"], [F.abs("change").desc(), "item_name"], listed)
-    return top.select("category", "direction", "rank", "item_name", "sessions", "sessions_prior", "change")
+    keys = ["category", "direction"]
+    top = top_per_group(moved, keys, [F.abs("change").desc(), "item_name"], listed)
+    return top.select(*keys, "rank", "item_name", "sessions", "sessions_prior", "change")
 
 
 def viewed_not_bought(
@@ -80,7 +81,7 @@ def viewed_not_bought(
     weeks: int = 13,
     min_sessions: int = 3,
 ) -> DataFrame:
-    """Items that drew sessions in the last full ``weeks`` but did not sell, and when they last did."""
+    """Items that were viewed but not sold in the last full ``weeks``, and when they last sold."""
     period = Period.last_weeks(run_day, weeks)
     bought = is_event(PURCHASE)
     relevant = in_shards(period) | (bought & (F.col("event_date") < shard_name(period.first)))

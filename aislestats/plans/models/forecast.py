@@ -53,11 +53,13 @@ def focus_sessions_forecast(
     period = period or Period.last_weeks(run_day, 4)
     covered = covered_period(read_events(spark, data_dir)) or period
     span = Period(min(covered.first, period.first), period.last)
-    series = focus_session_series(read_events(spark, data_dir, span), read_focus_rules(spark, data_dir), span)
+    rules = read_focus_rules(spark, data_dir)
+    series = focus_session_series(read_events(spark, data_dir, span), rules, span)
     series = materialize(series.withColumn("ahead", F.datediff("day", F.lit(period.first))))
 
     fitted = materialize(forecast_series(series))
-    report_quality(spark, output_folder(spark, output_dir), "focus_sessions_forecast", _errors(fitted))
+    folder = output_folder(spark, output_dir)
+    report_quality(spark, folder, "focus_sessions_forecast", _errors(fitted))
     return fitted.where("ahead >= 0").select(
         "focus_key",
         F.date_add(F.lit(period.first), "ahead").alias("day"),
@@ -69,11 +71,18 @@ def focus_sessions_forecast(
 def forecast_series(series: DataFrame) -> DataFrame:
     """Add a ``forecast`` to daily ``sessions`` per ``focus_key``, learned where ``ahead`` < 0."""
     schema = "focus_key string, ahead int, sessions bigint, forecast double"
-    together = series.groupBy(F.lit("").alias("focus_key"), "ahead").agg(F.sum("sessions").alias("sessions"))
-    shared = together.withColumn("forecast", F.lit(1.0)).groupBy("focus_key")
-    shared = shared.applyInPandas(_poisson_fit(SHARED_HARMONICS), schema).select("ahead", "forecast")
-    groups = series.select("focus_key", "ahead", "sessions").join(shared, "ahead").groupBy("focus_key")
-    return groups.applyInPandas(_poisson_fit(OWN_HARMONICS), schema)
+    shared = (
+        series.groupBy(F.lit("all").alias("focus_key"), "ahead")
+        .agg(F.sum("sessions").alias("sessions"), F.lit(1.0).alias("forecast"))
+        .groupBy("focus_key")
+        .applyInPandas(_poisson_fit(SHARED_HARMONICS), schema)
+    )
+    return (
+        series.select("focus_key", "ahead", "sessions")
+        .join(shared.select("ahead", "forecast"), "ahead")
+        .groupBy("focus_key")
+        .applyInPandas(_poisson_fit(OWN_HARMONICS), schema)
+    )
 
 
 def _poisson_fit(harmonics: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
@@ -93,7 +102,8 @@ def _poisson_fit(harmonics: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         years, speeds = ahead / 365.25, np.arange(1, harmonics + 1)
         angles = 2 * np.pi * np.outer(years, speeds)
         weekdays = np.eye(7)[ahead % 7]
-        design = np.column_stack([years**0, years, years**2, weekdays, np.sin(angles), np.cos(angles)])
+        trend = np.vander(years, 3, increasing=True)
+        design = np.column_stack([trend, weekdays, np.sin(angles), np.cos(angles)])
         shape = SHAPE_PENALTY * np.concatenate([np.ones(1 + 7), speeds, speeds])
         ridge = np.diag([LEVEL_PENALTY, SLOPE_PENALTY, *shape])
         recency = 0.5 ** (-ahead[known] / HALF_LIFE_DAYS)

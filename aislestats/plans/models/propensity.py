@@ -1,10 +1,14 @@
-"""How likely a session is to end in a purchase, judged before it shows any intent to buy."""
+"""How likely a session is to end in a purchase, judged before it shows any intent to buy.
+
+All features are coarse steps, so billions of sessions share a few thousand combinations. The model
+is fitted to those, weighted by their sessions, and its iterations never read the sessions again.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
@@ -12,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislestats.functions.dates import MINUTE_US
 from aislestats.functions.events import (
     ADD_TO_CART,
     BEGIN_CHECKOUT,
@@ -20,7 +25,7 @@ from aislestats.functions.events import (
     VIEW_ITEM,
     VIEW_ITEM_LIST,
     is_event,
-    param,
+    visit_number,
 )
 from aislestats.operators.facts import SESSION, event_facts, present
 from aislestats.operators.skew import salted_join
@@ -31,6 +36,18 @@ from aislestats.storage import files
 from aislestats.storage.json_files import publish_object
 from aislestats.storage.workspace import materialize, output_folder
 
+FEATURES = [
+    "item_views",
+    "events",
+    "minutes",
+    "visit_number",
+    "saw_list",
+    "searched",
+    "signed_in",
+    "channel",
+    "device",
+]
+
 _NAME = "purchase_propensity"
 
 
@@ -53,10 +70,7 @@ def purchase_propensity(
 
     trained, buyers = training.agg(F.count("*"), F.count_if("purchased")).first()
     if 0 < buyers < trained:
-        features = [name for name in sessions.columns if name not in (*SESSION, "day", "purchased")]
-        hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=1 << 10)
-        classifier = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4)
-        model = Pipeline(stages=[hasher, classifier]).fit(_with_label(training))
+        model = fit_model(training)
         model.write().overwrite().save(files.join(folder, f"{_NAME}_model"))
         scored = model.transform(newer).withColumn("score", vector_to_array("probability")[1])
     else:
@@ -82,7 +96,7 @@ def session_features(events: DataFrame) -> DataFrame:
         "channel",
         F.col("device.category").alias("device"),
         F.isnotnull("user_id").alias("signed_in"),
-        param("ga_session_number", "int_value").alias("visit_number"),
+        visit_number().alias("visit_number"),
     )
     hits = materialize(hits)
     intents = (
@@ -94,39 +108,55 @@ def session_features(events: DataFrame) -> DataFrame:
     def early(value: Column) -> Column:
         return F.when(F.expr("intent_us IS NULL OR event_timestamp < intent_us"), value)
 
-    def damped(count: Column) -> Column:
-        return F.log1p(F.greatest(count, F.lit(0)))
-
     moment = early(F.col("event_timestamp"))
     first = F.min(early(F.struct("event_timestamp", "channel", "device")))
-    counts = [
-        damped(F.count_if(early(is_event(name)))).alias(name)
-        for name in (VIEW_ITEM, VIEW_ITEM_LIST, SEARCH)
-    ]
-    return salted_join(hits, intents, SESSION, "left").groupBy(*SESSION).agg(
-        F.min("day").alias("day"),
-        F.bool_or(is_event(PURCHASE)).alias("purchased"),
-        *counts,
-        damped(F.count(moment)).alias("events"),
-        damped((F.max(moment) - F.min(moment)) / 1e6).alias("seconds"),
-        damped(F.max(early(F.col("visit_number")))).alias("visit_number"),
-        F.bool_or(early(F.col("signed_in"))).alias("signed_in"),
-        first["channel"].alias("channel"),
-        first["device"].alias("device"),
+    return (
+        salted_join(hits, intents, SESSION, "left")
+        .groupBy(*SESSION)
+        .agg(
+            F.min("day").alias("day"),
+            F.bool_or(is_event(PURCHASE)).alias("purchased"),
+            _log_steps(F.count_if(early(is_event(VIEW_ITEM))), 4).alias("item_views"),
+            _log_steps(F.count(moment), 2).alias("events"),
+            _log_steps((F.max(moment) - F.min(moment)) / MINUTE_US, 1).alias("minutes"),
+            _log_steps(F.max(early(F.col("visit_number"))), 2).alias("visit_number"),
+            F.bool_or(early(is_event(VIEW_ITEM_LIST))).alias("saw_list"),
+            F.bool_or(early(is_event(SEARCH))).alias("searched"),
+            F.bool_or(early(F.col("signed_in"))).alias("signed_in"),
+            first["channel"].alias("channel"),
+            first["device"].alias("device"),
+        )
     )
 
 
-def _with_label(sessions: DataFrame) -> DataFrame:
-    return sessions.withColumn("label", F.col("purchased").cast("double"))
+def fit_model(sessions: DataFrame) -> PipelineModel:
+    """A logistic regression of ``purchased`` on the features of some sessions."""
+    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=1 << 10)
+    classifier = LogisticRegression(weightCol="count", regParam=0.001, maxIter=30, tol=1e-4)
+    return Pipeline(stages=[hasher, classifier]).fit(materialize(_outcomes(sessions, FEATURES)))
+
+
+def _log_steps(size: Column, per_doubling: int) -> Column:
+    """A count on a logarithmic scale, in so many steps for each doubling."""
+    return F.floor(F.log2(F.greatest(size, F.lit(0)) + 1) * per_doubling) / per_doubling
+
+
+def _outcomes(sessions: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``count`` of sessions per value of ``columns`` and ``label``, which is 1 for buyers."""
+    return sessions.groupBy(*columns, F.col("purchased").cast("double").alias("label")).count()
 
 
 def _quality(scores: DataFrame) -> dict:
-    scores = _with_label(scores)
-    count, share, mean_score = scores.agg(F.count("*"), F.avg("label"), F.avg("score")).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
+    count, share, mean_score = scores.selectExpr(
+        "count(*)", "avg(int(purchased))", "avg(score)"
+    ).first()
+    area = None
+    if count and 0 < share < 1:
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count")
+        area = evaluator.evaluate(_outcomes(scores, ["score"]))
     return {
         "scored_sessions": count,
         "purchase_share": share,
         "mean_score": mean_score,
-        "area_under_roc": evaluator.evaluate(scores) if count and 0 < share < 1 else None,
+        "area_under_roc": area,
     }

@@ -3,6 +3,9 @@
 The model is item-based nearest neighbours (Deshpande and Karypis, 2004). Two items are close if
 visitors first viewed them within a few steps of each other, so a visitor adds links in proportion
 to their items and not to the square of that.
+
+Inside the job an item is known by its ``place`` in the order of popularity. That number is far
+shorter than a name, breaks ties sensibly, and makes "the most popular items" a plain range.
 """
 
 from __future__ import annotations
@@ -19,12 +22,16 @@ from aislestats.plans.models.quality import report_quality
 from aislestats.sources.tables import read_events
 from aislestats.storage.workspace import materialize, output_folder, store_table
 
+# The model's shape: how many steps apart two views still count, and the k of nearest neighbours.
 NEAR_STEPS = 3
 NEIGHBOURS = 20
 
 # Added to an item's visitors before dividing by them, so that one visitor is weak evidence.
 SHRINKAGE = 10
 
+# Scores are whole numbers in this unit, so that their sums don't depend on the order of the rows.
+SCORE_UNIT = 1_000_000
+
 _VISITOR = "user_pseudo_id"
 
 
@@ -34,33 +41,22 @@ def item_recommendations(
     """List unseen items for each visitor with two or more, whose newest item is hidden as a test.
 
     Items that the model does not score follow in order of popularity, so a list is short only if
-    the visitor has seen nearly everything. The neighbours are stored, and so is the share of lists
-    that hold the hidden item, beside that of lists by popularity alone.
+    the visitor has seen nearly everything. The model is stored, and so is the share of lists that
+    hold the hidden item, beside that of lists by popularity alone.
     """
     folder = output_folder(spark, output_dir)
     trails = materialize(_trails(read_events(spark, data_dir)))
-    training = trails.where("NOT is_hidden")
-    hidden = trails.where("is_hidden").selectExpr(_VISITOR, "item_name AS hidden_item")
+    items = store_table(_popularity(trails.where("NOT is_hidden")), folder, "item_popularity")
+    names = items.select("item_name", "place")
+    trails = materialize(salted_join(trails, names, ["item_name"], "left"))
+    neighbours = _neighbours(trails.where("NOT is_hidden"), items)
+    neighbours = store_table(neighbours, folder, "item_neighbours")
 
-    audiences = training.groupBy("item_name").agg(F.count("*").alias("visitors"))
-    popularity = with_position(audiences.withColumn("fewer", -F.col("visitors")), [], ["fewer", "item_name"])
-    popularity = materialize(popularity.selectExpr("item_name", "visitors", "position AS place"))
-    neighbours = store_table(_neighbours(training, popularity), folder, "item_neighbours")
-
-    seen = training.where("is_tested").select(_VISITOR, "item_name")
-    similar = salted_join(seen, neighbours, ["item_name"]).selectExpr(_VISITOR, "neighbour AS item_name", "score")
-    popular = materialize(_popular_offers(trails, popularity, listed))
-    by_model = popular.unionByName(similar, allowMissingColumns=True)
-    lists = materialize(_best_unseen(by_model, seen, listed).join(hidden, _VISITOR))
-    by_popularity = _best_unseen(popular, seen, listed).join(hidden, _VISITOR)
-
-    tested = hidden.count()
-    rates = {
-        name: rows.where("item_name = hidden_item").count() / tested if tested else None
-        for name, rows in (("hit_rate", lists), ("popular_items_hit_rate", by_popularity))
-    }
-    report_quality(spark, folder, "item_recommendations", {"visitors": tested, **rates})
-    return lists
+    tested = trails.where("is_tested")
+    hidden = tested.where("is_hidden").selectExpr(_VISITOR, "item_name AS hidden_item")
+    lists = materialize(_lists(tested, neighbours, listed).join(hidden, _VISITOR))
+    report_quality(spark, folder, "item_recommendations", _quality(tested, lists, listed))
+    return salted_join(lists, names, ["place"]).select(_VISITOR, "rank", "item_name", "hidden_item")
 
 
 def _trails(events: DataFrame) -> DataFrame:
@@ -70,50 +66,81 @@ def _trails(events: DataFrame) -> DataFrame:
         .groupBy(_VISITOR, "item_name")
         .agg(F.min("event_timestamp").alias("first_us"), F.lit(1).alias("one"))
     )
-    return with_running(
+    numbered = with_running(
         first_views,
         [_VISITOR],
         ["first_us", "item_name"],
         step=Running("sum", "one"),
         from_end=Running("sum", "one", reverse=True),
-    ).selectExpr(
+    )
+    return numbered.selectExpr(
         _VISITOR,
         "item_name",
         "step",
+        "from_end",
         "step > 1 OR from_end > 1 AS is_tested",
         "step > 1 AND from_end = 1 AS is_hidden",
     )
 
 
-def _neighbours(training: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Each item's closest others. Scores are whole numbers, so that their sums are repeatable."""
-    ahead = training.selectExpr("*", f"explode(sequence(1, {NEAR_STEPS})) AS distance").selectExpr(
-        _VISITOR, "step + distance AS step", "item_name AS earlier", "1000000 DIV distance AS weight"
-    )
+def _popularity(training: DataFrame) -> DataFrame:
+    """Each item's ``visitors``, and its ``place`` from 1 by most visitors and then by name."""
+    audiences = training.groupBy("item_name").agg(F.count("*").alias("visitors"))
+    audiences = audiences.withColumn("descending", -F.col("visitors"))
+    ranked = with_position(audiences, [], ["descending", "item_name"])
+    return ranked.selectExpr("item_name", "visitors", "position AS place")
+
+
+def _neighbours(training: DataFrame, items: DataFrame) -> DataFrame:
+    """The places of each item's closest others, with a ``score``."""
+    ahead = training.withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(NEAR_STEPS))))
+    ahead = ahead.selectExpr(_VISITOR, "step + distance AS step", "place AS earlier", "distance")
     links = (
         training.join(ahead, [_VISITOR, "step"])
-        .selectExpr("stack(2, item_name, earlier, earlier, item_name) AS (item_name, neighbour)", "weight")
-        .groupBy("item_name", "neighbour")
-        .agg(F.sum("weight").alias("weight"))
+        .selectExpr("stack(2, place, earlier, earlier, place) AS (place, neighbour)", "distance")
+        .groupBy("place", "neighbour")
+        .agg(F.expr(f"sum({SCORE_UNIT} DIV distance) AS weight"))
+    )
+    return (
+        top_per_group(links, ["place"], [F.desc("weight"), "neighbour"], NEIGHBOURS)
+        .join(items, "place")
+        .selectExpr("place", "neighbour", f"weight DIV (visitors + {SHRINKAGE}) AS score")
     )
-    closest = top_per_group(links, ["item_name"], [F.desc("weight"), "neighbour"], NEIGHBOURS)
-    score = f"weight DIV (visitors + {SHRINKAGE}) AS score"
-    return closest.join(popularity, "item_name").selectExpr("item_name", "neighbour", score)
-
-
-def _popular_offers(trails: DataFrame, popularity: DataFrame, listed: int) -> DataFrame:
-    """Enough popular items for a full list: ``listed``, and one more for each item already seen."""
-    places = f"explode(if(is_hidden, sequence(1L, {listed}L), array(step + {listed}))) AS place"
-    wanted = trails.where("is_tested").selectExpr(_VISITOR, places)
-    return salted_join(wanted, popularity, ["place"]).selectExpr(_VISITOR, "item_name", "place", "0L AS score")
 
 
-def _best_unseen(offers: DataFrame, seen: DataFrame, listed: int) -> DataFrame:
-    merged = (
-        offers.unionByName(seen.withColumn("seen", F.lit(True)), allowMissingColumns=True)
-        .groupBy(_VISITOR, "item_name")
-        .agg(F.sum("score").alias("score"), F.min("place").alias("place"), F.count("seen").alias("seen"))
+def _lists(tested: DataFrame, neighbours: DataFrame, listed: int) -> DataFrame:
+    """Each visitor's best unseen places. The more recent a seen item, the more its vote counts."""
+    seen = tested.where("NOT is_hidden").select(_VISITOR, "place", "from_end")
+    similar = salted_join(seen, neighbours, ["place"]).selectExpr(
+        _VISITOR, "neighbour AS place", "score DIV from_end AS score", "false AS is_seen"
+    )
+    # Enough popular places for a full list: ``listed``, and one more for each item already seen.
+    # Places beyond the last item rank last, and drop out when the names are joined.
+    spare = f"explode(if(is_hidden, sequence(1L, {listed}L), array(step + {listed})))"
+    offers = (
+        similar.union(tested.selectExpr(_VISITOR, spare, "0L", "false"))
+        .union(seen.selectExpr(_VISITOR, "place", "0L", "true"))
+        .groupBy(_VISITOR, "place")
+        .agg(F.sum("score").alias("score"), F.bool_or("is_seen").alias("is_seen"))
+        .where("NOT is_seen")
     )
-    best_first = [F.desc("score"), F.asc_nulls_last("place"), "item_name"]
-    best = top_per_group(merged.where("seen = 0"), [_VISITOR], best_first, listed)
-    return best.select(_VISITOR, "rank", "item_name")
+    best = top_per_group(offers, [_VISITOR], [F.desc("score"), "place"], listed)
+    return best.select(_VISITOR, "rank", "place")
+
+
+def _quality(tested: DataFrame, lists: DataFrame, listed: int) -> dict:
+    """The hit rates. By popularity, an item moves up one rank for each seen item before it."""
+    hidden = tested.where("is_hidden").select(_VISITOR, "place")
+    popular_hits = (
+        salted_join(tested, hidden.withColumnRenamed("place", "wanted"), [_VISITOR])
+        .groupBy(_VISITOR, "wanted")
+        .agg(F.expr("wanted - count_if(place < wanted) AS rank"))
+        .where(F.col("rank") <= listed)
+    )
+    model_hits = lists.join(hidden, [_VISITOR, "place"])
+    visitors = hidden.count()
+    return {
+        "visitors": visitors,
+        "hit_rate": model_hits.count() / visitors if visitors else None,
+        "popular_items_hit_rate": popular_hits.count() / visitors if visitors else None,
+    }

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aislestats.functions.events import VIEW_ITEM
 from aislestats.functions.text import folded_label
-from aislestats.operators.bounded import collect_at_most
+from aislestats.operators.bounded import distinct_values
 from aislestats.operators.facts import item_facts, present
 from aislestats.sources.tables import read_events
 from aislestats.storage.workspace import materialize, output_folder, store_table
@@ -30,14 +30,15 @@ def visitor_segments(
     Each segment's size and mean profile are stored as ``segments``.
     """
     views = item_facts(present(read_events(spark, data_dir), "user_pseudo_id"), VIEW_ITEM)
-    counts = views.groupBy("user_pseudo_id", folded_label("item_category").alias("category")).count()
-    counts = present(materialize(counts), "category")
-    names = collect_at_most(counts.select("category").distinct(), MAX_CATEGORIES, "categories")
-    categories = sorted(name for (name,) in names)
+    category = folded_label("item_category").alias("category")
+    counts = present(materialize(views.groupBy("user_pseudo_id", category).count()), "category")
+    categories = distinct_values(counts, "category", MAX_CATEGORIES)
 
-    profiles = materialize(_profiles(counts, categories)).withColumn("features", array_to_vector("profile"))
+    profiles = materialize(_profiles(counts, categories))
+    profiles = profiles.withColumn("features", array_to_vector("profile"))
     if categories:
-        assigned = KMeans(k=segments, seed=1, predictionCol="segment").fit(profiles).transform(profiles)
+        model = KMeans(k=segments, seed=1, predictionCol="segment").fit(profiles)
+        assigned = model.transform(profiles)
     else:
         assigned = profiles.withColumn("segment", F.lit(0))
 

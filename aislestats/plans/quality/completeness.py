@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aislestats.functions.dates import shard_day
-from aislestats.functions.events import PURCHASE, SESSION_START, VIEW_ITEM, is_event
+from aislestats.functions.dates import DAY_US, HOUR_US, MINUTE_US, shard_day
+from aislestats.functions.events import PURCHASE, SESSION_START, VIEW_ITEM, feed_delay_us, is_event
+from aislestats.operators.bounded import distinct_values
 from aislestats.sources.tables import read_events, read_table
 from aislestats.storage.workspace import materialize
 
@@ -28,7 +29,8 @@ def shard_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(shard_day(F.col("event_date")).alias("day"))
         .agg(F.collect_set("event_name").alias("names"))
     )
-    calendar = shards.agg(F.expr("sequence(min(day), max(day)) AS days")).selectExpr("explode(days) AS day")
+    span = shards.agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
+    calendar = span.select(F.explode("days").alias("day"))
     absent = F.array_except(F.lit(NEEDED_EVENTS), F.coalesce("names", F.array()))
     missing = calendar.join(shards, "day", "left").withColumn("event_name", F.explode(absent))
     # Consecutive days keep the same distance from their row number.
@@ -55,9 +57,10 @@ def intraday_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "intraday_events")
     closed = _on_days_of(read_events(spark, data_dir), feed)
     feed = _on_days_of(feed, closed)
-    both = closed.selectExpr(*_HIT, "1 AS daily", "0 AS live").union(feed.selectExpr(*_HIT, "0", "1"))
     return (
-        both.groupBy(*_HIT)
+        closed.selectExpr(*_HIT, "1 AS daily", "0 AS live")
+        .union(feed.selectExpr(*_HIT, "0 AS daily", "1 AS live"))
+        .groupBy(*_HIT)
         .agg(F.sum("daily").alias("daily"), F.sum("live").alias("live"))
         .groupBy("event_date", "event_name")
         .agg(
@@ -69,7 +72,25 @@ def intraday_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how long the live feed's rows took to arrive, and so when its figures settle.
+
+    Each row counts once, under the first limit that it meets. ``early`` rows seem to arrive before
+    they happened, because the device's clock is ahead.
+    """
+    delay = feed_delay_us()
+    feed = read_table(spark, data_dir, "intraday_events")
+    return feed.groupBy("event_date").agg(
+        F.count("*").alias("events"),
+        F.count_if(delay < 0).alias("early"),
+        F.count_if(delay.between(0, MINUTE_US)).alias("within_a_minute"),
+        F.count_if(delay.between(MINUTE_US + 1, HOUR_US)).alias("within_an_hour"),
+        F.count_if(delay.between(HOUR_US + 1, DAY_US)).alias("within_a_day"),
+        F.count_if(delay > DAY_US).alias("later"),
+        F.max(delay).alias("longest_delay_us"),
+    )
+
+
 def _on_days_of(events: DataFrame, other: DataFrame) -> DataFrame:
     """Filter by a list of days, which is bounded by the calendar and lets the scan skip shards."""
-    days = [day for (day,) in other.select("event_date").distinct().collect()]
-    return events.where(F.col("event_date").isin(days))
+    return events.where(F.col("event_date").isin(distinct_values(other, "event_date")))

@@ -59,10 +59,13 @@ def event_param_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which parameters each event type carries, how often, and in which value field."""
     events = read_events(spark, data_dir)
     # How often an event has already had this key: 0 marks its first use and 1 its second.
-    earlier = "size(filter(slice(keys, 1, pos), other -> other <=> param.key))"
-    params = events.selectExpr(
-        "event_name", "event_params.key AS keys", "posexplode(event_params) AS (pos, param)"
-    ).selectExpr("event_name", "param.key AS param_key", "param.value.*", f"{earlier} AS earlier")
+    earlier = "if(all_differ, 0, size(filter(slice(keys, 1, pos), other -> other <=> param.key)))"
+    params = (
+        events.withColumn("keys", F.col("event_params.key"))
+        .withColumn("all_differ", F.size(F.array_distinct("keys")) == F.size("keys"))
+        .selectExpr("event_name", "keys", "all_differ", "posexplode(event_params) AS (pos, param)")
+        .selectExpr("event_name", "param.key AS param_key", "param.value.*", f"{earlier} earlier")
+    )
     # Most values recur, so counting them first leaves little for the two distinct counts to expand.
     values = params.groupBy("event_name", "param_key", "int_value", "string_value").agg(
         F.count("*").alias("entries"),

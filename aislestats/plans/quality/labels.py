@@ -1,12 +1,13 @@
-"""How well the labels work: spellings that split a group, and what the focus rules catch."""
+"""How well the labels work: spellings and renames that split a group, and what the rules catch."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aislestats.functions.dates import week_of
 from aislestats.functions.money import money_as_double, ratio, total, total_cents
-from aislestats.functions.text import trimmed
+from aislestats.functions.text import NOT_SET, is_real_id, trimmed
 from aislestats.operators.bounded import small_frame
 from aislestats.operators.facts import item_facts, with_focus
 from aislestats.operators.modes import most_frequent
@@ -30,7 +31,10 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         .count()
         .withColumn("spelling", trimmed("sent"))
         .groupBy("field", "spelling")
-        .agg(F.sum("count").alias("entries"), F.expr("sum(if(sent = spelling, 0, count)) AS padded"))
+        .agg(
+            F.sum("count").alias("entries"),
+            F.expr("sum(if(sent = spelling, 0, count)) AS padded"),
+        )
         .withColumn("family", F.lower("spelling"))
     ).where("spelling != ''")
     families = spellings.groupBy("field", "family").agg(
@@ -48,6 +52,36 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def category_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item ids that began in one category and are now in another, counted by both.
+
+    ``share`` is their part of all ids that began in the first category. A high one means that the
+    category was renamed, which the reports show as one series ending and another starting. An id's
+    category in a week is its most frequent one, apart from ``(not set)``.
+    """
+    entries = item_facts(read_events(spark, data_dir))
+    items = (
+        entries.where(is_real_id("item_id") & (F.col("category") != NOT_SET))
+        .groupBy("item_id", week_of("day").alias("week"), "category")
+        .agg(F.count("*").alias("hits"))
+        .groupBy("item_id", "week")
+        .agg(most_frequent("category").alias("category"))
+        .groupBy("item_id")
+        .agg(
+            F.min_by("category", "week").alias("category_from"),
+            F.max_by("category", "week").alias("category_to"),
+            F.max("week").alias("week"),
+        )
+    )
+    began_there = F.sum("items").over(Window.partitionBy("category_from"))
+    return (
+        items.groupBy("category_from", "category_to")
+        .agg(F.count("*").alias("items"), F.max("week").alias("last_seen_week"))
+        .withColumn("share", ratio("items", began_there))
+        .where("category_from != category_to")
+    )
+
+
 def focus_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each focus rule matches, wins and loses to earlier rules; ``(none)`` takes the rest."""
     rules = read_focus_rules(spark, data_dir)

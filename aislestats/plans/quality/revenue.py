@@ -18,7 +18,8 @@ def duplicate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     ``reported`` adds up every send, as the reports do. ``kept`` is the amount of the earliest
     send, or the highest of several equally early ones.
     """
-    purchases = event_facts(read_events(spark, data_dir), PURCHASE).where(is_real_id("transaction_id"))
+    purchases = event_facts(read_events(spark, data_dir), PURCHASE)
+    purchases = purchases.where(is_real_id("transaction_id"))
     earliest = F.min_by("revenue", F.struct("event_timestamp", -F.col("revenue")))
     transactions = purchases.groupBy("transaction_id").agg(
         F.count("*").alias("sends"),
@@ -29,7 +30,8 @@ def duplicate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
         total_cents("revenue").alias("reported"),
         cents(earliest).alias("kept"),
     )
-    return money_as_double(transactions.where("sends >= 2").selectExpr("*", "reported - kept AS overstated"))
+    resent = transactions.where("sends >= 2").withColumn("overstated", F.expr("reported - kept"))
+    return money_as_double(resent)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,9 @@ def item_facts_table(
     return store_table(rows, output_folder(spark, output_dir), "item_facts")
 
 
-def session_table(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def session_table(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Store one row per session, as ``sessions``: its span, first channel, activity and revenue.
 
     Items and transactions are made distinct by a first grouping that includes them, so an endless

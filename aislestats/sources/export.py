@@ -47,7 +47,8 @@ def with_json_object(lines: DataFrame, schema: DataType) -> DataFrame:
     """
     envelope = record(objects=ArrayType(schema), closed=BooleanType(), damage=StringType())
     wrapped = F.concat(F.lit('{"objects":['), "line", F.lit('],"closed":true}'))
-    parsed = lines.select("*", F.inline_outer(F.array(F.from_json(wrapped, envelope, _STRICT_JSON))))
+    content = F.from_json(wrapped, envelope, _STRICT_JSON)
+    parsed = lines.select("*", F.inline_outer(F.array(content)))
     whole = F.col("damage").isNull() & F.col("closed") & (F.size("objects") == 1)
     return parsed.select(*lines.columns, F.when(whole, F.get("objects", 0)).alias("object"))
 

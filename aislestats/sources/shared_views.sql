@@ -2,6 +2,7 @@ WITH
 -- The rows of all three event tables, with flat columns. Only the newest delivery of a day counts.
 all_hits AS (
     SELECT *,
+        '^[\s\p{Z}\x{0b}\x{85}]+|[\s\p{Z}\x{0b}\x{85}]+$' AS padding,
         strptime(event_date, '%Y%m%d')::DATE AS day,
         strftime(day, '%Y-%m') AS month,
         date_trunc('week', day)::DATE AS week,
@@ -28,7 +29,6 @@ all_hits AS (
 -- Their item entries, cleaned and labelled.
 all_entries AS (
     SELECT *,
-        '^[\s\p{Z}\x{0b}\x{85}]+|[\s\p{Z}\x{0b}\x{85}]+$' AS padding,
         regexp_replace(item.item_name, padding, '', 'g') AS trimmed_name,
         regexp_replace(item.item_brand, padding, '', 'g') AS trimmed_brand,
         regexp_replace(item.item_category, padding, '', 'g') AS trimmed_category,
@@ -41,8 +41,7 @@ all_entries AS (
         if(event_name = 'purchase', coalesce(item.quantity, 1), 0) AS quantity,
         if(event_name = 'purchase', coalesce(item.item_revenue, 0), 0)::DECIMAL(28, 9) AS amount
     FROM (
-        SELECT * EXCLUDE (items, event_params),
-            unnest(items) AS item, generate_subscripts(items, 1) AS entry_no
+        SELECT * EXCLUDE (items), unnest(items) AS item, generate_subscripts(items, 1) AS entry_no
         FROM all_hits
     )
 ),
@@ -86,7 +85,10 @@ checked_lines AS (
         event ->> 'event_name' AS event_name,
         (event ->> '$.ecommerce.purchase_revenue')::DOUBLE AS purchase_revenue,
         json_extract_string(
-            [p FOR p IN json_extract(event, '$.event_params[*]') IF (p ->> 'key') = 'ga_session_id'][1],
+            [
+                p FOR p IN json_extract(event, '$.event_params[*]')
+                IF (p ->> 'key') = 'ga_session_id'
+            ][1],
             '$.value.int_value'
         )::BIGINT AS session_id
     FROM (SELECT DISTINCT * FROM export_lines)

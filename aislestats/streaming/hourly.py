@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislestats.functions.dates import HOUR_US, floor_to, utc_day, utc_day_name
-from aislestats.functions.events import VIEW_ITEM, is_event
+from aislestats.functions.events import VIEW_ITEM, feed_delay_us, is_event
 from aislestats.functions.money import total, total_cents
 from aislestats.operators.bounded import distinct_values
 from aislestats.operators.facts import in_focus, item_facts, named_item_facts, present
@@ -42,7 +42,7 @@ def stream_focus_hourly(
     job = StreamJob(spark, "focus_hourly_stream", output_dir, pace)
     hours = job.keyed_table("hours", _FOCUS_HOURS, "utc_day", ["hour_us", "focus_key"])
     feed = job.source(data_dir, "intraday_events")
-    late = F.unix_micros("received_at") - F.col("event_timestamp") > LATE_AFTER_US
+    late = feed_delay_us() > LATE_AFTER_US
     figures = (
         in_focus(item_facts(feed), read_focus_rules(spark, data_dir))
         .groupBy(floor_to("event_timestamp", HOUR_US).alias("hour_us"), "focus_key")

@@ -13,10 +13,13 @@ from tests import shop
 
 NAMES = [
     *["Oak Bed", "Oak Bed", " Oak Bed\t", "oak bed", "Ash Sofa", "Ash\N{NO-BREAK SPACE}Lamp"],
-    *['Cot 48" L\\R', "Crème Vase", "\N{HERB} Pot", "\N{FULLWIDTH TILDE} Rug", "Elm Desk", "Yew Box"],
-    *["(not set)", "\N{IDEOGRAPHIC SPACE}", "", None],
+    *['Cot 48" L\\R', "Crème Vase", "\N{HERB} Pot", "\N{FULLWIDTH TILDE} Rug"],
+    *["Elm Desk", "Yew Box", "(not set)", "\N{IDEOGRAPHIC SPACE}", "", None],
+]
+CATEGORIES = [
+    *["GARDEN", "garden\n", "SLEEP", "SLEEP", "Sleep", "DÉCOR", "décor"],
+    *["(not set)", " ", None],
 ]
-CATEGORIES = ["GARDEN", "garden\n", "SLEEP", "SLEEP", "Sleep", "DÉCOR", "décor", "(not set)", " ", None]
 SUBCATEGORIES = ["Sofas", "\tSOFAS", "Beds", "Beds", "Lamps", "Other", "(NOT SET)", "", None]
 EVENT_NAMES = [
     *["view_item"] * 6,

@@ -53,7 +53,10 @@ def int_param(key: str | None, value: int | None) -> dict:
 def event(name, at="2026-09-07 10:00", *items, visitor="v1", session=1, **fields) -> dict:
     """An event at a UTC time. ``channel``, ``order`` and ``total`` go to their nested places."""
     campaign = {"default_channel_group": fields.pop("channel", None)}
-    order = {"transaction_id": fields.pop("order", None), "purchase_revenue": fields.pop("total", None)}
+    order = {
+        "transaction_id": fields.pop("order", None),
+        "purchase_revenue": fields.pop("total", None),
+    }
     return {
         "event_date": at[:10].replace("-", ""),
         "event_timestamp": micros(at),
@@ -95,7 +98,12 @@ def export_file(suffix: str, number: int, lines: Sequence[dict | str]) -> list[d
     """The rows of one export file; events are encoded and texts are taken as they are."""
     texts = [line if isinstance(line, str) else json.dumps(line) for line in lines]
     return [
-        dict(file_name=f"events_{suffix}/{number}.json", line_no=place, table_suffix=suffix, line=text)
+        dict(
+            file_name=f"events_{suffix}/{number}.json",
+            line_no=place,
+            table_suffix=suffix,
+            line=text,
+        )
         for place, text in enumerate(texts, start=1)
     ]
 

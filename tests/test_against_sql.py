@@ -16,7 +16,9 @@ QUERIES = job_sql()
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
     """Start all selected comparisons a few at a time: on small tables, one uses a single core."""
-    cases = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    cases = [
+        test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames
+    ]
 
     def compare(name: str, data_dir: str) -> None:
         assert_matches_sql(JOBS[name](spark, data_dir), data_dir, QUERIES[name])

@@ -28,9 +28,18 @@ def test_options_follow_the_arguments_of_the_job():
 
 def test_a_job_runs_and_saves_its_rows(spark, tmp_path):
     data_dir = shop.write_tables(tmp_path, [shop.view("2025-01-08 10:00")])
-    options = ["--run-day", "2025-01-13", "--output-dir", str(tmp_path), "--save-as", str(tmp_path / "rows")]
+    options = [
+        "--run-day",
+        "2025-01-13",
+        "--output-dir",
+        str(tmp_path),
+        "--save-as",
+        str(tmp_path / "rows"),
+    ]
     assert main(["monthly_category", data_dir, *options]) == 0
-    assert json.loads((tmp_path / "monthly_category.json").read_text()) == [{"m": 1, "c": "SLEEP", "s": 1}]
+    assert json.loads((tmp_path / "monthly_category.json").read_text()) == [
+        {"m": 1, "c": "SLEEP", "s": 1}
+    ]
     assert rows(spark.read.parquet(str(tmp_path / "rows"))) == [(1, "SLEEP", 1)]
 
 

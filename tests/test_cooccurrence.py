@@ -34,7 +34,9 @@ def memberships(spark, baskets):
 def all_partners(baskets):
     own = Counter(item for basket in baskets for item in basket)
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
-    return [(a, b, count, own[a], own[b], len(baskets)) for (a, b), count in shared.items() if count > 1]
+    return [
+        (a, b, count, own[a], own[b], len(baskets)) for (a, b), count in shared.items() if count > 1
+    ]
 
 
 @pytest.mark.parametrize("tile_size", TILE_SIZES)

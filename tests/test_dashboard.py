@@ -68,7 +68,9 @@ def test_unknown_tabs_and_invalid_requests_are_refused(spark, odd_dir):
 
 def test_period_totals_are_reused_until_a_request_forces_them(spark, tmp_path):
     requests = [shop.request(1), shop.request(2, weeks=4)]
-    data_dir = shop.write_tables(tmp_path, [shop.view("2026-09-07 10:00", SOFA)], period_requests=requests)
+    data_dir = shop.write_tables(
+        tmp_path, [shop.view("2026-09-07 10:00", SOFA)], period_requests=requests
+    )
 
     def sessions():
         totals = requested_period_totals(spark, data_dir, output_dir=str(tmp_path))
@@ -87,4 +89,8 @@ def test_the_category_tab_stores_exactly_65_weeks(spark, tmp_path):
     data_dir = shop.write_tables(tmp_path, [shop.view(f"{day} 10:00") for day in days])
     assert rows(category_tab(spark, data_dir, output_dir=str(tmp_path)), "sessions") == [(2,)]
     series = spark.read.parquet(str(tmp_path / "category_series"))
-    assert [str(week) for (week,) in rows(series, "week")] == ["2025-06-09", "2026-08-24", "2026-08-31"]
+    assert [str(week) for (week,) in rows(series, "week")] == [
+        "2025-06-09",
+        "2026-08-24",
+        "2026-08-31",
+    ]

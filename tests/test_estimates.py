@@ -53,7 +53,9 @@ def test_period_reach(spark, data_dir):
 
 def test_audience_overlap(spark, data_dir):
     audiences = defaultdict(set)
-    for category, visitor in ask(data_dir, "SELECT DISTINCT category, user_pseudo_id FROM item_views"):
+    for category, visitor in ask(
+        data_dir, "SELECT DISTINCT category, user_pseudo_id FROM item_views"
+    ):
         if visitor is not None:
             audiences[category].add(visitor)
     found = rows(reach.approx_audience_overlap(spark, data_dir))
@@ -113,7 +115,8 @@ def test_item_attributes(spark, data_dir):
 def test_an_item_whose_ids_all_differ_still_gets_one_of_them(spark, tmp_path):
     ids = [f"K{number}" for number in range(1_000)]
     views = [shop.view("2026-09-07 10:00", shop.item(item_id=one)) for one in ids]
-    assert frequencies.approx_item_attributes(spark, shop.write_tables(tmp_path, views)).first().id in ids
+    data_dir = shop.write_tables(tmp_path, views)
+    assert frequencies.approx_item_attributes(spark, data_dir).first().id in ids
 
 
 def test_order_value_quantiles(spark, data_dir):

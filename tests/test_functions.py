@@ -37,14 +37,26 @@ def test_labels_are_trimmed_and_filled_but_keep_their_case(spark):
 
 
 def test_range_is_the_brand_or_the_first_word(spark):
-    sent = [(" Wren ", "Oak Bed"), ("\t", " Oak Bed"), (None, "Oak\tBed 2"), (None, " "), ("", None)]
+    sent = [
+        (" Wren ", "Oak Bed"),
+        ("\t", " Oak Bed"),
+        (None, "Oak\tBed 2"),
+        (None, " "),
+        ("", None),
+    ]
     found = values(spark, "brand string, name string", sent, text.range_name("brand", "name"))
     assert found == ["Wren", "Oak", "Oak\tBed", "", None]
 
 
 def test_the_lowest_matching_rule_wins(spark):
     rules = [FocusRule(**rule) for rule in shop.RULES]
-    sent = [(" garden\t", "Sofas"), ("LOUNGE", "sofas"), (None, "LAMPS"), ("Sofas", "Garden"), (None, None)]
+    sent = [
+        (" garden\t", "Sofas"),
+        ("LOUNGE", "sofas"),
+        (None, "LAMPS"),
+        ("Sofas", "Garden"),
+        (None, None),
+    ]
     schema = "item_category string, item_category2 string"
     assert values(spark, schema, sent, focus_key(rules)) == ["garden", "sofas", "lamps", None, None]
     assert values(spark, schema, sent, focus_key([])) == [None] * 5
@@ -94,7 +106,9 @@ def test_a_session_needs_a_visitor_and_a_number_in_the_first_parameter(spark, tm
     as_text = {"key": "ga_session_id", "value": {"string_value": "5"}}
     second = shop.int_param("ga_session_id", 6)
     events = [
-        shop.view(event_params=[shop.int_param(None, 4), shop.int_param("ga_session_id", 5), second]),
+        shop.view(
+            event_params=[shop.int_param(None, 4), shop.int_param("ga_session_id", 5), second]
+        ),
         shop.view(event_params=[as_text, second]),
         shop.view(event_params=None),
         shop.view(session=None),

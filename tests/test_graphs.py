@@ -62,7 +62,9 @@ def test_a_long_chain_and_a_hub_are_components(spark, setting):
     setting("spark.aislestats.rowsPerTask", 50)
     chain = [(number, number + 1) for number in range(150)]
     hub = [(1_000, number) for number in range(1_001, 1_400)]
-    edges = small_frame(spark, [*chain, *hub, (2_000, 2_001), (2_001, 2_000), (9, 9)], "a int, b int")
+    edges = small_frame(
+        spark, [*chain, *hub, (2_000, 2_001), (2_001, 2_000), (9, 9)], "a int, b int"
+    )
     members = defaultdict(list)
     for node, label in rows(connected_components(edges)):
         members[label].append(node)
@@ -75,13 +77,18 @@ def test_page_rank_with_a_hub_dead_ends_and_a_lone_node(spark):
     weights = {(0, node): node for node in range(1, 30)} | {(1, 0): 1, (2, 3): 5, (30, 2): 1}
     nodes = spark.range(32).selectExpr("int(id) AS node")
     edges = [(*edge, weight) for edge, weight in weights.items()]
-    found = page_rank(nodes, small_frame(spark, edges, "source int, target int, weight bigint"), 7, 0.85)
+    found = page_rank(
+        nodes, small_frame(spark, edges, "source int, target int, weight bigint"), 7, 0.85
+    )
     assert_same_rows(found.collect(), plain_page_rank(range(32), weights, 7))
 
 
 def test_item_identity_groups(spark, data_dir):
     named = "FROM entries WHERE item_name != '(not set)'"
-    pairs = ask(data_dir, f"SELECT DISTINCT item_name, nullif(nullif(item.item_id, ''), '(not set)') {named}")
+    pairs = ask(
+        data_dir,
+        f"SELECT DISTINCT item_name, nullif(nullif(item.item_id, ''), '(not set)') {named}",
+    )
     revenue = dict(ask(data_dir, f"SELECT item_name, sum(amount) {named} GROUP BY ALL"))
     expected = []
     for names, ids in groups_of(pairs):
@@ -93,11 +100,15 @@ def test_item_identity_groups(spark, data_dir):
 def test_visitor_stitching(spark, data_dir):
     known = "FROM hits WHERE user_pseudo_id IS NOT NULL"
     pairs = ask(data_dir, f"SELECT DISTINCT user_pseudo_id, nullif(user_id, '') {known}")
-    orders = dict(ask(data_dir, f"SELECT user_pseudo_id, list(transaction_id) {known} GROUP BY ALL"))
+    orders = dict(
+        ask(data_dir, f"SELECT user_pseudo_id, list(transaction_id) {known} GROUP BY ALL")
+    )
     expected = []
     for devices, accounts in groups_of(pairs):
         placed = {order for device in devices for order in orders[device]} - {None}
-        expected += [(one, min(devices), len(devices), len(accounts), len(placed)) for one in devices]
+        expected += [
+            (one, min(devices), len(devices), len(accounts), len(placed)) for one in devices
+        ]
     assert_same_rows(visitor_stitching(spark, data_dir).collect(), expected)
 
 

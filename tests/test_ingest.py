@@ -123,11 +123,14 @@ def test_the_weekly_upsert_deletes_rows_and_keeps_earlier_restatements(spark, tm
 def test_the_strict_audit_fails_on_a_doubled_session_id(spark, odd_dir, tmp_path):
     with pytest.raises(ValueError, match="ga_session_id is sent twice"):
         event_quality_audit(spark, odd_dir, strict=True)
-    assert event_quality_audit(spark, shop.write_tables(tmp_path, [view()]), strict=True).count() == 1
+    clean_dir = shop.write_tables(tmp_path, [view()])
+    assert event_quality_audit(spark, clean_dir, strict=True).count() == 1
 
 
 def test_the_audit_names_departures_from_the_schema(spark, tmp_path):
     table = pa.table({"event_date": [20260907], "items": [[{"item_id": "K1"}]]})
     pq.write_table(table, tmp_path / "web_events.parquet")
-    with pytest.raises(ValueError, match="event_date is bigint, not string.*items.price is missing"):
+    with pytest.raises(
+        ValueError, match="event_date is bigint, not string.*items.price is missing"
+    ):
         event_quality_audit(spark, str(tmp_path))

@@ -73,23 +73,30 @@ def test_propensity_ignores_everything_from_the_first_cart_on(spark, tmp_path):
 
 def test_propensity_without_a_past_purchase_is_a_flat_rate(spark, tmp_path):
     events = [shop.view("2026-01-05 10:00"), shop.purchase(session=2)]
-    assert rows(purchase_propensity(spark, shop.write_tables(tmp_path, events))) == [("v1", 2, True, 0.25)]
+    assert rows(purchase_propensity(spark, shop.write_tables(tmp_path, events))) == [
+        ("v1", 2, True, 0.25)
+    ]
 
 
-@pytest.mark.parametrize(("tables", "least"), [("odd_dir", 0), ("sample_dir", 0.55), ("large_dir", 0.8)])
+@pytest.mark.parametrize(
+    ("tables", "least"), [("odd_dir", 0), ("sample_dir", 0.55), ("large_dir", 0.8)]
+)
 def test_imputation_on_held_out_items(spark, request, tmp_path, tables, least):
     data_dir = request.getfixturevalue(tables)
     items = subcategory_imputation(spark, data_dir, output_dir=str(tmp_path)).collect()
     expected = ask(
         data_dir,
-        """SELECT item_name, first(label ORDER BY n DESC, label) FILTER (label != '(not set)') AS known,
+        """SELECT item_name,
+               first(label ORDER BY n DESC, label) FILTER (label != '(not set)') AS known,
                CASE WHEN known IS NULL THEN 'unlabelled'
                    WHEN length(item_name) % 5 = 0 THEN 'holdout' ELSE 'train' END
-           FROM (SELECT item_name, lower(subcategory) AS label, count(*) AS n FROM entries GROUP BY ALL)
+           FROM (SELECT item_name, lower(subcategory) AS label, count(*) AS n
+                 FROM entries GROUP BY ALL)
            WHERE item_name IS NOT NULL GROUP BY item_name""",
     )
     assert in_order((item.item_name, item.known, item.role) for item in items) == in_order(expected)
-    assert {item.predicted for item in items} <= {item.known for item in items if item.role == "train"}
+    taught = {item.known for item in items if item.role == "train"}
+    assert {item.predicted for item in items} <= taught
     accuracy = np.mean([item.predicted == item.known for item in items if item.role == "holdout"])
     assert accuracy >= least
     assert stored_quality(tmp_path)["holdout_accuracy"] == pytest.approx(accuracy)
@@ -148,7 +155,9 @@ def test_the_forecast_is_finite_on_sparse_series(spark, request, tables):
 
 
 @pytest.mark.parametrize(("tables", "least_lift"), [("odd_dir", 0), ("sample_dir", 1.2)])
-def test_recommendations_are_full_new_and_beat_popularity(spark, request, tmp_path, tables, least_lift):
+def test_recommendations_are_full_new_and_beat_popularity(
+    spark, request, tmp_path, tables, least_lift
+):
     data_dir = request.getfixturevalue(tables)
     trails = ask(
         data_dir,
@@ -162,7 +171,8 @@ def test_recommendations_are_full_new_and_beat_popularity(spark, request, tmp_pa
     popular = sorted(audiences, key=lambda name: (-audiences[name], name))
 
     lists = defaultdict(list)
-    for visitor, rank, name, hidden_item in rows(item_recommendations(spark, data_dir, output_dir=str(tmp_path))):
+    recommended = item_recommendations(spark, data_dir, output_dir=str(tmp_path))
+    for visitor, rank, name, hidden_item in rows(recommended):
         lists[visitor].append(name)
         assert rank == len(lists[visitor]) and hidden_item == hidden[visitor]
     hits = Counter()

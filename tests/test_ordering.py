@@ -54,7 +54,8 @@ def test_previous_rows_cross_block_edges(series):
 
 
 def test_one_group_is_numbered_by_many_tasks(series):
-    numbered = with_position(series, [], ["at"]).withColumn("task", F.spark_partition_id()).collect()
+    positions = with_position(series, [], ["at"])
+    numbered = positions.withColumn("task", F.spark_partition_id()).collect()
     assert sorted((row.at, row.position) for row in numbered) == [(at, at + 1) for at in range(600)]
     assert len({row.task for row in numbered}) > 2
 
@@ -66,7 +67,9 @@ def test_look_back_equals_a_loop(spark):
     expected = []
     for key, at, number in probes:
         inside = [moment for other, moment in moments if other == key and at - 7 <= moment <= at]
-        expected.append((key, at, number, len(inside), min(inside, default=None), max(inside, default=None)))
+        expected.append(
+            (key, at, number, len(inside), min(inside, default=None), max(inside, default=None))
+        )
 
     found = look_back(
         small_frame(spark, probes, "key string, at_us bigint, number int"),

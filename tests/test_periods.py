@@ -69,7 +69,9 @@ def test_whole_weeks_are_those_inside_or_the_last_before(period):
 
 def test_columns_and_python_agree_on_every_weekday_and_length(spark, tmp_path):
     starts = Period.parse("2024-02-26..2024-03-03").days()
-    chosen = [Period(first, first + timedelta(days=extra)) for first in starts for extra in range(16)]
+    chosen = [
+        Period(first, first + timedelta(days=extra)) for first in starts for extra in range(16)
+    ]
     requests = [
         shop.request(number, first=str(period.first), last=str(period.last))
         for number, period in enumerate(chosen)

@@ -26,10 +26,18 @@ def lookup(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_same_rows_as_a_plain_join(lopsided, lookup, how):
-    assert rows(salted_join(lopsided, lookup, ["key"], how)) == rows(lopsided.join(lookup, "key", how))
+    salted = salted_join(lopsided, lookup, ["key"], how)
+    assert rows(salted) == rows(lopsided.join(lookup, "key", how))
 
 
 def test_no_task_gets_most_of_a_hot_key(lopsided, lookup):
     joined = salted_join(lopsided, lookup, ["key"]).select(F.spark_partition_id())
     per_task = Counter(joined.collect())
     assert max(per_task.values()) < per_task.total() / 4
+
+
+def test_identical_rows_are_spread_too(spark, lookup):
+    copies = spark.range(0, 1_000, numPartitions=50).selectExpr("0L AS key")
+    joined = salted_join(copies, lookup, ["key"]).select(F.spark_partition_id())
+    per_task = Counter(joined.collect())
+    assert per_task.total() == 2_000 and max(per_task.values()) < 2_000 / 3
