@@ -143,13 +143,13 @@ def _crowd_pairs(items: DataFrame, needed: int | None, tile_size: int) -> DataFr
         offers = salted_join(overlaps, first, ["other_mask"])
         offers = top_per_group(offers, ["mask"], [F.desc("shared"), "other"], needed + 1)
     takers = items.select("mask", "id")
-    pairs = HotKeys(takers, ["mask"], tile_size).join(takers, offers)
+    pairs = HotKeys(takers, ["mask"], tile_size, parts_per_limit=1).join(takers, offers)
     return pairs.where("id != other_id").select("id", "other_id", "shared")
 
 
 def _meetings(members: DataFrame, tile_size: int) -> DataFrame:
     """Join the ``member`` values of each ``group_id`` as ``one`` and ``other``, tile by tile."""
-    large = HotKeys(members, ["group_id"], tile_size)
+    large = HotKeys(members, ["group_id"], tile_size, parts_per_limit=1)
     tiles = large.replicate(large.spread(members).withColumnRenamed(SALT, "own"))
     ones = tiles.selectExpr("group_id", "own AS row", f"{SALT} AS column", "member AS one")
     others = tiles.selectExpr("group_id", f"{SALT} AS row", "own AS column", "member AS other")

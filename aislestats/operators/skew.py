@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from aislestats.operators.bounded import small_frame
@@ -38,19 +38,23 @@ class HotKeys:
     """The keys with more than ``limit`` rows, and into how many parts each is to be split.
 
     Sizes are estimated from a sample. They decide only where rows go, never what a join returns.
+    Parts go to tasks by hash and so can meet; several ``parts_per_limit`` even that out.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        limit: int | None = None,
+        parts_per_limit: int = 4,
+    ) -> None:
         limit = limit or rows_per_task(rows.sparkSession)
         self._keys = list(keys)
         self._key_hash = F.xxhash64(*keys)
-        self._splits = []
-        if _input_bytes(rows) > limit * STORED_BYTES_PER_ROW:
-            fraction = min(1.0, SAMPLED_ROWS_PER_TASK / limit)
-            sample = rows.select(self._key_hash.alias("key")).sample(fraction, seed=0)
-            sizes = sample.groupBy("key").agg((F.count("*") / fraction).alias("size"))
-            hottest = sizes.where(F.col("size") > limit).orderBy(F.desc("size")).take(MAX_HOT_KEYS)
-            self._splits = [(key, math.ceil(size / limit)) for key, size in hottest]
+        self._splits = [
+            (key, math.ceil(size / limit * parts_per_limit))
+            for key, size in _large_keys(rows.select(self._key_hash.alias("key")), limit)
+        ]
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys, salting the hot ones. Without any, this is a plain join."""
@@ -90,6 +94,21 @@ def salted_join(
     return HotKeys(rows, keys).join(rows, lookup, how)
 
 
+def _large_keys(rows: DataFrame, limit: int) -> list[Row]:
+    """Each ``key`` that seems to have more than ``limit`` rows, with its estimated ``size``."""
+    if _input_bytes(rows) <= limit * STORED_BYTES_PER_ROW:
+        return []
+    fraction = min(1.0, SAMPLED_ROWS_PER_TASK / limit)
+    return (
+        rows.sample(fraction, seed=0)
+        .groupBy("key")
+        .agg((F.count("*") / fraction).alias("size"))
+        .where(F.col("size") > limit)
+        .orderBy(F.desc("size"))
+        .take(MAX_HOT_KEYS)
+    )
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The size of the tables that ``rows`` are computed from, as Spark's file listing gives it."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from aislestats.functions.focus import FocusRule, focus_keys, rules_fingerprint
 from aislestats.operators.facts import in_focus, item_facts
 from aislestats.operators.period_ranges import PERIOD, figures_by_period
-from aislestats.periods import Period
 from aislestats.sources.tables import read_events, read_focus_rules, read_table
 from aislestats.storage import files
 from aislestats.storage.partitioned_table import PartitionedTable
@@ -18,8 +17,7 @@ from aislestats.storage.workspace import materialize, output_folder
 
 _TOTALS = ["sessions", "transactions", "revenue"]
 _STORED_TOTALS = (
-    "period_from date, period_to date, focus_key string, sessions bigint, transactions bigint, "
-    "revenue double, period string"
+    "period string, focus_key string, sessions bigint, transactions bigint, revenue double"
 )
 
 
@@ -53,20 +51,18 @@ def requested_period_totals(
     wanted = valid_requests(spark, data_dir).selectExpr(
         "request_id", "force_refresh", f"{sides} AS (is_current, period_from, period_to)"
     )
-    wanted = materialize(wanted)
-    missing = wanted.join(store.read(), PERIOD, "left_anti").select(*PERIOD)
-    due = missing.union(wanted.where("force_refresh").select(*PERIOD)).distinct()
-    first, last = due.agg(F.min("period_from"), F.max("period_to")).first()
-    if first is not None:
-        totals = _focus_totals(read_events(spark, data_dir, Period(first, last)), rules, due)
-        store.replace(totals.withColumn("period", F.concat_ws("..", *PERIOD)))
+    wanted = wanted.withColumn("period", F.concat_ws("..", *PERIOD))
+    is_due = F.col("force_refresh") | ~F.col("period").isin(store.partitions())
+    due = materialize(wanted.where(is_due).select("period", *PERIOD).distinct())
+    if not due.isEmpty():
+        store.replace(_focus_totals(_within(read_events(spark, data_dir), due), rules, due))
 
     figures = [
         F.expr(f"max({name}) FILTER (WHERE {on_side}) AS {name}{suffix}")
         for suffix, on_side in (("", "is_current"), ("_prior", "NOT is_current"))
         for name in _TOTALS
     ]
-    return wanted.join(store.read(), PERIOD).groupBy("request_id", "focus_key").agg(*figures)
+    return wanted.join(store.read(), "period").groupBy("request_id", "focus_key").agg(*figures)
 
 
 def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +109,13 @@ def _prior_start(first: str, last: str) -> Column:
     return F.date_sub(first, F.datediff(last, first) + 1)
 
 
+def _within(events: DataFrame, periods: DataFrame) -> DataFrame:
+    """The shards from the first to the last day of some periods, by a filter that prunes them."""
+    bounds = [F.min("period_from"), F.max("period_to")]
+    first, last = periods.agg(*[F.date_format(day, "yyyyMMdd") for day in bounds]).first()
+    return events.where(F.col("event_date").between(first, last))
+
+
 def _focus_totals(events: DataFrame, rules: Sequence[FocusRule], periods: DataFrame) -> DataFrame:
     """One row per period and rule, with zeros where the group had no entries."""
     found = figures_by_period(in_focus(item_facts(events), rules), ["focus_key"], periods)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from aislestats.functions.dates import in_shards
 from aislestats.functions.events import session_id
 from aislestats.operators.bounded import distinct_values
 from aislestats.periods import Period
@@ -69,10 +70,11 @@ def export_channels_report(
     delivered lines are landed in that layout first. ``period`` chooses shards by name and defaults
     to the last two full weeks. An event is reported under its own date, whichever shard it is in.
     """
+    period = period or Period.last_weeks(run_day, CHANNEL_WEEKS)
     if files_dir is None:
         files_dir = scratch_path(spark)
-        export.write_shard_files(read_table(spark, data_dir, "export_lines"), files_dir)
-    period = period or Period.last_weeks(run_day, CHANNEL_WEEKS)
+        lines = read_table(spark, data_dir, "export_lines").where(in_shards(period, "table_suffix"))
+        export.write_shard_files(lines, files_dir)
     events = export.read_shard_files(spark, files_dir, period).where(F.col("status") == export.OK)
     return publish_array(channels_report(events), output_folder(spark, output_dir), "channels")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislestats.functions.dates import month_of
 from aislestats.functions.events import PURCHASE, VIEW_ITEM, is_event, only_for
 from aislestats.functions.money import total_cents
 from aislestats.functions.text import non_blank
@@ -18,7 +19,7 @@ def item_facts_table(
 ) -> DataFrame:
     """Store one labelled row per item entry of every view and purchase, as ``item_facts``.
 
-    There is no shuffle: each file holds the days of its input, so readers can still skip by day.
+    The table is partitioned by month. Daily shards are in that order already, so nothing shuffles.
     """
     facts = with_focus(item_facts(read_events(spark, data_dir)), read_focus_rules(spark, data_dir))
     sent_revenue = F.when(is_event(PURCHASE), F.coalesce("item_revenue", F.lit(0.0)))
@@ -36,8 +37,9 @@ def item_facts_table(
         "transaction_id",
         "units",
         sent_revenue.alias("revenue"),
+        month_of("day").alias("month"),
     )
-    return store_table(rows, output_folder(spark, output_dir), "item_facts")
+    return store_table(rows, output_folder(spark, output_dir), "item_facts", "month").drop("month")
 
 
 def session_table(
@@ -71,4 +73,5 @@ def session_table(
         F.count("transaction_id").alias("transactions"),
         total_cents("revenue").cast("double").alias("revenue"),
     )
-    return store_table(sessions, output_folder(spark, output_dir), "sessions")
+    monthly = sessions.withColumn("month", month_of("day")).hint("rebalance", "month")
+    return store_table(monthly, output_folder(spark, output_dir), "sessions", "month").drop("month")

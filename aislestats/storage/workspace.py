@@ -65,10 +65,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def store_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def store_table(
+    rows: DataFrame, folder: str, name: str, partition_by: str | None = None
+) -> DataFrame:
     """Write ``rows`` as the Parquet table ``name`` in ``folder``, in place of the last one."""
     path = files.join(folder, name)
-    rows.write.mode("overwrite").parquet(path)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -14,12 +14,13 @@ from tests import odd_shop, shop
 
 @pytest.fixture(scope="session")
 def spark():
-    # The time zone is far from UTC on purpose: no result may depend on it.
+    # The time zone is far from UTC on purpose: no result may depend on it. Cross joins fail.
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
         }

@@ -28,7 +28,9 @@ def test_the_panels_equal_the_reports_of_the_same_period(spark, odd_dir):
     assert {tab for tab, _ in panels} == set(TABS)
 
     same_as = {
+        ("category", "series"): "weekly_category_65w",
         ("category", "mix"): "monthly_mix",
+        ("focus", "summary"): "focus_period_compare",
         ("focus", "weeks"): "focus_weekly_56w",
         ("focus", "year_on_year"): "focus_yoy_364",
         ("items", "leaders"): "items_wow",
@@ -84,6 +86,14 @@ def test_period_totals_are_reused_until_a_request_forces_them(spark, tmp_path):
     assert sessions() == {1: 2, 2: 1, 3: 2, 4: 2}
 
 
+def test_a_request_for_all_time_is_answered(spark, tmp_path):
+    requests = [shop.request(1, first="1900-01-01", last="9999-12-31")]
+    events = [shop.view("2026-09-07 10:00", SOFA)]
+    data_dir = shop.write_tables(tmp_path, events, period_requests=requests)
+    sofas = requested_period_totals(spark, data_dir).where("focus_key = 'sofas'")
+    assert rows(sofas, "sessions", "sessions_prior") == [(1, 0)]
+
+
 def test_the_category_tab_stores_exactly_65_weeks(spark, tmp_path):
     days = ["2025-06-08", "2025-06-09", "2026-08-30", "2026-08-31", "2026-09-07"]
     data_dir = shop.write_tables(tmp_path, [shop.view(f"{day} 10:00") for day in days])

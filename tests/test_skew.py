@@ -37,7 +37,7 @@ def test_no_task_gets_most_of_a_hot_key(lopsided, lookup):
 
 
 def test_identical_rows_are_spread_too(spark, lookup):
-    copies = spark.range(0, 1_000, numPartitions=50).selectExpr("0L AS key")
+    copies = spark.range(0, 1_000, numPartitions=50).selectExpr("id DIV 1000 AS key")
     joined = salted_join(copies, lookup, ["key"]).select(F.spark_partition_id())
     per_task = Counter(joined.collect())
     assert per_task.total() == 2_000 and max(per_task.values()) < 2_000 / 3
