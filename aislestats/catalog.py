@@ -102,6 +102,16 @@ from aislestats.streaming.visits import stream_visits
 JOBS = {
     job.__name__: job
     for job in (
+        full_refresh,
+        weekly_category,
+        weekly_subcategory,
+        subcategory_leaders,
+        monthly_category,
+        daily_focus,
+        items_wow,
+        focus_breakdown,
+        channels_daily,
+        report_meta,
         live_dashboard,
         period_windows,
         category_tab,
@@ -116,31 +126,28 @@ JOBS = {
         focus_period_compare,
         requested_period_totals,
         live_category_days,
-        approx_item_attributes,
-        approx_weekly_reach,
-        approx_period_reach,
-        approx_top_items,
-        approx_order_value_quantiles,
-        approx_audience_overlap,
-        item_identity_groups,
-        visitor_stitching,
-        item_browse_rank,
         export_ingest,
         export_channels_report,
         export_schema_drift,
         restated_shard_merge,
         weekly_category_upsert,
         restatement_impact,
-        category_funnel,
-        view_to_purchase_lag,
-        channel_attribution,
-        cohort_retention,
-        repeat_purchases,
-        inactivity_sessions,
-        markov_channel_attribution,
-        search_term_performance,
-        list_click_through,
-        landing_category_conversion,
+        item_facts_table,
+        history_backfill,
+        item_attribute_history,
+        session_table,
+        item_attribute_modes,
+        intraday_reconcile,
+        feed_latency,
+        event_quality_audit,
+        event_param_profile,
+        shard_calendar_gaps,
+        duplicate_purchases,
+        revenue_reconciliation,
+        label_variants,
+        category_moves,
+        focus_rule_coverage,
+        heavy_visitors,
         category_rollup,
         category_revenue_bridge,
         category_gross_to_net,
@@ -155,37 +162,16 @@ JOBS = {
         bought_together,
         also_viewed,
         frequent_subcategory_sets,
-        purchase_propensity,
-        subcategory_imputation,
-        focus_sessions_forecast,
-        item_recommendations,
-        visitor_segments,
-        intraday_reconcile,
-        feed_latency,
-        event_quality_audit,
-        event_param_profile,
-        shard_calendar_gaps,
-        duplicate_purchases,
-        revenue_reconciliation,
-        label_variants,
-        category_moves,
-        focus_rule_coverage,
-        heavy_visitors,
-        full_refresh,
-        weekly_category,
-        weekly_subcategory,
-        subcategory_leaders,
-        monthly_category,
-        daily_focus,
-        items_wow,
-        focus_breakdown,
-        channels_daily,
-        report_meta,
-        item_facts_table,
-        history_backfill,
-        item_attribute_history,
-        session_table,
-        item_attribute_modes,
+        category_funnel,
+        view_to_purchase_lag,
+        channel_attribution,
+        cohort_retention,
+        repeat_purchases,
+        inactivity_sessions,
+        markov_channel_attribution,
+        search_term_performance,
+        list_click_through,
+        landing_category_conversion,
         stream_export_ingest,
         stream_weekly_category,
         stream_channels,
@@ -195,5 +181,19 @@ JOBS = {
         stream_view_conversions,
         stream_abandoned_carts,
         stream_trending_items,
+        approx_item_attributes,
+        approx_weekly_reach,
+        approx_period_reach,
+        approx_top_items,
+        approx_order_value_quantiles,
+        approx_audience_overlap,
+        item_identity_groups,
+        visitor_stitching,
+        item_browse_rank,
+        purchase_propensity,
+        subcategory_imputation,
+        focus_sessions_forecast,
+        item_recommendations,
+        visitor_segments,
     )
 }

@@ -26,13 +26,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     name, data_dir = options.pop("job"), options.pop("data_dir")
     save_as, shown = options.pop("save_as"), options.pop("show")
+    settings = dict(options.pop("conf"))
     if "files_per_batch" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("poll_seconds"))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        result = JOBS[name](build_session(), data_dir, **options)
+        result = JOBS[name](build_session(settings), data_dir, **options)
         if save_as:
             result.write.parquet(save_as)
         else:
@@ -54,10 +55,18 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--save-as", metavar="PATH", help="write the rows as a Parquet table")
         command.add_argument("--show", type=int, default=20, help="or else print so many rows")
+        command.add_argument(
+            "--conf", type=_setting, action="append", default=[], help="a Spark setting, KEY=VALUE"
+        )
         _add_job_options(command, job)
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job, eval_str=True).parameters.items():
         if parameter.kind is not parameter.KEYWORD_ONLY:

@@ -25,6 +25,7 @@ from aislestats.plans.reports.categories import subcategory_series, weekly_figur
 from aislestats.plans.reports.channels import channels_report
 from aislestats.plans.reports.focus import focus_breakdown_report, focus_days
 from aislestats.plans.reports.items import items_report
+from aislestats.plans.reports.layout import with_long_names
 from aislestats.session import run_side_by_side
 from aislestats.settings import RUN_DAY
 from aislestats.sources.tables import read_events, read_focus_rules
@@ -99,12 +100,25 @@ class Dashboard:
         self._folder = files.join(store_dir, "tabs", rules_fingerprint(self._rules))
 
     def tab(self, name: str, period: Period, *, refresh: bool = False) -> ServedTab:
-        """A tab for ``period``, computed only if it is not stored or ``refresh`` is set."""
-        if name not in TABS:
-            raise ValueError(f"unknown tab {name!r}; choose from {', '.join(TABS)}")
+        """A tab for ``period``, computed only if it is not stored or ``refresh`` is set.
+
+        A focus key names that group's page. It is cut from the ``focus`` tab, so opening one such
+        page makes all of them ready.
+        """
+        if name in TABS:
+            return self._serve(name, period, refresh)
+        pages = [rule.focus_key for rule in self._rules]
+        if name not in pages:
+            raise ValueError(f"unknown tab {name!r}; choose from {', '.join([*TABS, *pages])}")
+        shared = self._serve("focus", period, refresh)
+        own_rows = F.col("focus_key") == name
+        panels = {panel: rows.where(own_rows) for panel, rows in shared.panels.items()}
+        return ServedTab(panels, shared.reused)
+
+    def _serve(self, name: str, period: Period, refresh: bool) -> ServedTab:
         folder = files.join(self._folder, str(period), name)
         index_path = files.join(folder, "index.json")
-        reused = not refresh and "index.json" in files.list_names(self._spark, folder)
+        reused = not refresh and files.exists(self._spark, index_path)
         if not reused:
             index = self._compute(name, period, folder)
             files.write_text(self._spark, index_path, json.dumps(index))
@@ -162,19 +176,19 @@ def _focus_tab(events: DataFrame, rules: Sequence[FocusRule], period: Period) ->
         "summary": comparisons.compare_focus_groups(compared, rules, period),
         "weeks": focus.weekly_view(daily, charted),
         "year_on_year": focus.year_on_year(daily, overlaid),
-        "breakdown": focus_breakdown_report(facts(period, PURCHASE)),
+        "breakdown": with_long_names(focus_breakdown_report(facts(period, PURCHASE))),
     }
 
 
 def _items_tab(events: DataFrame, rules: Sequence[FocusRule], period: Period) -> Panels:
     facts = with_focus(named_item_facts(events.where(in_shards(period.with_prior()))), rules)
-    return {"leaders": items_report(facts, period.first)}
+    return {"leaders": with_long_names(items_report(facts, period.first))}
 
 
 def _channels_tab(events: DataFrame, rules: Sequence[FocusRule], period: Period) -> Panels:
     compared = events.where(in_shards(period.with_prior()))
     return {
-        "days": channels_report(events.where(in_shards(period))),
+        "days": with_long_names(channels_report(events.where(in_shards(period)))),
         "summary": comparisons.compare_channels(compared, period),
     }
 

@@ -9,20 +9,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislestats.functions.dates import week_of
+from aislestats.functions.dates import month_of, week_of
 from aislestats.functions.events import VIEW_ITEM
 from aislestats.operators.facts import item_facts, present
 from aislestats.operators.ordering import with_position
 from aislestats.operators.period_ranges import PERIOD, in_periods
 from aislestats.plans.dashboard.requests import valid_requests
 from aislestats.sources.tables import read_events
-from aislestats.storage.workspace import materialize, output_folder, store_table
+from aislestats.storage import files
+from aislestats.storage.partitioned_table import PartitionedTable
+from aislestats.storage.progress import Progress
+from aislestats.storage.workspace import materialize, output_folder
 
 # Sketch sizes as powers of two. The standard error is about 1.1% at 13 and 0.8% at 14.
 WEEKLY_PRECISION = 13
 PERIOD_PRECISION = 14
 OVERLAP_PRECISION = 14
 
+_DAILY_REACH = (
+    "day date, category string, entries bigint, sessions binary, visitors binary, month string"
+)
+
 
 def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated viewing sessions, visitors and items per week and sub-category (HyperLogLog)."""
@@ -37,16 +44,23 @@ def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_period_reach(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, refresh: bool = False, output_dir: str | None = None
 ) -> DataFrame:
     """Estimated sessions and visitors per category for every valid dashboard request.
 
     One pair of sketches per day and category is stored as ``daily_reach``, and the requests are
-    answered from that table alone.
+    answered from that table alone. A later run reads events only from the newest stored month on,
+    unless ``refresh`` is set.
     """
-    sketches = daily_reach(read_events(spark, data_dir))
-    stored = store_table(sketches, output_folder(spark, output_dir), "daily_reach")
-    return reach_of_requests(stored, valid_requests(spark, data_dir))
+    path = files.join(output_folder(spark, output_dir), "daily_reach")
+    table = PartitionedTable(spark, path, _DAILY_REACH, "month")
+    progress = Progress(spark, path)
+    events = read_events(spark, data_dir)
+    if not refresh and (open_month := progress.get("open_month")):
+        events = events.where(F.col("event_date") >= open_month.replace("-", ""))
+    table.replace(daily_reach(events).withColumn("month", month_of("day")))
+    progress.record({"open_month": max(table.partitions(), default=None)})
+    return reach_of_requests(table.read(), valid_requests(spark, data_dir))
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

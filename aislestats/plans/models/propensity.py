@@ -1,4 +1,4 @@
-"""How likely a session is to end in a purchase, judged before it shows any intent to buy.
+"""How likely a session is to end in a purchase, predicted before it shows any intent to buy.
 
 All features are coarse steps, so billions of sessions share a few thousand combinations. The model
 is fitted to those, weighted by their sessions, and its iterations never read the sessions again.

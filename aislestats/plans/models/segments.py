@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aislestats.functions.events import VIEW_ITEM
 from aislestats.functions.text import folded_label
-from aislestats.operators.bounded import distinct_values
+from aislestats.operators.bounded import distinct_values, small_frame
 from aislestats.operators.facts import item_facts, present
 from aislestats.sources.tables import read_events
 from aislestats.storage.workspace import materialize, output_folder, store_table
@@ -20,6 +20,9 @@ from aislestats.storage.workspace import materialize, output_folder, store_table
 # A profile has one number per category, so this bounds a visitor's row at 80 KB.
 MAX_CATEGORIES = 10_000
 
+_SEGMENTS = "segment int, visitors bigint, categories array<string>, mean_profile array<double>"
+_VISITORS = "user_pseudo_id string, views bigint, segment int, distance double"
+
 
 def visitor_segments(
     spark: SparkSession, data_dir: str, *, segments: int = 8, output_dir: str | None = None
@@ -33,21 +36,21 @@ def visitor_segments(
     category = folded_label("item_category").alias("category")
     counts = present(materialize(views.groupBy("user_pseudo_id", category).count()), "category")
     categories = distinct_values(counts, "category", MAX_CATEGORIES)
+    folder = output_folder(spark, output_dir)
+    if not categories:
+        store_table(small_frame(spark, [], _SEGMENTS), folder, "segments")
+        return small_frame(spark, [], _VISITORS)
 
     profiles = materialize(_profiles(counts, categories))
     profiles = profiles.withColumn("features", array_to_vector("profile"))
-    if categories:
-        model = KMeans(k=segments, seed=1, predictionCol="segment").fit(profiles)
-        assigned = model.transform(profiles)
-    else:
-        assigned = profiles.withColumn("segment", F.lit(0))
-
+    model = KMeans(k=segments, seed=1, predictionCol="segment").fit(profiles)
+    assigned = model.transform(profiles)
     described = assigned.groupBy("segment").agg(
         F.count("*").alias("visitors"),
-        F.lit(categories).cast("array<string>").alias("categories"),
+        F.lit(categories).alias("categories"),
         vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_profile"),
     )
-    described = store_table(described, output_folder(spark, output_dir), "segments")
+    described = store_table(described, folder, "segments")
     squares = "zip_with(profile, mean_profile, (own, mean) -> (own - mean) * (own - mean))"
     return assigned.join(F.broadcast(described), "segment").selectExpr(
         "user_pseudo_id",
@@ -64,7 +67,7 @@ def _profiles(counts: DataFrame, categories: Sequence[str]) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("counts"),
     )
     shares = F.transform(
-        F.lit(categories).cast("array<string>"),
+        F.lit(categories),
         lambda category: F.coalesce(F.col("counts")[category], F.lit(0)) / F.col("views"),
     )
     return visitors.select("user_pseudo_id", "views", shares.alias("profile"))

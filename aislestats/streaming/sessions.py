@@ -1,6 +1,6 @@
 """What becomes of a live session within an hour: views that convert and carts that are left.
 
-Both jobs store the few columns that matter, by ``session_shard``, and judge again only the shards
+Both jobs store the few columns that matter, by ``session_shard``, and recompute only the shards
 that a batch touches. A session id is the second at which the session began, so a shard is about a
 day and a batch touches only the newest few; any other ids would still give right results.
 """
@@ -66,7 +66,7 @@ def stream_abandoned_carts(
 
     The clock is the newest event time seen. A cart is listed once the clock has passed its hour,
     even if its session sent nothing more, and is taken off again if a late purchase turns up. So a
-    batch also judges the shards that were left ``waiting`` with a cart still in its hour.
+    batch also revisits the shards that were left ``waiting`` with a cart still in its hour.
     """
     job = StreamJob(spark, "abandoned_carts_stream", output_dir, pace)
     signals = job.log("signals", _SIGNALS, _SHARD)

@@ -22,6 +22,7 @@ def test_options_follow_the_arguments_of_the_job():
     options = parse(["items_wow", "in", "--period", "2026-08-01..2026-08-09", "--listed", "7"])
     assert (options.period, options.listed) == (Period(date(2026, 8, 1), date(2026, 8, 9)), 7)
     assert abs((options.run_day - date.today()).days) <= 1
+    assert parse(["report_meta", "in", "--conf", "a.b=c=d"]).conf == [("a.b", "c=d")]
     assert parse(["event_quality_audit", "in", "--strict"]).strict
     assert parse(["channel_focus_matrix", "in", "--columns", "a", "b"]).columns == ["a", "b"]
 

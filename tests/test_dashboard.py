@@ -56,6 +56,14 @@ def test_a_tab_is_computed_on_first_use_kept_and_refreshed(spark, tmp_path):
     assert served() == (True, 2)
 
 
+def test_the_pages_of_all_focus_groups_share_one_computation(spark, odd_dir, tmp_path):
+    dashboard = Dashboard(spark, odd_dir, str(tmp_path))
+    for key, reused in (("sofas", False), ("garden", True)):
+        page = dashboard.tab(key, LAST_WEEK)
+        assert page.reused == reused
+        assert all(set(rows(panel, "focus_key")) == {(key,)} for panel in page.panels.values())
+
+
 def test_the_newest_valid_request_chooses_the_period(spark, odd_dir):
     first = live_dashboard(spark, odd_dir, tab="channels").first()
     assert (first.period_from, first.period_to) == (date(2026, 6, 15), date(2026, 9, 8))

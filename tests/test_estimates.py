@@ -51,6 +51,18 @@ def test_period_reach(spark, data_dir):
         assert near(found[3], true[3], 0.05, 2) and near(found[4], true[4], 0.05, 2)
 
 
+def test_period_reach_summarises_old_months_only_once(spark, tmp_path):
+    def sessions_after(session, **options):
+        days = ["2026-08-20", "2026-09-07"]
+        views = [shop.view(f"{day} 10:00", visitor=day, session=session) for day in days]
+        shop.add_file(data_dir, "web_events", views)
+        found = reach.approx_period_reach(spark, data_dir, output_dir=str(tmp_path), **options)
+        return found.first().sessions
+
+    data_dir = shop.write_tables(tmp_path, period_requests=[shop.request(1, weeks=4)])
+    assert [sessions_after(1), sessions_after(2), sessions_after(3, refresh=True)] == [2, 3, 6]
+
+
 def test_audience_overlap(spark, data_dir):
     audiences = defaultdict(set)
     for category, visitor in ask(

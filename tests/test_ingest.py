@@ -94,6 +94,11 @@ def test_an_older_revision_never_overwrites_a_newer_one(spark, tmp_path):
     assert files_of("20260908") == untouched != []
 
 
+def test_the_merge_refuses_to_write_into_its_input(spark, empty_dir):
+    with pytest.raises(ValueError, match="other than the input folder"):
+        restated_shard_merge(spark, empty_dir, output_dir=f"{empty_dir}/")
+
+
 def test_a_report_on_the_merged_table_equals_the_upserted_report(spark, odd_dir, tmp_path):
     restated_shard_merge(spark, odd_dir, output_dir=str(tmp_path))
     rebuilt = weekly_category(spark, str(tmp_path), period=Period.parse("2000-01-01..2099-01-01"))
