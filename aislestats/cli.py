@@ -54,9 +54,14 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=text)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--save-as", metavar="PATH", help="write the rows as a Parquet table")
-        command.add_argument("--show", type=int, default=20, help="or else print so many rows")
+        command.add_argument("--show", type=int, default=20, metavar="N", help="or print N rows")
         command.add_argument(
-            "--conf", type=_setting, action="append", default=[], help="a Spark setting, KEY=VALUE"
+            "--conf",
+            type=_setting,
+            action="append",
+            default=[],
+            metavar="KEY=VALUE",
+            help="a Spark setting",
         )
         _add_job_options(command, job)
     return parser

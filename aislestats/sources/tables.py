@@ -84,7 +84,8 @@ def stream_table(
 def check_schema(spark: SparkSession, data_dir: str, table: str) -> None:
     """Raise if a table lacks a declared field, which the readers would fill with nulls."""
     actual = spark.read.parquet(table_path(data_dir, table))
-    if any("/event_date=" in name for name in actual.inputFiles()[:1]):
+    # As a folder name, the day has no type of its own and would be taken for a number.
+    if any("/event_date=" in path for (path,) in actual.select("_metadata.file_path").take(1)):
         actual = actual.withColumn("event_date", F.col("event_date").cast("string"))
     faults = list(schema_faults(actual.schema, TABLE_SCHEMAS[table]))
     if faults:

@@ -53,6 +53,16 @@ def empty_dir(tmp_path_factory) -> str:
     return shop.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """A function that runs a job on a few made-up events."""
+
+    def run_job(job, events, **options):
+        return job(spark, shop.write_tables(tmp_path, events), **options)
+
+    return run_job
+
+
 @pytest.fixture
 def setting(spark):
     """A function that changes a session setting until the test ends."""
