@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aislestats.functions.text import label
 
+# Event names as the tracking sends them. Any other spelling is another event.
 SESSION_START = "session_start"
 SEARCH = "search"
 VIEW_ITEM_LIST = "view_item_list"

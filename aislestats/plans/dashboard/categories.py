@@ -22,6 +22,7 @@ from aislestats.settings import CATEGORY_TAB_RANGE, RUN_DAY
 from aislestats.sources.tables import read_events, read_table
 from aislestats.storage.workspace import output_folder, store_table
 
+# The reach of the charts: about 15 months of weeks, and two years of months.
 SERIES_WEEKS = 65
 MIX_MONTHS = 24
 

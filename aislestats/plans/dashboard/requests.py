@@ -12,7 +12,7 @@ from aislestats.operators.facts import in_focus, item_facts
 from aislestats.operators.period_ranges import PERIOD, figures_by_period
 from aislestats.sources.tables import read_events, read_focus_rules, read_table
 from aislestats.storage import files
-from aislestats.storage.partitioned_table import PartitionedTable
+from aislestats.storage.partitioned_table import SummaryTable
 from aislestats.storage.workspace import materialize, output_folder
 
 _TOTALS = ["sessions", "transactions", "revenue"]
@@ -45,7 +45,7 @@ def requested_period_totals(
     """
     rules = read_focus_rules(spark, data_dir)
     path = files.join(output_folder(spark, output_dir), "period_totals", rules_fingerprint(rules))
-    store = PartitionedTable(spark, path, _STORED_TOTALS, "period")
+    store = SummaryTable(spark, path, _STORED_TOTALS, "period")
 
     sides = "stack(2, true, period_from, period_to, false, prior_from, prior_to)"
     wanted = valid_requests(spark, data_dir).selectExpr(

@@ -17,7 +17,7 @@ from aislestats.operators.period_ranges import PERIOD, in_periods
 from aislestats.plans.dashboard.requests import valid_requests
 from aislestats.sources.tables import read_events
 from aislestats.storage import files
-from aislestats.storage.partitioned_table import PartitionedTable
+from aislestats.storage.partitioned_table import SummaryTable
 from aislestats.storage.progress import Progress
 from aislestats.storage.workspace import materialize, output_folder
 
@@ -53,7 +53,7 @@ def approx_period_reach(
     unless ``refresh`` is set.
     """
     path = files.join(output_folder(spark, output_dir), "daily_reach")
-    table = PartitionedTable(spark, path, _DAILY_REACH, "month")
+    table = SummaryTable(spark, path, _DAILY_REACH, "month")
     progress = Progress(spark, path)
     events = read_events(spark, data_dir)
     if not refresh and (open_month := progress.get("open_month")):

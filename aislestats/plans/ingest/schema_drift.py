@@ -20,23 +20,31 @@ def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key of the export's events, ecommerce objects and items: how common, since when, known?
 
     ``lines`` counts the lines that have the key and ``null_lines`` those in which it holds null.
-    Keys are made distinct inside each line, so only the small totals are shuffled.
+    Lines with the same keys are counted together first, so there is never a row per line and key.
     """
     lines = distinct_lines(read_table(spark, data_dir, "export_lines"))
     events = with_json_object(lines, _ANY_OBJECT).where("object IS NOT NULL")
     event = F.col("object")
-    sightings = F.concat(
-        _sightings("event", F.array(event)),
-        _sightings("ecommerce", F.array(F.from_json(event["ecommerce"], _ANY_OBJECT))),
-        _sightings("items", F.from_json(event["items"], ArrayType(_ANY_OBJECT))),
+    objects_by_place = {
+        "event": F.array(event),
+        "ecommerce": F.array(F.from_json(event["ecommerce"], _ANY_OBJECT)),
+        "items": F.from_json(event["items"], ArrayType(_ANY_OBJECT)),
+    }
+    objects = F.array_compact("objects")
+    nulls = F.transform(objects, lambda one: F.map_filter(one, lambda _, value: value.isNull()))
+    shapes = (
+        events.withColumns(objects_by_place)
+        .unpivot("table_suffix", list(objects_by_place), "place", "objects")
+        .groupBy("table_suffix", "place", _keys(objects).alias("keys"), _keys(nulls).alias("nulls"))
+        .count()
     )
     declared = [f"{place}.{name}" for place, schema in _DECLARED.items() for name in schema.names]
     return (
-        events.select("table_suffix", F.inline(sightings))
+        shapes.withColumn("field", F.explode("keys"))
         .groupBy("place", "field")
         .agg(
-            F.count_if(~F.col("as_null")).alias("lines"),
-            F.count_if("as_null").alias("null_lines"),
+            F.sum("count").alias("lines"),
+            F.expr("sum(if(array_contains(nulls, field), count, 0)) AS null_lines"),
             F.min("table_suffix").alias("first_suffix"),
             F.max("table_suffix").alias("last_suffix"),
         )
@@ -44,13 +52,6 @@ def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _sightings(place: str, objects: Column) -> Column:
-    """One element for each key of some ``objects``, and a second for each key that holds null."""
-    entries = F.flatten(F.transform(F.array_compact(objects), lambda one: F.map_entries(one)))
-
-    def of_entry(entry: Column) -> Column:
-        key = F.lit(place).alias("place"), entry["key"].alias("field")
-        flags = F.lit(False), entry["value"].isNull()
-        return F.array(*[F.struct(*key, flag.alias("as_null")) for flag in flags])
-
-    return F.coalesce(F.array_distinct(F.flatten(F.transform(entries, of_entry))), F.array())
+def _keys(objects: Column) -> Column:
+    """The distinct keys of a list of objects."""
+    return F.array_distinct(F.flatten(F.transform(objects, F.map_keys)))

@@ -17,6 +17,7 @@ from aislestats.sources.tables import read_events, read_focus_rules
 from aislestats.storage.json_files import publish_array
 from aislestats.storage.workspace import materialize, output_folder
 
+# How many items the report lists, and the attributes that it shows for each.
 LISTED_ITEMS = 1_500
 ATTRIBUTES = ["item_id", "category", "subcategory", "brand", "focus_key"]
 

@@ -68,12 +68,15 @@ class PartitionedTable:
             rows = materialize(rows)
             without_rows -= set(distinct_values(rows, self._column))
 
-        # Rebalancing merges small partitions into one file each and splits large ones over tasks.
-        writer = rows.hint("rebalance", self._column).write.partitionBy(*self._levels)
+        writer = self._spread(rows).write.partitionBy(*self._levels)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         for value in without_rows:
             self._no_rows().drop(*self._levels).write.mode("overwrite").parquet(stored[value])
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Merge small partitions into one file each, and split large ones over tasks."""
+        return rows.hint("rebalance", self._column)
+
     def _folders(self, holding: str | None = None) -> dict[str, str]:
         """The folder of each partition value."""
         folders = {}
@@ -88,3 +91,11 @@ class PartitionedTable:
 
     def _no_rows(self) -> DataFrame:
         return small_frame(self._spark, [], self._schema)
+
+
+class SummaryTable(PartitionedTable):
+    """A table of aggregates, whose partitions stay small however many events there are."""
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Use all cores: going by size, one task would create all the files one after another."""
+        return rows.repartition(self._spark.sparkContext.defaultParallelism, self._column)
