@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislestats.operators.ordering import Running, with_running
+from aislestats.operators.skew import salted_join
 
 # The order of marks at one timestamp, which makes both ends of a look-back inclusive.
 _OPENS, _MOMENT, _CLOSES = range(3)
@@ -23,13 +24,12 @@ def look_back(
 ) -> DataFrame:
     """Add to each probe the count of ``moments`` of its key in the ``span_us`` up to its time.
 
-    Both inputs hold distinct rows with non-null ``keys`` and a time ``at_us``. ``first_us`` and
-    ``last_us`` are the earliest and latest of the counted moments, null if there are none.
-    ``probes`` are read twice, so they should be cheap to compute.
+    Both inputs have non-null ``keys`` and a time ``at_us``. Probes are distinct, and a repeated
+    moment counts once. ``first_us`` and ``last_us`` are the earliest and latest of the counted
+    moments, null if there are none. Both inputs are read twice, so they should be cheap to compute.
     """
-    # Most keys have no probe. Nothing relies on this join's partitioning, so adaptive execution is
-    # free to split a hot key.
-    moments = moments.join(probes, list(keys), "left_semi")
+    probed = probes.select(*keys).distinct()
+    moments = salted_join(moments, probed, keys, "left_semi").distinct()
     ends = f"stack(2, at_us - {span_us}, {_OPENS}, at_us, {_CLOSES}) AS (mark_us, mark)"
     marks = probes.selectExpr("*", ends, "xxhash64(*) AS tie_break")
     counted = moments.selectExpr(

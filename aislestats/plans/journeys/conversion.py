@@ -84,7 +84,7 @@ def view_to_purchase_lag(
         .agg(F.min("event_timestamp").alias("at_us"))
     )
     views = named_item_facts(events, VIEW_ITEM).selectExpr(*keys, "event_timestamp AS at_us")
-    return look_back(purchases, views.distinct(), keys, look_back_days * DAY_US).selectExpr(
+    return look_back(purchases, views, keys, look_back_days * DAY_US).selectExpr(
         "user_pseudo_id",
         "transaction_id",
         "item_name",

@@ -58,8 +58,9 @@ def delivered_rows(deliveries: DataFrame, revisions: Mapping[str, int]) -> DataF
 
     It is a filter and no join, so in a partitioned table the other revisions are not opened.
     """
-    chosen = [f"{day}/{revision}" for day, revision in revisions.items()]
-    is_original = (F.col("revision") == 0) & ~F.col("event_date").isin(list(revisions))
+    restated = [day for day, number in revisions.items() if number > 0]
+    chosen = [f"{day}/{revisions[day]}" for day in restated]
+    is_original = (F.col("revision") == 0) & ~F.col("event_date").isin(restated)
     return deliveries.where(is_original | F.concat_ws("/", "event_date", "revision").isin(chosen))
 
 

@@ -109,11 +109,13 @@ def export_file(suffix: str, number: int, lines: Sequence[dict | str]) -> list[d
 
 
 def add_file(folder: str | Path, table: str, records: Sequence[dict]) -> None:
-    """Add a file of ``records`` to a table."""
+    """Add a file of ``records`` to a table, so that a running stream never sees half of it."""
     path = Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(list(records), to_arrow_schema(TABLE_SCHEMAS[table]))
-    pq.write_table(content, path / f"{uuid.uuid4().hex}.parquet")
+    name = f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(content, path / f".{name}")
+    (path / f".{name}").rename(path / name)
 
 
 def write_tables(folder: str | Path, web_events: Sequence[dict] = (), **others) -> str:

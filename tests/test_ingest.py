@@ -94,6 +94,16 @@ def test_an_older_revision_never_overwrites_a_newer_one(spark, tmp_path):
     assert files_of("20260908") == untouched != []
 
 
+@pytest.mark.parametrize("job", [restated_shard_merge, weekly_category_upsert])
+def test_days_that_close_later_join_a_restated_week(spark, tmp_path, job):
+    corrected = restated(view("2026-09-08 10:00", item(category="Corrected")), 1)
+    data_dir = shop.write_tables(tmp_path, [view("2026-09-08 10:00")], restated_events=[corrected])
+    for days in ([], ["2026-09-07", "2026-09-09", "2026-09-14"]):
+        shop.add_file(data_dir, "web_events", [view(f"{day} 10:00") for day in days])
+        result = job(spark, data_dir, output_dir=str(tmp_path))
+        assert_matches_sql(result, data_dir, job_sql()[job.__name__])
+
+
 def test_the_merge_refuses_to_write_into_its_input(spark, empty_dir):
     with pytest.raises(ValueError, match="other than the input folder"):
         restated_shard_merge(spark, empty_dir, output_dir=f"{empty_dir}/")

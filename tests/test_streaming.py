@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -107,3 +109,21 @@ def test_late_rows_go_to_the_side_table(spark, feed, tmp_path):
     hours = feed("stream_focus_hourly", *[live(sofa, delay) for delay in delays])
     assert rows(hours, "hour_us", "views", "late_entries") == [(micros("2026-09-07 10:00"), 1, 1)]
     assert spark.read.parquet(str(tmp_path / "focus_hourly_stream/late_rows")).count() == 1
+
+
+def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
+    data_dir = shop.write_tables(tmp_path)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        job = pool.submit(JOBS["stream_channels"], spark, data_dir, pace=Pace(poll_seconds=1))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for order in ("T1", "T2"):
+                shop.add_file(data_dir, "intraday_events", [live(purchase(order=order))])
+                # The first wait can end on a look that began just before the file was there.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows(job.result(), "t") == [(2,)]
