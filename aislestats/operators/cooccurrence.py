@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislestats.operators.ordering import with_position
 from aislestats.operators.ranking import top_per_group
 from aislestats.operators.skew import SALT, HotKeys, salted_join
 from aislestats.storage.workspace import materialize
@@ -23,6 +24,8 @@ from aislestats.storage.workspace import materialize
 TILE_SIZE = 500
 MASK_BITS = 63
 
+_PAIR = ["item", "other", "shared", "item_groups", "other_groups", "all_groups"]
+
 
 def frequent_pairs(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """Each pair ``item`` < ``other`` that has two or more groups in common.
@@ -31,7 +34,7 @@ def frequent_pairs(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataFr
     counts the groups with both items, ``item_groups`` and ``other_groups`` those with each, and
     ``all_groups`` every group.
     """
-    return _partners(memberships, None, tile_size).where("item < other")
+    return _partners(memberships, None, tile_size).select(*_PAIR)
 
 
 def top_partners(memberships: DataFrame, count: int, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -39,15 +42,14 @@ def top_partners(memberships: DataFrame, count: int, tile_size: int = TILE_SIZE)
 
     The columns are those of ``frequent_pairs`` and a ``rank``; ties go to the smallest other item.
     """
-    partners = _partners(memberships, count, tile_size)
-    return top_per_group(partners, ["item"], [F.desc("shared"), "other"], count)
+    return _partners(memberships, count, tile_size).select(*_PAIR, "rank")
 
 
 def _partners(memberships: DataFrame, needed: int | None, tile_size: int) -> DataFrame:
-    """Pairs in both directions: all of them, or at least each item's ``needed`` best."""
+    """Each item's ``needed`` best partners or, without that number, every pair once."""
     members = materialize(memberships.select("group", "item").distinct())
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    groups = materialize(_with_id(sizes, "group_id"))
+    groups = materialize(sizes.withColumn("group_id", F.monotonically_increasing_id()))
     groups, crowded_count = _with_crowd_bit(groups, tile_size)
     members = materialize(salted_join(members, groups, ["group"]).drop("group"))
 
@@ -56,7 +58,9 @@ def _partners(memberships: DataFrame, needed: int | None, tile_size: int) -> Dat
         F.max(F.struct("size", "group_id")).alias("largest"),
         F.bit_or("bit").alias("mask"),
     )
-    items = materialize(_with_id(items.where("groups >= 2"), "id"))
+    # Items are numbered in their own order, so pairs are found and ranked without the long names.
+    items = with_position(items.where("groups >= 2"), [], ["item"])
+    items = materialize(items.withColumnRenamed("position", "id"))
     ordinary = members.where("bit = 0 AND size >= 2")
     ordinary = salted_join(ordinary, items, ["item"])
     ordinary = materialize(ordinary.select("group_id", "size", "id", "largest", "mask"))
@@ -65,18 +69,15 @@ def _partners(memberships: DataFrame, needed: int | None, tile_size: int) -> Dat
     if crowded_count >= 2:
         pairs = pairs.unionByName(_crowd_pairs(items, needed, tile_size))
         pairs = pairs.groupBy("id", "other_id").agg(F.max("shared").alias("shared"))
-    pairs = materialize(pairs)
+    if needed is None:
+        pairs = materialize(pairs.where("id < other_id"))
+    else:
+        pairs = materialize(top_per_group(pairs, ["id"], [F.desc("shared"), "other_id"], needed))
 
     for key, name in (("id", "item"), ("other_id", "other")):
         names = items.selectExpr(f"id AS {key}", f"item AS {name}", f"groups AS {name}_groups")
         pairs = salted_join(pairs, names, [key])
-    all_groups = groups.agg(F.count("*")).scalar().alias("all_groups")
-    return pairs.select("item", "other", "shared", "item_groups", "other_groups", all_groups)
-
-
-def _with_id(rows: DataFrame, name: str) -> DataFrame:
-    """Number rows that are about to be stored, so that pairs carry numbers and not long names."""
-    return rows.withColumn(name, F.monotonically_increasing_id())
+    return pairs.withColumn("all_groups", groups.agg(F.count("*")).scalar())
 
 
 def _with_crowd_bit(groups: DataFrame, tile_size: int) -> tuple[DataFrame, int]:
@@ -135,13 +136,13 @@ def _crowd_pairs(items: DataFrame, needed: int | None, tile_size: int) -> DataFr
         .withColumn("shared", F.expr("bigint(bit_count(mask & other_mask))"))
         .where("shared >= 2")
     )
-    others = items.selectExpr("mask AS other_mask", "id AS other_id", "item AS other")
+    others = items.selectExpr("mask AS other_mask", "id AS other_id")
     if needed is None:
         offers = salted_join(others, overlaps, ["other_mask"])
     else:
-        first = top_per_group(others, ["other_mask"], ["other"], needed + 1)
+        first = top_per_group(others, ["other_mask"], ["other_id"], needed + 1)
         offers = salted_join(overlaps, first, ["other_mask"])
-        offers = top_per_group(offers, ["mask"], [F.desc("shared"), "other"], needed + 1)
+        offers = top_per_group(offers, ["mask"], [F.desc("shared"), "other_id"], needed + 1)
     takers = items.select("mask", "id")
     pairs = HotKeys(takers, ["mask"], tile_size, parts_per_limit=1).join(takers, offers)
     return pairs.where("id != other_id").select("id", "other_id", "shared")

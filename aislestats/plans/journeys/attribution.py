@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aislestats.functions.dates import DAY_US
 from aislestats.functions.events import PURCHASE, SESSION_START, UNASSIGNED, is_event
 from aislestats.functions.money import money_as_double
-from aislestats.operators.bounded import collect_at_most, small_frame
+from aislestats.operators.bounded import collect_at_most, distinct_values, small_frame
 from aislestats.operators.facts import ORDER, event_facts, orders, present
 from aislestats.operators.lookback import look_back
 from aislestats.operators.ordering import with_previous
@@ -73,10 +73,10 @@ def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     by channel is then solved exactly.
     """
     steps = materialize(_step_counts(present(read_events(spark, data_dir), "user_pseudo_id")))
-    entered = present(steps, "target").select("target").distinct()
-    channels = sorted(name for (name,) in collect_at_most(entered, MAX_CHANNELS, "channels"))
+    channels = distinct_values(steps, "target", MAX_CHANNELS)
+    counts = collect_at_most(steps, (len(channels) + 1) ** 2, "kinds of step")
     schema = "channel string, touches bigint, removal_effect double, conversions double"
-    return small_frame(spark, _removal_effects(channels, steps.collect()), schema)
+    return small_frame(spark, _removal_effects(channels, counts), schema)
 
 
 def _touches(events: DataFrame) -> DataFrame:
