@@ -7,24 +7,17 @@ so they find their hot keys and salt them.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislestats.operators.bounded import small_frame
+from aislestats.storage.workspace import materialize
 
 ROWS_PER_TASK_SETTING = "spark.aislestats.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 200_000
-
-# A key outside the hottest 10,000 holds under 0.01% of the rows, and is joined unsplit.
-MAX_HOT_KEYS = 10_000
 SAMPLED_ROWS_PER_TASK = 1_000
 
-# At this size per row, an input that would fit into one task as a whole is not searched at all.
-STORED_BYTES_PER_ROW = 16
-
 SALT = "_salt"
 _SPLITS = "_splits"
 
@@ -39,6 +32,9 @@ class HotKeys:
 
     Sizes are estimated from a sample. They decide only where rows go, never what a join returns.
     Parts go to tasks by hash and so can meet; several ``parts_per_limit`` even that out.
+
+    The hot keys stay in a table, however many they are. Spark broadcasts it if its files are small
+    enough, and otherwise joins it by a plain shuffle, which adaptive execution can split.
     """
 
     def __init__(
@@ -51,14 +47,21 @@ class HotKeys:
         limit = limit or rows_per_task(rows.sparkSession)
         self._keys = list(keys)
         self._key_hash = F.xxhash64(*keys)
-        self._splits = [
-            (key, math.ceil(size / limit * parts_per_limit))
-            for key, size in _large_keys(rows.select(self._key_hash.alias("key")), limit)
-        ]
+        fraction = min(1.0, SAMPLED_ROWS_PER_TASK / limit)
+        tasks = F.col("count") / (fraction * limit)
+        self._splits = materialize(
+            rows.select(self._key_hash.alias("_key"))
+            .sample(fraction, seed=0)
+            .groupBy("_key")
+            .count()
+            .where(tasks > 1)
+            .select("_key", F.ceil(tasks * parts_per_limit).cast("int").alias(_SPLITS))
+        )
+        self._all_cold = self._splits.isEmpty()
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys, salting the hot ones. Without any, this is a plain join."""
-        if not self._splits:
+        if self._all_cold:
             return rows.join(lookup, self._keys, how)
         return self.spread(rows).join(self.replicate(lookup), [*self._keys, SALT], how).drop(SALT)
 
@@ -76,10 +79,9 @@ class HotKeys:
         return self._with_splits(rows).withColumn(SALT, salts).drop(_SPLITS)
 
     def _with_splits(self, rows: DataFrame) -> DataFrame:
-        if not self._splits:
+        if self._all_cold:
             return rows.withColumn(_SPLITS, F.lit(1))
-        splits = small_frame(rows.sparkSession, self._splits, f"_key bigint, {_SPLITS} int")
-        joined = rows.join(F.broadcast(splits), self._key_hash == F.col("_key"), "left")
+        joined = rows.join(self._splits, self._key_hash == F.col("_key"), "left")
         return joined.drop("_key").fillna({_SPLITS: 1})
 
 
@@ -92,24 +94,3 @@ def salted_join(
     to compute.
     """
     return HotKeys(rows, keys).join(rows, lookup, how)
-
-
-def _large_keys(rows: DataFrame, limit: int) -> list[Row]:
-    """Each ``key`` that seems to have more than ``limit`` rows, with its estimated ``size``."""
-    if _input_bytes(rows) <= limit * STORED_BYTES_PER_ROW:
-        return []
-    fraction = min(1.0, SAMPLED_ROWS_PER_TASK / limit)
-    return (
-        rows.sample(fraction, seed=0)
-        .groupBy("key")
-        .agg((F.count("*") / fraction).alias("size"))
-        .where(F.col("size") > limit)
-        .orderBy(F.desc("size"))
-        .take(MAX_HOT_KEYS)
-    )
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the tables that ``rows`` are computed from, as Spark's file listing gives it."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
