@@ -2,7 +2,8 @@
 
 In each pass every node moves to the member of its neighbourhood with the lowest hash, and the
 edges follow. The graph shrinks by a constant factor on average whatever its shape, so even a long
-chain needs only logarithmically many passes, each cheaper than the one before.
+chain needs only logarithmically many passes, each cheaper than the one before. Two passes in three
+go by the nodes' own order in place of a hash, which folds a star around its lowest node at once.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislestats.operators.facts import present
-from aislestats.operators.skew import salted_join
+from aislestats.operators.skew import HotKeys, salted_join
 from aislestats.storage.workspace import materialize
 
 
@@ -43,9 +44,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not passes or not edges.isEmpty():
         moves = materialize(_lowest_neighbours(edges, seed=len(passes)))
         passes.append(moves)
+        hubs = HotKeys(edges.selectExpr("explode(array(a, b)) AS node"), ["node"])
         for end in ("a", "b"):
-            moved = salted_join(edges, moves.withColumnRenamed("node", end), [end])
-            edges = moved.drop(end).withColumnRenamed("label", end)
+            moved = hubs.join(edges.withColumnRenamed(end, "node"), moves)
+            edges = moved.drop("node").withColumnRenamed("label", end)
         edges = _store_edges(edges)
 
     # Follow the moves from the last pass back to the first, so that the small tables join first.
@@ -64,7 +66,8 @@ def _store_edges(edges: DataFrame) -> DataFrame:
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(end: str) -> str:
-        return f"struct(xxhash64({end}, {seed}) AS rank, {end} AS label)"
+        rank = f"xxhash64({end}, {seed})" if seed % 3 == 2 else "0"
+        return f"struct({rank} AS rank, {end} AS label)"
 
     offers = edges.selectExpr(
         "explode(array(a, b)) AS node", f"least({ranked('a')}, {ranked('b')}) AS offer"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -59,10 +59,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table outlives any executor. It also cuts the lineage, and tells the
     optimizer the real size of the rows in place of an estimate.
     """
-    spark = rows.sparkSession
+    return _written(rows, scratch_path(rows.sparkSession))
+
+
+def materialize_scoped(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns as a scratch table, and give up those it made on the way."""
     path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark):
+        return _written(compute(), path)
 
 
 def store_table(
@@ -75,6 +79,11 @@ def store_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @cache
 def _application_folder(shared: str) -> str:
     return files.application_folder(SparkSession.active(), shared)
