@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 # Working arrays take some tens of bytes per byte of text, so tasks go through a batch in slices.
 SLICE_BYTES = 2 << 20
@@ -62,6 +63,11 @@ def binary_values(units: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def hashes_of(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each binary value that is the same in every task."""
+    return np.fromiter(map(xxh3_64_intdigest, values.to_numpy(zero_copy_only=False)), np.uint64)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of groups of the given sizes."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

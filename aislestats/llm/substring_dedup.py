@@ -20,13 +20,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from aislestats.llm.batches import (
     HASH_MULTIPLIER,
     Words,
     bounds_of,
     covered,
+    hashes_of,
     is_visible,
     joined_bytes,
     listed_places,
@@ -111,8 +111,7 @@ class _Windows:
 
     def __init__(self, docs: pa.RecordBatch, window: int) -> None:
         self.content, self.words = _spaced_words(docs["text"])
-        spellings = self.words.spellings.to_numpy(zero_copy_only=False)
-        self._hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[self.words.ids]
+        self._hashes = hashes_of(self.words.spellings)[self.words.ids]
         counts = np.maximum(np.diff(self.words.bounds) - window + 1, 0)
         self.row = owners_of(bounds_of(counts))
         self.first = ranges(self.words.bounds[:-1], counts)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from aislestats.llm.batches import binary_values, bounds_of, joined_bytes, owners_of, text_slices
+from aislestats.llm.batches import (
+    binary_values,
+    bounds_of,
+    hashes_of,
+    joined_bytes,
+    owners_of,
+    text_slices,
+)
 from aislestats.llm.frames import or_empty, share
 
 SEQUENCE_TOKENS = 1024
@@ -25,7 +32,7 @@ TOKEN_TYPE = np.dtype("<u4")
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 _SLICE_BYTES = 4 << 20
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 48 << 20
 _CALL_BYTES = 16 << 10
 
 # The bytes with which a white space character can start in UTF-8, beside those up to the space.
@@ -39,9 +46,9 @@ class DocumentEncoder:
     No other special token is added, and the name of one in a text is ordinary text. The file is
     read where the job starts, by default from the folder in the variable ``TOKENIZER_DIR``.
 
-    A plain byte-level BPE always starts a new token at the space before a word. With one of those,
-    texts are cut there, and a word is encoded once and then looked up, which is several times
-    faster. Any other tokenizer gets the whole texts.
+    A plain byte-level BPE always starts a new token at the white space before a word, and at a
+    comma or full stop after one. With such a tokenizer, texts are cut there, and a word is encoded
+    once and then looked up, which is several times faster. Any other gets the whole texts.
     """
 
     def __init__(self, tokenizer_file: str | None = None, end_id: int = END_OF_DOCUMENT) -> None:
@@ -50,7 +57,7 @@ class DocumentEncoder:
         self._by_word = _splits_at_words(json.loads(self._definition))
         self._end_id = end_id
         self._tokenizer: Tokenizer | None = None
-        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+        self._memory = _WordMemory()
 
         vocabulary = Tokenizer.from_str(self._definition).get_vocab()
         self.largest_id = max(end_id, *vocabulary.values())
@@ -98,25 +105,13 @@ class DocumentEncoder:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, bounds = joined_bytes(texts)
         is_cut = _word_openings(content)
-        is_cut[bounds] = True
+        is_cut[_stops_after_letters(content)] = is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_values(content, cuts).dictionary_encode()
-        ids, id_bounds = joined_bytes(self._word_ids(words.dictionary).take(words.indices))
+        word_ids = self._memory.look_up(words.dictionary, self._encode_words)
+        ids, id_bounds = joined_bytes(word_ids.take(words.indices))
         return ids.view(TOKEN_TYPE), id_bounds[np.searchsorted(cuts, bounds)] // TOKEN_TYPE.itemsize
 
-    def _word_ids(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. Common words come early, so the first ones are remembered."""
-        places = np.full(len(words), -1)
-        matches = pc.index_in(self._known_words, words)
-        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
-        all_ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
-        if all_ids.nbytes + self._known_words.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
-            self._known_words = pa.concat_arrays([self._known_words, new_words])
-            self._known_ids = all_ids
-        return all_ids.take(places)
-
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words per call, and tell their ids apart by the bytes that each stands for."""
         content, bounds = joined_bytes(words)
@@ -148,15 +143,45 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
 
 
+class _WordMemory:
+    """The ids of the words seen first, up to a fixed size. The common words are among them."""
+
+    def __init__(self) -> None:
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._hashes, self._rows = hashes_of(self._words), np.zeros(1, np.int32)
+
+    def look_up(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct ``words``. A hash finds a word's row, and its bytes confirm it."""
+        hashes = hashes_of(words)
+        order = hashes.argsort()
+        words, hashes = words.take(order), hashes[order]
+        places = np.searchsorted(self._hashes, hashes)
+        rows = self._rows.take(places, mode="clip")
+        is_new = pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)
+        new_words = words.filter(is_new)
+        rows[is_new] = len(self._words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([self._ids, encode(new_words)])
+        if ids.nbytes + self._words.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+            self._hashes = np.insert(self._hashes, places[is_new], hashes[is_new])
+            self._rows = np.insert(self._rows, places[is_new], rows[is_new])
+        return ids.take(rows[order.argsort()])
+
+
 def _word_openings(content: np.ndarray) -> np.ndarray:
-    """For each byte, and the end: is it a space that is surely not followed by white space?"""
-    spaces = np.flatnonzero(content[:-1] == ord(" "))
+    """For each byte, and the end: is it a space or line feed with surely no white space next?"""
+    spaces = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
     following = content[spaces + 1]
     openings = np.zeros(len(content) + 1, bool)
-    openings[spaces] = (following > ord(" ")) & ~np.isin(following, _WIDE_SPACE_STARTS)
+    openings[spaces] = (following > ord(" ")) & ~np.isin(following, _WIDE_SPACE_STARTS, kind="sort")
     return openings
 
 
+def _stops_after_letters(content: np.ndarray) -> np.ndarray:
+    stops = np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(",")))
+    return stops[(content[stops] >= ord("a")) & (content[stops] <= ord("z"))] + 1
+
+
 def _splits_at_words(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
