@@ -26,6 +26,8 @@ from aislestats.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, Node, parse_p
 _MIN_PAGE_LINK_SHARE = 0.1
 # The share of the core's density sum that a neighbour with other markup needs to be part of it.
 _RIVAL_SHARE = 0.5
+# How much more a sum counts inside the elements that a page declares its article or main part.
+_DECLARED_WEIGHT = 5
 _LINK_HOLDERS = CONTAINERS - {"td"} | {"ol", "table", "ul"}
 
 
@@ -70,12 +72,13 @@ class DensityTree:
     def __init__(self, nodes: list[Node]) -> None:
         self._nodes = nodes
         in_link = self._inherited(node.tag == "a" for node in nodes)
+        self._declared = self._inherited(node.tag in ("article", "main") for node in nodes)
         own_chars = [len(node.text.strip()) for node in nodes]
         self._ignored = self._furniture(own_chars, in_link)
         self._chars = self._totals(own_chars)
         self._link_chars = self._totals(chars * link for chars, link in zip(own_chars, in_link))
         self._links = self._totals(node.tag == "a" for node in nodes)
-        tags = self._totals(node.tag not in ("", "br") for node in nodes)
+        tags = self._totals(bool(node.tag) for node in nodes)
 
         link_share = max(self._link_chars[0] / max(self._chars[0], 1), _MIN_PAGE_LINK_SHARE)
         self.density = [
@@ -85,7 +88,7 @@ class DensityTree:
             )
         ]
         self.density_sum = [sum(self.density[child] for child in node.children) for node in nodes]
-        self.core = self._container_of(nodes[self.density_sum.index(max(self.density_sum))])
+        self.core = self._densest_container()
         self.threshold = min(self.density[node.number] for node in self._path(self.core))
 
     def article(self) -> list[Node]:
@@ -95,6 +98,8 @@ class DensityTree:
             return [whole]
         parts = [self.core]
         for node, parent in itertools.pairwise(path):
+            if node.tag == "main":
+                break
             neighbours = (self._nodes[child] for child in parent.children if child != node.number)
             parts += [other for other in neighbours if self._continues(node, other)]
         return sorted(parts, key=lambda part: part.number)
@@ -119,7 +124,7 @@ class DensityTree:
         if other.tag in HEADINGS:
             return other.number < node.number and not self._link_chars[other.number]
         if other.tag == node.tag and other.classes == node.classes:
-            if node.classes or node.tag in ("section", "tr"):
+            if node.classes or node.tag == "section":
                 return True
         best_sum = max(self.density_sum[other.number : other.last + 1])
         return (
@@ -146,12 +151,11 @@ class DensityTree:
         plain = self._totals(chars * (not link) for chars, link in zip(own_chars, in_link))
         titles = self._totals(node.tag in ("h1", "main") for node in nodes)
         paragraphs = self._totals(node.tag == "p" for node in nodes)
-        in_article = self._inherited(node.tag in ("article", "main") for node in nodes)
 
         def is_content(node: Node) -> bool:
             share = plain[node.number] / max(plain[0], 1)
             if titles[node.number]:
-                return share > 0.5 or in_article[node.number]
+                return share > 0.5 or self._declared[node.number]
             return node.tag == "form" and share > 0.8 and paragraphs[node.number] > 1
 
         return self._inherited(
@@ -172,8 +176,11 @@ class DensityTree:
             flags[node.number] |= flags[node.parent]
         return flags
 
-    def _container_of(self, node: Node) -> Node:
-        return next(around for around in self._path(node) if around.tag in CONTAINERS)
+    def _densest_container(self) -> Node:
+        """The container at or around the largest density sum."""
+        sums = [s * _DECLARED_WEIGHT**inside for s, inside in zip(self.density_sum, self._declared)]
+        densest = self._nodes[sums.index(max(sums))]
+        return next(node for node in self._path(densest) if node.tag in CONTAINERS)
 
     def _path(self, node: Node) -> Iterator[Node]:
         """The node and those around it, up to the body."""

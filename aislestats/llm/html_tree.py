@@ -52,6 +52,8 @@ _FURNITURE_WORDS = _words(
 _DESCRIBING_WORDS = _words("category has no tag with without")
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# The parser would raise on a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -78,7 +80,7 @@ class Node:
 def parse_page(html: str) -> list[Node]:
     """The nodes of a page, its body first. Markup that is broken or left open is no error."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     builder.close()
     for node in reversed(builder.nodes):
         node.last = builder.nodes[node.children[-1]].last if node.children else node.number

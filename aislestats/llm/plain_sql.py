@@ -42,11 +42,16 @@ WITH texts AS MATERIALIZED (
         [array_to_string(words[n:n + 9], ' ') FOR n IN range(1, greatest(len(words) - 8, 2))]
     ) AS phrase
     FROM items WHERE len(words) > 0
+), words AS (
+    SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), ahead AS (
+    SELECT doc, place,
+        list(word) OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING)
+            AS run
+    FROM words
 ), runs AS (
-    SELECT doc, size, generate_subscripts(words, 1) AS place, unnest(
-        [array_to_string(words[n:n + size - 1], ' ') FOR n IN range(1, len(words) + 1)]
-    ) AS phrase
-    FROM texts, (SELECT DISTINCT size FROM phrases)
+    SELECT doc, place, size, array_to_string(run[1:size], ' ') AS phrase
+    FROM ahead, (SELECT DISTINCT size FROM phrases)
 ), hits AS (
     SELECT doc, item_id, unnest(range(place, place + size)) AS place
     FROM runs JOIN phrases USING (size, phrase)
