@@ -40,7 +40,7 @@ class Words(NamedTuple):
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of rows of at most ``max_bytes``. A longer text gets a range of its own."""
+    """Consecutive ranges of rows of at most ``max_bytes``. A longer text stands alone."""
     bounds = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())
     first = 0
     while first < len(texts):

@@ -61,7 +61,7 @@ def attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object of bounded size together with its class. Workers keep it between tasks."""
+    """Broadcast an object of bounded size with its class. Workers keep it between tasks."""
     return spark.sparkContext.broadcast(_WithItsCode(value))
 
 

@@ -44,9 +44,9 @@ _FURNITURE_ROLES = _words(
 _FURNITURE_WORDS = _words(
     "ad ads adsense advert advertisement advertising adverts aside banner breadcrumb breadcrumbs "
     "comment commentlist comments consent cookie cookies copyright discussion disqus foot footer "
-    "gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination "
-    "popup promo recommended related replies reply respond share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget"
+    "gdpr header login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo recommended related replies reply respond share sharing side sidebar "
+    "signup social sponsor sponsored subscribe toolbar topbar widget"
 )
 # A class that starts with one of these describes the page, such as `has-sidebar` or `tag-social`.
 _DESCRIBING_WORDS = _words("category has no tag with without")

@@ -107,7 +107,7 @@ def identify_languages(
 ) -> DataFrame:
     """Label each whole ``text``. These columns are added or replaced, and others pass through:
 
-    - ``lang_spans``: the runs of words in one ``lang``, from code point ``start`` to before ``end``.
+    - ``lang_spans``: runs of words in one ``lang``, from code point ``start`` to before ``end``.
     - ``lang_pred``: the language with most letters; on a tie the one more common in training.
     - ``score``: that language's share of the letters, times its probability given its words.
 
@@ -128,7 +128,7 @@ def identify_languages(
 
 
 def best_labels(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
-    """Viterbi: the labels with the highest sum of ``scores``, less ``penalty`` per change in a text.
+    """Viterbi: the labels with the highest sum of ``scores``, less ``penalty`` per change.
 
     Rows are put in order of their place in their text, longest texts first. One step then advances
     every text that is still going with a few operations on adjacent rows.

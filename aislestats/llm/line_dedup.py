@@ -39,7 +39,7 @@ _DOCUMENT = ["doc_id", "doc_key"]
 def keep_bitmaps(
     docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_first: bool = False
 ) -> DataFrame:
-    """Which lines stay, for each document that loses some: ``doc_id``, ``doc_key``, ``keep_bitmap``.
+    """The ``doc_id``, ``doc_key`` and ``keep_bitmap`` of each document that loses some lines.
 
     Texts are split at line feeds, and lines are compared without the ASCII white space at their
     ends and with A to Z in lower case. A line that ``min_documents`` or more documents have goes

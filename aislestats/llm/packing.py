@@ -2,7 +2,7 @@
 
 Only the histogram of lengths, which has at most ``capacity`` rows, leaves the executors. The plan
 made from it says how many pieces of each length go where, and a piece finds its own place by its
-rank among the pieces of its length.
+rank among the pieces of its length. The token ids take no part in the ranking.
 """
 
 from __future__ import annotations
@@ -34,13 +34,14 @@ def pack_pieces(
     """Give each row a ``sequence_id`` from 0 and an ``offset`` there, without gaps, by ``length``.
 
     A length that is null or not from 1 to ``capacity`` is an error. Repeated rows each get a place,
-    and pieces of one length are dealt by a hash of ``doc_id`` and ``piece``, whatever their order in
-    the input. Columns of the two names are replaced, and others pass through.
+    and pieces of one length are dealt by a hash of ``doc_id`` and ``piece``, whatever their order
+    in the input. Columns of the two names are replaced, and others pass through.
     """
     rows = materialize(
         pieces.drop("sequence_id", "offset").select(
             F.col("length").cast("bigint"),
             F.xxhash64("doc_id", "piece").alias("draw"),
+            F.monotonically_increasing_id().alias("row_id"),
             F.struct("*").alias("row"),
         )
     )
@@ -52,15 +53,16 @@ def pack_pieces(
     slots = small_frame(pieces.sparkSession, list(_slots(layouts)), _SLOTS)
     fits = F.expr("length = size AND position > first_rank AND position <= end_rank")
     place = "(position - 1 - first_rank)"
-    return (
-        with_position(rows, ["length"], ["draw"])
+    places = (
+        with_position(rows.drop("row"), ["length"], ["draw", "row_id"])
         .join(F.broadcast(slots), fits)
         .selectExpr(
-            "row.*",
+            "row_id",
             f"first_sequence + {place} DIV copies AS sequence_id",
             f"first_offset + {place} % copies * size AS offset",
         )
     )
+    return rows.join(places, "row_id").select("row.*", "sequence_id", "offset")
 
 
 def _slots(layouts: Mapping[Layout, int]) -> Iterator[tuple[int, ...]]:

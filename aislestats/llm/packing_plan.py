@@ -33,7 +33,8 @@ def plan_sequences(
 ) -> Counter[Layout]:
     """How many sequences to fill with each tuple of lengths, so that all of ``histogram`` is used.
 
-    A length is large above ``small_share`` of the capacity. One that fills a sequence needs no plan.
+    A length is large above ``small_share`` of the capacity. One that fills a sequence needs no
+    plan.
     """
     large = {size: n for size, n in histogram.items() if small_share * capacity < size < capacity}
     groups = linear_groups(large, size_groups)
@@ -108,7 +109,8 @@ def _fewest_configurations(
         direction = inverse[:, used] @ entering[used]
         shrinking = np.flatnonzero(direction > 1e-7)
         leaving = shrinking[np.argmin(times[shrinking] / direction[shrinking])]
-        pivot_row, amount = inverse[leaving] / direction[leaving], times[leaving] / direction[leaving]
+        pivot_row = inverse[leaving] / direction[leaving]
+        amount = times[leaving] / direction[leaving]
         inverse -= np.outer(direction, pivot_row)
         times -= direction * amount
         inverse[leaving], times[leaving], basis[leaving] = pivot_row, amount, entering

@@ -79,7 +79,8 @@ WITH texts AS MATERIALIZED (
     ) AS key
     FROM lines
 ), judged AS (
-    SELECT *, key != '' AND count(DISTINCT (doc_id, digest)) OVER (PARTITION BY key) >= 10 AS dropped
+    SELECT *,
+        key != '' AND count(DISTINCT (doc_id, digest)) OVER (PARTITION BY key) >= 10 AS dropped
     FROM keyed
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,

@@ -115,7 +115,8 @@ def spanning_links(
     """Edges ``a``-``b`` that connect just what the links among distinct ``fingerprint``s connect.
 
     More ``blocks`` make more and smaller buckets. By default they are the fewest with which only a
-    few hundred fingerprints meet by chance. Neither they nor ``tile_rows`` change what is connected.
+    few hundred fingerprints meet by chance. Neither they nor ``tile_rows`` change what is
+    connected.
     """
     if not 0 <= max_distance < _BITS or not max_distance < (blocks or _BITS) <= _BITS:
         raise ValueError("expected 0 <= max_distance < blocks <= 64")
@@ -185,7 +186,7 @@ def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _verify_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare each row with those before it in its tile, and tie it to the lowest that it reaches."""
+    """Compare each row with those before it in its tile, and tie it to the lowest it reaches."""
     tiles = prints = np.empty(0, np.int64)
     for batch in filter(len, batches):
         carried = tiles == batch["tile"][0].as_py()

@@ -32,7 +32,9 @@ MATRIX_ROWS = 128
 PAD_ID = 0
 
 _PLACED = "doc_id bigint, piece int, start bigint, length bigint, row bigint, offset bigint"
-_MATRICES = f"input_ids binary, position_ids binary, cu_seqlens binary, pieces array<struct<{_PLACED}>>"
+_MATRICES = (
+    f"input_ids binary, position_ids binary, cu_seqlens binary, pieces array<struct<{_PLACED}>>"
+)
 
 # Matrices are large values, so Parquet has to look at the size of its buffers after every few rows.
 _WRITE_OPTIONS = {
@@ -103,7 +105,7 @@ def load_array(content: bytes) -> np.ndarray:
 
 
 def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence and offset of each length: longest first, into the fullest sequence with room."""
+    """The sequence and offset of each length: longest first, into the fullest that has room."""
     sequences, offsets = np.zeros((2, len(lengths)), np.int64)
     with_room, opened = _RoomTree(capacity), 0
     for item in sorted(range(len(lengths)), key=lambda item: -lengths[item]):

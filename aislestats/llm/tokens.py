@@ -113,7 +113,7 @@ class DocumentEncoder:
         return ids.view(TOKEN_TYPE), id_bounds[np.searchsorted(cuts, bounds)] // TOKEN_TYPE.itemsize
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Encode many words per call, and tell their ids apart by the bytes that each stands for."""
+        """Encode many words per call, and tell their ids apart by the bytes they stand for."""
         content, bounds = joined_bytes(words)
         starts = bounds[:-1]
         can_follow = _word_openings(content)[starts] & (np.diff(bounds) > 1)
@@ -130,7 +130,8 @@ def token_pieces(
 
     Only a document of more than ``capacity`` tokens is cut, and only its first piece may be shorter
     than that. ``ids`` are little-endian unsigned 32-bit numbers. A null or empty text is the end
-    token alone. Every row gets its own pieces, repeated or without an id. Other columns are ignored.
+    token alone. Every row gets its own pieces, repeated or without an id. Other columns are
+    ignored.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")

@@ -43,7 +43,7 @@ def test_every_occurrence_is_located_and_none_crosses_texts(texts, size, sample_
     index, starts = PhraseIndex(ids, bounds, sample_every), np.arange(0, len(ids) - size + 1, 3)
     for start, (low, high) in zip(starts, index.search(ids, starts, np.full(len(starts), size)).T):
         phrase = ids[start : start + size].tolist()
-        expected = [base + at for base, text in zip(bounds, texts) for at in places_of(phrase, text)]
+        expected = [base + at for base, own in zip(bounds, texts) for at in places_of(phrase, own)]
         assert sorted(index.locate(np.arange(low, high))) == expected
 
 

@@ -26,6 +26,7 @@ COMMENTS = "".join(
     f'<div><a href="/reader">reader</a><p>{prose(words, words)}</p></div>' for words in (20, 30, 25)
 )
 LONG_COMMENT = f"<p>{prose(400, 30)}</p>" * 2
+SCRAPS = "< > </ <![ <!-- --> & &#x; x <p> </p> <a> <td> <li> </div>".split()
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{STORY}
@@ -59,8 +60,10 @@ def test_the_article_and_nothing_else(layout):
 
 
 def test_blocks_references_and_white_space():
-    page = """<article><h2> Fish &amp;\n chips </h2>loose<p>a<b>b</b> <a href=x>c</a>&#8364;&lt;p&gt;
-        <!-- note --></p>after<ul><li>one<li>two</ul><table><tr><td>x<td>y</table><pre>p\n q</pre>"""
+    page = (
+        "<article><h2> Fish &amp;\n chips </h2>loose<p>a<b>b</b> <a href=x>c</a>&#8364;&lt;p&gt;"
+        "<!-- note --></p>after<ul><li>one<li>two</ul><table><tr><td>x<td>y</table><pre>p\n q</pre>"
+    )
     expected = ["Fish & chips", "loose", "ab c€<p>", "after", "one", "two", "x", "y", "p q"]
     assert main_text(page).split("\n") == expected
 
@@ -82,7 +85,7 @@ def test_a_page_without_an_article_has_no_text():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <![ <!-- --> & &#x; x <p> </p> <a> <td> <li> </div>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(pieces):
     assert all(line == line.strip() for line in main_text("".join(pieces)).split("\n"))
 

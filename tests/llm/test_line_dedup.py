@@ -24,7 +24,9 @@ def without_common_lines(records, min_documents, keep_first):
             first.setdefault(key, (doc_id, position))
     for doc_id, text in records:
         stays = [
-            not key or len(holders[key]) < min_documents or keep_first and first[key] == (doc_id, at)
+            not key
+            or len(holders[key]) < min_documents
+            or (keep_first and first[key] == (doc_id, at))
             for at, key in enumerate(keys(text))
         ]
         kept = [line for line, keep in zip((text or "").split("\n"), stays) if keep]

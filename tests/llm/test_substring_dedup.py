@@ -30,7 +30,8 @@ def without_repeats(records, window):
 
 def assert_as_direct(documents, records, window=13, **options):
     found = remove_repeats(documents(records), window, **options)
-    assert rows(found, "doc_id", "n_words", "kept_text") == in_order(without_repeats(records, window))
+    expected = in_order(without_repeats(records, window))
+    assert rows(found, "doc_id", "n_words", "kept_text") == expected
 
 
 def test_planted_passages_and_odd_rows(documents):
