@@ -35,7 +35,8 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """
     cleaned = apply_bitmaps(_set_aside_extras(docs), keep_bitmaps(docs))
     changed = F.col("n_dropped") > 0
-    cleaned = cleaned.withColumn("text", F.when(changed, F.col("kept_text")).otherwise(F.col("text")))
+    text = F.when(changed, F.col("kept_text")).otherwise(F.col("text"))
+    cleaned = cleaned.withColumn("text", text)
     if "n_chars" in docs.columns:
         n_chars = F.when(changed, F.length("text")).otherwise(F.col("extras.n_chars"))
         cleaned = cleaned.withColumn("extras", F.col("extras").withField("n_chars", n_chars))
@@ -54,9 +55,9 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its sequence and offset, and a checksum of its ids."""
+    """Cut the documents into pieces of token ``ids``, and give each its sequence and offset."""
     pieces = token_pieces(docs, DocumentEncoder())
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
