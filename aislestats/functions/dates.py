@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aislestats.periods import Period, shard_name
+from aislestats.periods import Period, merged, shard_name
 
 MINUTE_US = 60_000_000
 HOUR_US = 60 * MINUTE_US
@@ -36,6 +37,19 @@ def in_shards(period: Period, column: str = "event_date") -> Column:
     return F.col(column).between(shard_name(period.first), shard_name(period.last))
 
 
+def in_any_shards(periods: Iterable[Period]) -> Column:
+    """``in_shards`` for several periods. The scan skips the days between them."""
+    return in_any_period(periods, "event_date", shard_name)
+
+
+def in_any_period(
+    periods: Iterable[Period], column: str, written: Callable[[date], str] = date.isoformat
+) -> Column:
+    """Whether a day, which ``column`` holds as a date or as ``written``, is in any period."""
+    ranges = [f"'{written(span.first)}' AND '{written(span.last)}'" for span in merged(periods)]
+    return F.expr(" OR ".join(f"{column} BETWEEN {ends}" for ends in ranges) or "false")
+
+
 def week_of(day: str) -> Column:
     """The Monday of a date column's week."""
     return F.trunc(day, "week")

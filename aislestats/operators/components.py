@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aislestats.operators.facts import present
 from aislestats.operators.skew import HotKeys, salted_join
-from aislestats.storage.workspace import materialize
+from aislestats.storage.workspace import materialize, materialize_scoped
 
 
 def linked_groups(pairs: DataFrame) -> DataFrame:
@@ -39,6 +39,10 @@ def linked_groups(pairs: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``label``, itself a node of the component, for each ``node`` on an edge ``a``-``b``."""
+    return materialize_scoped(edges.sparkSession, lambda: _contract(edges))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     passes = []
     edges = _store_edges(edges)
     while not passes or not edges.isEmpty():

@@ -70,8 +70,9 @@ class HotKeys:
 
         The task's number is part of the choice, so that even identical rows are spread.
         """
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), _SPLITS).cast("int")
-        return self._with_splits(rows).withColumn(SALT, salt).drop(_SPLITS)
+        drawn = rows.withColumn(SALT, F.xxhash64(F.spark_partition_id(), *rows.columns))
+        salt = F.pmod(SALT, _SPLITS).cast("int")
+        return self._with_splits(drawn).withColumn(SALT, salt).drop(_SPLITS)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every salt of its key."""

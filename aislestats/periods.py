@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import calendar
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -51,6 +53,11 @@ class Period:
         """The Monday-to-Sunday week that holds ``day``."""
         return cls.weeks_ending(monday_of(day) + timedelta(days=6), 1)
 
+    @classmethod
+    def month_of(cls, day: date) -> Period:
+        """The calendar month that holds ``day``."""
+        return cls(_month_start(day), day.replace(day=calendar.monthrange(day.year, day.month)[1]))
+
     @classmethod
     def last_weeks(cls, run_day: date, weeks: int = 1) -> Period:
         """The newest Monday-to-Sunday weeks that ended before ``run_day``."""
@@ -102,3 +109,14 @@ class Period:
         last_week = Period.last_weeks(self.last + timedelta(days=1))
         first_monday = monday_of(self.first + timedelta(days=6))
         return Period(min(first_monday, last_week.first), last_week.last)
+
+
+def merged(periods: Iterable[Period]) -> list[Period]:
+    """The same days as the fewest periods, in order."""
+    joined = []
+    for period in sorted(periods, key=lambda period: period.first):
+        if joined and (period.first - joined[-1].last).days <= 1:
+            joined[-1] = Period(joined[-1].first, max(joined[-1].last, period.last))
+        else:
+            joined.append(period)
+    return joined

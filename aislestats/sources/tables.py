@@ -12,16 +12,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from aislestats.functions.dates import in_shards
 from aislestats.functions.focus import FocusRule
 from aislestats.operators.bounded import MAX_CALENDAR_VALUES, collect_at_most
 from aislestats.periods import Period
-from aislestats.sources.schema import EVENT, TABLE_SCHEMAS, schema_faults
+from aislestats.sources.schema import EVENT, TABLE_SCHEMAS, record, schema_faults
 from aislestats.storage import files
+from aislestats.storage.progress import Progress
+from aislestats.storage.staged_table import with_staged
 
 MAX_FOCUS_RULES = 10_000
 
+# Events that were loaded from the raw export also name their shard. In others this field is null.
+_EVENT_OF_SHARD = StructType([*EVENT, *record(table_suffix=StringType())])
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies."""
@@ -36,15 +42,31 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def read_events(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The closed daily shards of ``period``, or all of them.
 
-    The folders that the load jobs write can serve as ``data_dir`` too. Where a day has sub-folders
-    by ``revision``, only the highest is read.
+    The folders that the load jobs write can serve as ``data_dir`` too. Their rows from intraday
+    shards are left out, and a day that is just being replaced is read as its new delivery.
     """
-    events = read_table(spark, data_dir, "web_events")
-    if period is not None:
-        events = events.where(in_shards(period))
+    path = table_path(data_dir, "web_events")
+    events = with_staged(spark.read.schema(_EVENT_OF_SHARD).parquet(path), path, "event_date")
     if "revision" in events.columns:
-        events = delivered_rows(events, newest_revisions(events))
-    return events.select(*EVENT.names)
+        raise ValueError(f"{path} has several deliveries of a day; merge them into a new folder")
+    return _closed_shards(events if period is None else events.where(in_shards(period)))
+
+
+def day_marks(spark: SparkSession, data_dir: str, period: Period | None = None) -> dict[str, int]:
+    """A number for each shard that changes whenever a file with rows of it comes, goes or changes.
+
+    Only ``event_date`` is read, and of a table partitioned by it only the files' footers.
+    """
+    events = read_table(spark, data_dir, "web_events")
+    file = [f"_metadata.file_{detail}" for detail in ("path", "size", "modification_time")]
+    marks = (
+        (events if period is None else events.where(in_shards(period)))
+        .select("event_date", F.xxhash64(*file).alias("file"))
+        .distinct()
+        .groupBy("event_date")
+        .agg(F.bit_xor("file"))
+    )
+    return dict(collect_at_most(marks, MAX_CALENDAR_VALUES, "days"))
 
 
 def newest_revisions(deliveries: DataFrame) -> dict[str, int]:
@@ -54,14 +76,10 @@ def newest_revisions(deliveries: DataFrame) -> dict[str, int]:
 
 
 def delivered_rows(deliveries: DataFrame, revisions: Mapping[str, int]) -> DataFrame:
-    """The rows of the given revision of each given day, and of revision 0 on all other days.
-
-    It is a filter and no join, so in a partitioned table the other revisions are not opened.
-    """
-    restated = [day for day, number in revisions.items() if number > 0]
-    chosen = [f"{day}/{revisions[day]}" for day in restated]
-    is_original = (F.col("revision") == 0) & ~F.col("event_date").isin(restated)
-    return deliveries.where(is_original | F.concat_ws("/", "event_date", "revision").isin(chosen))
+    """The rows of the given revision of each given day. The scan skips all other days."""
+    chosen = {day: f"{day}/{number}" for day, number in revisions.items() if number > 0}
+    on_days = deliveries.where(F.col("event_date").isin(*chosen))
+    return on_days.where(F.concat_ws("/", "event_date", "revision").isin(*chosen.values()))
 
 
 def read_focus_rules(spark: SparkSession, data_dir: str) -> list[FocusRule]:
@@ -73,13 +91,20 @@ def read_focus_rules(spark: SparkSession, data_dir: str) -> list[FocusRule]:
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int
 ) -> DataFrame:
-    """An input table as a stream, in which each new file is an arrival."""
+    """An input table as a stream, in which each new file is an arrival.
+
+    A table whose days are replaced in place is refused: a replaced day would arrive a second time.
+    """
     path = table_path(data_dir, table)
+    if not Progress(spark, path).is_empty():
+        raise ValueError(f"days of {path} are replaced in place, so it can't be read as a stream")
     if not files.is_folder(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = files.join(data_dir, f"{{{table}}}.parquet")
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if table == "web_events":
+        return _closed_shards(reader.schema(_EVENT_OF_SHARD).parquet(path))
+    return reader.schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
 def check_schema(spark: SparkSession, data_dir: str, table: str) -> None:
@@ -97,3 +122,8 @@ def covered_period(events: DataFrame) -> Period | None:
     """From the first to the last shard of ``events``; ``None`` if there are no events."""
     first, last = events.agg(F.min("event_date"), F.max("event_date")).first()
     return None if first is None else Period(date.fromisoformat(first), date.fromisoformat(last))
+
+
+def _closed_shards(events: DataFrame) -> DataFrame:
+    closed = events.where("table_suffix IS NULL OR NOT startswith(table_suffix, 'intraday_')")
+    return closed.select(*EVENT.names)

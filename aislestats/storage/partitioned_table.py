@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,60 +42,72 @@ class PartitionedTable:
         self._column = partition_by
         self._levels = [partition_by, then_by] if then_by else [partition_by]
 
-    def partitions(self, holding: str | None = None) -> list[str]:
-        """The sorted partition values: all, or those that have the sub-folder ``holding``."""
-        return sorted(self._folders(holding))
+    def partitions(self) -> list[str]:
+        """The sorted partition values."""
+        return sorted(self._folders())
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or all rows. Other partitions are not even listed."""
         if partitions is None:
-            paths = [self.path] if files.exists(self._spark, self.path) else []
-        else:
-            folders = self._folders()
-            paths = [folders[value] for value in folders.keys() & set(partitions)]
-        if not paths:
-            return self._no_rows()
-        reader = self._spark.read.schema(self._schema).option("basePath", self.path)
-        return reader.parquet(*paths).fillna({self._column: ""}).select(*self._schema.names)
+            return self._read([self.path] if files.exists(self._spark, self.path) else [])
+        folders = self._folders()
+        return self._read([folders[value] for value in folders.keys() & set(partitions)])
+
+    def read_parts(self, parts: Mapping[str, Iterable]) -> DataFrame:
+        """The rows of some partitions that have one of the given values of ``then_by``."""
+        folders, level = self._folders(), self._levels[1]
+        return self._read(
+            [files.join(folders[name], f"{level}={part}") for name in parts for part in parts[name]]
+        )
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
         """Replace the folders that ``rows`` fall in; named ``partitions`` even if no row does."""
-        rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
         named = set(partitions)
+        if named and not named.isdisjoint(self.partitions()):
+            rows = materialize(rows)
+        self.write(self.spread(self._typed(rows)), named)
+
+    def write(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
+        """``replace`` without a shuffle. With ``partitions``, ``rows`` may be read twice."""
+        rows, named = self._typed(rows), set(partitions)
         stored = self._folders() if named else {}
         without_rows = named & stored.keys()
         if without_rows:
-            rows = materialize(rows)
             without_rows -= set(distinct_values(rows, self._column))
 
-        writer = self._spread(rows).write.partitionBy(*self._levels)
+        writer = rows.write.partitionBy(*self._levels)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         for value in without_rows:
-            self._no_rows().drop(*self._levels).write.mode("overwrite").parquet(stored[value])
+            self._read([]).drop(*self._levels).write.mode("overwrite").parquet(stored[value])
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
+    def spread(self, rows: DataFrame) -> DataFrame:
         """Merge small partitions into one file each, and split large ones over tasks."""
         return rows.hint("rebalance", self._column)
 
-    def _folders(self, holding: str | None = None) -> dict[str, str]:
+    def _typed(self, rows: DataFrame, *others: str) -> DataFrame:
+        declared = [F.col(field.name).cast(field.dataType) for field in self._schema]
+        return rows.select(*declared, *others)
+
+    def _folders(self) -> dict[str, str]:
         """The folder of each partition value."""
         folders = {}
         for name in files.list_names(self._spark, self.path):
             column, _, value = name.partition("=")
-            folder = files.join(self.path, name)
-            if column != self._column:
-                continue
-            if holding is None or files.exists(self._spark, files.join(folder, holding)):
-                folders["" if value == _EMPTY_VALUE else unquote(value)] = folder
+            if column == self._column:
+                value = "" if value == _EMPTY_VALUE else unquote(value)
+                folders[value] = files.join(self.path, name)
         return folders
 
-    def _no_rows(self) -> DataFrame:
-        return small_frame(self._spark, [], self._schema)
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return small_frame(self._spark, [], self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", self.path)
+        return reader.parquet(*paths).fillna({self._column: ""}).select(*self._schema.names)
 
 
 class SummaryTable(PartitionedTable):
     """A table of aggregates, whose partitions stay small however many events there are."""
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
+    def spread(self, rows: DataFrame) -> DataFrame:
         """Use all cores: going by size, one task would create all the files one after another."""
         return rows.repartition(self._spark.sparkContext.defaultParallelism, self._column)

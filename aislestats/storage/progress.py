@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -35,3 +36,19 @@ class Progress:
             merged = {**self._notes, **notes}
             files.write_text(self._spark, self._path, json.dumps(merged))
             self._notes = merged
+
+    def is_empty(self) -> bool:
+        """Whether nothing has been recorded."""
+        return not self._notes
+
+    @contextmanager
+    def changed_days(self, marks: Mapping[str, int]) -> Iterator[list[str]]:
+        """The sorted days that came, went or got another mark since a block like this last ended.
+
+        They count as changed until the block succeeds, even if their old marks come back.
+        """
+        seen = self.get("days", {})
+        changed = sorted({day for day, _ in seen.items() ^ marks.items()})
+        self.record({"days": {**seen, **dict.fromkeys(changed)}})
+        yield changed
+        self.record({"days": dict(marks)})

@@ -32,13 +32,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables at the middle size."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """The largest sample tables, for tests of statistical quality."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -86,3 +86,9 @@ def as_if_large(setting):
     setting(ROWS_PER_TASK_SETTING, 5)
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+def _samples(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"], size))

@@ -125,3 +125,12 @@ def write_tables(folder: str | Path, web_events: Sequence[dict] = (), **others)
     for table in TABLE_SCHEMAS:
         add_file(data_dir, table, given.get(table, []))
     return data_dir
+
+
+def write_partitioned(folder: str | Path, web_events: Sequence[dict]) -> str:
+    """Write the rules, and the events with a sub-folder per day."""
+    data_dir = Path(folder, "tables")
+    content = pa.Table.from_pylist(list(web_events), to_arrow_schema(TABLE_SCHEMAS["web_events"]))
+    pq.write_to_dataset(content, data_dir / "web_events.parquet", ["event_date"])
+    add_file(data_dir, "focus_rules", RULES)
+    return str(data_dir)

@@ -83,17 +83,17 @@ def stop_at_write(number: int, moment: Literal["before", "during", "after"]) ->
 
     ``during`` is the worst case: the folders to be replaced are gone and the new ones not yet in.
     """
-    replace = PartitionedTable.replace
+    write = PartitionedTable.write
     calls = itertools.count(1)
 
     def stopping(table: PartitionedTable, *arguments) -> None:
         call = next(calls)
         if call < number:
-            replace(table, *arguments)
+            write(table, *arguments)
             return
         if call == number and moment != "before":
             earlier_files = set(Path(table.path).rglob("part-*"))
-            replace(table, *arguments)
+            write(table, *arguments)
             if moment == "during":
                 new_files = set(Path(table.path).rglob("part-*")) - earlier_files
                 for folder in {path.parent for path in new_files}:
@@ -101,7 +101,7 @@ def stop_at_write(number: int, moment: Literal["before", "during", "after"]) ->
         raise RuntimeError("stopped by the test")
 
     with (
-        mock.patch.object(PartitionedTable, "replace", stopping),
+        mock.patch.object(PartitionedTable, "write", stopping),
         pytest.raises(Exception, match="stopped by the test"),
     ):
         yield

@@ -7,7 +7,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from aislestats.operators.skew import salted_join
+from aislestats.operators.sieve import Sieve
+from aislestats.operators.skew import HotKeys, salted_join
+from aislestats.storage.workspace import materialize
 from tests.support import rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -41,3 +43,22 @@ def test_identical_rows_are_spread_too(spark, lookup):
     joined = salted_join(copies, lookup, ["key"]).select(F.spark_partition_id())
     per_task = Counter(joined.collect())
     assert per_task.total() == 2_000 and max(per_task.values()) < 2_000 / 3
+
+
+def test_a_hot_key_is_split_however_well_it_compresses(spark):
+    copies = materialize(spark.range(2_000_000).selectExpr("7L AS key"))
+    assert HotKeys(copies, ["key"], limit=200_000).replicate(copies.limit(1)).count() >= 30
+
+
+def test_any_number_of_hot_keys_is_split(spark):
+    keys = spark.range(12_000).selectExpr("id AS key")
+    hot = HotKeys(keys.selectExpr("key", "explode(sequence(1, 6))"), ["key"], 3, parts_per_limit=1)
+    assert hot.replicate(keys).count() == 24_000
+
+
+def test_a_sieve_passes_all_wanted_rows_and_few_others(spark):
+    everything = spark.range(200_000)
+    sieve = Sieve(spark.range(0, 200_000, 10), ["id"])
+    passed = sieve.passing(everything)
+    assert passed.where("id % 10 = 0").count() == 20_000
+    assert 200_000 - sieve.rest(everything).count() == passed.count() < 20_100
