@@ -15,6 +15,7 @@ from aislestats.operators.facts import in_focus, item_facts, named_item_facts, p
 from aislestats.operators.ranking import top_per_group
 from aislestats.sources.tables import read_focus_rules
 from aislestats.storage import files
+from aislestats.storage.workspace import materialize
 from aislestats.streaming.runner import CATCH_UP, Pace, StreamJob
 
 LATE_AFTER_US = 2 * HOUR_US
@@ -60,7 +61,12 @@ def stream_focus_hourly(
         .partitionBy("event_date")
         .option("path", files.join(job.folder, "late_rows"))
     )
-    job.run(figures, hours.upsert, late_rows=late_rows)
+
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        # Spark saves its state only for a batch that is computed, even if the table has it already.
+        hours.upsert(materialize(changed), batch_id)
+
+    job.run(figures, apply, late_rows=late_rows)
     return hours.read().drop("utc_day")
 
 

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from aislestats.functions.events import PURCHASE
 from aislestats.functions.text import is_real_id
 from aislestats.operators.facts import event_facts
+from aislestats.operators.sieve import Sieve
+from aislestats.storage.workspace import materialize
 from aislestats.streaming.runner import CATCH_UP, Pace, StreamJob
 
 _PURCHASES = (
     "transaction_id string, event_date string, event_timestamp bigint, user_pseudo_id string, "
     "revenue double, sends bigint"
 )
+_SEND = ["event_date", "event_timestamp", "user_pseudo_id", "revenue"]
 
 
 def stream_unique_purchases(
@@ -22,12 +25,30 @@ def stream_unique_purchases(
     """Keep one row per transaction: its earliest send, and how many ``sends`` there were.
 
     Dropping duplicates would keep whichever send arrived first. A running minimum keeps the one
-    that happened first, and among equally early ones that with the highest revenue. The state also
-    knows the days of a transaction's sends, so a row that moves to an earlier day is taken out of
-    its old partition without a search of the table.
+    that happened first, and among equally early ones that with the highest revenue. The stored
+    table is the only state. A resend may come at any time, so a batch sifts all of it for its own
+    transactions, but rewrites only the days on which one changes.
     """
     job = StreamJob(spark, "unique_purchases_stream", output_dir, pace)
     table = job.keyed_table("purchases", _PURCHASES, "event_date", ["transaction_id"])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(_earliest_sends(batch))
+        known = Sieve(arrived, ["transaction_id"]).passing(table.read())
+        known = materialize(known.join(arrived, "transaction_id", "left_semi"))
+        kept = _earliest_sends(known.unionByName(arrived)).withColumn("removed", F.lit(False))
+        table.upsert(kept.unionByName(known.withColumn("removed", F.lit(True))), batch_id)
+
+    sends = (
+        event_facts(job.source(data_dir, "intraday_events"), PURCHASE)
+        .where(is_real_id("transaction_id"))
+        .withColumn("revenue", F.coalesce("ecommerce.purchase_revenue", F.lit(0.0)))
+    )
+    job.run(sends.select("transaction_id", *_SEND, F.lit(1).alias("sends")), apply)
+    return table.read()
+
+
+def _earliest_sends(sends: DataFrame) -> DataFrame:
     preference = F.struct(
         "event_timestamp",
         (0.0 - F.col("revenue")).alias("less_revenue"),
@@ -36,24 +57,8 @@ def stream_unique_purchases(
         "user_pseudo_id",
         "revenue",
     )
-    transactions = (
-        event_facts(job.source(data_dir, "intraday_events"), PURCHASE)
-        .where(is_real_id("transaction_id"))
-        .withColumn("revenue", F.coalesce("ecommerce.purchase_revenue", F.lit(0.0)))
-        .groupBy("transaction_id")
-        .agg(
-            F.min(preference).alias("kept"),
-            F.count("*").alias("sends"),
-            F.collect_set("event_date").alias("days"),
-        )
-        .select("transaction_id", "kept.*", "sends", "days")
+    return (
+        sends.groupBy("transaction_id")
+        .agg(F.min(preference).alias("kept"), F.sum("sends").alias("sends"))
+        .select("transaction_id", *[f"kept.{column}" for column in _SEND], "sends")
     )
-
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        on_each_day = changed.withColumn("day", F.explode("days")).withColumns(
-            {"removed": F.expr("day != event_date"), "event_date": F.col("day")}
-        )
-        table.upsert(on_each_day, batch_id)
-
-    job.run(transactions, apply)
-    return table.read()

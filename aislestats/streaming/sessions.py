@@ -1,8 +1,8 @@
 """What becomes of a live session within an hour: views that convert and carts that are left.
 
-Both jobs store the few columns that matter, by ``session_shard``, and recompute only the shards
-that a batch touches. A session id is the second at which the session began, so a shard is about a
-day and a batch touches only the newest few; any other ids would still give right results.
+Both jobs store the few columns that matter, by ``session_shard``, and recompute only the sessions
+that a batch concerns. A session id is usually the second at which the session began, and its shard
+is then that day, so a batch reads only the newest few. Other sessions are spread by a hash.
 """
 
 from __future__ import annotations
@@ -23,18 +23,23 @@ from aislestats.functions.text import non_blank
 from aislestats.operators.bounded import distinct_values
 from aislestats.operators.facts import SESSION, event_facts, named_item_facts, present
 from aislestats.operators.ordering import Running, with_running
+from aislestats.operators.sieve import Sieve
 from aislestats.operators.skew import salted_join
 from aislestats.storage.progress import Progress
 from aislestats.storage.workspace import materialize
 from aislestats.streaming.runner import CATCH_UP, Pace, StreamJob
 
 DECISION_US = HOUR_US
-SESSION_SHARDS = 366
+HASHED_SHARDS = 64
+
+# The days from 1970 to the years 2000 and 2100. A session id outside them is not a time.
+_CLOCK_DAYS = (10_957, 47_482)
 
 _SHARD = "session_shard"
 _SESSION_COLUMNS = f"{_SHARD} string, user_pseudo_id string, session_id bigint"
 _SIGNALS = f"{_SESSION_COLUMNS}, event_name string, event_timestamp bigint, item_name string"
 _SIGNAL = [*SESSION, "event_name", "event_timestamp", "item_name"]
+_TIMELINE = [*SESSION, "item_name"]
 _MATCHES = f"{_SESSION_COLUMNS}, item_name string, viewed_us bigint, purchased_us bigint"
 _CARTS = f"{_SESSION_COLUMNS}, last_cart_us bigint, items bigint, reached_checkout boolean"
 
@@ -48,11 +53,13 @@ def stream_view_conversions(
     """
     job = StreamJob(spark, "view_conversions_stream", output_dir, pace)
     signals = job.log("signals", _SIGNALS, _SHARD)
-    matches = job.table("matches", _MATCHES, _SHARD)
+    matches = job.keyed_table("matches", _MATCHES, _SHARD, [*_TIMELINE, "viewed_us"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        shards = signals.add(_with_shard(batch.distinct()), batch_id)
-        matches.replace(_with_shard(_converted_views(signals.read(shards))))
+        arrived = materialize(_with_shard(batch.distinct()))
+        stored = signals.read(signals.add(arrived, batch_id))
+        concerned = materialize(Sieve(arrived, _TIMELINE).passing(stored))
+        matches.upsert(_with_shard(_converted_views(concerned)), batch_id)
 
     entries = named_item_facts(job.source(data_dir, "intraday_events"), VIEW_ITEM, PURCHASE)
     job.run(present(entries, *SESSION).select(*_SIGNAL), apply)
@@ -66,11 +73,11 @@ def stream_abandoned_carts(
 
     The clock is the newest event time seen. A cart is listed once the clock has passed its hour,
     even if its session sent nothing more, and is taken off again if a late purchase turns up. So a
-    batch also revisits the shards that were left ``waiting`` with a cart still in its hour.
+    batch also looks for carts now due in the shards left ``waiting`` with one still in its hour.
     """
     job = StreamJob(spark, "abandoned_carts_stream", output_dir, pace)
     signals = job.log("signals", _SIGNALS, _SHARD)
-    abandoned = job.table("abandoned", _CARTS, _SHARD)
+    abandoned = job.keyed_table("abandoned", _CARTS, _SHARD, SESSION)
     progress = Progress(spark, job.folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -78,13 +85,20 @@ def stream_abandoned_carts(
         if newest_us is None:
             return
         steps = present(batch, *SESSION).where(is_event(ADD_TO_CART, BEGIN_CHECKOUT, PURCHASE))
-        shards = signals.add(_with_shard(steps.distinct()), batch_id) + progress.get("waiting", [])
-        unpaid = materialize(_cart_outcomes(signals.read(shards)).where("NOT bought"))
-
-        clock_us = max(newest_us, progress.get("clock_us", newest_us))
-        expired = F.col("last_cart_us") + DECISION_US < clock_us
-        abandoned.replace(unpaid.where(expired), shards)
-        waiting = distinct_values(unpaid.where(~expired), _SHARD)
+        arrived = materialize(_with_shard(steps.distinct()))
+        stored = signals.read(signals.add(arrived, batch_id) + progress.get("waiting", []))
+        clock_before_us = progress.get("clock_us", newest_us)
+        clock_us = max(newest_us, clock_before_us)
+
+        additions = stored.where(is_event(ADD_TO_CART))
+        hour_end_us = F.col("event_timestamp") + DECISION_US
+        due = additions.where(hour_end_us.between(clock_before_us, clock_us))
+        sessions = Sieve(arrived.select(*SESSION).union(due.select(*SESSION)), SESSION)
+        carts = _cart_outcomes(materialize(sessions.passing(stored)))
+        is_open = F.col("last_cart_us") + DECISION_US >= clock_us
+        abandoned.upsert(carts.withColumn("removed", F.col("bought") | is_open), batch_id)
+
+        waiting = distinct_values(additions.where(hour_end_us >= clock_us), _SHARD)
         progress.record({"clock_us": clock_us, "waiting": waiting})
 
     events = event_facts(job.source(data_dir, "intraday_events"))
@@ -95,22 +109,24 @@ def stream_abandoned_carts(
 
 
 def _with_shard(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_SHARD, F.expr(f"string(pmod(session_id DIV 86400, {SESSION_SHARDS}))"))
+    day = F.expr("session_id DIV 86400")
+    hashed = F.pmod(F.xxhash64(*SESSION), F.lit(HASHED_SHARDS))
+    shard = F.when(day.between(*_CLOCK_DAYS), day).otherwise(hashed)
+    return rows.withColumn(_SHARD, shard.cast("string"))
 
 
 def _converted_views(signals: DataFrame) -> DataFrame:
     """The views with the purchase that followed. Only items that were bought get a timeline."""
-    keys = [*SESSION, "item_name"]
-    bought = signals.where(is_event(PURCHASE)).select(*keys).distinct()
-    timeline = salted_join(signals, bought, keys, "left_semi").select(
-        *keys,
+    bought = signals.where(is_event(PURCHASE)).select(*_TIMELINE).distinct()
+    timeline = salted_join(signals, bought, _TIMELINE, "left_semi").select(
+        *_TIMELINE,
         F.col("event_timestamp").alias("viewed_us"),
         only_for(PURCHASE, "event_timestamp").alias("bought_us"),
     )
     # A view sorts before a purchase of the same moment, as nulls come first.
     timeline = with_running(
         timeline.distinct(),
-        keys,
+        _TIMELINE,
         ["viewed_us", "bought_us"],
         purchased_us=Running("min", "bought_us", reverse=True),
     )

@@ -10,6 +10,7 @@ from aislestats.functions.events import VIEW_ITEM, is_event
 from aislestats.functions.money import cents, total
 from aislestats.operators import visits
 from aislestats.operators.facts import event_facts
+from aislestats.operators.sieve import Sieve
 from aislestats.storage.workspace import materialize
 from aislestats.streaming.runner import CATCH_UP, Pace, StreamJob
 
@@ -37,7 +38,8 @@ def stream_visits(
         slots = materialize(_add_up(batch, visits.SLOT))
         (first_day,) = slots.agg(utc_day(F.min("started_us") - visits.IDLE_US)).first()
         if first_day is not None:
-            table.upsert(_visit_changes(table.read_before(batch_id, first_day), slots), batch_id)
+            stored = table.read(day for day in table.partitions() if day >= first_day)
+            table.upsert(_visit_changes(stored, slots), batch_id)
 
     events = visits.event_spans(event_facts(job.source(data_dir, "intraday_events")))
     events = events.withColumns({"events": F.lit(1), "item_views": is_event(VIEW_ITEM).cast("int")})
@@ -48,7 +50,17 @@ def stream_visits(
 def _visit_changes(stored: DataFrame, slots: DataFrame) -> DataFrame:
     """The visits that hold a new slot and, marked as ``removed``, the stored ones they absorb."""
     visit = ["user_pseudo_id", "visit_no"]
-    known = stored.join(slots, "user_pseudo_id", "left_semi").selectExpr(*_SPAN, "true AS removed")
+    reach = slots.groupBy("user_pseudo_id").agg(
+        (F.min("started_us") - visits.IDLE_US).alias("from_us"),
+        (F.max("ended_us") + visits.IDLE_US).alias("to_us"),
+    )
+    known = (
+        Sieve(slots, ["user_pseudo_id"])
+        .passing(stored)
+        .join(reach, "user_pseudo_id")
+        .where("ended_us >= from_us AND started_us <= to_us")
+        .selectExpr(*_SPAN, "true AS removed")
+    )
     spans = (
         visits.with_visit_no(known.union(slots.selectExpr(*_SPAN, "false AS removed")))
         .withColumn("is_unchanged", F.bool_and("removed").over(Window.partitionBy(*visit)))

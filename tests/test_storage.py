@@ -13,7 +13,7 @@ from aislestats.storage.json_files import publish_array
 from aislestats.storage.partitioned_table import PartitionedTable
 from aislestats.storage.progress import Progress
 from aislestats.storage.workspace import materialize, scratch_scope, shared_folder
-from aislestats.streaming.sinks import KeyedTable
+from aislestats.streaming import sinks
 from tests.support import rows, stop_at_write
 
 SCHEMA = "part string, key int, value string"
@@ -50,17 +50,33 @@ def test_replace_changes_only_the_partitions_concerned(spark, open_table, frame)
 
 
 def test_upserts_can_be_repeated_and_move_a_key_between_partitions(spark, tmp_path, frame):
-    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, "part", ["key"])
+    table = sinks.KeyedTable(spark, str(tmp_path / "table"), SCHEMA, "part", ["key"])
     first = [("a", 1, "old"), ("b", 2, "old"), ("c", 3, "old")]
     table.upsert(frame(*first), batch_id=0)
     changes = frame(("a", 1, None), ("b", 1, "moved"), ("c", 3, None), ("c", 3, "new"))
     changes = changes.withColumn("removed", changes.value.isNull())
-    with stop_at_write(2, "during"):
+    with stop_at_write(1, "during"):
         table.upsert(changes, batch_id=1)
     for _ in range(2):
         table.upsert(changes, batch_id=1)
         assert rows(table.read()) == [("b", 1, "moved"), ("b", 2, "old"), ("c", 3, "new")]
-    assert rows(table.read_before(batch_id=1, first_partition="b")) == first[1:]
+
+
+def test_a_log_folds_its_folders_and_survives_a_stop_while_folding(
+    spark, tmp_path, frame, monkeypatch
+):
+    def open_log():
+        return sinks.BatchLog(spark, str(tmp_path), SCHEMA, "part")
+
+    monkeypatch.setattr(sinks, "FOLDERS_PER_PARTITION", 2)
+    for batch in range(5):
+        if batch == 3:
+            with stop_at_write(1, "during"):
+                open_log().add(frame(("a", batch, None)), batch)
+        assert open_log().add(frame(("a", batch, None)), batch) == ["a"]
+    assert open_log().add(frame(("a", 4, None)), 4) == ["a"]
+    assert rows(open_log().read(), "key", "batch") == [(batch, batch) for batch in range(5)]
+    assert len(list(tmp_path.glob("part=a/*"))) == 3
 
 
 def test_progress_outlives_the_job_and_does_not_disturb_readers(spark, open_table, frame):

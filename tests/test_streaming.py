@@ -22,12 +22,12 @@ STREAMS = {
     "stream_export_ingest": ("export_lines", 3),
     "stream_weekly_category": ("web_events", 2),
     "stream_channels": ("intraday_events", 2),
-    "stream_focus_hourly": ("intraday_events", 2),
-    "stream_unique_purchases": ("intraday_events", 2),
-    "stream_visits": ("intraday_events", 2),
+    "stream_focus_hourly": ("intraday_events", 1),
+    "stream_unique_purchases": ("intraday_events", 1),
+    "stream_visits": ("intraday_events", 1),
     "stream_view_conversions": ("intraday_events", 2),
     "stream_abandoned_carts": ("intraday_events", 2),
-    "stream_trending_items": ("intraday_events", 3),
+    "stream_trending_items": ("intraday_events", 2),
 }
 
 
@@ -127,3 +127,23 @@ def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
         finally:
             query.stop()
     assert rows(job.result(), "t") == [(2,)]
+
+
+def test_a_session_in_two_batches_counts_once_and_money_is_rounded_once(spark, tmp_path):
+    data_dir = shop.write_tables(tmp_path)
+    for day, name in (("2026-09-13 10:00", "Bed"), ("2026-09-07 10:00", "Bed ")):
+        shard = [view(day, item(name)), purchase(day, item(revenue=0.004))]
+        shop.add_file(data_dir, "web_events", shard)
+        report = JOBS["stream_weekly_category"](spark, data_dir, output_dir=str(tmp_path))
+    assert rows(report) == [("2026-09-07", "SLEEP", 1, 2, 1, 2, 0.01)]
+
+
+def test_an_item_trends_in_the_six_windows_that_hold_its_view(feed):
+    feed("stream_trending_items", view("2026-09-07 10:59", item("B"), item("A")))
+    ranked = feed("stream_trending_items", view("2026-09-07 15:00", item("B"), session=2))
+    hours = {hour: micros(f"2026-09-07 {hour:02}:00") for hour in range(5, 16)}
+    assert rows(ranked.where("rank = 1"), "window_us", "item_name", "sessions") == [
+        *[(hours[hour], "A", 1) for hour in range(5, 10)],
+        (hours[10], "B", 2),
+        *[(hours[hour], "B", 1) for hour in range(11, 16)],
+    ]
