@@ -6,16 +6,19 @@ Small groups are counted almost exactly.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislestats.functions.dates import month_of, week_of
+from aislestats.functions.dates import in_any_shards, month_of, week_of
 from aislestats.functions.events import VIEW_ITEM
 from aislestats.operators.facts import item_facts, present
 from aislestats.operators.ordering import with_position
 from aislestats.operators.period_ranges import PERIOD, in_periods
+from aislestats.periods import Period
 from aislestats.plans.dashboard.requests import valid_requests
-from aislestats.sources.tables import read_events
+from aislestats.sources.tables import day_marks, read_events
 from aislestats.storage import files
 from aislestats.storage.partitioned_table import SummaryTable
 from aislestats.storage.progress import Progress
@@ -49,17 +52,18 @@ def approx_period_reach(
     """Estimated sessions and visitors per category for every valid dashboard request.
 
     One pair of sketches per day and category is stored as ``daily_reach``, and the requests are
-    answered from that table alone. A later run reads events only from the newest stored month on,
-    unless ``refresh`` is set.
+    answered from that table alone. A later run summarises again only the months in which a shard
+    came, went or changed, or with ``refresh`` all months.
     """
     path = files.join(output_folder(spark, output_dir), "daily_reach")
     table = SummaryTable(spark, path, _DAILY_REACH, "month")
-    progress = Progress(spark, path)
-    events = read_events(spark, data_dir)
-    if not refresh and (open_month := progress.get("open_month")):
-        events = events.where(F.col("event_date") >= open_month.replace("-", ""))
-    table.replace(daily_reach(events).withColumn("month", month_of("day")))
-    progress.record({"open_month": max(table.partitions(), default=None)})
+    marks = day_marks(spark, data_dir)
+    with Progress(spark, path).changed_days(marks) as changed:
+        days = [date.fromisoformat(day) for day in [*changed, *(marks if refresh else ())]]
+        if months := {Period.month_of(day) for day in days}:
+            events = read_events(spark, data_dir).where(in_any_shards(months))
+            names = [str(month.first)[:7] for month in months]
+            table.replace(daily_reach(events).withColumn("month", month_of("day")), names)
     return reach_of_requests(table.read(), valid_requests(spark, data_dir))
 
 
@@ -75,13 +79,15 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     audiences = materialize(with_position(audiences, [], ["category"]))
 
     earlier = audiences.selectExpr("position", "category AS category_a", "audience AS a")
-    later = audiences.where("position > 1").selectExpr(
-        "explode(sequence(1, position - 1)) AS position", "category AS category_b", "audience AS b"
-    )
+    later = audiences.selectExpr("position AS later", "category AS category_b", "audience AS b")
+    pairs = later.where("later > 1").selectExpr("later", "explode(sequence(1, later - 1)) position")
+    # The bare pairs are tiny beside the work on their sketches, so they are spread by hand.
+    pairs = pairs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *pairs.columns)
     either = F.theta_sketch_estimate(F.theta_union("a", "b", OVERLAP_PRECISION))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return (
-        earlier.join(later, "position")
+        pairs.join(earlier, "position")
+        .join(later, "later")
         .select("category_a", "category_b", either.alias("visitors_either"), both.alias("both"))
         .withColumn("visitors_both", F.least("both", "visitors_either"))
         .drop("both")

@@ -19,7 +19,8 @@ def item_facts_table(
 ) -> DataFrame:
     """Store one labelled row per item entry of every view and purchase, as ``item_facts``.
 
-    The table is partitioned by month. Daily shards are in that order already, so nothing shuffles.
+    The table is partitioned by month. Rows are gathered by month first, so files stay few and
+    large.
     """
     facts = with_focus(item_facts(read_events(spark, data_dir)), read_focus_rules(spark, data_dir))
     sent_revenue = F.when(is_event(PURCHASE), F.coalesce("item_revenue", F.lit(0.0)))
@@ -38,7 +39,7 @@ def item_facts_table(
         "units",
         sent_revenue.alias("revenue"),
         month_of("day").alias("month"),
-    )
+    ).hint("rebalance", "month")
     return store_table(rows, output_folder(spark, output_dir), "item_facts", "month").drop("month")
 
 

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from aislestats.functions.dates import week_of
 from aislestats.functions.text import is_real_id, label
-from aislestats.operators.bounded import small_frame
 from aislestats.operators.facts import item_facts, named_item_facts, with_focus
 from aislestats.operators.modes import attribute_modes, most_frequent
-from aislestats.periods import monday_of, shard_name
-from aislestats.sources.tables import covered_period, read_events, read_focus_rules
+from aislestats.periods import Period, monday_of
+from aislestats.sources.tables import day_marks, read_events, read_focus_rules
 from aislestats.storage import files
-from aislestats.storage.progress import Progress
-from aislestats.storage.workspace import materialize, output_folder, store_table
+from aislestats.storage.staged_table import StagedTable
+from aislestats.storage.workspace import output_folder
 
 _ATTRIBUTES = {
     "id": "item_id",
@@ -30,7 +29,7 @@ _VERSIONS = (
     "item_id string, version int, item_name string, category string, subcategory string, "
     "valid_from date, valid_to date"
 )
-_TABLE = "item_versions"
+_BUCKETS = 4
 
 
 def item_attribute_modes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,25 +44,21 @@ def item_attribute_history(
 ) -> DataFrame:
     """Keep ``item_versions``, which shows when each item id was renamed or changed category.
 
-    A run merges in the weeks from the last one it saw, which may have been incomplete, and reads no
-    older events. The first run, or one after a stop during the write, takes in all weeks.
+    A run keeps the versions from before the earliest week in which a shard came, went or changed,
+    and reads events only from there on. All versions of an id lie in one ``bucket`` folder, which
+    is replaced only when its successor is complete.
     """
-    folder = output_folder(spark, output_dir)
-    path = files.join(folder, _TABLE)
-    events = read_events(spark, data_dir)
-    versions = small_frame(spark, [], _VERSIONS)
-    progress = Progress(spark, path)
-    if open_week := progress.get("open_week"):
-        monday = date.fromisoformat(open_week)
-        events = events.where(F.col("event_date") >= shard_name(monday))
-        stored = spark.read.schema(_VERSIONS).parquet(path)
-        versions = materialize(stored.where(F.col("valid_from") < monday))
-        progress.record({"open_week": None})
-
-    merged = store_table(merge_weeks(versions, events), folder, _TABLE)
-    covered = covered_period(events)
-    progress.record({"open_week": str(monday_of(covered.last)) if covered else open_week})
-    return merged
+    path = files.join(output_folder(spark, output_dir), "item_versions")
+    table = StagedTable(spark, path, f"{_VERSIONS}, bucket string", "bucket")
+    table.finish()
+    with table.progress.changed_days(day_marks(spark, data_dir)) as changed:
+        if changed:
+            monday = monday_of(date.fromisoformat(changed[0]))
+            events = read_events(spark, data_dir, Period(monday, date.max))
+            merged = merge_weeks(table.read().where(F.col("valid_from") < monday), events)
+            merged = merged.withColumn("bucket", F.pmod(F.xxhash64("item_id"), F.lit(_BUCKETS)))
+            table.commit(table.spread(merged), map(str, range(_BUCKETS)), {})
+    return table.read().drop("bucket")
 
 
 def merge_weeks(versions: DataFrame, events: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def test_period_reach(spark, data_dir):
         assert near(found[3], true[3], 0.05, 2) and near(found[4], true[4], 0.05, 2)
 
 
-def test_period_reach_summarises_old_months_only_once(spark, tmp_path):
+def test_period_reach_takes_in_late_shards_of_old_months(spark, tmp_path):
     def sessions_after(session, **options):
         days = ["2026-08-20", "2026-09-07"]
         views = [shop.view(f"{day} 10:00", visitor=day, session=session) for day in days]
@@ -60,7 +60,22 @@ def test_period_reach_summarises_old_months_only_once(spark, tmp_path):
         return found.first().sessions
 
     data_dir = shop.write_tables(tmp_path, period_requests=[shop.request(1, weeks=4)])
-    assert [sessions_after(1), sessions_after(2), sessions_after(3, refresh=True)] == [2, 3, 6]
+    assert [sessions_after(1), sessions_after(2), sessions_after(3, refresh=True)] == [2, 4, 6]
+
+
+def test_period_reach_leaves_unchanged_months_alone_and_forgets_withdrawn_shards(spark, tmp_path):
+    def entries():
+        return reach.approx_period_reach(spark, data_dir, output_dir=str(tmp_path)).first().entries
+
+    requests = [shop.request(1, weeks=4)]
+    data_dir = shop.write_tables(tmp_path, [shop.view()], period_requests=requests)
+    (september,) = tmp_path.glob("tables/web_events.parquet/*")
+    assert entries() == 1
+    summaries = set(tmp_path.glob("daily_reach/*/part-*"))
+    shop.add_file(data_dir, "web_events", [shop.view("2026-08-31 10:00")] * 50)
+    assert entries() == 51 and summaries < set(tmp_path.glob("daily_reach/*/part-*"))
+    september.unlink()
+    assert entries() == 50
 
 
 def test_audience_overlap(spark, data_dir):

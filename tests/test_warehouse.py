@@ -3,16 +3,11 @@
 from __future__ import annotations
 
 from datetime import date
-from unittest import mock
-
-import pytest
 
 from aislestats.plain_sql import job_sql
-from aislestats.plans.warehouse import item_dimension
 from aislestats.plans.warehouse.backfill import history_backfill
 from aislestats.plans.warehouse.base_tables import item_facts_table
 from aislestats.plans.warehouse.item_dimension import item_attribute_history
-from aislestats.storage.workspace import store_table
 from tests import shop
 from tests.support import assert_matches_sql, rows, stop_at_write
 
@@ -64,18 +59,32 @@ def test_merging_week_by_week_equals_a_full_build(spark, tmp_path):
     ]
 
 
-def test_a_dimension_lost_in_a_stop_is_built_again(spark, tmp_path):
-    def lose_the_table(rows, folder, name):
-        store_table(rows.limit(0), folder, name)
-        raise OSError("disk full")
+def test_a_late_shard_and_a_stop_leave_the_dimension_as_a_full_build(spark, tmp_path):
+    def seen(day, name):
+        return [shop.view(f"2026-{day} 10:00", shop.item(name, item_id="K1"))]
+
+    def versions():
+        return item_attribute_history(spark, data_dir, output_dir=str(tmp_path))
+
+    data_dir = shop.write_tables(tmp_path, seen("08-03", "Bed") + seen("09-07", "Divan"))
+    before = rows(versions())
+    shop.add_file(data_dir, "web_events", seen("09-06", "Divan"))
+    with stop_at_write(1, "before"):
+        versions()
+    assert rows(spark.read.parquet(str(tmp_path / "item_versions")).drop("bucket")) == before
+    with stop_at_write(1, "during"):
+        versions()
+    assert rows(versions(), "item_name", "valid_from") == [
+        ("Bed", date(2026, 8, 3)),
+        ("Divan", date(2026, 8, 31)),
+    ]
+
 
-    names = {"2026-08-03": "Bed", "2026-09-07": "Divan"}
-    views = [shop.view(f"{day} 10:00", shop.item(names[day], item_id="K1")) for day in names]
-    data_dir = shop.write_tables(tmp_path, views)
-    before = rows(item_attribute_history(spark, data_dir, output_dir=str(tmp_path)))
-    with mock.patch.object(item_dimension, "store_table", lose_the_table), pytest.raises(OSError):
-        item_attribute_history(spark, data_dir, output_dir=str(tmp_path))
-    assert rows(item_attribute_history(spark, data_dir, output_dir=str(tmp_path))) == before
+def test_unordered_input_files_give_one_file_per_month(spark, tmp_path):
+    data_dir = shop.write_tables(tmp_path)
+    for _ in range(4):
+        shop.add_file(data_dir, "web_events", [shop.view(f"2026-0{n}-01 10:00") for n in (6, 7, 8)])
+    assert len(item_facts_table(spark, data_dir).inputFiles()) == 3
 
 
 def test_a_stored_table_replaces_the_last_one_and_nothing_else(spark, odd_dir, tmp_path):
