@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DataType,
-    NumericType,
+    DecimalType,
+    DoubleType,
+    LongType,
     StringType,
     StructType,
     VariantType,
@@ -26,6 +29,10 @@ BAD_JSON = "bad_json"
 BAD_DATE = "bad_date"
 NO_NAME = "no_name"
 
+# The export writes numbers with or without quotes, and whole ones also as 17.0 or 1.7e15.
+_AS_SENT = {LongType(): StringType(), DoubleType(): StringType()}
+_AS_NUMBERS = {LongType(): DecimalType(38, 0)}
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -42,15 +49,20 @@ def with_json_object(lines: DataFrame, schema: DataType) -> DataFrame:
     """Add ``object``: the line read with ``schema``, or null unless it is one complete object.
 
     Spark's parser stops after the first value and accepts whatever follows. The line is therefore
-    read as the only element of a list, whose end the parser must reach unharmed. The result comes
-    out of a generator, so that later filters do not each get their own copy of the parser.
+    read as the middle of a list of three, between two seals. A seal holds the line's own hash, so
+    no line can end the list early or begin another that looks the same. The result comes out of a
+    generator, so that later filters do not each get their own copy of the parser.
     """
-    envelope = record(objects=ArrayType(schema), closed=BooleanType(), damage=StringType())
-    wrapped = F.concat(F.lit('{"objects":['), "line", F.lit('],"closed":true}'))
+    envelope = record(objects=ArrayType(schema), damage=StringType())
+    seal = F.concat(F.lit('{"event_name":"'), "digest", F.lit('"}'))
+    wrapped = F.concat(F.lit('{"objects":['), F.concat_ws(",", seal, "line", seal), F.lit("]}"))
     content = F.from_json(wrapped, envelope, _STRICT_JSON)
-    parsed = lines.select("*", F.inline_outer(F.array(content)))
-    whole = F.col("damage").isNull() & F.col("closed") & (F.size("objects") == 1)
-    return parsed.select(*lines.columns, F.when(whole, F.get("objects", 0)).alias("object"))
+    parsed = lines.withColumn("digest", F.md5("line")).select("*", F.inline_outer(F.array(content)))
+    whole = F.expr(
+        "damage IS NULL AND size(objects) = 3 "
+        "AND get(objects, 0).event_name = digest AND get(objects, 2).event_name = digest"
+    )
+    return parsed.select(*lines.columns, F.when(whole, F.get("objects", 1)).alias("object"))
 
 
 def parse_events(lines: DataFrame) -> DataFrame:
@@ -59,10 +71,10 @@ def parse_events(lines: DataFrame) -> DataFrame:
     The status names the first check that the line fails: ``bad_json``, ``bad_date``, ``no_name``,
     or else it is ``ok``. Undeclared fields are ignored.
     """
-    sent = {field.name: _numbers_as_text(field.dataType) for field in EVENT}
+    sent = {field.name: _retyped(field.dataType, _AS_SENT) for field in EVENT}
     parsed = with_json_object(lines, record(**{**sent, "event_date": VariantType()}))
     event = F.col("object")
-    typed = {field.name: event[field.name].try_cast(field.dataType) for field in EVENT}
+    typed = {field.name: _with_numbers(event[field.name], field.dataType) for field in EVENT}
     typed["event_date"] = _json_string(event["event_date"])
     status = (
         F.when(event.isNull(), BAD_JSON)
@@ -90,13 +102,17 @@ def read_shard_files(spark: SparkSession, folder: str, period: Period) -> DataFr
     return parse_events(spark.read.schema("line string").text(paths, lineSep="\n"))
 
 
-def _numbers_as_text(data_type: DataType) -> DataType:
-    """The type to parse a field with: the export writes numbers with or without quotes."""
+def _retyped(data_type: DataType, swaps: Mapping[DataType, DataType]) -> DataType:
+    """``data_type`` with the given types swapped at every depth."""
     if isinstance(data_type, StructType):
-        return record(**{field.name: _numbers_as_text(field.dataType) for field in data_type})
+        return record(**{field.name: _retyped(field.dataType, swaps) for field in data_type})
     if isinstance(data_type, ArrayType):
-        return ArrayType(_numbers_as_text(data_type.elementType))
-    return StringType() if isinstance(data_type, NumericType) else data_type
+        return ArrayType(_retyped(data_type.elementType, swaps))
+    return swaps.get(data_type, data_type)
+
+
+def _with_numbers(sent: Column, declared: DataType) -> Column:
+    return sent.try_cast(_retyped(declared, _AS_NUMBERS)).try_cast(declared)
 
 
 def _json_string(value: Column) -> Column:

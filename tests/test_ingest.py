@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -10,13 +12,20 @@ from aislestats.periods import Period
 from aislestats.plain_sql import job_sql
 from aislestats.plans.ingest.export import ExportStore, export_channels_report, export_ingest
 from aislestats.plans.ingest.restatements import restated_shard_merge, weekly_category_upsert
+from aislestats.plans.ingest.schema_drift import export_schema_drift
 from aislestats.plans.quality.events import event_quality_audit
 from aislestats.plans.reports.categories import weekly_category
+from aislestats.plans.reports.channels import channels_daily
 from aislestats.sources.tables import read_events
+from aislestats.storage.progress import Progress
+from aislestats.streaming.ingest import stream_export_ingest
+from aislestats.streaming.reports import stream_weekly_category
 from tests import odd_shop, shop
 from tests.shop import item, restated, view
 from tests.support import assert_matches_sql, rows, stop_at_write
 
+NOW = "2026-09-07 10:00"
+
 
 def test_a_stopped_and_repeated_load_stores_each_line_once(spark, odd_dir, tmp_path):
     with stop_at_write(2, "during"):
@@ -50,6 +59,9 @@ def test_only_strict_json_and_a_date_in_quotes_are_accepted(spark, tmp_path):
         '{"event_date":"20260907","event_name":"x","other":NaN}': "bad_json",
         '{"event_date":"20260907","event_name":"x"},{}': "bad_json",
         '{"event_date":"20260907","event_name":"x"}]}': "bad_json",
+        '{"event_date":"20260907","event_name":"x"}],"closed":true} junk': "bad_json",
+        '{"event_date":"20260907","event_name":"x"}],"z":[1': "bad_json",
+        '{}],"objects":[{},{"event_date":"20260907","event_name":"x"}': "bad_json",
         '{"event_date":20260907,"event_name":"x"}': "bad_date",
         '{"event_date":"20260907\\n","event_name":"x"}': "bad_date",
         '{"event_date":" 2026097","event_name":"x"}': "bad_date",
@@ -61,6 +73,49 @@ def test_only_strict_json_and_a_date_in_quotes_are_accepted(spark, tmp_path):
     assert found == list(enumerate(statuses.values(), start=1))
 
 
+def test_no_reader_of_the_export_accepts_a_line_that_closes_the_list(spark, tmp_path):
+    # Deliberately corrupted lines, made up for this test.
+    sale = '{"event_date":"20260907","event_name":"purchase"}'
+    lines = shop.export_file("20260907", 1, [sale + '],"closed":true} junk', sale + '],"z":[1'])
+    data_dir = shop.write_tables(tmp_path, export_lines=lines)
+    assert rows(stream_export_ingest(spark, data_dir), "status", "lines") == [("bad_json", 2)]
+    assert rows(export_channels_report(spark, data_dir)) == []
+    assert rows(export_schema_drift(spark, data_dir)) == []
+
+
+def test_whole_numbers_may_have_a_point_or_an_exponent(spark, tmp_path):
+    numbers = {"17.0": 17, "1.7e15": 17 * 10**14, '"017"': 17, str(2**63 - 1): 2**63 - 1}
+    line = (
+        '{"event_date":"20260907","event_name":"x","event_timestamp":N,'
+        '"event_params":[{"key":"ga_session_id","value":{"int_value":N}}]}'
+    )
+    lines = shop.export_file("20260907", 1, [line.replace("N", sent) for sent in numbers])
+    loaded = export_ingest(spark, shop.write_tables(tmp_path, export_lines=lines))
+    assert rows(loaded, "event_timestamp", "session_id") == sorted((n, n) for n in numbers.values())
+
+
+def test_reports_on_a_loaded_folder_leave_its_intraday_shards_out(spark, tmp_path):
+    sale = shop.purchase(NOW, item(revenue=10.0), total=10.0)
+    lines = shop.export_file("20260907", 1, [sale])
+    lines += shop.export_file("intraday_20260907", 1, [sale, sale])
+    export_ingest(spark, shop.write_tables(tmp_path, export_lines=lines), output_dir=str(tmp_path))
+    for job in (channels_daily, stream_weekly_category):
+        assert rows(job(spark, str(tmp_path)), "r") == [(10.0,)]
+
+
+@pytest.mark.parametrize("arrivals", [(1, 2), (2, 1)])
+def test_a_plain_reader_sees_only_the_newest_delivery(spark, tmp_path, arrivals):
+    data_dir = shop.write_tables(tmp_path, [shop.purchase(total=10.0)])
+    for revision in arrivals:
+        sale = shop.purchase(total=10.0 + revision)
+        shop.add_file(data_dir, "restated_events", [restated(sale, revision)])
+        restated_shard_merge(spark, data_dir, output_dir=str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "web_events.parquet"))
+    assert rows(stored, "revision", "ecommerce.purchase_revenue") == [(2, 12.0)]
+    with pytest.raises(ValueError, match="can't be read as a stream"):
+        stream_weekly_category(spark, str(tmp_path))
+
+
 def test_the_channel_report_reads_files_that_have_already_landed(spark, empty_dir, tmp_path):
     line = '{"event_date":"20260101","event_name":"purchase","ecommerce":{"purchase_revenue":2}}\n'
     for shard in ("20260830", "20260913", "intraday_20260913"):
@@ -85,11 +140,16 @@ def test_an_older_revision_never_overwrites_a_newer_one(spark, tmp_path):
     untouched = files_of("20260908")
     assert merged_after(1, copies=3) == [("20260907", 2, 5), ("20260908", 0, 1)]
 
-    for moment, copies, whole_day in (("before", 2, 5), ("during", 0, 5), ("after", 0, 2)):
+    def reported():
+        return read_events(spark, str(tmp_path)).where("event_date = '20260907'").count()
+
+    with mock.patch.object(Progress, "record", side_effect=OSError), pytest.raises(OSError):
+        merged_after(3, copies=2)
+    assert reported() == 5
+    for moment in ("before", "during", "after"):
         with stop_at_write(1, moment):
-            merged_after(3, copies)
-        stored = read_events(spark, str(tmp_path)).where("event_date = '20260907'")
-        assert stored.count() == whole_day
+            merged_after(3, copies=0)
+        assert reported() == 2
     assert merged_after(3, copies=0) == [("20260907", 3, 2), ("20260908", 0, 1)]
     assert files_of("20260908") == untouched != []
 
