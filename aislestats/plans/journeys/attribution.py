@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislestats.functions.dates import DAY_US
 from aislestats.functions.events import PURCHASE, SESSION_START, UNASSIGNED, is_event
-from aislestats.functions.money import money_as_double
-from aislestats.operators.bounded import collect_at_most, distinct_values, small_frame
+from aislestats.functions.money import money_as_double, ratio
 from aislestats.operators.facts import ORDER, event_facts, orders, present
 from aislestats.operators.lookback import look_back
+from aislestats.operators.markov import lost_conversions
 from aislestats.operators.ordering import with_previous
 from aislestats.operators.skew import salted_join
 from aislestats.plans.journeys.conversion import LOOK_BACK_DAYS
 from aislestats.sources.tables import read_events
 from aislestats.storage.workspace import materialize
 
-# The chain is solved as one dense matrix, which for this many channels takes 32 MB.
-MAX_CHANNELS = 2_000
-
 _VISITOR = ["user_pseudo_id"]
 
 
@@ -69,14 +65,19 @@ def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value each channel by the share of conversions that would be lost without it.
 
     Each visitor's touches up to their first purchase are a path through a first-order Markov chain
-    (Anderl and others, 2016). Spark counts the steps of all paths; the resulting table of channel
-    by channel is then solved exactly.
+    (Anderl and others, 2016). The steps of all paths are counted, and executors solve the chain
+    from that sparse table. Without any conversion, both figures are null.
     """
     steps = materialize(_step_counts(present(read_events(spark, data_dir), "user_pseudo_id")))
-    channels = distinct_values(steps, "target", MAX_CHANNELS)
-    counts = collect_at_most(steps, (len(channels) + 1) ** 2, "kinds of step")
-    schema = "channel string, touches bigint, removal_effect double, conversions double"
-    return small_frame(spark, _removal_effects(channels, counts), schema)
+    channels = materialize(lost_conversions(steps))
+    converting_paths = steps.where("target IS NULL").agg(F.sum("count")).scalar()
+    share = ratio("lost", channels.agg(F.sum("lost")).scalar())
+    return channels.select(
+        F.col("state").alias("channel"),
+        F.col("visits").alias("touches"),
+        ratio("lost", converting_paths).alias("removal_effect"),
+        (converting_paths * share).alias("conversions"),
+    )
 
 
 def _touches(events: DataFrame) -> DataFrame:
@@ -98,35 +99,3 @@ def _step_counts(events: DataFrame) -> DataFrame:
     conversions = present(paths, "bought_us").groupBy(*_VISITOR).agg(last_touch)
     steps = moves.unionByName(conversions, allowMissingColumns=True)
     return steps.groupBy("source", "target").count()
-
-
-def _removal_effects(channels: list[str], steps: list[Row]) -> list[tuple]:
-    """Solve the chain. Removing a channel loses the paths that enter it and would then convert."""
-    if not channels:
-        return []
-    # The last row is the start and the last column a conversion. All other ends are losses.
-    index = {name: position for position, name in enumerate([*channels, None])}
-    counts = np.zeros((len(index), len(index)))
-    for source, target, count in steps:
-        counts[index[source], index[target]] = count
-    touches = counts[:, :-1].sum(axis=0)
-    converting_paths = counts[:, -1].sum()
-    if converting_paths == 0:
-        return [(name, int(count), None, None) for name, count in zip(channels, touches)]
-
-    start = counts[-1, :-1] / counts[-1].sum()
-    chances = counts[:-1] / touches[:, None]
-    onward, finish = chances[:, :-1], chances[:, -1]
-    expected_visits = np.linalg.inv(np.eye(len(channels)) - onward)
-    converts = np.where(_can_finish(onward > 0, finish > 0), expected_visits @ finish, 0.0)
-    entered = start @ expected_visits / expected_visits.diagonal()
-    effects = entered * converts / (start @ converts)
-    conversions = converting_paths * effects / effects.sum()
-    return list(zip(channels, touches.astype(int).tolist(), effects.tolist(), conversions.tolist()))
-
-
-def _can_finish(links: np.ndarray, finishes: np.ndarray) -> np.ndarray:
-    """Which states lead to a finishing one. The others must get exactly 0, not float noise."""
-    while not np.array_equal(wider := finishes | links @ finishes, finishes):
-        finishes = wider
-    return finishes

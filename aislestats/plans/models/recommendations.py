@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislestats.functions.events import VIEW_ITEM
+from aislestats.functions.money import total
 from aislestats.operators.facts import named_item_facts, present
 from aislestats.operators.ordering import Running, with_position, with_running
 from aislestats.operators.ranking import top_per_group
 from aislestats.operators.skew import salted_join
 from aislestats.plans.models.quality import report_quality
 from aislestats.sources.tables import read_events
+from aislestats.storage.json_files import publish_object
 from aislestats.storage.workspace import materialize, output_folder, store_table
 
 # The model's shape: how many steps apart two views still count, and the k of nearest neighbours.
@@ -36,25 +38,37 @@ _VISITOR = "user_pseudo_id"
 
 
 def item_recommendations(
-    spark: SparkSession, data_dir: str, *, listed: int = 10, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    listed: int = 10,
+    near_steps: int = NEAR_STEPS,
+    neighbours: int = NEIGHBOURS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """List unseen items for each visitor with two or more, whose newest item is hidden as a test.
 
     Items that the model does not score follow in order of popularity, so a list is short only if
     the visitor has seen nearly everything. The model is stored, and so is the share of lists that
     hold the hidden item, beside that of lists by popularity alone.
+
+    The model links views up to ``near_steps`` apart and keeps ``neighbours`` links per item. Both
+    are stored in ``item_neighbours_shape.json``, with the share of link weight that each leaves
+    out.
     """
     folder = output_folder(spark, output_dir)
     trails = materialize(_trails(read_events(spark, data_dir)))
     items = store_table(_popularity(trails.where("NOT is_hidden")), folder, "item_popularity")
     names = items.select("item_name", "place")
     trails = materialize(salted_join(trails, names, ["item_name"], "left"))
-    neighbours = _neighbours(trails.where("NOT is_hidden"), items)
-    neighbours = store_table(neighbours, folder, "item_neighbours")
+    links = materialize(_links(trails.where("NOT is_hidden"), near_steps))
+    model = store_table(_closest(links, items, neighbours), folder, "item_neighbours")
+    shape = {"near_steps": near_steps, "neighbours": neighbours, **_left_out(trails, links, model)}
+    publish_object(spark, shape, folder, "item_neighbours_shape")
 
     tested = trails.where("is_tested")
     hidden = tested.where("is_hidden").selectExpr(_VISITOR, "item_name AS hidden_item")
-    lists = materialize(_lists(tested, neighbours, listed).join(hidden, _VISITOR))
+    lists = materialize(_lists(tested, model, listed).join(hidden, _VISITOR))
     report_quality(spark, folder, "item_recommendations", _quality(tested, lists, listed))
     return salted_join(lists, names, ["place"]).select(_VISITOR, "rank", "item_name", "hidden_item")
 
@@ -91,23 +105,44 @@ def _popularity(training: DataFrame) -> DataFrame:
     return ranked.selectExpr("item_name", "visitors", "position AS place")
 
 
-def _neighbours(training: DataFrame, items: DataFrame) -> DataFrame:
-    """The places of each item's closest others, with a ``score``."""
-    ahead = training.withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(NEAR_STEPS))))
+def _links(training: DataFrame, near_steps: int) -> DataFrame:
+    """The ``weight`` between two places: the sum of one over their distance on each trail."""
+    ahead = training.withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(near_steps))))
     ahead = ahead.selectExpr(_VISITOR, "step + distance AS step", "place AS earlier", "distance")
-    links = (
+    return (
         training.join(ahead, [_VISITOR, "step"])
         .selectExpr("stack(2, place, earlier, earlier, place) AS (place, neighbour)", "distance")
         .groupBy("place", "neighbour")
         .agg(F.expr(f"sum({SCORE_UNIT} DIV distance) AS weight"))
     )
+
+
+def _closest(links: DataFrame, items: DataFrame, neighbours: int) -> DataFrame:
+    """The places of each item's closest others, with a ``score``."""
     return (
-        top_per_group(links, ["place"], [F.desc("weight"), "neighbour"], NEIGHBOURS)
+        top_per_group(links, ["place"], [F.desc("weight"), "neighbour"], neighbours)
         .join(items, "place")
-        .selectExpr("place", "neighbour", f"weight DIV (visitors + {SHRINKAGE}) AS score")
+        .selectExpr("place", "neighbour", "weight", f"weight DIV (visitors + {SHRINKAGE}) AS score")
     )
 
 
+def _left_out(trails: DataFrame, links: DataFrame, model: DataFrame) -> dict:
+    """What each bound cuts from the weight of the links over any distance.
+
+    A trail has as many pairs at a distance as it has items after the step of that number.
+    """
+    weight = f"2D * (from_end - 1 - int(is_tested)) * ({SCORE_UNIT} DIV step) AS weight"
+    unbounded = trails.where("NOT is_hidden").selectExpr(weight)
+    whole, near, kept = (
+        rows.agg(total(F.col("weight").cast("double"))).first()[0]
+        for rows in (unbounded, links, model)
+    )
+    return {
+        "weight_beyond_near_steps": (whole - near) / whole if whole else 0.0,
+        "weight_beyond_neighbours": (near - kept) / whole if whole else 0.0,
+    }
+
+
 def _lists(tested: DataFrame, neighbours: DataFrame, listed: int) -> DataFrame:
     """Each visitor's best unseen places. The more recent a seen item, the more its vote counts."""
     seen = tested.where("NOT is_hidden").select(_VISITOR, "place", "from_end")

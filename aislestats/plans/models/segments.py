@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislestats.functions.events import VIEW_ITEM
 from aislestats.functions.text import folded_label
-from aislestats.operators.bounded import distinct_values, small_frame
 from aislestats.operators.facts import item_facts, present
+from aislestats.operators.ordering import with_position
+from aislestats.operators.skew import salted_join
+from aislestats.sources.schema import record
 from aislestats.sources.tables import read_events
 from aislestats.storage.workspace import materialize, output_folder, store_table
 
-# A profile has one number per category, so this bounds a visitor's row at 80 KB.
-MAX_CATEGORIES = 10_000
-
-_SEGMENTS = "segment int, visitors bigint, categories array<string>, mean_profile array<double>"
-_VISITORS = "user_pseudo_id string, views bigint, segment int, distance double"
+_VISITOR = ["user_pseudo_id", "views", "segment"]
 
 
 def visitor_segments(
@@ -30,44 +25,58 @@ def visitor_segments(
     """Cluster visitors by k-means on the share of their views that goes to each category.
 
     ``distance`` is the squared distance from a visitor's profile to the mean of their segment.
-    Each segment's size and mean profile are stored as ``segments``.
+    The table ``segments`` has each segment's size and, for each category that its visitors viewed,
+    their ``mean_share``. Profiles are sparse, so there may be any number of categories.
     """
     views = item_facts(present(read_events(spark, data_dir), "user_pseudo_id"), VIEW_ITEM)
     category = folded_label("item_category").alias("category")
     counts = present(materialize(views.groupBy("user_pseudo_id", category).count()), "category")
-    categories = distinct_values(counts, "category", MAX_CATEGORIES)
-    folder = output_folder(spark, output_dir)
-    if not categories:
-        store_table(small_frame(spark, [], _SEGMENTS), folder, "segments")
-        return small_frame(spark, [], _VISITORS)
-
-    profiles = materialize(_profiles(counts, categories))
-    profiles = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=segments, seed=1, predictionCol="segment").fit(profiles)
-    assigned = model.transform(profiles)
-    described = assigned.groupBy("segment").agg(
-        F.count("*").alias("visitors"),
-        F.lit(categories).alias("categories"),
-        vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_profile"),
+    categories = materialize(with_position(counts.select("category").distinct(), [], ["category"]))
+    profiles = salted_join(counts, categories, ["category"]).groupBy("user_pseudo_id").agg(
+        F.sum("count").alias("views"),
+        F.sort_array(F.collect_list(F.struct("position", "count"))).alias("entries"),
     )
-    described = store_table(described, folder, "segments")
-    squares = "zip_with(profile, mean_profile, (own, mean) -> (own - mean) * (own - mean))"
-    return assigned.join(F.broadcast(described), "segment").selectExpr(
-        "user_pseudo_id",
-        "views",
-        "segment",
-        f"aggregate({squares}, 0D, (so_far, square) -> so_far + square) AS distance",
+    visitors = materialize(_with_segment(profiles, categories.count(), segments))
+
+    shares = visitors.select(*_VISITOR, F.inline("entries"))
+    shares = shares.withColumn("share", F.col("count") / F.col("views"))
+    sizes = visitors.groupBy("segment").agg(F.count("*").alias("visitors"))
+    means = materialize(
+        shares.groupBy("segment", "position")
+        .agg(F.sum("share").alias("shares"))
+        .join(F.broadcast(sizes), "segment")
+        .selectExpr("segment", "visitors", "position", "shares / visitors AS mean_share")
     )
+    described = means.join(categories, "position").drop("position")
+    store_table(described, output_folder(spark, output_dir), "segments")
+    return _distances(shares, means)
 
 
-def _profiles(counts: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Each visitor's ``views``, and their shares in the order of ``categories``."""
-    visitors = counts.groupBy("user_pseudo_id").agg(
-        F.sum("count").alias("views"),
-        F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("counts"),
-    )
-    shares = F.transform(
-        F.lit(categories),
-        lambda category: F.coalesce(F.col("counts")[category], F.lit(0)) / F.col("views"),
+def _with_segment(profiles: DataFrame, width: int, segments: int) -> DataFrame:
+    if not width:
+        return profiles.withColumn("segment", F.lit(0))
+    indices = F.transform("entries.position", lambda position: position - 1)
+    values = F.transform("entries.count", lambda count: count / F.col("views"))
+    vectors = materialize(profiles.withColumn("features", _sparse_vector(width, indices, values)))
+    # The block solver, which wide vectors would get, fails on fewer profiles than segments.
+    model = KMeans(k=segments, seed=1, solver="row", predictionCol="segment").fit(vectors)
+    return model.transform(vectors).drop("features")
+
+
+def _sparse_vector(width: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that makes one, but it can read one from its JSON form."""
+    fields = {"type": F.lit(0), "size": F.lit(width), "indices": indices, "values": values}
+    vector = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), record(vector=VectorUDT()))["vector"]
+
+
+def _distances(shares: DataFrame, means: DataFrame) -> DataFrame:
+    """Start from the distance of an empty profile, and correct it for the visitor's categories."""
+    lengths = means.groupBy("segment").agg(F.expr("sum(mean_share * mean_share) AS from_empty"))
+    return (
+        salted_join(shares, means, ["segment", "position"])
+        .groupBy(*_VISITOR)
+        .agg(F.expr("sum(share * (share - 2 * mean_share)) AS correction"))
+        .join(F.broadcast(lengths), "segment")
+        .selectExpr(*_VISITOR, "greatest(from_empty + correction, 0D) AS distance")
     )
-    return visitors.select("user_pseudo_id", "views", shares.alias("profile"))

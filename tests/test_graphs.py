@@ -176,3 +176,14 @@ def test_a_dead_end_channel_has_no_effect_and_no_conversions_means_no_effects(sp
         ("Email", 1, 1.0, 1.0),
         ("Paid", 1, 0.0, 0.0),
     ]
+
+
+def test_thousands_of_channels_around_one_hub(run):
+    events = []
+    for visitor in map(str, range(2_000)):
+        events.append(shop.event("session_start", visitor=visitor, channel=f"Campaign {visitor}"))
+        events.append(shop.event("session_start", visitor=visitor, channel="Direct"))
+    events += [shop.purchase(visitor=str(number)) for number in range(500)]
+    expected = [(f"Campaign {number}", 1, 1 / 2_000, 0.125) for number in range(2_000)]
+    found = run(markov_channel_attribution, events).collect()
+    assert_same_rows(found, [*expected, ("Direct", 2_000, 1.0, 250.0)])

@@ -211,6 +211,27 @@ def test_segments_are_tight_and_distances_exact(spark, request, tmp_path, tables
     assert np.mean(own <= nearest + 1e-12) >= 0.95
     assert found.segment.groupby(profiles.apply(tuple, axis=1)).nunique().max() == 1
 
-    stored = spark.read.parquet(str(tmp_path / "segments")).orderBy("segment").collect()
-    assert {row.segment: row.visitors for row in stored} == found.segment.value_counts().to_dict()
-    assert np.allclose([row.mean_profile for row in stored], means)
+    stored = pd.read_parquet(tmp_path / "segments")
+    assert dict(zip(stored.segment, stored.visitors)) == found.segment.value_counts().to_dict()
+    stored_means = stored.pivot(index="segment", columns="category", values="mean_share")
+    assert np.allclose(stored_means.fillna(0), means)
+
+
+def test_segments_take_any_number_of_categories(run):
+    everything = [shop.item(category=f"Aisle {number}") for number in range(10_001)]
+    events = [shop.view("2026-09-07 10:00", *everything, visitor="crawler"), shop.view()]
+    found = rows(run(visitor_segments, events))
+    assert [row[:2] for row in found] == [("crawler", 10_001), ("v1", 1)]
+    assert found[0][2] != found[1][2] and [row[3] for row in found] == pytest.approx([0, 0])
+
+
+def test_the_recommender_reports_what_its_bounds_leave_out(run, tmp_path):
+    # D is hidden. A-B and B-C weigh 2 each, counting both ways, and A-C weighs 1.
+    trail = [shop.view("2026-09-07 10:00", *map(shop.item, "ABCD"))]
+    run(item_recommendations, trail, near_steps=1, neighbours=1, output_dir=str(tmp_path))
+    assert json.loads((tmp_path / "item_neighbours_shape.json").read_text()) == {
+        "near_steps": 1,
+        "neighbours": 1,
+        "weight_beyond_near_steps": 0.2,
+        "weight_beyond_neighbours": 0.2,
+    }
