@@ -6,9 +6,9 @@ session would swamp the job. Three measures avoid that without changing the resu
 * Prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006). Two items that share two groups share
   one that is the largest of neither. So an item looks for partners in all its groups *but* the
   largest, and one lookup per candidate pair adds the only group that this can miss.
-* The few largest, *crowded* groups are not paired at all. Each item holds them as a bit mask, so
-  shared crowded groups are a bit count. Items that meet only there are matched mask by mask.
-* Whatever is still large is joined tile by tile, so that no task gets a whole group.
+* The items of *crowded* groups are not paired. Items that are in the same crowded groups form one
+  class, so a crawler that sees everything adds no work, and only classes are compared.
+* The overlaps of classes are counted inside tasks, which return only those that can matter.
 """
 
 from __future__ import annotations
@@ -17,58 +17,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislestats.operators.ordering import with_position
+from aislestats.operators.overlaps import count_overlaps
 from aislestats.operators.ranking import top_per_group
-from aislestats.operators.skew import SALT, HotKeys, salted_join
+from aislestats.operators.skew import HotKeys, salted_join
 from aislestats.storage.workspace import materialize
 
-TILE_SIZE = 500
-MASK_BITS = 63
+# A group of more items than this is crowded. It decides how pairs are counted, never which.
+CROWD_SIZE = 32
+_BLOCK_SIZE_IN_CROWDS = 32
 
 _PAIR = ["item", "other", "shared", "item_groups", "other_groups", "all_groups"]
 
 
-def frequent_pairs(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+def frequent_pairs(memberships: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """Each pair ``item`` < ``other`` that has two or more groups in common.
 
     ``memberships`` holds non-null ``group`` and ``item`` values; repeats don't matter. ``shared``
     counts the groups with both items, ``item_groups`` and ``other_groups`` those with each, and
     ``all_groups`` every group.
     """
-    return _partners(memberships, None, tile_size).select(*_PAIR)
+    return _partners(memberships, None, crowd_size).select(*_PAIR)
 
 
-def top_partners(memberships: DataFrame, count: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def top_partners(memberships: DataFrame, count: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """For each ``item``, the ``count`` others that share most groups with it, and at least two.
 
     The columns are those of ``frequent_pairs`` and a ``rank``; ties go to the smallest other item.
     """
-    return _partners(memberships, count, tile_size).select(*_PAIR, "rank")
+    return _partners(memberships, count, crowd_size).select(*_PAIR, "rank")
 
 
-def _partners(memberships: DataFrame, needed: int | None, tile_size: int) -> DataFrame:
+def _partners(memberships: DataFrame, needed: int | None, crowd_size: int) -> DataFrame:
     """Each item's ``needed`` best partners or, without that number, every pair once."""
     members = materialize(memberships.select("group", "item").distinct())
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
     groups = materialize(sizes.withColumn("group_id", F.monotonically_increasing_id()))
-    groups, crowded_count = _with_crowd_bit(groups, tile_size)
     members = materialize(salted_join(members, groups, ["group"]).drop("group"))
 
+    # Two 64-bit sums of hashes stand for an item's set of crowded groups, however many it is in.
+    is_crowded = F.col("size") > crowd_size
+    hashes = [F.bit_xor(F.when(is_crowded, F.xxhash64("group_id", F.lit(seed)))) for seed in (0, 1)]
     items = members.groupBy("item").agg(
         F.count("*").alias("groups"),
         F.max(F.struct("size", "group_id")).alias("largest"),
-        F.bit_or("bit").alias("mask"),
+        F.when(F.bool_or(is_crowded), F.array(*hashes)).alias("crowds"),
     )
     # Items are numbered in their own order, so pairs are found and ranked without the long names.
     items = with_position(items.where("groups >= 2"), [], ["item"])
-    items = materialize(items.withColumnRenamed("position", "id"))
-    ordinary = members.where("bit = 0 AND size >= 2")
-    ordinary = salted_join(ordinary, items, ["item"])
-    ordinary = materialize(ordinary.select("group_id", "size", "id", "largest", "mask"))
-
-    pairs = _ordinary_pairs(ordinary, tile_size)
-    if crowded_count >= 2:
-        pairs = pairs.unionByName(_crowd_pairs(items, needed, tile_size))
-        pairs = pairs.groupBy("id", "other_id").agg(F.max("shared").alias("shared"))
+    items = _with_class(materialize(items.withColumnRenamed("position", "id")))
+    members = salted_join(members.where("size >= 2"), items, ["item"])
+    members = materialize(members.select("group_id", "size", "id", "largest", "class", "first_id"))
+
+    pairs = _ordinary_pairs(members.where(~is_crowded))
+    crowds = members.where(is_crowded & (F.col("id") == F.col("first_id")))
+    if crowds.isEmpty():
+        pairs = _both_ways(pairs)
+    else:
+        pairs = _add_crowds(materialize(pairs), crowds, items, needed, crowd_size)
     if needed is None:
         pairs = materialize(pairs.where("id < other_id"))
     else:
@@ -80,81 +85,87 @@ def _partners(memberships: DataFrame, needed: int | None, tile_size: int) -> Dat
     return pairs.withColumn("all_groups", groups.agg(F.count("*")).scalar())
 
 
-def _with_crowd_bit(groups: DataFrame, tile_size: int) -> tuple[DataFrame, int]:
-    """Give each crowded group a ``bit`` of its own and the others 0; also count the crowded."""
-    large = groups.where(F.col("size") > tile_size).orderBy(F.desc("size"), F.desc("group_id"))
-    crowded = [row.group_id for row in large.take(MASK_BITS)]
-    place = F.array_position(F.lit(crowded).cast("array<bigint>"), F.col("group_id"))
-    bit = F.expr("if(place = 0, 0L, shiftleft(1L, int(place) - 1))")
-    return groups.withColumn("place", place).withColumn("bit", bit).drop("place"), len(crowded)
+def _with_class(items: DataFrame) -> DataFrame:
+    """Number the sets of ``crowds`` in the order of their ``first_id``; null for other items."""
+    classes = items.where("crowds IS NOT NULL").groupBy("crowds").agg(F.min("id").alias("first_id"))
+    classes = with_position(classes, [], ["first_id"]).withColumnRenamed("position", "class")
+    return materialize(salted_join(items, classes, ["crowds"], "left"))
+
 
+def _ordinary_pairs(ordinary: DataFrame) -> DataFrame:
+    """The pairs that meet outside the crowds and may qualify, with the groups ``shared`` there.
 
-def _ordinary_pairs(ordinary: DataFrame, tile_size: int) -> DataFrame:
-    """The qualifying pairs that meet in at least one group that is not crowded."""
+    Where both items have a class, ``member`` and ``other`` are the lower and the higher one.
+    """
     seekers = ordinary.where("struct(size, group_id) < largest")
-    seekers = seekers.selectExpr("group_id", "struct(largest, id, mask) AS member")
+    ones, others = (
+        seekers.selectExpr("group_id", f"struct(largest, id, class) AS {side}")
+        for side in ("one", "two")
+    )
     # The only common group that pairing can miss is the smaller of the two largest groups, which
     # by the order of the fields is that of ``one``.
     candidates = (
-        _meetings(seekers, tile_size)
-        .where("one < other")
+        ones.join(others, "group_id")
+        .where("one < two")
         .selectExpr(
             "one.id",
-            "other.id AS other_id",
+            "two.id AS other_id",
             "one.largest.group_id",
-            "bit_count(one.mask & other.mask) AS in_crowds",
+            "if(one.class + two.class IS NULL, NULL, least(one.class, two.class)) AS member",
+            "greatest(one.class, two.class) AS other",
         )
-        .groupBy("id", "other_id", "group_id", "in_crowds")
+        .groupBy("id", "other_id", "group_id", "member", "other")
         .count()
     )
     held = ordinary.selectExpr("group_id", "id AS other_id", "1 AS in_largest")
     return (
         candidates.join(held, ["group_id", "other_id"], "left")
-        .withColumn("shared", F.expr("count + in_crowds + coalesce(in_largest, 0)"))
-        .where("shared >= 2")
-        .selectExpr("stack(2, id, other_id, other_id, id) AS (id, other_id)", "shared")
+        .withColumn("shared", F.expr("count + coalesce(in_largest, 0)"))
+        .where("shared >= 2 OR member IS NOT NULL")
+        .select("id", "other_id", "member", "other", "shared")
     )
 
 
-def _crowd_pairs(items: DataFrame, needed: int | None, tile_size: int) -> DataFrame:
-    """The pairs that share two or more crowded groups, counting only those groups.
+def _add_crowds(
+    ordinary: DataFrame, crowds: DataFrame, items: DataFrame, needed: int | None, crowd_size: int
+) -> DataFrame:
+    """Add the crowded groups to the ``ordinary`` pairs, and the pairs that meet only in those.
 
-    Items with equal masks differ only by name here. For a top list, the first few names of a mask
-    therefore stand for all its items: one more than ``needed``, as no item is its own partner.
+    The items of a class differ only by name here. For a top list, its first few therefore stand for
+    all of them: one more than ``needed``, as no item is its own partner.
     """
-    items = items.where("bit_count(mask) >= 2")
-    masks = (
-        items.selectExpr("mask AS member")
-        .distinct()
-        .withColumn("group_id", F.explode(F.sequence(F.lit(0), F.lit(MASK_BITS - 1))))
-        .where("getbit(member, group_id) = 1")
-    )
-    overlaps = materialize(
-        _meetings(masks, tile_size)
-        .where("shiftright(one & other, group_id) = 1")
-        .selectExpr("one AS mask", "other AS other_mask")
-        .withColumn("shared", F.expr("bigint(bit_count(mask & other_mask))"))
-        .where("shared >= 2")
+    best = None if needed is None else needed + 1
+    block_size = crowd_size * _BLOCK_SIZE_IN_CROWDS
+    memberships = crowds.selectExpr("group_id", "class AS member")
+    asked = ordinary.where("member IS NOT NULL")
+    overlaps = materialize(count_overlaps(memberships, asked, best, block_size))
+    in_crowds = overlaps.withColumnRenamed("shared", "in_crowds")
+    completed = salted_join(ordinary, in_crowds, ["member", "other"], "left").selectExpr(
+        "id", "other_id", "shared + coalesce(in_crowds, 0) AS shared"
     )
-    others = items.selectExpr("mask AS other_mask", "id AS other_id")
-    if needed is None:
-        offers = salted_join(others, overlaps, ["other_mask"])
+
+    close = overlaps.where("shared >= 2")
+    close = close.union(close.where("member != other").select("other", "member", "shared"))
+    classed = items.where("class IS NOT NULL")
+    others = classed.selectExpr("class AS other", "id AS other_id")
+    if best is None:
+        offers = HotKeys(others, ["other"], block_size, parts_per_limit=1).join(others, close)
     else:
-        first = top_per_group(others, ["other_mask"], ["other_id"], needed + 1)
-        offers = salted_join(overlaps, first, ["other_mask"])
-        offers = top_per_group(offers, ["mask"], [F.desc("shared"), "other_id"], needed + 1)
-    takers = items.select("mask", "id")
-    pairs = HotKeys(takers, ["mask"], tile_size, parts_per_limit=1).join(takers, offers)
-    return pairs.where("id != other_id").select("id", "other_id", "shared")
-
-
-def _meetings(members: DataFrame, tile_size: int) -> DataFrame:
-    """Join the ``member`` values of each ``group_id`` as ``one`` and ``other``, tile by tile."""
-    large = HotKeys(members, ["group_id"], tile_size, parts_per_limit=1)
-    tiles = large.replicate(large.spread(members).withColumnRenamed(SALT, "own"))
-    ones = tiles.selectExpr("group_id", "own AS row", f"{SALT} AS column", "member AS one")
-    others = tiles.selectExpr("group_id", f"{SALT} AS row", "own AS column", "member AS other")
-    # The join's output is far larger than its input, so its tasks must not be merged by input size.
-    tile = ["group_id", "row", "column"]
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return ones.repartition(tasks, *tile).join(others, tile)
+        close = top_per_group(close, ["member"], [F.desc("shared"), "other"], best).drop("rank")
+        first = top_per_group(others, ["other"], ["other_id"], best)
+        offers = salted_join(materialize(close), first, ["other"])
+        offers = top_per_group(offers, ["member"], [F.desc("shared"), "other_id"], best)
+    takers = classed.selectExpr("class AS member", "id")
+    crowd_only = HotKeys(takers, ["member"], block_size, parts_per_limit=1).join(takers, offers)
+    return (
+        crowd_only.where("id != other_id")
+        .select("id", "other_id", "shared")
+        .union(_both_ways(completed))
+        .groupBy("id", "other_id")
+        .agg(F.max("shared").alias("shared"))
+    )
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    turned = "stack(2, id, other_id, other_id, id) AS (id, other_id)"
+    return pairs.where("shared >= 2").selectExpr(turned, "shared")

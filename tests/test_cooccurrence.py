@@ -6,14 +6,15 @@ import random
 from collections import Counter
 from itertools import permutations
 
+import numpy as np
 import pytest
 
 from aislestats.operators.bounded import small_frame
 from aislestats.operators.cooccurrence import frequent_pairs, top_partners
 from tests.support import in_order, rows
 
-# No crowded group, one, five, and more than a mask has bits for.
-TILE_SIZES = [500, 45, 15, 2]
+# No crowded group, one, five, and most of them, in several blocks.
+CROWD_SIZES = [500, 45, 15, 2]
 
 
 @pytest.fixture(scope="module")
@@ -39,20 +40,20 @@ def all_partners(baskets):
     ]
 
 
-@pytest.mark.parametrize("tile_size", TILE_SIZES)
-def test_frequent_pairs_are_exact(memberships, baskets, tile_size):
+@pytest.mark.parametrize("crowd_size", CROWD_SIZES)
+def test_frequent_pairs_are_exact(memberships, baskets, crowd_size):
     expected = [pair for pair in all_partners(baskets) if pair[0] < pair[1]]
-    assert rows(frequent_pairs(memberships, tile_size)) == in_order(expected)
+    assert rows(frequent_pairs(memberships, crowd_size)) == in_order(expected)
 
 
-@pytest.mark.parametrize("tile_size", TILE_SIZES)
-def test_top_partners_are_exact(memberships, baskets, tile_size):
+@pytest.mark.parametrize("crowd_size", CROWD_SIZES)
+def test_top_partners_are_exact(memberships, baskets, crowd_size):
     ranks, expected = Counter(), []
     for pair in sorted(all_partners(baskets), key=lambda pair: (-pair[2], pair[1])):
         ranks[pair[0]] += 1
         if ranks[pair[0]] <= 3:
             expected.append((*pair, ranks[pair[0]]))
-    assert rows(top_partners(memberships, 3, tile_size)) == in_order(expected)
+    assert rows(top_partners(memberships, 3, crowd_size)) == in_order(expected)
 
 
 def test_a_giant_basket_is_not_paired(spark):
@@ -69,3 +70,14 @@ def test_crawlers_that_see_everything_do_not_make_a_top_list_quadratic(spark):
     assert partners.count() == 200_000
     found = rows(partners.where("item IN (0, 70)"), "item", "rank", "other", "shared")
     assert found == [(0, 1, 1, 3), (0, 2, 2, 3), (70, 1, 71, 4), (70, 2, 0, 3)]
+
+
+def test_hundreds_of_large_sessions_are_counted_exactly(spark, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 250)
+    seen = np.random.default_rng(1).random((300, 2_500)) < 0.25
+    memberships = small_frame(spark, np.argwhere(seen).tolist(), "group int, item int")
+    shared = seen.T.astype(np.float32) @ seen
+    np.fill_diagonal(shared, 0)
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :2].tolist()
+    expected = [(a, n, b, shared[a, b]) for a in range(2_500) for n, b in enumerate(best[a], 1)]
+    assert rows(top_partners(memberships, 2), "item", "rank", "other", "shared") == expected
