@@ -47,6 +47,16 @@ def figures(facts: DataFrame, keys: Sequence[str], *, count_items: bool = False)
 
 def tally(facts: DataFrame, keys: Sequence[str], *, count_items: bool = False) -> DataFrame:
     """The first half of ``figures``: one row per group and distinct value to be counted."""
+    return merge_tallies(single_tallies(facts, count_items=count_items), keys)
+
+
+def single_tallies(facts: DataFrame, *, count_items: bool = False) -> DataFrame:
+    """Give each fact its ``kind`` and ``counted`` value.
+
+    Tallies have both already, so tallies by finer keys can stand in for the facts behind them.
+    """
+    if "counted" in facts.columns:
+        return facts if count_items else facts.where(F.col("kind") != ITEM_KIND)
     bought = is_event(PURCHASE)
     if count_items:
         values = F.when(bought, F.array("transaction_id")).otherwise(
@@ -59,7 +69,7 @@ def tally(facts: DataFrame, keys: Sequence[str], *, count_items: bool = False) -
         facts = facts.withColumn("counted", counted)
         browsing_kind = F.lit(SESSION_KIND)
     kind = F.when(bought, TRANSACTION_KIND).otherwise(browsing_kind)
-    return merge_tallies(facts.withColumn("kind", kind), keys)
+    return facts.withColumn("kind", kind)
 
 
 def merge_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislestats.functions.dates import in_any_shards
 from aislestats.functions.focus import FocusRule, focus_keys, rules_fingerprint
+from aislestats.operators.bounded import MAX_CALENDAR_VALUES, collect_at_most
 from aislestats.operators.facts import in_focus, item_facts
 from aislestats.operators.period_ranges import PERIOD, figures_by_period
+from aislestats.periods import Period
 from aislestats.sources.tables import read_events, read_focus_rules, read_table
 from aislestats.storage import files
 from aislestats.storage.partitioned_table import SummaryTable
@@ -110,10 +114,12 @@ def _prior_start(first: str, last: str) -> Column:
 
 
 def _within(events: DataFrame, periods: DataFrame) -> DataFrame:
-    """The shards from the first to the last day of some periods, by a filter that prunes them."""
-    bounds = [F.min("period_from"), F.max("period_to")]
-    first, last = periods.agg(*[F.date_format(day, "yyyyMMdd") for day in bounds]).first()
-    return events.where(F.col("event_date").between(first, last))
+    """The shards that lie in any of some periods, by a filter that prunes all others."""
+    # The prior period of a very long one can begin, or even end, before the first year.
+    first, last = (F.expr(f"greatest({day}, DATE '{date.min}')") for day in PERIOD)
+    longest = periods.groupBy(first).agg(F.max(last))
+    spans = collect_at_most(longest, MAX_CALENDAR_VALUES, "first days of periods")
+    return events.where(in_any_shards(Period(*span) for span in spans))
 
 
 def _focus_totals(events: DataFrame, rules: Sequence[FocusRule], periods: DataFrame) -> DataFrame:

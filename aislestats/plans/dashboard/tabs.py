@@ -21,16 +21,17 @@ from aislestats.operators.facts import in_focus, item_facts, named_item_facts, w
 from aislestats.periods import Period
 from aislestats.plans.dashboard import categories, comparisons, focus
 from aislestats.plans.dashboard.requests import valid_requests
-from aislestats.plans.reports.categories import subcategory_series, weekly_figures
+from aislestats.plans.dashboard.series import SeriesStore
+from aislestats.plans.reports.categories import leaders_and_other
 from aislestats.plans.reports.channels import channels_report
-from aislestats.plans.reports.focus import focus_breakdown_report, focus_days
+from aislestats.plans.reports.focus import focus_breakdown_report
 from aislestats.plans.reports.items import items_report
 from aislestats.plans.reports.layout import with_long_names
 from aislestats.session import run_side_by_side
 from aislestats.settings import RUN_DAY
 from aislestats.sources.tables import read_events, read_focus_rules
 from aislestats.storage import files
-from aislestats.storage.workspace import materialize, output_folder, store_table
+from aislestats.storage.workspace import output_folder, scratch_scope, store_table
 
 log = logging.getLogger(__name__)
 
@@ -91,11 +92,14 @@ class Dashboard:
 
     A tab's panels are written to a new folder and then announced by one small index file. Readers
     thus never see panels of two different runs, and a refresh that stops leaves the old tab intact.
+    The long series behind the charts are shared by all periods, so a new one reads little more than
+    its own days.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, store_dir: str) -> None:
         self._spark = spark
         self._data_dir = data_dir
+        self._store_dir = store_dir
         self._rules = read_focus_rules(spark, data_dir)
         self._folder = files.join(store_dir, "tabs", rules_fingerprint(self._rules))
 
@@ -120,7 +124,7 @@ class Dashboard:
         index_path = files.join(folder, "index.json")
         reused = not refresh and files.exists(self._spark, index_path)
         if not reused:
-            index = self._compute(name, period, folder)
+            index = self._compute(name, period, folder, refresh)
             files.write_text(self._spark, index_path, json.dumps(index))
 
         index = json.loads(files.read_text(self._spark, index_path))
@@ -130,66 +134,80 @@ class Dashboard:
             panels[panel] = reader.parquet(files.join(folder, index["run"], panel))
         return ServedTab(panels, reused)
 
-    def _compute(self, name: str, period: Period, folder: str) -> dict:
+    def _compute(self, name: str, period: Period, folder: str, refresh: bool) -> dict:
         log.info("computing the %s tab for %s", name, period)
         run = files.unique_name("run")
-        panels = TABS[name](read_events(self._spark, self._data_dir), self._rules, period)
-        for panel, rows in panels.items():
-            store_table(rows, files.join(folder, run), panel)
+        store = SeriesStore(self._spark, self._data_dir, self._store_dir, refresh=refresh)
+        sources = _Sources(read_events(self._spark, self._data_dir), self._rules, store)
+        with scratch_scope(self._spark):
+            panels = TABS[name](sources, period)
+            for panel, rows in panels.items():
+                store_table(rows, files.join(folder, run), panel)
         schemas = {panel: rows.schema.jsonValue() for panel, rows in panels.items()}
         return {"run": run, "panels": schemas}
 
 
-def _category_tab(events: DataFrame, rules: Sequence[FocusRule], period: Period) -> Panels:
+@dataclass(frozen=True)
+class _Sources:
+    all_events: DataFrame
+    rules: Sequence[FocusRule]
+    store: SeriesStore
+
+    def events(self, period: Period) -> DataFrame:
+        return self.all_events.where(in_shards(period))
+
+
+def _category_tab(sources: _Sources, period: Period) -> Panels:
     weeks = period.whole_weeks()
-    charted = events.where(in_shards(categories.series_period(weeks)))
-    series = materialize(weekly_figures(item_facts(charted)))
+    series = sources.store.weeks("category", categories.series_period(weeks))
+    # A session counts once in a month of the year, so the mix can't be put together from months.
     months = Period.last_months(period.last + timedelta(days=1), categories.MIX_MONTHS)
+    mix = sources.store.series(
+        "seasonal_mix",
+        [months],
+        "since",
+        lambda events: categories.seasonal_mix(events).withColumn("since", F.lit(months.first)),
+    )
     return {
         "series": money_as_double(series),
         "summary": categories.weekly_summary(series, "category", weeks),
-        "mix": categories.seasonal_mix(events.where(in_shards(months))),
+        "mix": mix.drop("since"),
     }
 
 
-def _subcategory_tab(events: DataFrame, rules: Sequence[FocusRule], period: Period) -> Panels:
+def _subcategory_tab(sources: _Sources, period: Period) -> Panels:
     weeks = period.whole_weeks()
-    charted = events.where(in_shards(categories.series_period(weeks)))
-    series = materialize(subcategory_series(item_facts(charted)))
+    series = leaders_and_other(sources.store.weeks("subcategory", categories.series_period(weeks)))
     return {
         "series": money_as_double(series),
         "summary": categories.weekly_summary(series, "subcategory", weeks),
     }
 
 
-def _focus_tab(events: DataFrame, rules: Sequence[FocusRule], period: Period) -> Panels:
+def _focus_tab(sources: _Sources, period: Period) -> Panels:
     """The panels of all focus groups' pages, which differ only in the ``focus_key`` they show."""
-
-    def facts(days: Period, *names: str) -> DataFrame:
-        return in_focus(item_facts(events.where(in_shards(days)), *names), rules)
-
     charted = Period.weeks_ending(period.whole_weeks().last, focus.SHOWN_WEEKS)
     overlaid = Period(min(charted.first, period.first), period.last)
-    daily = materialize(focus_days(facts(overlaid.extended_back(focus.YEAR_DAYS))))
-    compared = events.where(in_shards(period.with_prior()))
+    daily = sources.store.focus_days(sources.rules, overlaid.extended_back(focus.YEAR_DAYS))
+    compared = sources.events(period.with_prior())
+    sales = in_focus(item_facts(sources.events(period), PURCHASE), sources.rules)
     return {
-        "summary": comparisons.compare_focus_groups(compared, rules, period),
+        "summary": comparisons.compare_focus_groups(compared, sources.rules, period),
         "weeks": focus.weekly_view(daily, charted),
         "year_on_year": focus.year_on_year(daily, overlaid),
-        "breakdown": with_long_names(focus_breakdown_report(facts(period, PURCHASE))),
+        "breakdown": with_long_names(focus_breakdown_report(sales)),
     }
 
 
-def _items_tab(events: DataFrame, rules: Sequence[FocusRule], period: Period) -> Panels:
-    facts = with_focus(named_item_facts(events.where(in_shards(period.with_prior()))), rules)
+def _items_tab(sources: _Sources, period: Period) -> Panels:
+    facts = with_focus(named_item_facts(sources.events(period.with_prior())), sources.rules)
     return {"leaders": with_long_names(items_report(facts, period.first))}
 
 
-def _channels_tab(events: DataFrame, rules: Sequence[FocusRule], period: Period) -> Panels:
-    compared = events.where(in_shards(period.with_prior()))
+def _channels_tab(sources: _Sources, period: Period) -> Panels:
     return {
-        "days": with_long_names(channels_report(events.where(in_shards(period)))),
-        "summary": comparisons.compare_channels(compared, period),
+        "days": with_long_names(channels_report(sources.events(period))),
+        "summary": comparisons.compare_channels(sources.events(period.with_prior()), period),
     }
 
 

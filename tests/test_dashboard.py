@@ -5,14 +5,19 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from aislestats.periods import Period
 from aislestats.plain_sql import job_sql
 from aislestats.plans.dashboard.categories import category_tab
+from aislestats.plans.dashboard.focus import focus_weekly_56w, focus_yoy_364
 from aislestats.plans.dashboard.requests import requested_period_totals
 from aislestats.plans.dashboard.tabs import TABS, Dashboard, live_dashboard
+from aislestats.plans.reports.refresh import full_refresh
+from aislestats.storage.workspace import shared_folder
 from tests import shop
 from tests.support import assert_same_rows, connect, rows
 
@@ -112,3 +117,46 @@ def test_the_category_tab_stores_exactly_65_weeks(spark, tmp_path):
         "2026-08-24",
         "2026-08-31",
     ]
+
+
+def test_days_between_two_requested_periods_are_never_opened(spark, tmp_path):
+    requests = [shop.request(1), shop.request(2, on="2023-09-13")]
+    days = ["2023-09-04", "2025-01-01", "2026-09-07"]
+    data_dir = shop.write_partitioned(tmp_path, [shop.view(f"{day} 10:00", SOFA) for day in days])
+    shop.add_file(data_dir, "period_requests", requests)
+    (between,) = tmp_path.rglob("event_date=20250101/*")
+    between.write_text("deliberately corrupted for this test")
+    totals = requested_period_totals(spark, data_dir).where("focus_key = 'sofas'")
+    assert rows(totals, "request_id", "sessions") == [(1, 1), (2, 1)]
+
+
+def test_periods_share_the_long_series_and_only_changed_weeks_are_computed(spark, tmp_path):
+    def series(period):
+        panel = dashboard.tab("subcategory", Period.parse(period)).panels["series"]
+        return [sessions for _, sessions in rows(panel, "week", "sessions")]
+
+    def stored_rows():
+        return sorted(pq.read_table(run).num_rows for run in tmp_path.glob("series/*/run-*"))
+
+    days = ["2026-01-05", "2026-05-04", "2026-09-07"]
+    data_dir = shop.write_tables(tmp_path, [shop.view(f"{day} 10:00") for day in days])
+    dashboard = Dashboard(spark, data_dir, str(tmp_path))
+    assert series("2026-09-07..2026-09-13") == series("2026-09-02..2026-09-15") == [1, 1, 1]
+    assert stored_rows() == [3]
+    shop.add_file(data_dir, "web_events", [shop.view("2026-05-05 10:00", session=2)])
+    assert series("2026-09-14..2026-09-20") == [1, 2, 1] and stored_rows() == [1, 3]
+
+
+def test_the_focus_tabs_read_the_days_that_the_overlay_stored(spark, odd_dir, tmp_path):
+    for job in (focus_yoy_364, focus_weekly_56w):
+        job(spark, odd_dir, output_dir=str(tmp_path))
+    Dashboard(spark, odd_dir, str(tmp_path)).tab("sofas", LAST_WEEK)
+    assert len(list(tmp_path.glob("series/focus_days/*/run-*"))) == 1
+
+
+@pytest.mark.parametrize("job", [full_refresh, live_dashboard])
+def test_a_refresh_leaves_no_scratch_files(spark, odd_dir, tmp_path, job):
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.rglob("part-*"))
+    job(spark, odd_dir, output_dir=str(tmp_path))
+    assert set(scratch.rglob("part-*")) <= before
