@@ -17,6 +17,7 @@ from aislestats.functions.events import (
 from aislestats.functions.text import is_real_id
 from aislestats.operators.facts import item_facts, named_item_facts, present
 from aislestats.operators.lookback import look_back
+from aislestats.operators.sieve import Sieve
 from aislestats.operators.skew import salted_join
 from aislestats.sources.tables import read_events
 from aislestats.storage.workspace import materialize
@@ -84,6 +85,7 @@ def view_to_purchase_lag(
         .agg(F.min("event_timestamp").alias("at_us"))
     )
     views = named_item_facts(events, VIEW_ITEM).selectExpr(*keys, "event_timestamp AS at_us")
+    views = materialize(Sieve(purchases, keys).passing(views).distinct())
     return look_back(purchases, views, keys, look_back_days * DAY_US).selectExpr(
         "user_pseudo_id",
         "transaction_id",

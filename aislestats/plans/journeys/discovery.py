@@ -90,15 +90,18 @@ def list_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_category_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of sessions by the category, device and kind of visitor of their first view.
 
-    A visitor is ``returning`` from their second session on. ``bounced`` counts the sessions that
-    viewed nothing later and did not buy.
+    A visitor is ``returning`` from their second session on, and ``unknown`` without a session
+    number. ``bounced`` counts the sessions that viewed nothing later and did not buy.
     """
     events = event_facts(read_events(spark, data_dir), VIEW_ITEM, PURCHASE)
+    visitor_kind = (
+        F.when(visit_number().isNull(), "unknown").when(visit_number() > 1, "returning")
+    ).otherwise("new")
     landing = F.struct(
         "event_timestamp",
         "category",
         label("device.category").alias("device"),
-        F.when(visit_number() > 1, "returning").otherwise("new").alias("visitor_kind"),
+        visitor_kind.alias("visitor_kind"),
     )
     has_entry = F.col("category").isNotNull()
     sessions = (

@@ -2,10 +2,9 @@ WITH landings AS (
     SELECT category,
         coalesce(nullif(regexp_replace(device.category, padding, '', 'g'), ''), '(not set)')
             AS device_name,
-        if(
-            [p FOR p IN event_params IF p.key = 'ga_session_number'][1].value.int_value > 1,
-            'returning', 'new'
-        ) AS visitor_kind,
+        CASE [p FOR p IN event_params IF p.key = 'ga_session_number'][1].value.int_value > 1
+            WHEN true THEN 'returning' WHEN false THEN 'new' ELSE 'unknown'
+        END AS visitor_kind,
         event_timestamp = max(event_timestamp) OVER (PARTITION BY session_key) AS is_last,
         session_key IN (
             SELECT session_key FROM hits WHERE event_name = 'purchase' AND session_key IS NOT NULL

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aislestats.functions.dates import month_of, week_of
 from aislestats.functions.events import PURCHASE, VIEW_ITEM, is_event
 from aislestats.functions.money import amount, cents, money_as_double, ratio, total, total_cents
+from aislestats.functions.text import NOT_SET
 from aislestats.operators.facts import item_facts, named_item_facts, present
 from aislestats.operators.modes import most_frequent
 from aislestats.sources.tables import read_events
@@ -17,11 +18,13 @@ def item_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks in which an item's usual price changed, with views and units before and after.
 
     The usual price is the week's most frequent one, so a stray price is no change. The ``_before``
-    columns describe the item's previous week with a price. Entries without a price don't count.
+    columns describe the item's previous week with a price. Entries without a price don't count,
+    and nor do those named ``(not set)``, which are many different items.
     """
     entries = present(named_item_facts(read_events(spark, data_dir)), "price")
     weeks = (
-        entries.groupBy("item_name", week_of("day").alias("week"), "price")
+        entries.where(F.col("item_name") != NOT_SET)
+        .groupBy("item_name", week_of("day").alias("week"), "price")
         .agg(
             F.count("*").alias("hits"),
             F.count_if(is_event(VIEW_ITEM)).alias("views"),

@@ -3,7 +3,7 @@ WITH prices AS (
         count(*) FILTER (event_name = 'view_item') AS views,
         sum(quantity) AS units
     FROM entries
-    WHERE item_name IS NOT NULL AND item.price IS NOT NULL
+    WHERE item_name != '(not set)' AND item.price IS NOT NULL
     GROUP BY ALL
 ),
 weeks AS (

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from aislestats.functions.dates import week_of
 from aislestats.functions.money import money_as_double, ratio, total, total_cents
-from aislestats.functions.text import NOT_SET, is_real_id, trimmed
+from aislestats.functions.text import folded_label, is_real_id, trimmed
 from aislestats.operators.bounded import small_frame
-from aislestats.operators.facts import item_facts, with_focus
+from aislestats.operators.facts import item_facts, present, with_focus
 from aislestats.operators.modes import most_frequent
 from aislestats.sources.tables import read_events, read_focus_rules
 from aislestats.storage.workspace import materialize
@@ -52,33 +52,42 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def category_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_moves(
+    spark: SparkSession, data_dir: str, *, min_weeks: int = 2, min_items: int = 3
+) -> DataFrame:
     """The item ids that began in one category and are now in another, counted by both.
 
     ``share`` is their part of all ids that began in the first category. A high one means that the
-    category was renamed, which the reports show as one series ending and another starting. An id's
-    category in a week is its most frequent one, apart from ``(not set)``.
+    category was renamed, which the reports show as one series ending and another starting.
+
+    Labels are compared and shown in lower case. One counts for an id only if it was the id's most
+    frequent in ``min_weeks`` weeks, and a move is listed only if ``min_items`` ids made it, so
+    stray labels don't look like moves. The highest shares come first.
     """
-    entries = item_facts(read_events(spark, data_dir))
+    entries = item_facts(read_events(spark, data_dir)).where(is_real_id("item_id"))
     items = (
-        entries.where(is_real_id("item_id") & (F.col("category") != NOT_SET))
+        present(entries.withColumn("category", folded_label("item_category")), "category")
         .groupBy("item_id", week_of("day").alias("week"), "category")
         .agg(F.count("*").alias("hits"))
         .groupBy("item_id", "week")
         .agg(most_frequent("category").alias("category"))
+        .groupBy("item_id", "category")
+        .agg(F.min("week").alias("since"), F.max("week").alias("until"), F.count("*").alias("led"))
+        .where(F.col("led") >= min_weeks)
         .groupBy("item_id")
         .agg(
-            F.min_by("category", "week").alias("category_from"),
-            F.max_by("category", "week").alias("category_to"),
-            F.max("week").alias("week"),
+            F.min_by("category", "since").alias("category_from"),
+            F.max_by("category", "until").alias("category_to"),
+            F.max("until").alias("until"),
         )
     )
     began_there = F.sum("items").over(Window.partitionBy("category_from"))
     return (
         items.groupBy("category_from", "category_to")
-        .agg(F.count("*").alias("items"), F.max("week").alias("last_seen_week"))
+        .agg(F.count("*").alias("items"), F.max("until").alias("last_seen_week"))
         .withColumn("share", ratio("items", began_there))
-        .where("category_from != category_to")
+        .where(f"category_from != category_to AND items >= {min_items}")
+        .orderBy(F.desc("share"), "category_from", "category_to")
     )
 
 

@@ -42,13 +42,23 @@ def test_all_sends_but_the_earliest_overstate_revenue(run):
 
 
 def test_a_renamed_category_shows_as_a_move_of_its_items(run):
-    now = {"K1": "LIGHTING", "K2": "LIGHTING", "K3": "LIGHTING", "K4": None}
+    labels_by_week = [
+        *[("LIGHTS", "Lights", "LIGHTING", "Lighting")] * 3,
+        ("LIGHTS", "LIGHTS", None, None),
+        *[("BEDS", "BEDS", "Beds", "Beds")] * 3,
+        *[("RUGS", "RUGS", "RUGS", "88012")] * 3,
+        ("COTS", "COTS", "BEDS", "BEDS"),
+    ]
     events = [
-        view(moment, item(item_id=item_id, category=category))
-        for item_id in now
-        for moment, category in (("2026-08-10 10:00", "LIGHTS"), ("2026-09-07 10:00", now[item_id]))
+        view(f"2026-08-{day} 10:00", item(item_id=f"K{number}", category=category))
+        for number, labels in enumerate(labels_by_week)
+        for day, category in zip((10, 17, 24, 31), labels)
     ]
-    assert rows(run(category_moves, events)) == [("LIGHTS", "LIGHTING", 3, date(2026, 9, 7), 0.75)]
+    assert rows(run(category_moves, events)) == [("lights", "lighting", 3, date(2026, 8, 31), 0.75)]
+
+
+def test_the_rename_in_the_samples_comes_first(spark, large_dir):
+    assert category_moves(spark, large_dir).first()[:2] == ("lights", "lighting")
 
 
 def test_a_delay_on_a_limit_counts_as_within_it(spark, tmp_path):
