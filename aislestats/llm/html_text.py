@@ -6,13 +6,14 @@ density on the path from there to the body is the threshold that further parts o
 reach, and below which lists of links inside it are dropped.
 
 Density can't tell a long notice or a reader's comment from an article, so elements that the page
-itself marks as such count as empty.
+marks as such count as empty. So do runs of like boxes that each open with a byline.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -26,9 +27,12 @@ from aislestats.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, Node, parse_p
 _MIN_PAGE_LINK_SHARE = 0.1
 # The share of the core's density sum that a neighbour with other markup needs to be part of it.
 _RIVAL_SHARE = 0.5
-# How much more a sum counts inside the elements that a page declares its article or main part.
+# How much more a sum counts in an article or main element, and in the container of the title.
 _DECLARED_WEIGHT = 5
-_LINK_HOLDERS = CONTAINERS - {"td"} | {"ol", "table", "ul"}
+_TITLED_WEIGHT = 3
+_BYLINE_CHARS = 80
+_BOXES = CONTAINERS - {"td"}
+_LINK_HOLDERS = _BOXES | {"ol", "table", "ul"}
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text") -> DataFrame:
@@ -74,11 +78,11 @@ class DensityTree:
         in_link = self._inherited(node.tag == "a" for node in nodes)
         self._declared = self._inherited(node.tag in ("article", "main") for node in nodes)
         own_chars = [len(node.text.strip()) for node in nodes]
-        self._ignored = self._furniture(own_chars, in_link)
-        self._chars = self._totals(own_chars)
-        self._link_chars = self._totals(chars * link for chars, link in zip(own_chars, in_link))
-        self._links = self._totals(node.tag == "a" for node in nodes)
-        tags = self._totals(bool(node.tag) for node in nodes)
+        self._ignored = ignored = self._furniture(own_chars, in_link)
+        self._chars = self._totals(own_chars, ignored)
+        self._link_chars = self._totals((n * link for n, link in zip(own_chars, in_link)), ignored)
+        self._links = self._totals((node.tag == "a" for node in nodes), ignored)
+        tags = self._totals((bool(node.tag) for node in nodes), ignored)
 
         link_share = max(self._link_chars[0] / max(self._chars[0], 1), _MIN_PAGE_LINK_SHARE)
         self.density = [
@@ -141,30 +145,56 @@ class DensityTree:
         )
 
     def _furniture(self, own_chars: list[int], in_link: list[bool]) -> list[bool]:
-        """Whether each node is hidden or marked as furniture, or lies in one that is.
+        """Whether each node is hidden, marked as furniture or a post, or lies in one that is.
 
-        A mark is not believed on a wrapper that holds the page's title or main element and most of
+        A mark is not believed on a wrapper that holds the page's title or main element and much of
         its text, on a form that holds nearly all of it, or on the header of an article's title.
         """
         nodes = self._nodes
-        self._ignored = self._inherited(not node.shown for node in nodes)
-        plain = self._totals(chars * (not link) for chars, link in zip(own_chars, in_link))
-        titles = self._totals(node.tag in ("h1", "main") for node in nodes)
-        paragraphs = self._totals(node.tag == "p" for node in nodes)
+        hidden = self._inherited(not node.shown for node in nodes)
+        plain = self._totals((n * (not link) for n, link in zip(own_chars, in_link)), hidden)
+        titles = self._totals((node.tag in ("h1", "main") for node in nodes), hidden)
+        paragraphs = self._totals((node.tag == "p" for node in nodes), hidden)
+        posts = set(self._posts(self._totals(own_chars, hidden), titles))
 
         def is_content(node: Node) -> bool:
-            share = plain[node.number] / max(plain[0], 1)
+            share, has_prose = plain[node.number] / max(plain[0], 1), paragraphs[node.number] > 1
             if titles[node.number]:
-                return share > 0.5 or self._declared[node.number]
-            return node.tag == "form" and share > 0.8 and paragraphs[node.number] > 1
+                return share > (0.2 if has_prose else 0.5) or self._declared[node.number]
+            return node.tag == "form" and share > 0.8 and has_prose
 
         return self._inherited(
-            not node.shown or (node.furniture and not is_content(node)) for node in nodes
+            not node.shown or node.number in posts or (node.furniture and not is_content(node))
+            for node in nodes
         )
 
-    def _totals(self, own: Iterable[int]) -> list[int]:
+    def _posts(self, chars: list[int], titles: list[int]) -> Iterator[int]:
+        """Comments and teasers: sibling boxes of one shape, each a short lead and then a block.
+
+        Where they are nearly all of their parent, it goes too, and with it their heading.
+        """
+        shapes = defaultdict(list)
+        for box in self._nodes:
+            if box.tag not in _BOXES or titles[box.number]:
+                continue
+            parts = [self._nodes[child] for child in box.children if chars[child]]
+            if (
+                any(part.tag in BLOCKS for part in parts[1:])
+                and chars[parts[0].number] <= _BYLINE_CHARS
+                and parts[0].tag not in HEADINGS
+                and (parts[0].tag, parts[0].classes) not in (("p", ""), ("", ""))
+                and (parts[0].tag, parts[0].classes) != (parts[1].tag, parts[1].classes)
+            ):
+                shape = (box.parent, box.tag, box.classes, parts[0].tag, parts[1].tag)
+                shapes[shape].append(box.number)
+        for (parent, *_), alike in shapes.items():
+            if parent and len(alike) > 1:
+                is_all = sum(chars[box] for box in alike) + _BYLINE_CHARS >= chars[parent]
+                yield from [parent] if is_all and not titles[parent] else alike
+
+    def _totals(self, own: Iterable[int], ignored: list[bool]) -> list[int]:
         """Sums over each node's subtree, without the ignored nodes."""
-        totals = [0 if ignored else value for value, ignored in zip(own, self._ignored)]
+        totals = [0 if is_ignored else value for value, is_ignored in zip(own, ignored)]
         for node in reversed(self._nodes[1:]):
             totals[node.parent] += totals[node.number]
         return totals
@@ -178,9 +208,17 @@ class DensityTree:
 
     def _densest_container(self) -> Node:
         """The container at or around the largest density sum."""
-        sums = [s * _DECLARED_WEIGHT**inside for s, inside in zip(self.density_sum, self._declared)]
-        densest = self._nodes[sums.index(max(sums))]
-        return next(node for node in self._path(densest) if node.tag in CONTAINERS)
+        titles = (node for node in self._nodes if node.tag == "h1" and self.density[node.number])
+        titled = {self._container_of(title).number for title in titles}
+        near_title = self._inherited(node.number in titled for node in self._nodes)
+        sums = [
+            density_sum * _DECLARED_WEIGHT**declared * _TITLED_WEIGHT**near
+            for density_sum, declared, near in zip(self.density_sum, self._declared, near_title)
+        ]
+        return self._container_of(self._nodes[sums.index(max(sums))])
+
+    def _container_of(self, node: Node) -> Node:
+        return next(around for around in self._path(node) if around.tag in CONTAINERS)
 
     def _path(self, node: Node) -> Iterator[Node]:
         """The node and those around it, up to the body."""

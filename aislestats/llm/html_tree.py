@@ -109,7 +109,11 @@ class _TreeBuilder(HTMLParser):
         node = self._add(tag)
         node.shown, node.furniture = tag not in _UNSHOWN, tag in _FURNITURE_TAGS
         if attrs:
-            _read_attributes(node, {name: value or "" for name, value in attrs})
+            attributes = {name: value or "" for name, value in attrs}
+            node.classes = attributes.get("class", "")
+            node.shown &= not _is_hidden(attributes)
+            if tag not in HEADINGS and (tag in BLOCKS or self._path[-1].tag in CONTAINERS):
+                node.furniture |= _is_marked(attributes)
         if tag not in _VOID:
             self._path.append(node)
             self._open[tag].append(node.number)
@@ -142,18 +146,17 @@ class _TreeBuilder(HTMLParser):
             self._open[self._path.pop().tag].pop()
 
 
-def _read_attributes(node: Node, attributes: dict[str, str]) -> None:
-    node.classes = attributes.get("class", "")
-    if (
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
-        or _HIDING_STYLE.search(attributes.get("style", ""))
-    ):
-        node.shown = False
-    if node.tag not in BLOCKS or node.tag in HEADINGS:
-        return
-    node.furniture |= attributes.get("role", "").lower() in _FURNITURE_ROLES
-    for name in f"{node.classes} {attributes.get('id', '')}".split():
+        or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+    )
+
+
+def _is_marked(attributes: dict[str, str]) -> bool:
+    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
         if _DESCRIBING_WORDS.isdisjoint(words[:1]) and not _FURNITURE_WORDS.isdisjoint(words):
-            node.furniture = True
+            return True
+    return attributes.get("role", "").lower() in _FURNITURE_ROLES

@@ -25,7 +25,7 @@ _SCHEMAS = {
     "pages": "page_id:int64 url:string html:string",
 }
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "É é 和\N{HERB} \x00", "a\n\nA\r\n"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "É\u00a0é 和\N{HERB} \x00", "a\n\nA\r\n"]
 
 
 def prose(words: int, seed: int, vocabulary: int = 5_000) -> str:

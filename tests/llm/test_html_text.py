@@ -37,6 +37,8 @@ LAYOUTS = {
         <div id="comments">{LONG_COMMENT}</div><div class="sidebar">{LONG_COMMENT}</div></div>""",
     "nameless": f"""<div>{LINKS}</div><div>{NOTICE}</div><div><div>{STORY}</div><div>{LINKS}</div>
         <div>{COMMENTS}</div></div><div>{NOTICE}</div>""",
+    "long nameless comments": f"""<div class="k1"><div class="k2">{STORY}</div><div class="k3">
+        <h3>2 answers</h3>{f'<div class="k4"><b>reader</b>{LONG_COMMENT}</div>' * 2}</div></div>""",
     "table": f"""<table><tr><td colspan=2>{NOTICE}<tr><td>{LINKS}<td>{STORY}<tr><td>{NOTICE}
         </table>""",
     "line breaks": f"<div>{LINKS}</div><div>{'<br><br>'.join(BLOCKS)}</div><div>{NOTICE}</div>",
@@ -80,6 +82,13 @@ def test_the_threshold_is_the_lowest_density_between_core_and_body():
     assert page.core.tag == "main" and page.threshold == page.density[0] > page.density[1]
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_single_paragraph_is_not_outweighed_by_the_notices_around_it(tag):
+    notices = f"<div>{NOTICE}</div>" * 2
+    page = f"{notices}<{tag}>{TITLE}{PARAGRAPHS[2]}</{tag}>{notices}"
+    assert main_text(page) == f"{BLOCKS[0]}\n{BLOCKS[3]}"
+
+
 def test_a_page_without_an_article_has_no_text():
     assert main_text(f"<nav>{LINKS}</nav><div>{LINKS}</div><footer>{NOTICE}</footer>") == ""
 
@@ -95,7 +104,7 @@ def test_odd_pages_repeated_rows_and_clashing_columns(documents):
     records = [(1, None), (2, ""), (3, "&#" + "9" * 5_000 + ";"), (4, long_page), (4, long_page)]
     pages = documents(records, "nodes").selectExpr("*", "text AS html")
     found = [text for _, text in rows(extract_main_text(pages), "doc_id", "text")]
-    assert found == ["", "", "�", *["\n".join([BLOCKS[1]] * 5_000)] * 2]
+    assert found == ["", "", "\ufffd", *["\n".join([BLOCKS[1]] * 5_000)] * 2]
     assert extract_main_text(pages.limit(0)).isEmpty()
 
 

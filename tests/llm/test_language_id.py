@@ -55,7 +55,7 @@ def test_one_foreign_word_does_not_pay_for_a_switch(documents, model):
 
 
 def test_odd_texts_repeated_rows_and_clashing_columns(documents, model):
-    letterless = [None, "", "12 !? \N{HERB}", "́́"]
+    letterless = [None, "", "12 !? \N{HERB}", "\u0301\u0301"]
     texts = [*letterless, "ελληνικά", f"{ENGLISH} " * 200 + f"{GERMAN} " * 3_000]
     docs = documents([*enumerate(texts), (None, RUSSIAN), (None, RUSSIAN)], "score", "lang")
     found = rows(identify_languages(docs, model), "doc_id", "lang_pred", "score", "lang")

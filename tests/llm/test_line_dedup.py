@@ -41,7 +41,7 @@ def assert_as_direct(docs, records, min_documents=10, keep_first=False):
 
 def test_the_tenth_document_makes_a_line_common(documents):
     records = [(n, f"Ten\n\nnine\nnine\nÉ\nown {n}\n") for n in range(10, 19)]
-    records += [records[0], (None, " \tTEN\r"), (20, "é\nten "), *enumerate(ODD_TEXTS)]
+    records += [records[0], (None, " \tTEN\r"), (20, "é\nten\u00a0"), *enumerate(ODD_TEXTS)]
     records += [(21, "".join(f"line {n}\nten\n" for n in range(30_000)))]
     extras = ["line", "position", "doc_key", "keep_bitmap", "n_lines", "docs"]
     assert_as_direct(documents(records, *extras), records)

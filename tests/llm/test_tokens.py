@@ -16,7 +16,7 @@ from aislestats.llm.tokens import DocumentEncoder, token_pieces
 from tests.llm.corpus import ODD_TEXTS, prose, token_ids
 from tests.support import rows
 
-PARTS = [*" \n\t\r\x1c\x85\xa0 　᠎.,'é和—1", " ", "a", "The", "'s", "<|endoftext|>"]
+PARTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000\u180e.,'é和—1", " ", "a", "The", "'s", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(PARTS) | st.characters(codec="utf-8"), max_size=20).map("".join)
 
 
