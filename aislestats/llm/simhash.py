@@ -126,7 +126,8 @@ def spanning_links(
     sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
     sized = salted_join(entries, materialize(sizes.where("parts > 1")), ["bucket"], "left")
 
-    # Any two parts of a bucket meet in one tile.
+    # Any two parts of a bucket meet in one tile. With its rows fully sorted, a task that is run
+    # again reports the same forest.
     parts = F.coalesce("parts", F.lit(1))
     own, other = F.pmod(F.xxhash64("fingerprint"), parts), F.col("other")
     tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
@@ -134,7 +135,7 @@ def spanning_links(
         sized.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
         .select(tile.alias("tile"), "fingerprint")
         .repartition("tile")
-        .sortWithinPartitions("tile")
+        .sortWithinPartitions("tile", "fingerprint")
         .mapInArrow(partial(_verify_tiles, max_distance=max_distance), "a bigint, b bigint")
     )
 
