@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import UnionType
 
@@ -21,9 +21,9 @@ _PARSERS = {date: date.fromisoformat, Period: Period.parse}
 _PLACEHOLDERS = {date: "YYYY-MM-DD", Period: "FIRST..LAST"}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, and return the exit status: 0 if it succeeded and 1 if it failed."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
+    """Run one of ``jobs``, and return the exit status: 0 if it succeeded and 1 if it failed."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, data_dir = options.pop("job"), options.pop("data_dir")
     save_as, shown = options.pop("save_as"), options.pop("show")
     settings = dict(options.pop("conf"))
@@ -33,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        result = JOBS[name](build_session(settings), data_dir, **options)
+        result = jobs[name](build_session(settings), data_dir, **options)
         if save_as:
             result.write.parquet(save_as)
         else:
@@ -44,11 +44,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """The parser for all jobs. Its help texts are the jobs' docstrings."""
     parser = argparse.ArgumentParser(prog="aislestats")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)

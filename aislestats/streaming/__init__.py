@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
-No job drops a row for being late, so none uses a watermark. Where the state is no larger than the
-result, it lives in Spark's state store. Where it would grow with the events, as exact distinct
-counts do, it lives in a table partitioned by time, of which a batch reads only what it touches.
+No job drops a row for being late, so none uses a watermark. State that grows only with the calendar
+lives in Spark's state store. State that would grow with the events lives in a table partitioned by
+time, from which a batch sifts out the rows of its own keys before anything is shuffled.
 
 Each job takes in what has arrived and stops, and the next run with the same ``output_dir`` goes on
 from there. With a ``Pace`` that has ``poll_seconds``, it keeps running instead.
