@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from aislestats.llm.frames import bind, or_empty, spaced_words
 
+# Any long text repeats most of its words, so repeats are counted within stretches of this length.
+STRETCH_WORDS = 100
+
 
 def text_statistics(text: Column | str) -> Column:
     """A struct of doubles. A share or mean of nothing is 0, so a null or empty text has only 0s."""
@@ -28,6 +31,11 @@ def _statistics(text: Column, words: Column, lines: Column) -> Column:
     triples = F.transform(
         words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))
     )
+    distinct_in_stretches = F.aggregate(
+        F.sequence(F.lit(1), F.size(words) + 1, F.lit(STRETCH_WORDS)),
+        F.lit(0),
+        lambda so_far, at: so_far + F.size(F.array_distinct(F.slice(words, at, STRETCH_WORDS))),
+    )
     short_words = F.filter(words, lambda word: F.length(word) <= 3)
     finished_lines = F.filter(lines, lambda line: F.right(F.rtrim(line), F.lit(1)).isin(*'.!?"'))
     statistics = {
@@ -35,7 +43,7 @@ def _statistics(text: Column, words: Column, lines: Column) -> Column:
         "chars_per_word": ratio(F.length(text), F.size(words)),
         "words_per_line": ratio(F.size(words), F.size(lines)),
         "short_word_share": ratio(F.size(short_words), F.size(words)),
-        "repeated_word_share": repeated_share(words),
+        "repeated_word_share": ratio(F.size(words) - distinct_in_stretches, F.size(words)),
         "repeated_triple_share": bind(triples, repeated_share),
         "repeated_line_share": repeated_share(lines),
         "finished_line_share": ratio(F.size(finished_lines), F.size(lines)),

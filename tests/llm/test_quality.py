@@ -37,6 +37,12 @@ def test_statistics_of_a_small_text_and_of_none(documents):
     assert set(empty.values()) == {0}
 
 
+def test_a_long_text_does_not_look_more_repetitive_than_a_short_one(documents):
+    docs = documents((words, prose(words, 1, vocabulary=300)) for words in (1_000, 50_000))
+    (short,), (long,) = docs.select(text_statistics("text")["repeated_word_share"]).collect()
+    assert long == pytest.approx(short, abs=0.03)
+
+
 def test_rules_are_compiled_into_their_logistic_sum(documents):
     rule = (Condition("words", True, 2), Condition("digit_share", False, 0))
     model = RuleModel(-1.0, {rule: 3.0, (Condition("words", False, 0),): -2.0})
