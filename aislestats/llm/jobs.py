@@ -1,6 +1,7 @@
-"""Each operator applied to its whole table, with texts and ids reduced to digests.
+"""Each operator applied to its whole table.
 
-The results are small enough to keep with every run, and to compare between runs.
+Cleaned texts and token ids are reduced to digests, so that the results are small enough to keep
+with every run and to compare between runs.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aislestats.llm.corpus import is_held_out, read_corpus_table
 from aislestats.llm.decontamination import find_leaks
+from aislestats.llm.fingerprints import with_fingerprints
 from aislestats.llm.html_text import extract_main_text
 from aislestats.llm.language_id import identify_languages, train_language_model
 from aislestats.llm.line_dedup import apply_bitmaps, keep_bitmaps
@@ -23,6 +25,11 @@ from aislestats.storage import files
 from aislestats.storage.workspace import output_folder
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winnowed hashes of every document, with their positions."""
+    return with_fingerprints(_texts(spark, data_dir)).drop("text")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model of the documents that are not held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -98,3 +105,20 @@ def token_export(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        document_fingerprints,
+        document_languages,
+        page_texts,
+        repeated_passages,
+        document_quality,
+        benchmark_leaks,
+        packed_sequences,
+        common_lines,
+        near_duplicates,
+        token_export,
+    )
+}

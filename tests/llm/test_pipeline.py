@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
-from aislestats.llm import jobs
+from aislestats.cli import main
 from aislestats.llm.corpus import read_corpus_table
+from aislestats.llm.jobs import JOBS
 from aislestats.session import run_side_by_side
 from aislestats.storage.workspace import materialize
 from tests.llm.corpus import prose, token_ids, write_corpus
@@ -60,16 +61,10 @@ def test_every_stage_takes_a_row_of_nulls(spark, tmp_path):
 
 def test_empty_tables_give_no_rows(spark, tmp_path):
     data_dir = write_corpus(tmp_path)
-    every_job = [
-        corpus_pipeline.run,
-        jobs.benchmark_leaks,
-        jobs.common_lines,
-        jobs.document_languages,
-        jobs.document_quality,
-        jobs.near_duplicates,
-        jobs.packed_sequences,
-        jobs.page_texts,
-        jobs.repeated_passages,
-        jobs.token_export,
-    ]
+    every_job = [corpus_pipeline.run, *JOBS.values()]
     assert not any(run_side_by_side(spark, lambda job: rows(job(spark, data_dir)), every_job))
+
+
+def test_a_job_runs_from_the_command_line(spark, planted_dir, tmp_path):
+    assert main(["common_lines", planted_dir, "--save-as", str(tmp_path / "lines")], JOBS) == 0
+    assert spark.read.parquet(str(tmp_path / "lines")).where("n_dropped = 1").count() == 12
