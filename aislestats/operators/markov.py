@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 # The solver travels with its job, so that executors need not have this library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LinearMap = Callable[[np.ndarray], np.ndarray]
+
 STATES_PER_TASK = 250
 
 _TOLERANCE = 1e-14
+_ROUNDING_NOISE = 1e-13
 _KEPT_DIRECTIONS = 100
 
 
@@ -61,32 +64,63 @@ def _solve_states(steps: pd.DataFrame, chosen: slice) -> pd.DataFrame:
     left, entered = sources[moves], targets[moves]
     weights = counts[moves] * scale[left] * scale[entered]
 
+    guess = _along_likeliest_moves(left, entered, weights, len(states))
+
     def times_matrix(row: np.ndarray) -> np.ndarray:
         return row - np.bincount(entered, row[left] * weights, len(states))
 
     def lost_without(state: int) -> float:
-        row = scale * _solve(times_matrix, np.eye(1, len(states), state)[0])
+        row = scale * _solve(times_matrix, guess, np.eye(1, len(states), state)[0])
         return row @ conversions / row[state]
 
     lost = [lost_without(state) for state in range(len(states))[chosen]]
     return pd.DataFrame({"state": states, "visits": visits.astype(int)})[chosen].assign(lost=lost)
 
 
-def _solve(times_matrix: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
+def _along_likeliest_moves(
+    left: np.ndarray, entered: np.ndarray, weights: np.ndarray, size: int
+) -> LinearMap:
+    """The inverse if each state had only its likeliest move, which crosses long corridors at once.
+
+    Such moves can be followed twice as far by applying them to themselves.
+    """
+    heaviest_first = np.argsort(-weights, kind="stable")
+    likeliest = heaviest_first[np.unique(left[heaviest_first], return_index=True)[1]]
+    reached, weight, leaps = np.arange(size), np.zeros(size), []
+    reached[left[likeliest]], weight[left[likeliest]] = entered[likeliest], weights[likeliest]
+    while weight.max(initial=0) > _TOLERANCE:
+        leaps.append((reached, weight))
+        reached, weight = reached[reached], weight * weight[reached]
+
+    def follow(row: np.ndarray) -> np.ndarray:
+        for ends, shares in leaps:
+            row = row + np.bincount(ends, row * shares, size)
+        return row
+
+    return follow
+
+
+def _solve(times_matrix: LinearMap, guess: LinearMap, wanted: np.ndarray) -> np.ndarray:
     """Generalised conjugate residuals (Eisenstat, Elman and Schultz, 1983).
 
-    No state is left or entered more often than it is visited, so the matrix is positive definite
-    and the method converges even though it forgets its directions from time to time.
+    Directions are in turn the ``guess`` for the residual and the residual itself. No state is left
+    or entered more often than it is visited, so the matrix is positive definite. The latter
+    therefore always make progress, even though directions are forgotten from time to time.
     """
     solution, residual, known = np.zeros_like(wanted), wanted, []
     while np.linalg.norm(residual) > _TOLERANCE:
-        direction, image = residual, times_matrix(residual)
+        direction = residual if len(known) % 2 else guess(residual)
+        image = times_matrix(direction)
+        full_length = np.linalg.norm(image)
         for old_direction, old_image in known:
             overlap = image @ old_image
             direction, image = direction - overlap * old_direction, image - overlap * old_image
         length = np.linalg.norm(image)
+        if len(known) == _KEPT_DIRECTIONS or length < _ROUNDING_NOISE * full_length:
+            known = []
+            continue
         direction, image = direction / length, image / length
         step = residual @ image
         solution, residual = solution + step * direction, residual - step * image
-        known = [*known, (direction, image)] if len(known) < _KEPT_DIRECTIONS else []
+        known.append((direction, image))
     return solution

@@ -187,3 +187,9 @@ def test_thousands_of_channels_around_one_hub(run):
     expected = [(f"Campaign {number}", 1, 1 / 2_000, 0.125) for number in range(2_000)]
     found = run(markov_channel_attribution, events).collect()
     assert_same_rows(found, [*expected, ("Direct", 2_000, 1.0, 250.0)])
+
+
+def test_every_channel_on_a_single_long_path_is_indispensable(run):
+    events = [shop.event("session_start", channel=f"Campaign {number}") for number in range(2_001)]
+    found = run(markov_channel_attribution, [*events, shop.purchase()]).drop("channel").collect()
+    assert_same_rows(found, [(1, 1.0, 1 / 2_001)] * 2_001)
