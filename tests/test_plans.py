@@ -82,7 +82,7 @@ def test_the_weekly_report_is_one_narrow_scan_without_a_join(spark, odd_dir, pla
     plan = plan_of(weekly_category_report(item_facts(events)))
     assert fields_read(plan) == {
         *["event_date", "event_name", "user_pseudo_id", "key", "int_value", "transaction_id"],
-        *["item_name", "item_category", "quantity", "item_revenue"],
+        *["item_name", "item_category", "quantity", "item_revenue", "table_suffix"],
     }
     (pushed,) = re.findall("PushedFilters: (.*)", plan)
     assert "In(event_name" in pushed and "LessThanOrEqual(event_date,20260131)" in pushed
