@@ -25,7 +25,9 @@ from aislestats.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, Node, parse_p
 
 # The density formula tells long from short text only if the page has some links.
 _MIN_PAGE_LINK_SHARE = 0.1
-# The share of the core's density sum that a neighbour with other markup needs to be part of it.
+# The share of the core's density sum that a neighbour needs to join it: with the same markup as the
+# part that holds the core, and with other markup.
+_TWIN_SHARE = 0.15
 _RIVAL_SHARE = 0.5
 # How much more a sum counts in an article or main element, and in the container of the title.
 _DECLARED_WEIGHT = 5
@@ -82,6 +84,7 @@ class DensityTree:
         self._chars = self._totals(own_chars, ignored)
         self._link_chars = self._totals((n * link for n, link in zip(own_chars, in_link)), ignored)
         self._links = self._totals((node.tag == "a" for node in nodes), ignored)
+        self._titles = self._totals((node.tag == "h1" for node in nodes), ignored)
         tags = self._totals((bool(node.tag) for node in nodes), ignored)
 
         link_share = max(self._link_chars[0] / max(self._chars[0], 1), _MIN_PAGE_LINK_SHARE)
@@ -126,14 +129,16 @@ class DensityTree:
     def _continues(self, node: Node, other: Node) -> bool:
         """Whether ``other`` belongs to the article that its sibling ``node`` holds."""
         if other.tag in HEADINGS:
-            return other.number < node.number and not self._link_chars[other.number]
-        if other.tag == node.tag and other.classes == node.classes:
-            if node.classes or node.tag == "section":
-                return True
+            is_plain = not self._link_chars[other.number]
+            return is_plain and other.number < node.number and not self._titles[node.number]
+        is_twin = (other.tag, other.classes) == (node.tag, node.classes)
+        if is_twin and node is self.core and (node.classes or node.tag == "section"):
+            return True
+        share = _TWIN_SHARE if is_twin and node.classes else _RIVAL_SHARE
         best_sum = max(self.density_sum[other.number : other.last + 1])
         return (
             self.density[other.number] >= self.threshold
-            and best_sum >= _RIVAL_SHARE * self.density_sum[self.core.number]
+            and best_sum >= share * self.density_sum[self.core.number]
         )
 
     def _is_link_list(self, node: Node) -> bool:

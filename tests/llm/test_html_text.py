@@ -39,6 +39,8 @@ LAYOUTS = {
         <div>{COMMENTS}</div></div><div>{NOTICE}</div>""",
     "long nameless comments": f"""<div class="k1"><div class="k2">{STORY}</div><div class="k3">
         <h3>2 answers</h3>{f'<div class="k4"><b>reader</b>{LONG_COMMENT}</div>' * 2}</div></div>""",
+    "grid": f"""<h2>Site</h2><div class="row"><div class="col">{STORY}</div></div>
+        <div class="row"><div class="col"><p>{prose(10, 21)}</p></div></div>""",
     "table": f"""<table><tr><td colspan=2>{NOTICE}<tr><td>{LINKS}<td>{STORY}<tr><td>{NOTICE}
         </table>""",
     "line breaks": f"<div>{LINKS}</div><div>{'<br><br>'.join(BLOCKS)}</div><div>{NOTICE}</div>",
