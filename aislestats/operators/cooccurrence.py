@@ -13,6 +13,8 @@ session would swamp the job. Three measures avoid that without changing the resu
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from aislestats.operators.ordering import with_position
 from aislestats.operators.overlaps import count_overlaps
 from aislestats.operators.ranking import top_per_group
 from aislestats.operators.skew import HotKeys, salted_join
-from aislestats.storage.workspace import materialize
+from aislestats.storage.workspace import materialize, materialize_scoped
 
 # A group of more items than this is crowded. It decides how pairs are counted, never which.
 CROWD_SIZE = 32
@@ -49,6 +51,11 @@ def top_partners(memberships: DataFrame, count: int, crowd_size: int = CROWD_SIZ
 
 def _partners(memberships: DataFrame, needed: int | None, crowd_size: int) -> DataFrame:
     """Each item's ``needed`` best partners or, without that number, every pair once."""
+    count_pairs = partial(_count_pairs, memberships, needed, crowd_size)
+    return materialize_scoped(memberships.sparkSession, count_pairs)
+
+
+def _count_pairs(memberships: DataFrame, needed: int | None, crowd_size: int) -> DataFrame:
     members = materialize(memberships.select("group", "item").distinct())
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
     groups = materialize(sizes.withColumn("group_id", F.monotonically_increasing_id()))
