@@ -51,11 +51,13 @@ def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
 def attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Give each document the column ``name`` of its row in ``findings``, or null without one.
 
-    Rows are matched by ``doc_id``, null included, and by ``doc_key`` if the findings have one.
+    Rows are matched by ``doc_id``. Findings with a ``doc_key`` must match that too, and may then
+    have a null id.
     """
-    same = F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id"))
+    same = F.col("docs.doc_id") == F.col("found.doc_id")
     if "doc_key" in findings.columns:
-        same &= document_key("docs.doc_id", "docs.text") == F.col("found.doc_key")
+        same_text = document_key("docs.doc_id", "docs.text") == F.col("found.doc_key")
+        same = F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id")) & same_text
     joined = docs.drop(name).alias("docs").join(findings.alias("found"), same, "left")
     return joined.select("docs.*", f"found.{name}")
 

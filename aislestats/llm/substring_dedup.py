@@ -46,11 +46,12 @@ from aislestats.storage.workspace import materialize
 
 WINDOW_WORDS = 13
 SHARD_BYTES = 2 << 20
-HOT_ANCHOR_DOCUMENTS = 20_000
+HOT_ANCHOR_DOCUMENTS = 5_000
 
 _ANCHOR_MASK = np.uint64((1 << 48) - 1)
 _WINDOWS_PER_PASSAGE = 16
 _UNSALTED_COPIES = 4
+_SAMPLED_HOLDERS = 50
 
 _PASSAGES = "route bigint, doc_id bigint, doc_key bigint, start bigint, passage binary"
 _REPEATS = "doc_id bigint, doc_key bigint, start bigint, end bigint"
@@ -92,7 +93,10 @@ def remove_repeats(
 
 
 def _shared_anchors(texts: DataFrame, window: int, hot_documents: int) -> DataFrame:
-    """Per document, its ``anchors`` that others have too, and which of them are ``hot``."""
+    """Per document, its ``anchors`` that others have too, and which of them are ``hot``.
+
+    Hot anchors are estimated from a sample. They decide only where windows meet, not whether.
+    """
     rows = texts.mapInArrow(
         partial(_list_anchors, window=window), "anchor bigint, doc_id bigint, salt bigint"
     )
@@ -101,7 +105,9 @@ def _shared_anchors(texts: DataFrame, window: int, hot_documents: int) -> DataFr
         .where("holders > 1 OR salt > 0")
         .select("anchor", "doc_id")
     )
-    hot = shared.groupBy("anchor").agg((F.count("*") > hot_documents).alias("hot")).where("hot")
+    fraction = min(1.0, _SAMPLED_HOLDERS / hot_documents)
+    is_hot = (F.count("*") > fraction * hot_documents).alias("hot")
+    hot = shared.sample(fraction, seed=0).groupBy("anchor").agg(is_hot).where("hot")
     marked = salted_join(shared, materialize(hot), ["anchor"], "left").fillna({"hot": False})
     return marked.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "hot")).alias("anchors"))
 
@@ -116,7 +122,7 @@ class _Windows:
         self.row = owners_of(bounds_of(counts))
         self.first = ranges(self.words.bounds[:-1], counts)
 
-        anchor_words = (window + 1) // 2
+        anchor_words = max(window // 2, 1)
         least = self.run_hashes(anchor_words)
         for _ in range(window - anchor_words):
             least = np.minimum(least[:-1], least[1:])
