@@ -109,6 +109,6 @@ def test_a_session_belongs_to_the_category_it_landed_on(run):
         *[returning, purchase(at(9), session=3)],
     ]
     assert rows(run(landing_category_conversion, events)) == [
-        ("SLEEP", "(not set)", "new", 2, 1, 0, 0.0),
         ("SLEEP", "(not set)", "returning", 1, 0, 1, 1.0),
+        ("SLEEP", "(not set)", "unknown", 2, 1, 0, 0.0),
     ]
