@@ -99,11 +99,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, that with the smallest id, with all its columns unchanged."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where("is_first").select(F.struct("doc_id", "doc_key").alias("document"))
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    document = F.struct(doc_id, document_key().alias("doc_key"))
-    rows = docs.select(document.alias("document"), F.struct("*").alias("row"))
-    return rows.join(firsts, "document", "left_semi").dropDuplicates(["document"]).select("row.*")
+    firsts = groups.where("is_first").selectExpr("concat_ws('/', doc_id, doc_key) AS document")
+    document = F.concat_ws("/", F.col("doc_id").cast("bigint"), document_key()).alias("document")
+    rows = docs.select(document, F.struct("*").alias("row")).dropDuplicates(["document"])
+    return rows.join(firsts.distinct(), "document").select("row.*")
 
 
 def spanning_links(
