@@ -53,7 +53,7 @@ _WINDOWS_PER_PASSAGE = 16
 _UNSALTED_COPIES = 4
 _SAMPLED_HOLDERS = 50
 
-_PASSAGES = "route bigint, doc_id bigint, doc_key bigint, start bigint, passage binary"
+_PASSAGES = "route bigint, doc_id bigint, doc_key bigint, passage binary, starts array<int>"
 _REPEATS = "doc_id bigint, doc_key bigint, start bigint, end bigint"
 _OUTCOME = "n_words bigint, repeats array<struct<start:bigint,end:bigint>>, kept_text string"
 
@@ -175,10 +175,18 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
             "route": route[heads],
             "doc_id": docs["doc_id"].take(row),
             "doc_key": docs["doc_key"].take(row),
-            "start": first - words.bounds[row],
             "passage": pa.array([content[start:end] for start, end in limits], pa.binary()),
         }
-        yield from _salt_copies(pa.record_batch(passages))
+        yield from _salt_copies(_fold(pa.record_batch(passages), row, first - words.bounds[row]))
+
+
+def _fold(passages: pa.RecordBatch, documents: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+    """Each passage once per document, with all the words there at which it ``starts``."""
+    kinds = passages["passage"].dictionary_encode().indices.to_numpy()
+    order = np.lexsort((kinds, documents))
+    heads = np.flatnonzero(run_heads(kinds[order], documents[order]))
+    listed = lists(starts[order].astype(np.int32), np.append(heads, len(order)))
+    return passages.take(order[heads]).append_column("starts", listed)
 
 
 def _salt_copies(passages: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -204,10 +212,12 @@ def _find_repeats(
         lengths = index.matching_statistics(words.ids, words.bounds, doc_ids)
         maximal = np.flatnonzero((lengths >= window) & (np.diff(lengths, prepend=0) >= 0))
         row = np.searchsorted(words.bounds, maximal, "right") - 1
-        start = shard["start"].to_numpy()[row] + maximal - words.bounds[row]
-        repeats = shard.select(["doc_id", "doc_key"]).take(row)
+        starts = shard["starts"].take(row)
+        match = starts.value_parent_indices().to_numpy()
+        start = starts.flatten().to_numpy() + (maximal - words.bounds[row])[match]
+        repeats = shard.select(["doc_id", "doc_key"]).take(row[match])
         repeats = repeats.append_column("start", pa.array(start))
-        yield repeats.append_column("end", pa.array(start + lengths[maximal]))
+        yield repeats.append_column("end", pa.array(start + lengths[maximal[match]]))
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
