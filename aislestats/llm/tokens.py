@@ -86,6 +86,8 @@ class DocumentEncoder:
                     "ids": binary_values(ids, cuts).cast(pa.binary()),
                 }
                 yield pa.record_batch(pieces)
+                # Arrow would otherwise hold on to the space of the word memory's earlier copies.
+                pa.default_memory_pool().release_unused()
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._tokenizer is None:
