@@ -6,6 +6,7 @@ from datetime import date
 
 from aislestats.periods import Period
 from aislestats.plans.dashboard import categories, comparisons
+from aislestats.plans.reports.categories import subcategory_leaders
 from tests import shop
 from tests.shop import event, item, purchase, view
 from tests.support import rows
@@ -84,3 +85,12 @@ def test_channel_ratios_are_null_without_a_divisor(run):
         ("Email", 3, 0, 0.0, 0, 0, 0.0, 0.0, None, 0.75),
         ("Unassigned", 1, 1, 12.0, 0, 0, 0.0, 1.0, 12.0, 0.25),
     ]
+
+
+def test_leaders_with_equal_revenue_are_ranked_by_their_first_week(run):
+    entries = [item(subcategory=name, revenue=paid) for name, paid in zip("ABC", (4.0, 4.0, 2.0))]
+    events = [purchase(NOW, *entries), view("2026-08-31 10:00", item(subcategory="B"))]
+    assert rows(run(subcategory_leaders, events, kept=2)) == [
+        (1, "B", date(2026, 8, 31), 4.0, 0.4),
+        (2, "A", date(2026, 9, 7), 4.0, 0.4),
+    ]
