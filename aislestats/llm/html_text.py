@@ -26,9 +26,10 @@ from aislestats.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, Node, parse_p
 # The density formula tells long from short text only if the page has some links.
 _MIN_PAGE_LINK_SHARE = 0.1
 # The share of the core's density sum that a neighbour needs to join it: with the same markup as the
-# part that holds the core, and with other markup.
+# part that holds the core, with other markup, and with the links or byline of a sidebar or comment.
 _TWIN_SHARE = 0.15
 _RIVAL_SHARE = 0.5
+_CLUTTERED_SHARE = 2
 # How much more a sum counts in an article or main element, and in the container of the title.
 _DECLARED_WEIGHT = 5
 _TITLED_WEIGHT = 3
@@ -127,28 +128,47 @@ class DensityTree:
         yield "".join(pieces)
 
     def _continues(self, node: Node, other: Node) -> bool:
-        """Whether ``other`` belongs to the article that its sibling ``node`` holds."""
+        """Whether ``other`` belongs to the article that its sibling ``node`` holds.
+
+        A title shows that the article was found and where it starts, so less is then let in.
+        """
+        has_title, comes_before = self._titles[node.number] > 0, other.number < node.number
         if other.tag in HEADINGS:
-            is_plain = not self._link_chars[other.number]
-            return is_plain and other.number < node.number and not self._titles[node.number]
+            return comes_before and not has_title and not self._link_chars[other.number]
+        if has_title and comes_before and not self._titles[other.number]:
+            return False
         is_twin = (other.tag, other.classes) == (node.tag, node.classes)
         if is_twin and node is self.core and (node.classes or node.tag == "section"):
             return True
-        share = _TWIN_SHARE if is_twin and node.classes else _RIVAL_SHARE
+        if is_twin and node.classes:
+            share = _TWIN_SHARE
+        else:
+            share = _CLUTTERED_SHARE if has_title and self._is_cluttered(other) else _RIVAL_SHARE
         best_sum = max(self.density_sum[other.number : other.last + 1])
         return (
             self.density[other.number] >= self.threshold
             and best_sum >= share * self.density_sum[self.core.number]
         )
 
+    def _is_cluttered(self, part: Node) -> bool:
+        """Whether a part holds a list of links, a byline or the linked heading of a teaser."""
+        return any(
+            self._is_link_list(node)
+            or self._byline(node, self._chars)
+            or (node.tag in HEADINGS and self._is_mostly_links(node))
+            for node in self._nodes[part.number : part.last + 1]
+        )
+
     def _is_link_list(self, node: Node) -> bool:
-        number = node.number
         return (
             node.tag in _LINK_HOLDERS
-            and 2 * self._link_chars[number] > self._chars[number]
-            and self.density[number] <= self.threshold
+            and self._is_mostly_links(node)
+            and self.density[node.number] <= self.threshold
         )
 
+    def _is_mostly_links(self, node: Node) -> bool:
+        return 2 * self._link_chars[node.number] > self._chars[node.number]
+
     def _furniture(self, own_chars: list[int], in_link: list[bool]) -> list[bool]:
         """Whether each node is hidden, marked as furniture or a post, or lies in one that is.
 
@@ -180,23 +200,27 @@ class DensityTree:
         """
         shapes = defaultdict(list)
         for box in self._nodes:
-            if box.tag not in _BOXES or titles[box.number]:
-                continue
-            parts = [self._nodes[child] for child in box.children if chars[child]]
-            if (
-                any(part.tag in BLOCKS for part in parts[1:])
-                and chars[parts[0].number] <= _BYLINE_CHARS
-                and parts[0].tag not in HEADINGS
-                and (parts[0].tag, parts[0].classes) not in (("p", ""), ("", ""))
-                and (parts[0].tag, parts[0].classes) != (parts[1].tag, parts[1].classes)
-            ):
-                shape = (box.parent, box.tag, box.classes, parts[0].tag, parts[1].tag)
-                shapes[shape].append(box.number)
+            if not titles[box.number] and (opening := self._byline(box, chars)):
+                shapes[box.parent, box.tag, box.classes, opening].append(box.number)
         for (parent, *_), alike in shapes.items():
             if parent and len(alike) > 1:
                 is_all = sum(chars[box] for box in alike) + _BYLINE_CHARS >= chars[parent]
                 yield from [parent] if is_all and not titles[parent] else alike
 
+    def _byline(self, box: Node, chars: list[int]) -> tuple[str, str] | None:
+        """The first two tags of a box that opens with a short lead and goes on with a block."""
+        if box.tag not in _BOXES:
+            return None
+        parts = [self._nodes[child] for child in box.children if chars[child]]
+        has_byline = (
+            any(part.tag in BLOCKS for part in parts[1:])
+            and chars[parts[0].number] <= _BYLINE_CHARS
+            and parts[0].tag not in HEADINGS
+            and (parts[0].tag, parts[0].classes) not in (("p", ""), ("", ""))
+            and (parts[0].tag, parts[0].classes) != (parts[1].tag, parts[1].classes)
+        )
+        return (parts[0].tag, parts[1].tag) if has_byline else None
+
     def _totals(self, own: Iterable[int], ignored: list[bool]) -> list[int]:
         """Sums over each node's subtree, without the ignored nodes."""
         totals = [0 if is_ignored else value for value, is_ignored in zip(own, ignored)]

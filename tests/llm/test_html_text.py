@@ -22,6 +22,7 @@ PARAGRAPHS = [f"<p>{block}</p>" for block in BLOCKS[1:]]
 STORY = TITLE + "".join(PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(3, n)}</a>' for n in range(10, 18)) + "</ul>"
 NOTICE = prose(25, 20)
+ASIDE = f"<p>{prose(55, 22)}</p>"
 COMMENTS = "".join(
     f'<div><a href="/reader">reader</a><p>{prose(words, words)}</p></div>' for words in (20, 30, 25)
 )
@@ -91,6 +92,26 @@ def test_a_single_paragraph_is_not_outweighed_by_the_notices_around_it(tag):
     assert main_text(page) == f"{BLOCKS[0]}\n{BLOCKS[3]}"
 
 
+@pytest.mark.parametrize(
+    ("before", "after"),
+    [
+        (ASIDE, ""),
+        ("", ASIDE + LINKS),
+        ("", f'<h4><a href="/next">Next story</a></h4>{ASIDE}'),
+        ("", f"<b>reader</b>{ASIDE}"),
+    ],
+    ids=["notice", "sidebar", "teaser", "lone comment"],
+)
+def test_a_short_article_takes_in_no_unmarked_neighbour(before, after):
+    page = f"<div>{before}</div><div>{TITLE}{PARAGRAPHS[0]}</div><div>{after}</div>{LINKS * 3}"
+    assert main_text(page).split("\n") == BLOCKS[:2]
+
+
+def test_sections_that_each_have_a_title_stay_together():
+    sections = [f"{TITLE}{PARAGRAPHS[0]}", f"<h1>{BLOCKS[2]}</h1>{''.join(PARAGRAPHS[2:])}"]
+    assert main_text("".join(f"<section>{s}</section>" for s in sections)).split("\n") == BLOCKS
+
+
 def test_a_page_without_an_article_has_no_text():
     assert main_text(f"<nav>{LINKS}</nav><div>{LINKS}</div><footer>{NOTICE}</footer>") == ""
 
