@@ -4,16 +4,17 @@ Cut into ``b`` blocks, two fingerprints that differ in at most ``d`` bits agree
 them. Fingerprints are therefore brought together once for each choice of that many blocks, and
 those that meet are compared bit by bit. No link can be missed.
 
-Equal fingerprints take part once. A crowded bucket is cut into tiles that go to different tasks,
-and a task reports only a spanning forest of its links, so a large group of near copies never turns
-into all of its pairs.
+Equal fingerprints take part once. A crowded bucket is split by the same principle on the bits that
+vary in it, for as long as that saves comparisons. What is still crowded is cut into tiles that go
+to different tasks, and a task reports only a spanning forest of its links, so a large group of near
+copies never turns into all of its pairs.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from aislestats.llm.batches import (
 )
 from aislestats.llm.frames import document_key, or_empty
 from aislestats.operators.components import connected_components
-from aislestats.operators.skew import salted_join
+from aislestats.operators.skew import HotKeys, salted_join
 from aislestats.storage.workspace import materialize
 
 SHINGLE_WORDS = 4
@@ -122,12 +123,11 @@ def spanning_links(
     masks = block_masks(blocks or blocks_needed(fingerprints.count(), max_distance), max_distance)
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     entries = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
-    sized = salted_join(entries, materialize(sizes.where("parts > 1")), ["bucket"], "left")
+    sized = reduce(DataFrame.unionByName, _final_buckets(entries, max_distance, tile_rows))
 
     # Any two parts of a bucket meet in one tile. With its rows fully sorted, a task that is run
     # again reports the same forest.
-    parts = F.coalesce("parts", F.lit(1))
+    parts = F.coalesce(F.ceil(F.col("size") / tile_rows), F.lit(1))
     own, other = F.pmod(F.xxhash64("fingerprint"), parts), F.col("other")
     tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
     return (
@@ -155,6 +155,48 @@ def block_masks(blocks: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _final_buckets(entries: DataFrame, max_distance: int, tile_rows: int) -> Iterator[DataFrame]:
+    """Level by level, the entries that are split no further, with the ``size`` of a crowded bucket.
+
+    A split copies each entry ``max_distance + 1`` times, so it is tried only where tiles would make
+    more copies. It is kept if it halves the pairs to compare, which also bounds the levels.
+    """
+    size = F.col("size")
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+    while True:
+        buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), varying.alias("bits"))
+        crowds, hot = materialize(buckets.where(size > tile_rows)), HotKeys(entries, ["bucket"])
+        large = crowds.where(size > tile_rows * (max_distance + 1))
+        if large.isEmpty():
+            yield hot.join(entries, crowds.drop("bits"), "left")
+            return
+
+        masks = large.select("bucket", _deal_bits(F.col("bits"), max_distance + 1).alias("masks"))
+        child = F.xxhash64("bucket", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        finer = hot.join(entries, masks).withColumn("mask", F.explode("masks"))
+        finer = materialize(finer.select("bucket", "fingerprint", child.alias("child")))
+        children = finer.groupBy("bucket", "child").count()
+        pairs = children.groupBy("bucket").agg(F.sum(F.pow("count", 2)).alias("pairs"))
+        pays = F.coalesce(2 * F.col("pairs") <= F.pow(size, 2), F.lit(False)).alias("is_split")
+        crowds = materialize(crowds.join(pairs, "bucket", "left").select("bucket", size, pays))
+        yield hot.join(entries, crowds, "left").where("is_split IS NOT TRUE").drop("is_split")
+        split = hot.join(finer, crowds.where("is_split"), "left_semi")
+        entries = split.selectExpr("fingerprint", "child AS bucket")
+
+
+def _deal_bits(bits: Column, hands: int) -> Column:
+    """Masks that share out the set ``bits`` in turn."""
+    places = F.sequence(F.lit(0), F.lit(_BITS - 1))
+    singles = F.transform(places, lambda at: F.call_function("shiftleft", F.expr("1L"), at))
+    held = F.filter(singles, lambda bit: bits.bitwiseAND(bit) != 0)
+
+    def mask(hand: Column) -> Column:
+        dealt = F.filter(held, lambda _, turn: turn % hands == hand)
+        return F.aggregate(dealt, F.expr("0L"), lambda so_far, bit: so_far.bitwiseOR(bit))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(hands - 1)), mask)
+
+
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all shingles, and how many each text has."""
     content, bounds = joined_bytes(texts)

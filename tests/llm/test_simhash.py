@@ -61,6 +61,22 @@ def test_a_crowd_of_near_copies_gives_few_links(spark):
     assert len(links) < 10 * len(values) and set(lowest_reached(values, links).values()) == {3}
 
 
+def test_no_link_is_lost_when_buckets_are_split_again(spark):
+    dice = random.Random(4)
+    values = {(dice.getrandbits(24) << 40) - 2**63 for _ in range(700)} | set(range(40))
+    frame = small_frame(spark, list(zip(values)), "fingerprint bigint")
+    links = rows(spanning_links(frame, tile_rows=5))
+    expected = lowest_reached(values, close_pairs({value: value for value in values}))
+    assert lowest_reached(values, links) == expected and 100 < len(set(expected.values())) < 600
+
+
+def test_a_bucket_with_all_rows_is_not_compared_pair_by_pair(spark):
+    # Twins that differ in one bit. All of them agree in the whole first block.
+    twins = "shiftleft(xxhash64(id DIV 2), 14) + shiftleft(id % 2, 13) AS fingerprint"
+    links = spanning_links(spark.range(400_000).selectExpr(twins))
+    assert links.where("(a ^ b) = shiftleft(1, 13)").distinct().count() == 200_000
+
+
 def test_more_fingerprints_take_more_blocks():
     assert [blocks_needed(10**power, 4) for power in (3, 8, 10, 12)] == [5, 6, 7, 8]
 
