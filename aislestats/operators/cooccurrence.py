@@ -57,7 +57,8 @@ def _partners(memberships: DataFrame, needed: int | None, crowd_size: int) -> Da
 
 def _count_pairs(memberships: DataFrame, needed: int | None, crowd_size: int) -> DataFrame:
     members = materialize(memberships.select("group", "item").distinct())
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    # Groups are numbered from small to large, so an item's largest is that with the highest id.
+    sizes = members.groupBy("group").agg(F.count("*").alias("size")).orderBy("size", "group")
     groups = materialize(sizes.withColumn("group_id", F.monotonically_increasing_id()))
     members = materialize(salted_join(members, groups, ["group"]).drop("group"))
 
@@ -66,7 +67,7 @@ def _count_pairs(memberships: DataFrame, needed: int | None, crowd_size: int) ->
     hashes = [F.bit_xor(F.when(is_crowded, F.xxhash64("group_id", F.lit(seed)))) for seed in (0, 1)]
     items = members.groupBy("item").agg(
         F.count("*").alias("groups"),
-        F.max(F.struct("size", "group_id")).alias("largest"),
+        F.max("group_id").alias("largest"),
         F.when(F.bool_or(is_crowded), F.array(*hashes)).alias("crowds"),
     )
     # Items are numbered in their own order, so pairs are found and ranked without the long names.
@@ -104,7 +105,7 @@ def _ordinary_pairs(ordinary: DataFrame) -> DataFrame:
 
     Where both items have a class, ``member`` and ``other`` are the lower and the higher one.
     """
-    seekers = ordinary.where("struct(size, group_id) < largest")
+    seekers = ordinary.where("group_id < largest")
     ones, others = (
         seekers.selectExpr("group_id", f"struct(largest, id, class) AS {side}")
         for side in ("one", "two")
@@ -117,7 +118,7 @@ def _ordinary_pairs(ordinary: DataFrame) -> DataFrame:
         .selectExpr(
             "one.id",
             "two.id AS other_id",
-            "one.largest.group_id",
+            "one.largest AS group_id",
             "if(one.class + two.class IS NULL, NULL, least(one.class, two.class)) AS member",
             "greatest(one.class, two.class) AS other",
         )
