@@ -70,8 +70,11 @@ def purchase_propensity(
 
     trained, buyers = training.agg(F.count("*"), F.count_if("purchased")).first()
     if 0 < buyers < trained:
-        model = fit_model(training)
-        model.write().overwrite().save(files.join(folder, f"{_NAME}_model"))
+        path = files.join(folder, f"{_NAME}_model")
+        fit_model(training).write().overwrite().save(path)
+        # A freshly fitted model holds the Spark session in its training summary, and a session that
+        # has observed metrics can't be sent to tasks. The stored model has no summary.
+        model = PipelineModel.load(path)
         scored = model.transform(newer).withColumn("score", vector_to_array("probability")[1])
     else:
         rate = (buyers + 0.5) / (trained + 1)

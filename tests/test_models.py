@@ -12,6 +12,8 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from aislestats.periods import Period
 from aislestats.plans.models.forecast import focus_sessions_forecast
@@ -71,6 +73,18 @@ def test_propensity_ignores_everything_from_the_first_cart_on(spark, tmp_path):
     assert all(0 <= score <= 1 for score in scores.values())
 
 
+def test_propensity_scores_after_another_job_has_observed_metrics(spark, run):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    events = [
+        shop.view("2026-01-05 10:00", visitor="browser"),
+        shop.purchase("2026-01-05 10:00", visitor="buyer"),
+        shop.view(visitor="browser", session=2),
+        shop.purchase(visitor="buyer", session=2),
+    ]
+    scores = dict(rows(run(purchase_propensity, events), "user_pseudo_id", "score"))
+    assert 0 < scores["browser"] < 0.5 < scores["buyer"] < 1
+
+
 def test_propensity_without_a_past_purchase_is_a_flat_rate(spark, tmp_path):
     events = [shop.view("2026-01-05 10:00"), shop.purchase(session=2)]
     assert rows(purchase_propensity(spark, shop.write_tables(tmp_path, events))) == [
