@@ -10,7 +10,7 @@ shorter than a name, breaks ties sensibly, and makes "the most popular items" a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislestats.functions.events import VIEW_ITEM
@@ -18,7 +18,7 @@ from aislestats.functions.money import total
 from aislestats.operators.facts import named_item_facts, present
 from aislestats.operators.ordering import Running, with_position, with_running
 from aislestats.operators.ranking import top_per_group
-from aislestats.operators.skew import salted_join
+from aislestats.operators.skew import rows_per_task, salted_join
 from aislestats.plans.models.quality import report_quality
 from aislestats.sources.tables import read_events
 from aislestats.storage.json_files import publish_object
@@ -34,7 +34,12 @@ SHRINKAGE = 10
 # Scores are whole numbers in this unit, so that their sums don't depend on the order of the rows.
 SCORE_UNIT = 1_000_000
 
+# These two decide only where rows go, never what is recommended.
+_BROADCAST_NAMES = 100_000
+_OFFERS_PER_TASK = 1_000_000
+
 _VISITOR = "user_pseudo_id"
+_TRAIL_LENGTH = "(step + from_end - 1)"
 
 
 def item_recommendations(
@@ -60,17 +65,20 @@ def item_recommendations(
     trails = materialize(_trails(read_events(spark, data_dir)))
     items = store_table(_popularity(trails.where("NOT is_hidden")), folder, "item_popularity")
     names = items.select("item_name", "place")
-    trails = materialize(salted_join(trails, names, ["item_name"], "left"))
-    links = materialize(_links(trails.where("NOT is_hidden"), near_steps))
+    trails = materialize(
+        _join_names(trails, names, "item_name", "left")
+        .withColumn("hidden_item", F.when(F.col("is_hidden"), F.col("item_name")))
+        .drop("item_name")
+    )
+    links = _links(trails.where("NOT is_hidden"), near_steps)
     model = store_table(_closest(links, items, neighbours), folder, "item_neighbours")
     shape = {"near_steps": near_steps, "neighbours": neighbours, **_left_out(trails, links, model)}
     publish_object(spark, shape, folder, "item_neighbours_shape")
 
     tested = trails.where("is_tested")
-    hidden = tested.where("is_hidden").selectExpr(_VISITOR, "item_name AS hidden_item")
-    lists = materialize(_lists(tested, model, listed).join(hidden, _VISITOR))
+    lists = materialize(_lists(tested, model, neighbours, listed))
     report_quality(spark, folder, "item_recommendations", _quality(tested, lists, listed))
-    return salted_join(lists, names, ["place"]).select(_VISITOR, "rank", "item_name", "hidden_item")
+    return _join_names(lists, names, "place").select(_VISITOR, "rank", "item_name", "hidden_item")
 
 
 def _trails(events: DataFrame) -> DataFrame:
@@ -105,16 +113,32 @@ def _popularity(training: DataFrame) -> DataFrame:
     return ranked.selectExpr("item_name", "visitors", "position AS place")
 
 
+def _join_names(rows: DataFrame, names: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join to ``names`` that shuffles no rows of the most popular items."""
+    popular = F.broadcast(names.where(F.col("place") <= _BROADCAST_NAMES))
+    others = salted_join(rows.join(popular, key, "left_anti"), names, [key], how)
+    return rows.join(popular, key).unionByName(others)
+
+
 def _links(training: DataFrame, near_steps: int) -> DataFrame:
-    """The ``weight`` between two places: the sum of one over their distance on each trail."""
-    ahead = training.withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(near_steps))))
-    ahead = ahead.selectExpr(_VISITOR, "step + distance AS step", "place AS earlier", "distance")
-    return (
-        training.join(ahead, [_VISITOR, "step"])
-        .selectExpr("stack(2, place, earlier, earlier, place) AS (place, neighbour)", "distance")
-        .groupBy("place", "neighbour")
-        .agg(F.expr(f"sum({SCORE_UNIT} DIV distance) AS weight"))
+    """The ``weight`` between two places: the sum of one over their distance on each trail.
+
+    A long trail is cut into stretches, each of which also gets the steps just before it. A link
+    weighs the same both ways, so it is summed and stored once.
+    """
+    size = rows_per_task(training.sparkSession)
+    stretches = f"explode(sequence(step DIV {size}, (step + {near_steps}) DIV {size})) AS stretch"
+    backwards = Window.partitionBy(_VISITOR, "stretch").orderBy(F.desc("step"))
+    one_way = materialize(
+        training.selectExpr(_VISITOR, "step", "place", stretches)
+        .withColumn("near", F.collect_list("place").over(backwards.rowsBetween(1, near_steps)))
+        .where(f"stretch = step DIV {size}")
+        .selectExpr("place", "posexplode(near) AS (gap, earlier)")
+        .selectExpr("least(place, earlier) AS low", "greatest(place, earlier) AS high", "gap")
+        .groupBy("low", "high")
+        .agg(F.expr(f"sum({SCORE_UNIT} DIV (gap + 1)) AS weight"))
     )
+    return one_way.selectExpr("stack(2, low, high, high, low) AS (place, neighbour)", "weight")
 
 
 def _closest(links: DataFrame, items: DataFrame, neighbours: int) -> DataFrame:
@@ -143,37 +167,74 @@ def _left_out(trails: DataFrame, links: DataFrame, model: DataFrame) -> dict:
     }
 
 
-def _lists(tested: DataFrame, neighbours: DataFrame, listed: int) -> DataFrame:
-    """Each visitor's best unseen places. The more recent a seen item, the more its vote counts."""
-    seen = tested.where("NOT is_hidden").select(_VISITOR, "place", "from_end")
-    similar = salted_join(seen, neighbours, ["place"]).selectExpr(
-        _VISITOR, "neighbour AS place", "score DIV from_end AS score", "false AS is_seen"
+def _lists(tested: DataFrame, model: DataFrame, neighbours: int, listed: int) -> DataFrame:
+    """Each visitor's best unseen places, beside their ``hidden_item`` and its place ``wanted``.
+
+    There are many offers for each seen item, so a visitor's items meet in one task first and are
+    turned into offers there. Only a visitor with too many for one task has them shuffled singly.
+    """
+    spark = tested.sparkSession
+    seen = tested.where("NOT is_hidden").select(_VISITOR, "place", "step", "from_end")
+    hidden = tested.where("is_hidden")
+    # A score is always below the unit, so a neighbour and its score fit into one number.
+    votes = F.expr(f"collect_list(neighbour * {SCORE_UNIT} + score) AS votes")
+    voters = salted_join(seen, model.groupBy("place").agg(votes), ["place"], "left")
+
+    # Tasks are sized by their offers. By their far smaller input, they would outgrow their memory.
+    per_item = neighbours + 2
+    offers = seen.count() * per_item + hidden.count() * listed
+    tasks = max(spark.sparkContext.defaultParallelism, offers // _OFFERS_PER_TASK + 1)
+    fits = F.expr(_TRAIL_LENGTH) * per_item <= rows_per_task(spark)
+    together = _offers(voters.where(fits).repartition(tasks, _VISITOR), listed)
+    spread = _offers(voters.where(~fits), listed).repartition(tasks, _VISITOR, "place")
+    return _best(together, hidden.where(fits), listed).union(
+        _best(spread, hidden.where(~fits), listed)
     )
+
+
+def _offers(voters: DataFrame, listed: int) -> DataFrame:
+    """A row for each seen item, for each of its votes, and for popular places to fill a list.
+
+    The more recent a seen item, the more its vote counts.
+    """
     # Enough popular places for a full list: ``listed``, and one more for each item already seen.
     # Places beyond the last item rank last, and drop out when the names are joined.
-    spare = f"explode(if(is_hidden, sequence(1L, {listed}L), array(step + {listed})))"
-    offers = (
-        similar.union(tested.selectExpr(_VISITOR, spare, "0L", "false"))
-        .union(seen.selectExpr(_VISITOR, "place", "0L", "true"))
-        .groupBy(_VISITOR, "place")
+    last = (F.col("step") + listed) * SCORE_UNIT
+    first = F.when(F.col("step") == 1, SCORE_UNIT).otherwise(last)
+    spare = F.sequence(first, last, F.lit(SCORE_UNIT))
+    packed = F.concat(F.array(F.col("place") * SCORE_UNIT), F.coalesce("votes", F.array()), spare)
+    return voters.withColumn("offer", F.explode(packed)).selectExpr(
+        _VISITOR,
+        f"offer DIV {SCORE_UNIT} = place AS is_seen",
+        f"offer DIV {SCORE_UNIT} AS place",
+        f"offer % {SCORE_UNIT} DIV from_end AS score",
+    )
+
+
+def _best(offers: DataFrame, hidden: DataFrame, listed: int) -> DataFrame:
+    """Rank each visitor's unseen places by their summed scores, and add the hidden item."""
+    unseen = (
+        offers.groupBy(_VISITOR, "place")
         .agg(F.sum("score").alias("score"), F.bool_or("is_seen").alias("is_seen"))
         .where("NOT is_seen")
     )
-    best = top_per_group(offers, [_VISITOR], [F.desc("score"), "place"], listed)
-    return best.select(_VISITOR, "rank", "place")
+    best = top_per_group(unseen, [_VISITOR], [F.desc("score"), "place"], listed)
+    answers = hidden.selectExpr(_VISITOR, "hidden_item", "place AS wanted")
+    return best.select(_VISITOR, "rank", "place").join(answers, _VISITOR)
 
 
 def _quality(tested: DataFrame, lists: DataFrame, listed: int) -> dict:
     """The hit rates. By popularity, an item moves up one rank for each seen item before it."""
-    hidden = tested.where("is_hidden").select(_VISITOR, "place")
+    in_reach = tested.where(f"place < {listed} + {_TRAIL_LENGTH}")
+    hidden = in_reach.where("is_hidden").selectExpr(_VISITOR, "place AS wanted")
     popular_hits = (
-        salted_join(tested, hidden.withColumnRenamed("place", "wanted"), [_VISITOR])
+        salted_join(in_reach.select(_VISITOR, "place"), hidden, [_VISITOR])
         .groupBy(_VISITOR, "wanted")
         .agg(F.expr("wanted - count_if(place < wanted) AS rank"))
         .where(F.col("rank") <= listed)
     )
-    model_hits = lists.join(hidden, [_VISITOR, "place"])
-    visitors = hidden.count()
+    model_hits = lists.where("place = wanted")
+    visitors = tested.where("is_hidden").count()
     return {
         "visitors": visitors,
         "hit_rate": model_hits.count() / visitors if visitors else None,

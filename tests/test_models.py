@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 import math
+import random
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import islice
+from itertools import islice, permutations
 
 import numpy as np
 import pandas as pd
@@ -15,7 +18,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from aislestats.operators.skew import ROWS_PER_TASK_SETTING
 from aislestats.periods import Period
+from aislestats.plans.models import recommendations
 from aislestats.plans.models.forecast import focus_sessions_forecast
 from aislestats.plans.models.imputation import subcategory_imputation
 from aislestats.plans.models.propensity import purchase_propensity
@@ -249,3 +254,76 @@ def test_the_recommender_reports_what_its_bounds_leave_out(run, tmp_path):
         "weight_beyond_near_steps": 0.2,
         "weight_beyond_neighbours": 0.2,
     }
+
+
+def random_trails(lengths, items):
+    choose = random.Random(1)
+    names = [f"Item {number}" for number in range(items)]
+    return {f"v{number}": choose.sample(names, length) for number, length in enumerate(lengths)}
+
+
+def views_of(trails):
+    return [
+        shop.view("2026-09-07 10:00", shop.item(name), visitor=visitor, event_timestamp=step)
+        for visitor, names in trails.items()
+        for step, name in enumerate(names)
+    ]
+
+
+def test_the_recommender_does_not_shuffle_a_row_per_vote(tmp_path, pytestconfig):
+    events = views_of(random_trails([6] * 1000, items=400))
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    settings = [
+        "spark.master=local[2]",
+        "spark.sql.shuffle.partitions=4",
+        "spark.sql.autoBroadcastJoinThreshold=-1",
+        "spark.eventLog.enabled=true",
+        "spark.eventLog.compress=false",
+        "spark.eventLog.rolling.enabled=false",
+        f"spark.eventLog.dir={logs}",
+    ]
+    job = ["item_recommendations", shop.write_tables(tmp_path, events)]
+    options = [f"--save-as={tmp_path / 'rows'}", *(f"--conf={setting}" for setting in settings)]
+    command = [sys.executable, "-m", "aislestats", *job, *options]
+    # Capturing the output also waits for the JVM, which completes the event log as it ends.
+    subprocess.run(command, cwd=pytestconfig.rootpath, check=True, capture_output=True, timeout=600)
+
+    (log,) = logs.glob("local-*")
+    shuffled = sum(
+        entry["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+        for entry in map(json.loads, log.read_bytes().splitlines())
+        if "Task Metrics" in entry
+    )
+    assert len(pd.read_parquet(tmp_path / "rows")) == 10_000
+    assert len(events) < shuffled < 15 * len(events)
+
+
+@pytest.mark.parametrize("rows_per_task", [2, 100, 200_000])
+def test_recommendations_are_exact_however_trails_and_names_are_split(
+    run, setting, monkeypatch, rows_per_task
+):
+    setting(ROWS_PER_TASK_SETTING, rows_per_task)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(recommendations, "_BROADCAST_NAMES", 7)
+    trails = random_trails([1, 2, 3, 4, 5, 9] * 10 + [115], items=120)
+    trails["loner"] = ["Seen by nobody else", "Never in training"]
+
+    seen = {visitor: names[:-1] or names for visitor, names in trails.items()}
+    audiences = Counter(name for names in seen.values() for name in names)
+    popular = sorted(audiences, key=lambda name: (-audiences[name], name))
+    weights = defaultdict(Counter)
+    for names in seen.values():
+        for (step, name), (other_step, other) in permutations(enumerate(names), 2):
+            if abs(step - other_step) <= 3:
+                weights[name][other] += 1_000_000 // abs(step - other_step)
+    expected = []
+    for visitor, (*names, hidden) in trails.items():
+        scores = Counter()
+        for age, name in enumerate(reversed(names), 2):
+            for other in sorted(popular, key=weights[name].__getitem__, reverse=True)[:20]:
+                scores[other] += weights[name][other] // (audiences[name] + 10) // age
+        unseen = [name for name in popular if names and name not in names]
+        best = sorted(unseen, key=scores.__getitem__, reverse=True)[:10]
+        expected += [(visitor, rank, name, hidden) for rank, name in enumerate(best, 1)]
+    assert rows(run(item_recommendations, views_of(trails))) == in_order(expected)
