@@ -107,6 +107,8 @@ class DocumentEncoder:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, bounds = joined_bytes(texts)
         is_cut = _word_openings(content)
+        # White space that ends a text opens no word, whatever the next text starts with.
+        is_cut[bounds[bounds > 0] - 1] = False
         is_cut[_stops_after_letters(content)] = is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_values(content, cuts).dictionary_encode()

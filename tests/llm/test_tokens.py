@@ -36,6 +36,11 @@ def test_any_mix_of_spaces_stops_and_letters(encoder, texts):
     assert encoded(encoder, texts) == list(map(token_ids, texts))
 
 
+def test_white_space_at_the_end_is_not_cut_for_the_next_text(encoder):
+    texts = ["", "\n\n", "0", "The end.\n\n", "", "Next", " ", "a."]
+    assert encoded(encoder, texts) == list(map(token_ids, texts))
+
+
 def test_a_full_memory_changes_nothing(monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 5_000)
     forgetful = DocumentEncoder()
